@@ -52,7 +52,7 @@ def with_outcome(
 def quarantine_dropped(judged: DataFrame, output_dir: str) -> DataFrame:
     """Write the quotes that were not counted to ``output_dir/dropped_quotes`` and return them."""
     dropped = judged.where("outcome != 'counted'")
-    return replace_table(dropped, output_dir, "dropped_quotes", ["outcome"])
+    return replace_table(dropped, output_dir, "dropped_quotes")
 
 
 def funnel(quotes: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Dates that the ready-made queries use when the caller names none.
 
-Nothing reads the clock, so any past report can be rebuilt.
+No job takes its date from the clock, so any past report can be rebuilt.
 """
 
 from datetime import date

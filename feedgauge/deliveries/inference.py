@@ -64,9 +64,10 @@ def open_table(
         raise ValueError(f"The separator must be one of {SEPARATORS}, got {sep!r}")
     chosen = _find(spark, path, sep, pattern)
     files = _with_distinct_names(open_files(chosen.sort("name").limit(1) if first_only else chosen))
-    if not skip_malformed:
-        for line in files.split(["name"]).where("fields IS NULL").take(1):
-            raise ValueError(f"Line {line.line_no} of {line.name} does not match its header")
+    if file := files.files.where("columns IS NULL").first():
+        raise ValueError(f"{file.name} has no readable header")
+    if not skip_malformed and (line := files.split(["name"]).where("fields IS NULL").first()):
+        raise ValueError(f"Line {line.line_no} of {line.name} does not match its header")
 
     columns = (
         _observe(files)
@@ -76,9 +77,8 @@ def open_table(
     )
     kinds = {column.column_name: column.kind for column in sorted(columns.collect())}
     texts = files.by_name(list(kinds)).toDF("file", "line", *(f"c{n}" for n in range(len(kinds))))
-    table = texts.selectExpr(
-        *(f"{typed(f'c{n}', kinds[name])} AS {identifier(name)}" for n, name in enumerate(kinds))
-    )
+    values = [typed(f"c{n}", kind) for n, kind in enumerate(kinds.values())]
+    table = texts.selectExpr(*values).toDF(*kinds)
     table.createOrReplaceTempView(identifier(table_name))
     return table
 

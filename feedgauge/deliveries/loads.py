@@ -1,7 +1,7 @@
 """Loading deliveries into tables so that every file is taken once and every line accounted for."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +22,10 @@ from feedgauge.schemas import ASSET_CLASSES, CONTINENTS, SHARD, TABLES, ddl
 from feedgauge.sources.delimited import LINE, DelimitedFiles, Layout, layout_verdict
 from feedgauge.sources.landing import LOCATION, Landing
 from feedgauge.storage.filesystem import FileSystem
-from feedgauge.storage.tables import AppendOnlyTables
+from feedgauge.storage.tables import UNPARTITIONED, AppendOnlyTables
 from feedgauge.storage.workspace import checkpoint, stash
 from feedgauge.warehouse import profiling
+from feedgauge.warehouse.shards import BY_SHARD
 
 ORIGIN = {"file_id": "bigint", "line_no": "bigint"}
 
@@ -50,12 +51,12 @@ class DeliveryTable:
     layout: Layout
     columns: Mapping[str, str]
     dated_by: str
-    partition_by: Sequence[str] = ()
+    partitioning = UNPARTITIONED
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root
-        self._tables = AppendOnlyTables(spark, root, {self.name: self.partition_by})
+        self._tables = AppendOnlyTables(spark, root, {self.name: self.partitioning})
 
     def rows(self) -> DataFrame:
         """The loaded rows, each with the file and line that it came from."""
@@ -147,7 +148,7 @@ class QuoteShards(DeliveryTable):
     layout = QUOTE_LAYOUT
     columns = {**TABLES["quotes"], **ORIGIN}
     dated_by = "date_cotation"
-    partition_by = SHARD
+    partitioning = BY_SHARD
 
     def load(self, landing: Landing, date_loading: date) -> None:
         """Append every quote delivery not loaded yet. Lines without a full key or shard are faulty."""

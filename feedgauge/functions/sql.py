@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 Value = str | int | date | None
 
+# Spark replaces ${name} in SQL text with a setting or environment variable, even inside quotes.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def exprs(*texts: str) -> list[Column]:
     """Columns for SQL expressions, so that ``agg`` and ``groupBy`` read like ``selectExpr``."""
@@ -21,7 +24,7 @@ def literal(value: Value) -> str:
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     return str(value)
 
 

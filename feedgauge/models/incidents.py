@@ -1,33 +1,34 @@
 """Ranking what went wrong with the feeds, so that a reader knows what to open first.
 
-Each feed is its own yardstick. Three signals are compared with the feed's medians and scaled by
-its usual scatter: how many instruments it priced, how many price fields its quotes filled, and how
-many days they took to load. A shortfall that the other exchanges of the country share is taken for
-a holiday.
+Each feed is its own yardstick. Three signals are compared with the feed's recent median for that
+day of the week, and scaled by its usual scatter: how many instruments it priced, how many price
+fields its quotes filled, and how many days they took to load. A shortfall that the country's other
+exchanges share is probably a holiday, and counts for little.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.feeds.silences import judge_silences
 from feedgauge.functions.dates import DAILY_WINDOW_DAYS, Period, weekday_number
 from feedgauge.functions.sql import exprs, literal
 from feedgauge.functions.statistics import median_of_sorted
 from feedgauge.operators.calendars import fill_weekdays
-from feedgauge.plans.quotes import feed_counts, keyed_quotes
+from feedgauge.plans.exchanges import exchange_domiciles
+from feedgauge.plans.quotes import feed_counts, priced_quotes
 from feedgauge.schemas import FEED, PRICE_FIELDS
-from feedgauge.storage.workspace import checkpoint
 
 _BY_FEED = f"PARTITION BY {', '.join(FEED)}"
+_SIGNALS = ("n", "fields", "delay")
+_WEEKS_REMEMBERED = 9
 
 # Turns a median absolute deviation into a standard deviation, for normal noise.
 _MAD_TO_SIGMA = 1.4826
 
-# The part of a feed's expected instruments that one day of each kind of trouble puts in doubt.
+# The part of a feed's instruments that one day of each kind of trouble puts in doubt.
 _SHARE_AFFECTED = """CASE kind
     WHEN 'late' THEN 0.5 * least((observed - usual) / 5, 1)
     WHEN 'fewer_fields' THEN 0.5 * (1 - observed / usual)
-    ELSE 1 - observed / usual
+    ELSE (1 - observed / usual) * (1 - 0.95 * holiday_likelihood)
 END"""
 
 
@@ -44,19 +45,10 @@ def rank_incidents(
     deviations on the bad side. Its ``score`` is the instrument-days that it affected within the
     window, doubled while it is ongoing.
     """
-    days = checkpoint(_feed_days(quotes, history))
-    closed = (
-        judge_silences(days.where("n_instruments > 0"), exchanges)
-        .where("verdict = 'holiday'")
-        .selectExpr("exchange_code", "silent_date AS quote_date")
-    )
-    anomalies = (
-        _deviations(days)
-        .where(f"deviation >= {least_deviation}")
-        .join(closed, ["exchange_code", "quote_date"], "left_anti")
-    )
+    days = _with_holidays(_with_norms(_feed_days(quotes, history)), exchanges)
+    anomalies = _deviations(days).where(f"deviation >= {least_deviation}")
     position = f"row_number() OVER ({_BY_FEED}, kind ORDER BY quote_date)"
-    impact = f"IF({window.contains('quote_date')}, n_expected * {_SHARE_AFFECTED}, 0)"
+    impact = f"IF({window.contains('quote_date')}, usual_n * {_SHARE_AFFECTED}, 0)"
     incidents = (
         anomalies.selectExpr("*", f"{weekday_number('quote_date')} - {position} AS run_no")
         .groupBy(*FEED, "kind", "run_no")
@@ -69,36 +61,31 @@ def rank_incidents(
                 "round(avg(usual), 3) AS usual",
                 "round(avg(observed), 3) AS observed",
                 "round(max(deviation), 3) AS deviation",
+                "round(avg(holiday_likelihood), 3) AS holiday_likelihood",
                 f"sum({impact}) AS impact",
             )
         )
         .where(window.contains("last_day"))
         .selectExpr("* EXCEPT (run_no, impact)", "round(impact * IF(ongoing, 2, 1), 3) AS score")
     )
-    # There are at most a few incidents per feed and weekday of the window, whatever the volume.
+    # There are at most three incidents per feed and weekday of the window, whatever the volume.
     order = f"ORDER BY score DESC, deviation DESC, {', '.join(FEED)}, kind, first_day"
     return incidents.selectExpr(f"row_number() OVER ({order}) AS incident_rank", "*")
 
 
 def _feed_days(quotes: DataFrame, period: Period) -> DataFrame:
-    """Per feed and weekday: its instruments, its quotes, and their total fields and days of delay."""
+    """The signals per feed and weekday; a silent day has no ``fields`` and no ``delay``."""
     n_fields = " + ".join(f"IF({name} IS NULL, 0, 1)" for name in PRICE_FIELDS)
-    # Capped, so that one quote loaded months late does not look like a late day.
+    # Clipped, so that one quote loaded months late does not look like a late day.
     delay = f"least(greatest(datediff(date_loading, quote_date), 0), {DAILY_WINDOW_DAYS})"
     volumes = (
-        keyed_quotes(quotes, period)
+        priced_quotes(quotes, period)
         .groupBy(*FEED, "quote_date")
         .agg(*exprs("count(*) AS n_quotes", f"sum({n_fields}) AS fields", f"sum({delay}) AS delay"))
     )
-    days = volumes.join(feed_counts(quotes, period), [*FEED, "quote_date"], "left").fillna(0)
-    return fill_weekdays(days, FEED, period, ["n_instruments", "n_quotes", "fields", "delay"])
-
-
-def _deviations(days: DataFrame) -> DataFrame:
-    """Per feed, weekday and signal: ``kind``, ``usual``, ``observed`` and the scaled ``deviation``."""
-    same_weekday = f"""OVER ({_BY_FEED}, weekday(quote_date) ORDER BY quote_date
-        ROWS BETWEEN 9 PRECEDING AND 1 PRECEDING)"""
-    signals = days.repartition(*FEED).selectExpr(
+    days = volumes.join(feed_counts(quotes, period), [*FEED, "quote_date"])
+    filled = fill_weekdays(days, FEED, period, ["n_instruments", "n_quotes", "fields", "delay"])
+    return filled.selectExpr(
         *FEED,
         "quote_date",
         "n_quotes",
@@ -106,26 +93,52 @@ def _deviations(days: DataFrame) -> DataFrame:
         "try_divide(fields, n_quotes) AS fields",
         "try_divide(delay, n_quotes) AS delay",
     )
-    names = ("n", "fields", "delay")
-    usual = signals.selectExpr(
-        "*", *(f"sort_array(collect_list({x}) {same_weekday}) AS past_{x}" for x in names)
-    ).selectExpr("*", *(f"{median_of_sorted(f'past_{x}')} AS usual_{x}" for x in names))
-    scatter = {
-        f"scatter_{x}": F.expr(f"{_MAD_TO_SIGMA} * median(abs({x} - usual_{x})) OVER ({_BY_FEED})")
-        for x in names
-    }
+
+
+def _with_norms(days: DataFrame) -> DataFrame:
+    """Add ``usual_`` and ``scatter_`` columns for each signal."""
+    same_weekday = f"""OVER ({_BY_FEED}, weekday(quote_date) ORDER BY quote_date
+        ROWS BETWEEN {_WEEKS_REMEMBERED} PRECEDING AND 1 PRECEDING)"""
+    past = [f"sort_array(collect_list({x}) {same_weekday}) AS past_{x}" for x in _SIGNALS]
+    usual = [f"{median_of_sorted(f'past_{x}')} AS usual_{x}" for x in _SIGNALS]
+    scatter = [
+        f"{_MAD_TO_SIGMA} * median(abs({x} - usual_{x})) OVER ({_BY_FEED}) AS scatter_{x}"
+        for x in _SIGNALS
+    ]
+    return days.selectExpr("*", *past).selectExpr("*", *usual).selectExpr("*", *scatter)
+
+
+def _with_holidays(days: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """Add ``holiday_likelihood``: the share of their usual prices that the exchange's peers lack.
+
+    It is smoothed towards one half, which is also what an exchange without peers gets.
+    """
+    homes = exchange_domiciles(exchanges).groupBy("exchange_code").agg(F.expr("min(domicile) AS home"))
+    country = "PARTITION BY quote_date, home, IF(home IS NULL, exchange_code, NULL)"
+
+    def among_peers(amount: str) -> str:
+        return f"(sum({amount}) OVER ({country}) - sum({amount}) OVER ({country}, exchange_code))"
+
+    lacking, usual = among_peers("greatest(usual_n - n, 0)"), among_peers("usual_n")
+    return days.join(homes, "exchange_code", "left").selectExpr(
+        "*", f"({lacking} + 0.5) / ({usual} + 1) AS holiday_likelihood"
+    )
+
+
+def _deviations(days: DataFrame) -> DataFrame:
+    """One row per signal: its ``kind`` of trouble, ``usual``, ``observed`` and ``deviation``."""
 
     def signal(kind: str, name: str, bad_side: int, noise_floor: str) -> str:
-        """A steady feed has no scatter, so the floor says how much a few instruments can move it."""
-        deviation = f"{bad_side} * ({name} - usual_{name}) / greatest(scatter_{name}, {noise_floor})"
+        """A steady feed has no scatter; the floor is how far a few instruments could move it."""
+        scale = f"greatest(scatter_{name}, {noise_floor})"
         return f"""struct({kind} AS kind, usual_{name} AS usual, {name} AS observed,
-            {deviation} AS deviation)"""
+            {bad_side} * ({name} - usual_{name}) / {scale} AS deviation)"""
 
-    found = [
+    signals = [
         signal("IF(n = 0, 'silent', 'fewer_instruments')", "n", -1, "0.4 * sqrt(usual_n + 1)"),
-        signal("'fewer_fields'", "fields", -1, "0.2 + 2 / sqrt(n_quotes + 1)"),
+        signal("'fewer_fields'", "fields", -1, "0.05 + 1 / sqrt(n_quotes + 1)"),
         signal("'late'", "delay", 1, "0.3 + 4 / sqrt(n_quotes + 1)"),
     ]
-    return usual.withColumns(scatter).selectExpr(
-        *FEED, "quote_date", "usual_n AS n_expected", f"inline(array({', '.join(found)}))"
+    return days.selectExpr(
+        *FEED, "quote_date", "usual_n", "holiday_likelihood", f"inline(array({', '.join(signals)}))"
     )

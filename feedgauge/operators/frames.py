@@ -1,18 +1,37 @@
 """Small helpers on whole DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from feedgauge.functions.sql import identifier
 
+# Spreads rows evenly, identical ones included. It depends on a row's content and partition but not
+# on its position, so a retried task sends every row where the lost one did.
+SCATTER = "xxhash64(spark_partition_id(), *)"
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames, matched by column name, repeats included."""
     return reduce(DataFrame.unionByName, frames)
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of partitions that the session is set to shuffle into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_even_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort rows into partitions of equal size, cutting through any value that is too large for one."""
+    return (
+        rows.selectExpr("*", f"{SCATTER} AS _scatter")
+        .repartitionByRange(shuffle_width(rows), *order, "_scatter")
+        .drop("_scatter")
+        .sortWithinPartitions(*order)
+    )
+
+
 def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep later filters from repeating the costly expressions behind some columns.
 

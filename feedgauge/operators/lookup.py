@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from feedgauge.functions.sql import identifier, is_in
+from feedgauge.operators.frames import SCATTER, shuffle_width
 from feedgauge.storage.workspace import checkpoint
 
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
@@ -31,21 +32,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that scatters the rows of frequent keys and copies their table rows."""
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = shuffle_width(rows)
     key_types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'CAST({key} AS {key_types[key]})' for key in keys)})"
     share = max(0.5 / n_salts, _LEAST_HOT_SHARE)
     (frequent,) = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], share).first()
     is_hot = is_in(key_hash, frequent)
 
-    # The salt depends on a row's content and partition but not on its position, so a retried
-    # task scatters its rows as the lost one did, and even identical rows are spread.
-    scatter = f"CAST(pmod(xxhash64(spark_partition_id(), *), {n_salts}) AS int)"
-    salted_rows = rows.selectExpr("*", f"IF({is_hot}, {scatter}, 0) AS salt")
+    salt = f"CAST(pmod({SCATTER}, {n_salts}) AS int)"
+    salted_rows = rows.selectExpr("*", f"IF({is_hot}, {salt}, 0) AS _salt")
     salted_table = table.selectExpr(
-        "*", f"explode(sequence(0, IF({is_hot}, {n_salts - 1}, 0))) AS salt"
+        "*", f"explode(sequence(0, IF({is_hot}, {n_salts - 1}, 0))) AS _salt"
     )
-    return salted_rows.join(salted_table, [*keys, "salt"], how).drop("salt")
+    return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
 
 
 def _size_in_bytes(table: DataFrame) -> int:

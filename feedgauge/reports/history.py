@@ -12,7 +12,7 @@ from feedgauge.operators.day_sets import count_by_day, keep_least, pack_days
 from feedgauge.plans.quotes import of_listed_type, priced_quotes
 from feedgauge.schemas import FEED, LISTING
 from feedgauge.storage.filesystem import FileSystem
-from feedgauge.storage.tables import read_or_empty, replace_partitions
+from feedgauge.storage.tables import Partitioning, read_or_empty, replace_partitions
 
 _PAST_COUNTS = "asset_class string, exchange_code bigint, quote_date date, n_instruments bigint"
 
@@ -75,7 +75,8 @@ def rebuild_report_dates(
     quotes: DataFrame, instruments: DataFrame, report_dates: Sequence[date], path: str
 ) -> None:
     """Replace some report dates of the backfill table and leave the others as they are."""
-    replace_partitions(counts_as_of(quotes, instruments, report_dates), path, ["report_date"])
+    counts = counts_as_of(quotes, instruments, report_dates)
+    replace_partitions(counts, path, Partitioning(["report_date"]))
 
 
 def _first_loads(priced: DataFrame) -> DataFrame:

@@ -11,11 +11,17 @@ from feedgauge.functions.sql import exprs, is_in, literal
 from feedgauge.plans.quotes import listing_months, priced_quotes
 from feedgauge.schemas import FEED, LISTING
 from feedgauge.storage.filesystem import FileSystem
-from feedgauge.storage.tables import AppendOnlyTables, read_or_empty, replace_partitions
+from feedgauge.storage.tables import (
+    AppendOnlyTables,
+    Partitioning,
+    read_or_empty,
+    replace_partitions,
+)
 
 _FEED = "asset_class string, exchange_code bigint"
 _COUNTED = f"{_FEED}, instrument_id bigint, first_loaded date, month date"
 _COVERAGE = f"{_FEED}, n_instruments bigint, last_changed date, month date"
+_BY_MONTH = Partitioning(["month"])
 
 
 @dataclass(frozen=True)
@@ -65,7 +71,7 @@ class MonthlyCoverageTable:
         self._spark = spark
         self._root = root
         self._files = FileSystem(spark, root)
-        self._memory = AppendOnlyTables(spark, root, {"counted": ["month"]})
+        self._memory = AppendOnlyTables(spark, root, {"counted": _BY_MONTH})
 
     def read(self) -> DataFrame:
         stored = read_or_empty(self._spark, f"{self._root}/coverage", _COVERAGE)
@@ -93,7 +99,7 @@ class MonthlyCoverageTable:
             .groupBy(*FEED, "month")
             .agg(*exprs("count(*) AS n_instruments", "max(first_loaded) AS last_changed"))
         )
-        replace_partitions(counts, f"{self._root}/coverage", ["month"])
+        replace_partitions(counts, f"{self._root}/coverage", _BY_MONTH)
         self._files.write_text(finished)
 
     def _counted(self, batch: LoadBatch) -> DataFrame:

@@ -56,9 +56,10 @@ def run_daily_report(
     years = [as_of.year] if current_year_only else period.years()
 
     def report(asset_class: str) -> DataFrame:
+        instruments, exchanges, countries = _lookups(store)
         quotes = store.shards([asset_class], years)
-        counts = daily_counts(quotes, store.lookup_table("instruments"), period, [asset_class])
-        coverage = _with_labels(counts, store)
+        counts = daily_counts(quotes, instruments, period, [asset_class])
+        coverage = labelled(counts, exchanges, countries)
         if asset_class == REGIONAL_CLASS:
             mapping = store.lookup_table("report_regions") if regions is None else regions
             return _write_regions(coverage, mapping, as_of, output_dir)
@@ -81,9 +82,10 @@ def run_monthly_report(
     period = monthly_window(as_of)
 
     def report(asset_class: str) -> DataFrame:
+        instruments, exchanges, countries = _lookups(store)
         quotes = store.shards(MONTHLY_SHARD_CLASSES[asset_class], period.years())
-        counts = monthly_counts(quotes, store.lookup_table("instruments"), period, asset_class)
-        coverage = checkpoint(_with_labels(counts, store))
+        counts = monthly_counts(quotes, instruments, period, asset_class)
+        coverage = checkpoint(labelled(counts, exchanges, countries))
         MONTHLY_GRID.write(coverage, f"{output_dir}/monthly_coverage_{asset_class}_{as_of}.csv")
         return coverage
 
@@ -91,8 +93,8 @@ def run_monthly_report(
     return coverage.select("asset_class", *EXCHANGE_ROW, "month", "n_instruments")
 
 
-def _with_labels(counts: DataFrame, store: Store) -> DataFrame:
-    return labelled(counts, store.lookup_table("exchanges"), store.lookup_table("countries"))
+def _lookups(store: Store) -> list[DataFrame]:
+    return in_parallel(store.spark, store.lookup_table, ["instruments", "exchanges", "countries"])
 
 
 def _write_regions(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.dates import Period
 from feedgauge.plans.quotes import priced_quotes
 from feedgauge.schemas import FEED
-from feedgauge.storage.tables import read_or_empty, replace_partitions
+from feedgauge.storage.tables import Partitioning, read_or_empty, replace_partitions
 
 # 2**13 registers: at most 8 KB per sketch, and a standard error of about 1.2 percent.
 LOG2_REGISTERS = 13
@@ -24,8 +24,9 @@ def store_daily_sketches(quotes: DataFrame, path: str) -> None:
         priced_quotes(quotes)
         .groupBy(*FEED, "quote_date")
         .agg(F.expr(f"hll_sketch_agg(instrument_id, {LOG2_REGISTERS}) AS sketch"))
+        .selectExpr("*", "year(quote_date) AS year")
     )
-    replace_partitions(sketches.selectExpr("*", "year(quote_date) AS year"), path, ["year"])
+    replace_partitions(sketches, path, Partitioning(["year"]))
 
 
 def read_daily_sketches(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from feedgauge.runlogs.records import parse_records
 from feedgauge.runlogs.summaries import summarise_runs
-from feedgauge.storage.tables import replace_table
+from feedgauge.storage.tables import Partitioning, replace_table
 
 
 def write_summaries(logs: DataFrame, lines: DataFrame, output_dir: str) -> DataFrame:
@@ -15,4 +15,5 @@ def write_summaries(logs: DataFrame, lines: DataFrame, output_dir: str) -> DataF
 def write_records(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write the records to ``output_dir/log_records``, one folder per day, and return that table."""
     records = parse_records(lines).selectExpr("*", "CAST(logged_at AS date) AS log_day")
-    return replace_table(records, output_dir, "log_records", ["log_day"])
+    by_day = Partitioning(["log_day"], sort_by=["log_id", "line_no"])
+    return replace_table(records, output_dir, "log_records", by_day)

@@ -4,8 +4,6 @@ A *template* is a message with its variable parts masked. Numbers are always var
 learned to be variable when enough different messages agree in everything but that word.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,31 +17,26 @@ from feedgauge.storage.workspace import checkpoint, stash
 
 # A number, or a list of them, however long.
 _NUMBERS = r"\d++(?:[.,] ?\d++)*+"
+_ANY_WORD = "<*>"
 
 
-@dataclass(frozen=True)
-class Sensitivity:
-    """What it takes to flag a run.
+def learn_templates(
+    lines: DataFrame, least_variants: int = 3, n_passes: int = 2
+) -> tuple[DataFrame, DataFrame]:
+    """The ``(template_id, template)`` table, and each line as ``(log_id, line_no, template_id)``.
 
-    A template is new in the first run of a script that has it, once the script has been logging
-    for ``warm_up_days``. It is rare if under ``rare_share`` of the script's runs have it. A step
-    from one template to the next is out of order if it is that rare among the runs that have the
-    less common of the two.
+    Each pass can merge messages that still differed in one word after the pass before.
     """
-
-    warm_up_days: int = 14
-    rare_share: float = 0.02
-
-
-def learn_templates(lines: DataFrame, least_variants: int = 3) -> tuple[DataFrame, DataFrame]:
-    """The ``(template_id, template)`` table, and each line as ``(log_id, line_no, template_id)``."""
     masked = f"regexp_replace(message, {literal(_NUMBERS)}, '<N>')"
     shaped = stash(
         parse_lines(lines).selectExpr(
             "log_id", "line_no", f"concat_ws(' ', logger || ':' || level, {masked}) AS shape"
         )
     )
-    shapes = checkpoint(_generalise(checkpoint(shaped.select("shape").distinct()), least_variants))
+    shapes = shaped.selectExpr("xxhash64(shape) AS shape_id", "shape AS template").distinct()
+    for _ in range(n_passes):
+        shapes = _generalise(checkpoint(shapes), least_variants)
+    shapes = checkpoint(shapes.selectExpr("*", "xxhash64(template) AS template_id"))
     events = lookup(
         shaped.selectExpr("log_id", "line_no", "xxhash64(shape) AS shape_id"),
         shapes.select("shape_id", "template_id"),
@@ -53,14 +46,20 @@ def learn_templates(lines: DataFrame, least_variants: int = 3) -> tuple[DataFram
 
 
 def flag_runs(
-    logs: DataFrame, lines: DataFrame, sensitivity: Sensitivity = Sensitivity()
+    logs: DataFrame, lines: DataFrame, warm_up_days: int = 14, rare_share: float = 0.02
 ) -> DataFrame:
-    """Every run with its numbers of new, rare and out-of-order messages, and the first of them."""
+    """Every run with its numbers of new, rare and out-of-order messages, and the first of them.
+
+    A template is new in the first run of a script that has it, once the script has been logging
+    for ``warm_up_days``. It is rare if under ``rare_share`` of the script's runs have it. A step
+    from one template to the next is out of order if it is that rare among the runs that have the
+    less common of the two.
+    """
     templates, events = learn_templates(lines)
     runs = describe_runs(logs).selectExpr("log_id", "coalesce(script, '') AS script", "started_at")
     steps = checkpoint(_steps(events).join(runs, "log_id"))
     findings = (
-        _judge(steps, runs, sensitivity)
+        _judge(steps, runs, warm_up_days, rare_share)
         .selectExpr("*", "IF(is_new OR is_rare OR is_misplaced, line_no, NULL) AS odd_line_no")
         .groupBy("log_id", "template_id")
         .agg(
@@ -99,31 +98,30 @@ def flag_runs(
 
 
 def _generalise(shapes: DataFrame, least_variants: int) -> DataFrame:
-    """Mask the words in which ``least_variants`` otherwise equal shapes differ.
+    """Mask each word in which enough otherwise equal templates differ, or one is masked already.
 
-    A shape's words are hashed with their positions and combined by XOR, so taking one word out of
-    the hash is one more XOR. Shapes that differ in one word then meet in a grouping, unpaired.
+    A template's words are hashed with their positions and combined by XOR, so taking one word out
+    of the hash is one more XOR. Templates that differ in one word then meet in a grouping,
+    unpaired. The first word, which names the logger and level, always stays.
     """
-    shapes = shapes.selectExpr("xxhash64(shape) AS shape_id", "split(shape, ' ') AS words")
+    shapes = shapes.selectExpr("shape_id", "split(template, ' ') AS words")
     hashes = "transform(words, (word, position) -> xxhash64(position, word))"
     slots = (
         shapes.selectExpr("*", f"aggregate({hashes}, 0L, (so_far, one) -> so_far ^ one) AS whole")
-        .where("size(words) > 1")
         .selectExpr("shape_id", "whole", "posexplode(words) AS (position, word)")
         .where("position > 0")
-        .selectExpr("shape_id", "position", "whole ^ xxhash64(position, word) AS context")
+        .selectExpr("shape_id", "position", "word", "whole ^ xxhash64(position, word) AS context")
     )
-    varying = slots.groupBy("position", "context").count().where(f"count >= {least_variants}")
+    is_variable = f"count(DISTINCT word) >= {least_variants} OR bool_or(word = '{_ANY_WORD}')"
+    varying = slots.groupBy("context").agg(F.expr(f"{is_variable} AS varies")).where("varies")
     variable = (
-        lookup(slots, varying, ["position", "context"], "left_semi")
+        lookup(slots, varying, ["context"], "left_semi")
         .groupBy("shape_id")
         .agg(F.expr("collect_list(position) AS positions"))
     )
-    masked = "transform(words, (word, n) -> IF(array_contains(positions, n), '<*>', word))"
-    return (
-        shapes.join(variable, "shape_id", "left")
-        .selectExpr("shape_id", f"array_join({masked}, ' ') AS template")
-        .selectExpr("*", "xxhash64(template) AS template_id")
+    masked = f"transform(words, (word, n) -> IF(array_contains(positions, n), '{_ANY_WORD}', word))"
+    return shapes.join(variable, "shape_id", "left").selectExpr(
+        "shape_id", f"array_join({masked}, ' ') AS template"
     )
 
 
@@ -137,7 +135,7 @@ def _steps(events: DataFrame) -> DataFrame:
     )
 
 
-def _judge(steps: DataFrame, runs: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+def _judge(steps: DataFrame, runs: DataFrame, warm_up_days: int, rare_share: float) -> DataFrame:
     """Each run's steps with ``is_new``, ``is_rare`` and ``is_misplaced``, by its script's habits."""
     scripts = runs.groupBy("script").agg(*exprs("count(*) AS n_runs", "min(started_at) AS since"))
     messages = steps.groupBy("script", "template_id").agg(
@@ -153,9 +151,9 @@ def _judge(steps: DataFrame, runs: DataFrame, sensitivity: Sensitivity) -> DataF
         .join(scripts, "script")
         .selectExpr(
             step_id,
-            f"IF(datediff(debut, since) >= {sensitivity.warm_up_days}, debut, NULL) AS late_debut",
-            f"n_with < {sensitivity.rare_share} * n_runs AS is_rare",
-            f"""n_with_step < {sensitivity.rare_share} * least(n_with, n_with_previous)
+            f"IF(datediff(debut, since) >= {warm_up_days}, debut, NULL) AS late_debut",
+            f"n_with < {rare_share} * n_runs AS is_rare",
+            f"""n_with_step < {rare_share} * least(n_with, n_with_previous)
                 AS is_misplaced""",
         )
     )

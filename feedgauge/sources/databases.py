@@ -91,6 +91,10 @@ class JdbcSource:
 SqlSource = CatalogSource | JdbcSource
 
 
-def sql_source(spark: SparkSession, connection: Mapping[str, str] | None = None) -> SqlSource:
+def sql_source(
+    spark: SparkSession,
+    connection: Mapping[str, str] | None = None,
+    slices: Mapping[str, Slices] | None = None,
+) -> SqlSource:
     """The outside database if the caller configures one, else the session's catalog."""
-    return JdbcSource(spark, connection) if connection else CatalogSource(spark)
+    return JdbcSource(spark, connection, slices or {}) if connection else CatalogSource(spark)

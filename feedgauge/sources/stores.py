@@ -8,7 +8,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import product
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.functions.pricing import fields_read_for
 from feedgauge.functions.sql import is_in, literal
@@ -37,49 +37,53 @@ class FolderStore:
         return self._read(name, self._locate(name))
 
     def lookup_table(self, name: str) -> DataFrame:
-        """Like ``table``, after checking that the columns which the reports read are there."""
-        return self._read(name, self._locate(name), required=_report_columns(name))
+        """Like ``table``, after checking that the columns which the reports read are there.
+
+        A declared schema alone would turn a column that the files lack into nulls.
+        """
+        path = self._locate(name)
+        _require_columns(self.spark.read.parquet(escape_glob(path)), name, _report_columns(name))
+        return self._read(name, path)
 
     def shards(self, classes: Sequence[str], years: Sequence[int]) -> DataFrame:
         """The quotes of some classes and shard years; other shard folders are not even listed."""
         path = self._locate("quotes")
-        required = {column for name in classes for column in _shard_columns(name)}
-        folders = self._shard_folders(path, classes, years)
-        quotes = self._read("quotes", path, folders, required={*SHARD, *required})
-        return quotes.where(f"{is_in('asset_class', classes)} AND {is_in('shard_year', years)}")
+        entries = FileSystem(self.spark, path).children(path)
+        if any(entry.name.startswith("asset_class=") for entry in entries):
+            folders = [one for name in classes for one in self._shard_folders(path, name, years)]
+            return self._read("quotes", path, folders)
+        required = {*SHARD, *(column for name in classes for column in _shard_columns(name))}
+        _require_columns(self.spark.read.parquet(escape_glob(path)), "quotes", required)
+        wanted = f"{is_in('asset_class', classes)} AND {is_in('shard_year', years)}"
+        return self._read("quotes", path).where(wanted)
 
     def _locate(self, name: str) -> str:
-        files = FileSystem(self.spark, self.root)
-        for path in (f"{self.root}/{name}.parquet", f"{self.root}/{name}"):
-            if files.exists(path):
-                return path
-        raise FileNotFoundError(f"There is no table {name} in {self.root}")
-
-    def _shard_folders(self, path: str, classes: Sequence[str], years: Sequence[int]) -> list[str]:
-        files = FileSystem(self.spark, path)
-        if not any(entry.name.startswith("asset_class=") for entry in files.children(path)):
-            return []
+        candidates = [f"{self.root}/{name}.parquet", f"{self.root}/{name}"]
+        found = list(filter(FileSystem(self.spark, self.root).exists, candidates))
+        if not found:
+            raise FileNotFoundError(f"There is no table {name} in {self.root}")
+        if found == candidates:
+            raise ValueError(f"Table {name} is ambiguous: both of {candidates} exist")
+        return found[0]
+
+    def _shard_folders(self, path: str, asset_class: str, years: Sequence[int]) -> list[str]:
         wanted = [
             f"{path}/asset_class={asset_class}/continent={continent}/shard_year={year}"
-            for asset_class, continent, year in product(classes, CONTINENTS, years)
+            for continent, year in product(CONTINENTS, years)
         ]
-        found = [folder for folder in wanted if files.exists(folder)]
+        found = list(filter(FileSystem(self.spark, path).exists, wanted))
         if not found or (found != wanted and not self.allow_missing_shards):
             raise FileNotFoundError(f"Missing shards: {sorted(set(wanted) - set(found))}")
+        sample = self.spark.read.parquet(escape_glob(found[0]))
+        _require_columns(sample, found[0], _shard_columns(asset_class))
         return found
 
-    def _read(
-        self, name: str, path: str, folders: Sequence[str] = (), required: Collection[str] = ()
-    ) -> DataFrame:
-        def reader() -> DataFrameReader:
-            strict = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-            return strict.option("basePath", path) if folders else strict
-
-        paths = [escape_glob(one) for one in folders or [path]]
-        if required:
-            # A declared schema alone would turn a column that the files lack into nulls.
-            _require_columns(reader().parquet(*paths), name, required)
-        rows = reader().schema(ddl(TABLES[name])).parquet(*paths)
+    def _read(self, name: str, path: str, folders: Sequence[str] = ()) -> DataFrame:
+        reader = self.spark.read.schema(ddl(TABLES[name]))
+        reader = reader.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        if folders:
+            reader = reader.option("basePath", path)
+        rows = reader.parquet(*map(escape_glob, folders or [path]))
         return rows if rows.columns == list(TABLES[name]) else rows.selectExpr(*TABLES[name])
 
 

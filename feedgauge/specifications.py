@@ -13,9 +13,11 @@ def specification(query: Callable) -> str | None:
     """A query function's self-contained SQL over the store's tables; None if it has none."""
     package = query.__module__.rpartition(".")[0]
     source = files(package) / "sql" / f"{query.__name__}.sql"
-    if not source.is_file():
-        return None
-    text = source.read_text(encoding="utf-8")
+    return self_contained(source.read_text(encoding="utf-8")) if source.is_file() else None
+
+
+def self_contained(text: str) -> str:
+    """SQL with the shared definitions that it uses put in front."""
     shared = ",\n".join(f"{name} AS (\n{sql})" for name, sql in _definitions_used(text).items())
     return f"WITH {shared}\nSELECT * FROM (\n{text})" if shared else text
 

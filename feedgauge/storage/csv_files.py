@@ -29,8 +29,6 @@ def csv_writer(rows: DataFrame, sep: str = ",") -> DataFrameWriter:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_FILE,
-        # A lone null would otherwise be an empty line, which readers skip.
-        quoteAll=len(rows.columns) == 1,
     )
 
 

@@ -5,34 +5,51 @@ The tables stay readable by any Parquet reader. Each has one writer at a time.
 
 import posixpath
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from feedgauge.functions.sql import is_in
+from feedgauge.operators.frames import in_even_ranges
 from feedgauge.session import in_parallel
 from feedgauge.storage.filesystem import FileSystem, escape_glob
 
 
-def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer with few files per partition. Rebalancing splits hot partitions across tasks."""
-    if not partition_by:
-        return rows.write
-    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+@dataclass(frozen=True)
+class Partitioning:
+    """How a table is cut into folders, with few files in each and no hot folder in one task.
+
+    Aggregates are rebalanced by size as they are written. Bulk rows name columns to ``sort_by``
+    and are cut into even, sorted ranges, which also lets readers skip files by those columns.
+    """
+
+    folders: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self.sort_by:
+            rows = in_even_ranges(rows, [*self.folders, *self.sort_by])
+        elif self.folders:
+            rows = rows.hint("rebalance", *self.folders)
+        return rows.write.partitionBy(*self.folders)
+
+
+UNPARTITIONED = Partitioning()
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(rows: DataFrame, path: str, partitioning: Partitioning) -> None:
     """Replace the partitions that ``rows`` has values for and leave the others as they are."""
-    writer = partitioned_writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
+    writer = partitioning.writer(rows).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(path)
 
 
 def replace_table(
-    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+    rows: DataFrame, folder: str, name: str, partitioning: Partitioning = UNPARTITIONED
 ) -> DataFrame:
     """Write a derived table as ``folder/name``, in place of an earlier run's, and read it back."""
     path = f"{folder}/{name}"
-    writer = partitioned_writer(rows, partition_by).option("partitionOverwriteMode", "static")
+    writer = partitioning.writer(rows).option("partitionOverwriteMode", "static")
     writer.mode("overwrite").parquet(path)
     return read_or_empty(rows.sparkSession, path, rows.schema)
 
@@ -59,11 +76,11 @@ class AppendOnlyTables:
         self,
         spark: SparkSession,
         root: str,
-        partition_by: Mapping[str, Sequence[str]] | None = None,
+        partitionings: Mapping[str, Partitioning] | None = None,
     ):
         self._spark = spark
         self._root = root
-        self._partition_by = partition_by or {}
+        self._partitionings = partitionings or {}
         self._files = FileSystem(spark, root)
 
     def read(self, table: str, schema: StructType | str) -> DataFrame:
@@ -85,7 +102,7 @@ class AppendOnlyTables:
         with self._files.staging(self._root) as staged:
 
             def write(table: str) -> None:
-                writer = partitioned_writer(tables[table], self._partition_by.get(table, ()))
+                writer = self._partitionings.get(table, UNPARTITIONED).writer(tables[table])
                 writer.parquet(f"{staged}/{table}")
 
             in_parallel(self._spark, write, tables)
@@ -150,7 +167,7 @@ class UpsertTable:
 
     def _create(self, batch: str, rows: DataFrame) -> None:
         with self._files.staging(posixpath.dirname(self._path) or ".") as staged:
-            partitioned_writer(rows, [self._partition_by]).parquet(staged)
+            Partitioning([self._partition_by]).writer(rows).parquet(staged)
             self._files.write_text(f"{staged}/_merged/{batch}")
             self._files.publish(staged, self._path)
 
@@ -159,5 +176,5 @@ class UpsertTable:
         batch = self._files.read_text(note) if self._files.exists(note) else ""
         if batch and not self._is_merged(batch):
             rows = self._spark.read.schema(self._schema).parquet(escape_glob(f"{self._saved}/rows"))
-            replace_partitions(rows, self._path, [self._partition_by])
+            replace_partitions(rows, self._path, Partitioning([self._partition_by]))
             self._files.write_text(f"{self._path}/_merged/{batch}")

@@ -1,5 +1,6 @@
 """Taking in quote files as they land."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,8 @@ class DeliveryIngest(StreamJob):
 
     def arrivals(self, files_per_batch: int = 1000) -> DataFrame:
         """The stream to start this job with: the ``path`` of each new file."""
-        suppliers = ",".join(escape_glob(path).replace(",", r"\,") for path in self._data_paths)
+        # Hadoop drops escapes inside braces, so special characters are matched by a wildcard.
+        suppliers = ",".join(re.sub(r"[,*\[\]{}\\]", "?", path) for path in self._data_paths)
         pattern = f"{escape_glob(self._landing_root)}/{{{suppliers}}}/{QUOTE_PREFIX}*/csv/*.csv"
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
         reader = reader.options(

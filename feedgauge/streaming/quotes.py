@@ -10,6 +10,7 @@ from feedgauge.plans.quotes import of_listed_type, priced_quotes
 from feedgauge.schemas import FEED, LISTING
 from feedgauge.storage.tables import (
     AppendOnlyTables,
+    Partitioning,
     UpsertTable,
     partition_values,
     read_or_empty,
@@ -51,7 +52,7 @@ class DailyCoverage(StreamJob):
             .groupBy(*FEED, "quote_date", "block")
             .agg(F.expr("count(*) AS n_instruments"))
         )
-        replace_partitions(counts, f"{self.root}/counts", ["block"])
+        replace_partitions(counts, f"{self.root}/counts", Partitioning(["block"]))
 
     def read(self) -> DataFrame:
         schema = f"{_FEED}, quote_date date, n_instruments bigint, block date"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.sql import exprs
 from feedgauge.functions.text import path_safe
+from feedgauge.operators.frames import in_even_ranges
 from feedgauge.operators.lookup import lookup
 from feedgauge.storage.csv_files import csv_writer, read_csv
 
@@ -35,7 +36,7 @@ def export_quotes(quotes: DataFrame, exchanges: DataFrame, output_dir: str) -> D
     rows = lookup(quotes, folders, ["place"], "left").selectExpr(
         *quotes.columns, f"coalesce(folder, '{UNKNOWN_FOLDER}') AS folder"
     )
-    writer = csv_writer(rows.hint("rebalance", "folder")).partitionBy("folder")
+    writer = csv_writer(in_even_ranges(rows, ["folder"])).partitionBy("folder")
     writer.option("partitionOverwriteMode", "static").mode("overwrite").save(path)
     return read_csv(quotes.sparkSession, path, rows.schema)
 

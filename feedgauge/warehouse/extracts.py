@@ -54,7 +54,8 @@ def has_extract(spark: SparkSession, file_name: str, data_dir: str) -> bool:
 
 
 def _write(rows: DataFrame, path: str) -> None:
-    csv_writer(rows).mode("overwrite").save(path)
+    # Unquoted, the null of a single column would be an empty line, which readers skip.
+    csv_writer(rows).option("quoteAll", len(rows.columns) == 1).mode("overwrite").save(path)
     files = FileSystem(rows.sparkSession, path)
     files.write_text(f"{path}/{_SCHEMA_FILE}.new", rows.schema.json())
     files.move(f"{path}/{_SCHEMA_FILE}.new", f"{path}/{_SCHEMA_FILE}")

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from feedgauge.functions.sql import exprs
 from feedgauge.schemas import ASSET_CLASSES, CONTINENTS, SHARD
 from feedgauge.sources.local import small_table
-from feedgauge.storage.tables import replace_partitions
+from feedgauge.storage.tables import Partitioning, replace_partitions
+
+# Sorted by date, so that the daily report skips all but a few days of a year's shard.
+BY_SHARD = Partitioning(SHARD, sort_by=["date_cotation"])
 
 
 def write_shards(quotes: DataFrame, store_dir: str) -> None:
     """Write the shards that ``quotes`` has rows for to a ``FolderStore``; others stay as they are."""
-    replace_partitions(quotes, f"{store_dir}/quotes", SHARD)
+    replace_partitions(quotes, f"{store_dir}/quotes", BY_SHARD)
 
 
 def shard_inventory(quotes: DataFrame, years: Sequence[int]) -> DataFrame:

@@ -1,0 +1,90 @@
+"""The session and the stores that tests run on."""
+
+import os
+from collections.abc import Callable, Iterator
+
+import pytest
+from pyspark.sql import SparkSession
+
+from feedgauge.session import get_session
+from tests.awkward_store import write_awkward_store
+from tests.builders import write_store
+
+
+class Interrupted(Exception):
+    """Stands in for a job being killed."""
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory) -> SparkSession:
+    settings = {
+        "spark.master": "local[*]",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # A zone with daylight saving, on which no result may depend.
+        "spark.sql.session.timeZone": "America/New_York",
+        # The suite runs thousands of queries, whose histories would fill the default heap.
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.ui.retainedJobs": "50",
+        "spark.ui.retainedStages": "50",
+    }
+    session = get_session("feedgauge-tests", settings)
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample_store() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_store(tmp_path_factory) -> str:
+    return write_awkward_store(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_store(tmp_path_factory) -> str:
+    return write_store(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_store", "awkward_store", "empty_store"])
+def any_store(request, set_conf) -> str:
+    """Each store in turn. The awkward one is read as if no table were small enough to broadcast."""
+    if request.param == "awkward_store":
+        set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def set_conf(spark) -> Iterator[Callable[[str, str], None]]:
+    """Changes session settings for one test."""
+    before = {}
+
+    def change(key: str, value: str) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def interrupt(monkeypatch) -> Callable:
+    """Makes one call of a function raise ``Interrupted``: the first whose arguments pass a test."""
+
+    def arm(owner, name: str, when: Callable[..., bool] = lambda *args: True) -> None:
+        original = getattr(owner, name)
+
+        def once(*args, **kwargs):
+            if when(*args):
+                monkeypatch.setattr(owner, name, original)
+                raise Interrupted(name)
+            return original(*args, **kwargs)
+
+        monkeypatch.setattr(owner, name, once)
+
+    return arm
