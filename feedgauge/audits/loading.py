@@ -1,4 +1,4 @@
-"""How quotes reach the store: more than once, or late."""
+"""How quotes reach the store: more than once, late, or in the wrong shard."""
 
 from pyspark.sql import DataFrame
 
@@ -64,3 +64,24 @@ def load_lags(quotes: DataFrame, report_days: int = DAILY_WINDOW_DAYS) -> DataFr
             )
         )
     )
+
+
+def misrouted(quotes: DataFrame) -> DataFrame:
+    """Quotes stored under another continent than the one that holds most of their exchange's."""
+    routes = (
+        quotes.where("place IS NOT NULL")
+        .groupBy(*exprs("place AS exchange_code", "continent"))
+        .agg(
+            *exprs(
+                "count(*) AS n_rows",
+                "min(date_cotation) AS first_date",
+                "max(date_cotation) AS last_date",
+            )
+        )
+    )
+    exchange = "OVER (PARTITION BY exchange_code)"
+    return routes.selectExpr(
+        "*",
+        f"min_by(continent, struct(-n_rows, continent)) {exchange} AS usual_continent",
+        f"n_rows / sum(n_rows) {exchange} AS share",
+    ).where("continent != usual_continent")

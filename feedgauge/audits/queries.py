@@ -18,7 +18,7 @@ def quote_rejection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_quote_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Instrument and exchange codes that the lookups lack or contradict, with the quotes affected."""
+    """The codes that the lookups lack or contradict, with the quotes affected."""
     tables = read_tables(spark, data_dir, "quotes", "instruments", "exchanges")
     return rejections.unmatched_keys(*tables)
 
@@ -39,10 +39,15 @@ def suspect_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_quote_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quotes stored more than once per feed: harmless copies, conflicts and copies across shards."""
+    """Quotes stored more than once: harmless copies, conflicts and copies across shards."""
     return loading.duplicates(read_table(spark, data_dir, "quotes"))
 
 
 def late_quote_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each feed takes to load, and so how far its newest counts can be trusted."""
     return loading.load_lags(read_table(spark, data_dir, "quotes"))
+
+
+def misrouted_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes filed under the wrong continent, which a reader of one continent's shard misses."""
+    return loading.misrouted(read_table(spark, data_dir, "quotes"))

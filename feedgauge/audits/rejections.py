@@ -67,7 +67,9 @@ def funnel(quotes: DataFrame, dropped: DataFrame) -> DataFrame:
     moved = (
         dropped.groupBy("asset_class", month, "outcome")
         .agg(n_rows)
-        .selectExpr("asset_class", "month", "explode(map(outcome, n, 'counted', -n)) AS (outcome, n)")
+        .selectExpr(
+            "asset_class", "month", "explode(map(outcome, n, 'counted', -n)) AS (outcome, n)"
+        )
     )
     return (
         everything.unionByName(moved)
@@ -78,7 +80,7 @@ def funnel(quotes: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def unmatched_keys(quotes: DataFrame, instruments: DataFrame, exchanges: DataFrame) -> DataFrame:
-    """The codes in quotes that their lookup lacks, leaves incomplete or describes in several ways."""
+    """Quoted codes that their lookup lacks, leaves incomplete or describes in several ways."""
     used = (
         quotes.groupBy(*exprs("identifiant AS instrument", "place AS exchange"))
         .agg(*exprs("count(*) AS n", "min(date_cotation) AS since", "max(date_cotation) AS until"))

@@ -43,7 +43,7 @@ def check_layouts(files: DelimitedFiles, layout: Layout) -> DataFrame:
 
 
 def check_types(files: DelimitedFiles, layout: Layout) -> DataFrame:
-    """Per file and leading column: its missing, fitting and misfitting values, and the first misfit.
+    """Per file and leading column: its missing values, fits and misfits, and the first misfit.
 
     Types go by position, whatever the header calls the columns. Narrower files are left out.
     """

@@ -12,9 +12,8 @@ from feedgauge.deliveries.selection import (
     MASTER_PREFIX,
     QUOTE_LAYOUT,
     QUOTE_PREFIX,
+    current_deliveries,
     deliveries,
-    in_newest_snapshots,
-    newest_deliveries,
 )
 from feedgauge.functions.delimited import VALUE_TYPES
 from feedgauge.functions.sql import all_present, exprs, is_in, literal
@@ -67,7 +66,7 @@ class DeliveryTable:
         return self._tables.read(f"{self.name}_quarantine", _QUARANTINE)
 
     def ledger(self) -> DataFrame:
-        """One row per file taken, with the ``verdict`` on its header and what became of its lines."""
+        """One row per file taken, with the ``verdict`` on its header and its line counts."""
         return self._tables.read(f"{self.name}_ledger", _LEDGER)
 
     def _open_new(self, landing: Landing, chosen: DataFrame) -> DelimitedFiles | None:
@@ -121,8 +120,7 @@ class MasterLoads(DeliveryTable):
 
         A delivery without the master layout is refused, and no older one stands in for it.
         """
-        newest = in_newest_snapshots(landing.listing, MASTER_PREFIX)
-        files = self._open_new(landing, newest_deliveries(newest, MASTER_PREFIX))
+        files = self._open_new(landing, current_deliveries(landing.listing, MASTER_PREFIX))
         if files is None:
             return
         lines = stash(files.checked(self.layout, carry=["data_path"]))
@@ -151,7 +149,7 @@ class QuoteShards(DeliveryTable):
     partitioning = BY_SHARD
 
     def load(self, landing: Landing, date_loading: date) -> None:
-        """Append every quote delivery not loaded yet. Lines without a full key or shard are faulty."""
+        """Append every new quote delivery. A line without a full key or a shard is faulty."""
         files = self._open_new(landing, deliveries(landing.listing, QUOTE_PREFIX))
         if files is None:
             return

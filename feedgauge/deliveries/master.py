@@ -8,6 +8,7 @@ from feedgauge.deliveries.selection import (
     MASTER_LAYOUT,
     MASTER_PREFIX,
     SNAPSHOT_DATE,
+    current_deliveries,
     deliveries,
     newest_deliveries,
 )
@@ -137,3 +138,25 @@ def type_history(landing: Landing) -> DataFrame:
             f"coalesce(lead(position) {by_day}, n_days + 1) - position AS n_observed",
         )
     )
+
+
+def disagreements(landing: Landing) -> DataFrame:
+    """The attributes of a code on which the suppliers' current masters differ, one row per value.
+
+    A supplier's opinion is the last valid line for the code in its current delivery. A missing
+    value is no opinion.
+    """
+    files = landing.open(current_deliveries(landing.listing, MASTER_PREFIX))
+    compared = ["instrument_type", "libelle", "actif"]
+    return (
+        files.valid(MASTER_LAYOUT, carry=["data_path"])
+        .where("code_valoren IS NOT NULL")
+        .groupBy("data_path", "code_valoren")
+        .agg(*exprs(*(f"CAST(max_by({name}, line_no) AS string) AS {name}" for name in compared)))
+        .unpivot(["data_path", "code_valoren"], compared, "attribute", "value")
+        .where("value IS NOT NULL")
+        .groupBy("code_valoren", "attribute", "value")
+        .agg(*exprs("count(*) AS n_suppliers", "min(data_path) AS first_supplier"))
+        .selectExpr("*", "sum(n_suppliers) OVER (PARTITION BY code_valoren, attribute) AS n_asked")
+        .where("n_suppliers < n_asked")
+    )

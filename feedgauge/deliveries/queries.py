@@ -4,10 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgauge.defaults import DELIVERY_DATE
+from feedgauge.defaults import DELIVERY_DATE, REPORT_DATE
 from feedgauge.deliveries import checks, inference, master
 from feedgauge.deliveries.refresh import refresh_report
 from feedgauge.deliveries.selection import MASTER_LAYOUT, MASTER_PREFIX, in_folders
+from feedgauge.functions.dates import daily_window
+from feedgauge.reports.history import counts_by_type_of_the_day
 from feedgauge.sources.landing import TableLanding
 from feedgauge.sources.stores import read_table, read_tables
 from feedgauge.storage.tables import replace_table
@@ -56,6 +58,20 @@ def instrument_type_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(history, new_folder(spark, "history"), "instrument_type_history")
 
 
+def point_in_time_coverage(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """The daily counts by each instrument's type on the day, beside those by today's master."""
+    quotes, instruments = read_tables(spark, data_dir, "quotes", "instruments")
+    history = master.type_history(_landing(spark, data_dir))
+    return counts_by_type_of_the_day(quotes, instruments, history, daily_window(as_of))
+
+
+def supplier_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instruments whose type, name or active flag differs between the suppliers' masters."""
+    return master.disagreements(_landing(spark, data_dir))
+
+
 def report_refresh_from_deliveries(
     spark: SparkSession, data_dir: str, as_of: date = DELIVERY_DATE
 ) -> DataFrame:

@@ -74,3 +74,8 @@ def newest_deliveries(listing: DataFrame, prefix: str) -> DataFrame:
     age = """row_number() OVER (
         PARTITION BY data_path, folder ORDER BY file_ctime DESC, file_name DESC, file_id DESC)"""
     return deliveries(listing, prefix).selectExpr("*", f"{age} AS age").where("age = 1").drop("age")
+
+
+def current_deliveries(listing: DataFrame, prefix: str) -> DataFrame:
+    """The newest delivery of each supplier's newest snapshot, if that snapshot has one."""
+    return newest_deliveries(in_newest_snapshots(listing, prefix), prefix)

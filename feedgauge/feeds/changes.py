@@ -10,7 +10,7 @@ from feedgauge.functions.dates import (
     previous_weekday,
     weekday_number,
 )
-from feedgauge.functions.sql import exprs, literal
+from feedgauge.functions.sql import literal
 from feedgauge.functions.statistics import median_of_sorted
 from feedgauge.plans.quotes import feed_counts, feed_series, listing_months, priced_quotes
 from feedgauge.schemas import FEED
@@ -45,7 +45,7 @@ def appearances(quotes: DataFrame, period: Period) -> DataFrame:
 
 
 def outage_spells(quotes: DataFrame, period: Period) -> DataFrame:
-    """Each run of weekdays without a price after a feed's first, and the coverage just before it."""
+    """Each run of weekdays without a price after a feed's first, and the count before it."""
     final_day = literal(period.weekdays()[-1])
     return (
         feed_counts(quotes, period)
@@ -76,7 +76,8 @@ def drop_alerts(
     alert_below: float = 0.5,
 ) -> DataFrame:
     """The weekdays on which a feed fell below a share of its median over the weekdays before."""
-    before = f"{_BY_FEED} ORDER BY quote_date ROWS BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING"
+    before = f"""{_BY_FEED} ORDER BY quote_date
+        ROWS BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING"""
     return (
         feed_series(quotes, period)
         .selectExpr("*", f"sort_array(collect_list(n_instruments) OVER ({before})) AS recent")
@@ -107,8 +108,12 @@ def level_shifts(quotes: DataFrame, period: Period, least_days: int = 10) -> Dat
             f"max(n_instruments) OVER ({_BY_FEED}) AS peak",
         )
         .where(f"k BETWEEN {least_days} AND {n - least_days} AND t < {n} * peak")
-        .selectExpr("*", f"CAST({n} * s - k * t AS decimal(18, 0)) AS gap", f"k * ({n} - k) AS weight")
-        .selectExpr("*", "gap * gap % weight AS remainder")
+        .selectExpr(
+            "*",
+            f"CAST({n} * s - k * t AS decimal(18, 0)) AS gap",
+            f"k * ({n} - k) AS weight",
+            "gap * gap % weight AS remainder",
+        )
         .selectExpr(
             *FEED,
             "shift_date",

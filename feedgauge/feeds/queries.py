@@ -76,7 +76,7 @@ def exchange_migrations(spark: SparkSession, data_dir: str, as_of: date = REPORT
 def exchange_succession_chains(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
-    """The code that carries a closed exchange's instruments now, through any number of takeovers."""
+    """The code that carries a closed exchange's instruments now, after all takeovers."""
     return succession.succession_chains(exchange_migrations(spark, data_dir, as_of))
 
 

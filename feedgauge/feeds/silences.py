@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.dates import Period, is_weekday
 from feedgauge.functions.sql import exprs
 from feedgauge.operators.calendars import fill_weekdays
-from feedgauge.operators.day_sets import pack_days, successive_days, unpack_days
+from feedgauge.operators.day_sets import pack_days, spanned_days, unpack_days
 from feedgauge.operators.graphs import connected_groups
 from feedgauge.operators.overlap import exchange_overlaps
 from feedgauge.plans.exchanges import exchange_domiciles
@@ -26,11 +26,8 @@ def judge_silences(activity: DataFrame, exchanges: DataFrame) -> DataFrame:
     unknown without peers, holiday if all peers were silent too, and otherwise outage.
     """
     live = checkpoint(
-        successive_days(pack_days(activity, _EXCHANGE), _EXCHANGE)
-        .selectExpr(
-            "*", "explode(sequence(0, coalesce(datediff(next_date, quote_date), 1) - 1)) AS since"
-        )
-        .selectExpr("exchange_code", "date_add(quote_date, since) AS day", "since = 0 AS priced")
+        spanned_days(pack_days(activity, _EXCHANGE), _EXCHANGE)
+        .withColumnRenamed("present", "priced")
         .where(is_weekday("day"))
         .join(_homes(exchanges), "exchange_code", "left")
     )

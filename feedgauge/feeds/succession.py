@@ -39,14 +39,15 @@ def migrations(
     )
 
     # Joining on bands of dates lets a leaver meet only the listings that opened about then.
-    def band(day: str) -> str:
-        return f"floor(unix_date({day}) / {within_days})"
-
     openings = spans.selectExpr(
-        "instrument_id", "exchange_code AS to_exchange", "first_date", f"{band('first_date')} AS band"
+        "instrument_id",
+        "exchange_code AS to_exchange",
+        "first_date",
+        f"floor(unix_date(first_date) / {within_days}) AS band",
     )
+    closing_band = f"floor(unix_date(closed_on) / {within_days})"
     moves = (
-        leavers.selectExpr("*", f"explode(array({band('closed_on')}, {band('closed_on')} + 1)) AS band")
+        leavers.selectExpr("*", f"explode(array({closing_band}, {closing_band} + 1)) AS band")
         .join(openings, ["instrument_id", "band"])
         .where(f"datediff(first_date, closed_on) BETWEEN 1 AND {within_days}")
         .groupBy("from_exchange", "to_exchange", "closed_on")

@@ -36,8 +36,8 @@ def missed_days(quotes: DataFrame, period: Period, streak: int = 5) -> DataFrame
             *LISTING,
             f"{next_weekday('quote_date')} AS quote_date",
             f"count_if(priced) OVER ({in_order} RANGE {streak - 1} PRECEDING) AS n_priced",
-            f"""IF(lead(day_no) OVER ({in_order}) = day_no + 1, lead(priced) OVER ({in_order}), NULL)
-                AS got_price""",
+            f"""IF(lead(day_no) OVER ({in_order}) = day_no + 1,
+                lead(priced) OVER ({in_order}), NULL) AS got_price""",
         )
         .where(f"n_priced = {streak} AND got_price IS NOT TRUE AND {period.contains('quote_date')}")
     )

@@ -5,36 +5,28 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.dates import Period, is_weekday
 from feedgauge.functions.sql import exprs
-from feedgauge.operators.day_sets import merge_days, pack_days, successive_days, unpack_days
+from feedgauge.operators.day_sets import pack_days, skipped_days, successive_days
 from feedgauge.operators.histograms import cumulative_histogram, quantile
-from feedgauge.operators.lookup import lookup
 from feedgauge.plans.quotes import keyed_quotes, priced_quotes
 from feedgauge.schemas import FEED, LISTING
 from feedgauge.storage.workspace import checkpoint
 
-# A listing has one row per date by the time these windows run, so none outgrows the calendar.
-_BY_DATE = f"OVER (PARTITION BY {', '.join(LISTING)} ORDER BY quote_date)"
-
 
 def completeness(quotes: DataFrame, period: Period) -> DataFrame:
     """Each listing's priced weekdays against its feed's working days over the same span."""
     counted = priced_quotes(quotes, period).where(is_weekday("quote_date"))
     day_sets = checkpoint(pack_days(counted, LISTING))
-    working_days = unpack_days(merge_days(day_sets, FEED)).selectExpr(
-        "*", f"count(*) OVER (PARTITION BY {', '.join(FEED)} ORDER BY quote_date) AS day_no"
-    )
     return (
-        lookup(unpack_days(day_sets.repartition(*LISTING)), working_days, [*FEED, "quote_date"])
-        .selectExpr("*", f"coalesce(day_no - lag(day_no) {_BY_DATE} - 1, 0) AS gap")
+        skipped_days(day_sets, LISTING, group=FEED)
         .groupBy(*LISTING)
         .agg(
             *exprs(
                 "min(quote_date) AS first_date",
                 "max(quote_date) AS last_date",
                 "count(*) AS n_priced",
-                "count(*) + sum(gap) AS n_expected",
-                "count(*) / (count(*) + sum(gap)) AS completeness",
-                "max(gap) AS longest_gap",
+                "count(*) + sum(n_skipped) AS n_expected",
+                "count(*) / (count(*) + sum(n_skipped)) AS completeness",
+                "max(n_skipped) AS longest_gap",
             )
         )
     )
@@ -60,9 +52,11 @@ def frozen_runs(quotes: DataFrame, least_dates: int = 5) -> DataFrame:
         .groupBy(*LISTING, "quote_date")
         .agg(F.expr("max(cours_cloture_trade) AS close"))
     )
+    # A listing now has one row per date, so no window outgrows the calendar.
+    by_date = f"OVER (PARTITION BY {', '.join(LISTING)} ORDER BY quote_date)"
     return (
-        closes.selectExpr("*", f"close != lag(close) {_BY_DATE} AS moved")
-        .selectExpr("*", f"count_if(moved) {_BY_DATE} AS run_no")
+        closes.selectExpr("*", f"close != lag(close) {by_date} AS moved")
+        .selectExpr("*", f"count_if(moved) {by_date} AS run_no")
         .groupBy(*LISTING, "run_no")
         .agg(
             *exprs(

@@ -23,7 +23,8 @@ class Forecaster:
 
     def predict(self, n_known: str, step: str) -> str:
         """SQL for the weekday ``step`` days after the first ``n_known`` values of ``history``."""
-        stride, latest = (5, f"{n_known} - 5 + {step} % 5") if self.same_weekday else (1, f"{n_known} - 1")
+        stride = 5 if self.same_weekday else 1
+        latest = f"{n_known} - {stride} + {step} % {stride}"
         values = ", ".join(f"get(history, {latest} - {stride * n})" for n in range(self.n_values))
         return f"coalesce(sort_array(array({values}))[{self.n_values // 2}], 0)"
 
@@ -44,27 +45,40 @@ def forecast_counts(series: DataFrame, horizon: Period, n_backtests: int = 10) -
     ``series`` has ``n_instruments`` for every feed and weekday. Each forecaster is tried on
     ``n_backtests`` earlier horizons of the same length, and the least absolute error wins.
     """
-    n_steps = len(horizon.weekdays())
-
-    def counts_where(condition: str) -> str:
-        cells = f"collect_list(IF({condition}, struct(quote_date, n_instruments), NULL))"
-        return f"sort_array({cells})"
-
+    before = f"quote_date < {literal(horizon.start)}"
     feeds = (
         series.groupBy(*FEED)
         .agg(
             *exprs(
-                f"{counts_where(f'quote_date < {literal(horizon.start)}')}.n_instruments AS history",
-                f"{counts_where(horizon.contains('quote_date'))} AS ahead",
+                f"{_cells_where(before)}.n_instruments AS history",
+                f"{_cells_where(horizon.contains('quote_date'))} AS ahead",
             )
         )
         .where("array_max(history) > 0")
     )
+    chosen = " ".join(
+        f"WHEN {number} THEN {forecaster.predict('size(history)', 'step')}"
+        for number, forecaster in enumerate(FORECASTERS, start=1)
+    )
+    return (
+        feeds.join(_choose(feeds, len(horizon.weekdays()), n_backtests), list(FEED))
+        .selectExpr("*", "posexplode(ahead) AS (step, cell)")
+        .selectExpr(*FEED, "cell.*", f"CAST(CASE choice {chosen} END AS double) AS forecast")
+    )
+
+
+def _cells_where(condition: str) -> str:
+    """Aggregate: some of a feed's weekdays and their counts, in order."""
+    return f"sort_array(collect_list(IF({condition}, struct(quote_date, n_instruments), NULL)))"
+
+
+def _choose(feeds: DataFrame, n_steps: int, n_backtests: int) -> DataFrame:
+    """Each feed's ``choice``: the position, from 1, of the forecaster with the least error."""
     errors = [
         f"sum(abs(get(history, n_known + step) - {forecaster.predict('n_known', 'step')}))"
         for forecaster in FORECASTERS
     ]
-    choices = (
+    return (
         feeds.selectExpr(*FEED, "history", f"explode(sequence(1, {n_backtests})) AS backtest")
         .selectExpr(
             "*",
@@ -75,12 +89,3 @@ def forecast_counts(series: DataFrame, horizon: Period, n_backtests: int = 10) -
         .agg(*exprs(f"array({', '.join(errors)}) AS errors"))
         .selectExpr(*FEED, "coalesce(array_position(errors, array_min(errors)), 1) AS choice")
     )
-    chosen = " ".join(
-        f"WHEN {number} THEN {forecaster.predict('size(history)', 'step')}"
-        for number, forecaster in enumerate(FORECASTERS, start=1)
-    )
-    return (
-        feeds.join(choices, list(FEED))
-        .selectExpr("*", "posexplode(ahead) AS (step, cell)")
-        .selectExpr(*FEED, "cell.*", f"CAST(CASE choice {chosen} END AS double) AS forecast")
-    )

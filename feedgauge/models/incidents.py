@@ -113,7 +113,8 @@ def _with_holidays(days: DataFrame, exchanges: DataFrame) -> DataFrame:
 
     It is smoothed towards one half, which is also what an exchange without peers gets.
     """
-    homes = exchange_domiciles(exchanges).groupBy("exchange_code").agg(F.expr("min(domicile) AS home"))
+    domiciles = exchange_domiciles(exchanges).groupBy("exchange_code")
+    homes = domiciles.agg(F.expr("min(domicile) AS home"))
     country = "PARTITION BY quote_date, home, IF(home IS NULL, exchange_code, NULL)"
 
     def among_peers(amount: str) -> str:

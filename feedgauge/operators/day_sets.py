@@ -7,12 +7,13 @@ quotes and hot keys collapse where they are read, and later joins and windows se
 of up to 63.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.sql import exprs
+from feedgauge.operators.lookup import lookup
 
 # One less than the bits of a long, so that masks stay positive and arithmetic cannot overflow.
 BLOCK_DAYS = 63
@@ -58,19 +59,52 @@ def count_by_day(day_sets: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def successive_days(day_sets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key and ``quote_date``, with the key's ``next_date`` or null after its last.
+    """One row per key and ``quote_date``, with the key's ``next_date`` or null after its last."""
+    days = _with_following(day_sets, keys, lambda offset: f"date_add(block_start, {offset})")
+    return days.selectExpr(*keys, "quote_date", "following AS next_date")
 
-    Only the packed rows are sorted; within a block the next date is the next set bit.
+
+def spanned_days(day_sets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every ``day`` from each key's first to its last, and whether it is ``present`` in the set."""
+    until_next = "sequence(0, coalesce(datediff(next_date, quote_date), 1) - 1)"
+    return (
+        successive_days(day_sets, keys)
+        .selectExpr("*", f"explode({until_next}) AS since")
+        .selectExpr(*keys, "date_add(quote_date, since) AS day", "since = 0 AS present")
+    )
+
+
+def skipped_days(day_sets: DataFrame, keys: Sequence[str], group: Sequence[str]) -> DataFrame:
+    """One row per key and ``quote_date``, with ``n_skipped`` before the key's next date.
+
+    Only days that some key of the same ``group`` has count as skipped. ``day_sets`` is read twice.
+    """
+    so_far = f"OVER (PARTITION BY {', '.join(group)} ORDER BY block_start)"
+    calendars = merge_days(day_sets, group).selectExpr(
+        *group, "block_start", "days AS calendar", f"sum(bit_count(days)) {so_far} AS n_through"
+    )
+
+    def day_number(offset: str) -> str:
+        return f"(n_through - bit_count(shiftright(calendar, {offset} + 1)))"
+
+    days = _with_following(lookup(day_sets, calendars, [*group, "block_start"]), keys, day_number)
+    skipped = f"coalesce(following - {day_number('day_offset')} - 1, 0)"
+    return days.selectExpr(*keys, "quote_date", f"{skipped} AS n_skipped")
+
+
+def _with_following(
+    day_sets: DataFrame, keys: Sequence[str], value_at: Callable[[str], str]
+) -> DataFrame:
+    """Each day with ``following``: the value, given as SQL of an offset, of the key's next day.
+
+    Only the packed rows are sorted; within a block the next day is the next set bit.
     """
     blocks = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY block_start)"
-    first_date = f"date_add(block_start, {_lowest_bit('days')})"
+    first = value_at(_lowest_bit("days"))
     later = "shiftright(days, day_offset + 1)"
-    linked = day_sets.selectExpr("*", f"lead({first_date}) {blocks} AS after_block")
-    return _each_day(linked).selectExpr(
-        *keys,
-        "quote_date",
-        f"IF({later} = 0, after_block, date_add(quote_date, 1 + {_lowest_bit(later)})) AS next_date",
-    )
+    in_block = value_at(f"day_offset + 1 + {_lowest_bit(later)}")
+    days = _each_day(day_sets.selectExpr("*", f"lead({first}) {blocks} AS after_block"))
+    return days.selectExpr("*", f"IF({later} = 0, after_block, {in_block}) AS following")
 
 
 def _each_day(day_sets: DataFrame) -> DataFrame:

@@ -7,10 +7,6 @@ from pyspark.sql import DataFrame
 
 from feedgauge.functions.sql import identifier
 
-# Spreads rows evenly, identical ones included. It depends on a row's content and partition but not
-# on its position, so a retried task sends every row where the lost one did.
-SCATTER = "xxhash64(spark_partition_id(), *)"
-
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames, matched by column name, repeats included."""
@@ -22,11 +18,21 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def scatter(n_values: int) -> str:
+    """SQL for a number below ``n_values`` that spreads rows evenly, identical ones included.
+
+    It depends on a row's content and partition but not on its position, so a retried task sends
+    every row where the lost one did.
+    """
+    return f"CAST(pmod(xxhash64(spark_partition_id(), *), {n_values}) AS int)"
+
+
 def in_even_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort rows into partitions of equal size, cutting through any value that is too large for one."""
+    """Sort rows into partitions of equal size, cutting through any value too large for one."""
+    width = shuffle_width(rows)
     return (
-        rows.selectExpr("*", f"{SCATTER} AS _scatter")
-        .repartitionByRange(shuffle_width(rows), *order, "_scatter")
+        rows.selectExpr("*", f"{scatter(8 * width)} AS _scatter")
+        .repartitionByRange(width, *order, "_scatter")
         .drop("_scatter")
         .sortWithinPartitions(*order)
     )

@@ -30,8 +30,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
 def connected_groups(edges: DataFrame) -> DataFrame:
     """For undirected edges ``(a, b)``: each linked ``node`` and ``group_id``, its group's least.
 
-    Every node is attached to its least smaller neighbour and the resulting trees are contracted,
-    which at least halves the nodes every two passes.
+    Every node is attached to its least smaller neighbour and the resulting trees shrink to their
+    roots, which at least halves the nodes every two passes.
     """
     edges = checkpoint(_simple(edges))
     groups = edges.selectExpr("explode(array(a, b)) AS node").distinct()
@@ -39,8 +39,8 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         links = edges.groupBy(F.expr("b AS node")).agg(F.expr("min(a) AS target"))
         roots = follow_chains(links)
-        groups = _contracted(groups, "group_id", roots)
-        edges = checkpoint(_simple(_contracted(_contracted(edges, "a", roots), "b", roots)))
+        groups = _to_roots(groups, "group_id", roots)
+        edges = checkpoint(_simple(_to_roots(_to_roots(edges, "a", roots), "b", roots)))
     return groups.select("node", "group_id")
 
 
@@ -48,7 +48,7 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _contracted(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+def _to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return (
         rows.join(roots.selectExpr(f"node AS {column}", "chain_end"), column, "left")
         .withColumn(column, F.expr(f"coalesce(chain_end, {column})"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from feedgauge.functions.sql import identifier, is_in
-from feedgauge.operators.frames import SCATTER, shuffle_width
+from feedgauge.operators.frames import scatter, shuffle_width
 from feedgauge.storage.workspace import checkpoint
 
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
@@ -39,8 +39,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     (frequent,) = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], share).first()
     is_hot = is_in(key_hash, frequent)
 
-    salt = f"CAST(pmod({SCATTER}, {n_salts}) AS int)"
-    salted_rows = rows.selectExpr("*", f"IF({is_hot}, {salt}, 0) AS _salt")
+    salted_rows = rows.selectExpr("*", f"IF({is_hot}, {scatter(n_salts)}, 0) AS _salt")
     salted_table = table.selectExpr(
         "*", f"explode(sequence(0, IF({is_hot}, {n_salts - 1}, 0))) AS _salt"
     )

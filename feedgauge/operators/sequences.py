@@ -40,7 +40,8 @@ def nearest_value(
                 PARTITION BY {by_key} ORDER BY _block {direction} {earlier}) AS _carried""",
         )
     )
-    nearby = f"last(_value, true) OVER (PARTITION BY {by_key}, _block ORDER BY {in_order} {earlier})"
+    nearby = f"""last(_value, true) OVER (
+        PARTITION BY {by_key}, _block ORDER BY {in_order} {earlier})"""
     return (
         rows.join(carried, [*keys, "_block"])
         .withColumn(name, F.expr(f"coalesce({nearby}, _carried)"))

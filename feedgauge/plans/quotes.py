@@ -32,6 +32,16 @@ def priced_quotes(
     return keyed_quotes(quotes, period).where(is_priced(rule))
 
 
+def listed_classes(instruments: DataFrame, classes: Sequence[str] = ASSET_CLASSES) -> DataFrame:
+    """Master rows of the classes' types, with their ``asset_class`` and ``instrument_id``."""
+    class_of_type = {INSTRUMENT_TYPES[name]: name for name in classes}
+    return instruments.where(is_in("instrument_type", class_of_type)).selectExpr(
+        "*",
+        f"{mapped('instrument_type', class_of_type)} AS asset_class",
+        "code_valoren AS instrument_id",
+    )
+
+
 def of_listed_type(
     rows: DataFrame, instruments: DataFrame, classes: Sequence[str] = ASSET_CLASSES
 ) -> DataFrame:
@@ -40,11 +50,7 @@ def of_listed_type(
     Pass rows that are already aggregated by instrument. A small master is broadcast and Catalyst
     moves the join below the aggregation; a large one meets no hot instrument in the shuffle.
     """
-    class_of_type = {INSTRUMENT_TYPES[name]: name for name in classes}
-    listed = instruments.where(is_in("instrument_type", class_of_type)).selectExpr(
-        f"{mapped('instrument_type', class_of_type)} AS asset_class",
-        "code_valoren AS instrument_id",
-    )
+    listed = listed_classes(instruments, classes)
     return rows.join(listed, ["asset_class", "instrument_id"], "left_semi")
 
 

@@ -86,7 +86,7 @@ def outside_regions(
 
 
 def monthly_by_reason(quotes: DataFrame, instruments: DataFrame, period: Period) -> DataFrame:
-    """Each monthly count, split by the narrowest of ``MONTHLY_REASONS`` that each instrument meets."""
+    """Each monthly count, split by the first of ``MONTHLY_REASONS`` that an instrument meets."""
     daily, weekend, best_pair, equity_shard = range(len(MONTHLY_REASONS))
     reason = f"""CASE WHEN NOT {is_priced(DAILY_RULE)} THEN {best_pair}
         WHEN {is_weekday("quote_date")} THEN {daily} ELSE {weekend} END"""
@@ -95,12 +95,13 @@ def monthly_by_reason(quotes: DataFrame, instruments: DataFrame, period: Period)
         .groupBy(*LISTING, F.expr(f"{month_of('quote_date')} AS month"))
         .agg(F.expr(f"min({reason}) AS reason"))
     )
-    as_index = f"struct('indices' AS asset_class, {equity_shard} AS reason)"
+    as_index = f"""IF(asset_class = 'actions',
+        struct('indices' AS asset_class, {equity_shard} AS reason), NULL)"""
     in_reports = in_shards.selectExpr(
         "exchange_code",
         "instrument_id",
         "month",
-        f"inline(array(struct(asset_class, reason), IF(asset_class = 'actions', {as_index}, NULL)))",
+        f"inline(array(struct(asset_class, reason), {as_index}))",
     ).where("asset_class IS NOT NULL")
     by_reason = [f"count_if(reason = {n}) AS {name}" for n, name in enumerate(MONTHLY_REASONS)]
     return (
@@ -113,7 +114,7 @@ def monthly_by_reason(quotes: DataFrame, instruments: DataFrame, period: Period)
 
 
 def on_calendars(quotes: DataFrame, period: Period) -> DataFrame:
-    """Instruments and exchanges priced, over all classes, on each date of every periodic calendar."""
+    """Instruments and exchanges priced, over all classes, on the dates of every calendar."""
     codes = pack_days(priced_quotes(quotes, period), ["exchange_code", "instrument_id"]).unpivot(
         ["block_start", "days"], ["exchange_code", "instrument_id"], "kind", "code"
     )

@@ -47,7 +47,7 @@ def daily_counts(
 def monthly_counts(
     quotes: DataFrame, instruments: DataFrame, period: Period, asset_class: str
 ) -> DataFrame:
-    """``n_instruments`` of one class that were priced, per exchange and month, weekends included."""
+    """Priced ``n_instruments`` of one class, per exchange and month, weekends included."""
     shards = quotes.where(is_in("asset_class", MONTHLY_SHARD_CLASSES[asset_class]))
     counted = priced_quotes(shards, period, MONTHLY_RULE)
     seen = listing_months(counted.withColumn("asset_class", F.lit(asset_class)))

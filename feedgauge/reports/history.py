@@ -1,4 +1,4 @@
-"""The daily counts as they stood in the past, given when each quote was loaded."""
+"""The daily counts as they stood in the past, from load dates and from earlier types."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.dates import DAILY_WINDOW_DAYS, Period, daily_window, is_weekday
-from feedgauge.functions.sql import exprs, is_in
-from feedgauge.operators.day_sets import count_by_day, keep_least, pack_days
-from feedgauge.plans.quotes import of_listed_type, priced_quotes
-from feedgauge.schemas import FEED, LISTING
+from feedgauge.functions.sql import exprs, is_in, mapped
+from feedgauge.operators.day_sets import count_by_day, keep_least, pack_days, unpack_days
+from feedgauge.plans.quotes import listed_classes, of_listed_type, priced_quotes
+from feedgauge.schemas import FEED, INSTRUMENT_TYPES, LISTING
 from feedgauge.storage.filesystem import FileSystem
 from feedgauge.storage.tables import Partitioning, read_or_empty, replace_partitions
 
@@ -79,6 +79,35 @@ def rebuild_report_dates(
     replace_partitions(counts, path, Partitioning(["report_date"]))
 
 
+def counts_by_type_of_the_day(
+    quotes: DataFrame, instruments: DataFrame, type_history: DataFrame, period: Period
+) -> DataFrame:
+    """Daily counts by today's master (``n_by_master``) and by each day's type (``n_by_history``).
+
+    Before an instrument's history begins, or without one, the master's type stands for both.
+    """
+    keys = ["asset_class", "instrument_id"]
+    listed = listed_classes(instruments).selectExpr(*keys, "true AS by_master").distinct()
+    # An instrument has at most one period per snapshot date.
+    timelines = type_history.groupBy(F.expr("code_valoren AS instrument_id")).agg(
+        F.expr("collect_list(struct(valid_from, instrument_type)) AS periods")
+    )
+    current = "array_max(filter(periods, period -> period.valid_from <= quote_date))"
+    by_history = f"{current}.instrument_type = {mapped('asset_class', INSTRUMENT_TYPES)}"
+    day_sets = pack_days(priced_quotes(quotes, period).where(is_weekday("quote_date")), LISTING)
+    return (
+        unpack_days(day_sets.join(listed, keys, "left").join(timelines, "instrument_id", "left"))
+        .groupBy(*FEED, "quote_date")
+        .agg(
+            *exprs(
+                "count_if(by_master) AS n_by_master",
+                f"count_if(coalesce({by_history}, by_master)) AS n_by_history",
+            )
+        )
+        .where("n_by_master + n_by_history > 0")
+    )
+
+
 def _first_loads(priced: DataFrame) -> DataFrame:
     """Day sets per listing and ``delay``: the days that a price first took to be loaded."""
     delayed = priced.selectExpr("*", "greatest(datediff(date_loading, quote_date), 0) AS delay")

@@ -83,7 +83,7 @@ class MonthlyCoverageTable:
             self.apply(batch, batch.select(quotes))
 
     def apply(self, batch: LoadBatch, quotes: DataFrame) -> None:
-        """Merge one batch's quotes in. Each step can be repeated, so a stopped batch just reruns."""
+        """Merge one batch in. Each step can be repeated, so a stopped batch just reruns."""
         finished = f"{self._root}/_finished/{batch.name}"
         if self._files.exists(finished):
             return

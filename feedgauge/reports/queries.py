@@ -96,7 +96,7 @@ def monthly_coverage_incremental(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly coverage by country, region and world; cross-listed instruments count once in each."""
+    """Monthly coverage by country, region and world, each instrument once per level."""
     tables = read_tables(spark, data_dir, "quotes", "exchanges", "countries", "report_regions")
     return breakdowns.geographic_rollup(*tables)
 

@@ -13,7 +13,7 @@ def write_summaries(logs: DataFrame, lines: DataFrame, output_dir: str) -> DataF
 
 
 def write_records(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Write the records to ``output_dir/log_records``, one folder per day, and return that table."""
+    """Write the records to ``output_dir/log_records``, one folder per day, and return them."""
     records = parse_records(lines).selectExpr("*", "CAST(logged_at AS date) AS log_day")
     by_day = Partitioning(["log_day"], sort_by=["log_id", "line_no"])
     return replace_table(records, output_dir, "log_records", by_day)

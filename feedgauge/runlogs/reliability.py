@@ -29,7 +29,7 @@ def describe_runs(logs: DataFrame) -> DataFrame:
 
 
 def monthly_reliability(logs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per script and month: runs, failures, errors in runs that passed, empty logs and run times."""
+    """Per script and month: runs, failures, hidden errors, empty logs and run times."""
     keys = ["script", "month"]
     runs = describe_runs(logs).where("script IS NOT NULL").select("log_id", *keys)
     runs = checkpoint(runs.join(run_totals(lines), "log_id", "left"))

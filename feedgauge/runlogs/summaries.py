@@ -42,7 +42,7 @@ def summarise_runs(
     failure_marker: str = FAILURE_MARKER,
     digest_skips: int = DIGEST_SKIPS,
 ) -> DataFrame:
-    """The end-of-run notice of every log: status, first failure, duration, errors and last lines."""
+    """The end-of-run notice of every log: status, first failure, duration, errors and tail."""
     name = log_name("log_path")
     return (
         logs.join(run_totals(lines), "log_id", "left")
@@ -68,7 +68,9 @@ def error_signatures(lines: DataFrame) -> DataFrame:
         .selectExpr("*", f"regexp_replace({digest_text('line')}, '[0-9]+', '#') AS signature")
         .groupBy("signature")
         .agg(
-            *exprs("count(*) AS n_lines", "count(DISTINCT log_id) AS n_logs", "min(line) AS example")
+            *exprs(
+                "count(*) AS n_lines", "count(DISTINCT log_id) AS n_logs", "min(line) AS example"
+            )
         )
     )
     ranked = with_rank_by_count(checkpoint(signatures), "n_logs", "error_rank")

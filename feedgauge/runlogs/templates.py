@@ -136,12 +136,14 @@ def _steps(events: DataFrame) -> DataFrame:
 
 
 def _judge(steps: DataFrame, runs: DataFrame, warm_up_days: int, rare_share: float) -> DataFrame:
-    """Each run's steps with ``is_new``, ``is_rare`` and ``is_misplaced``, by its script's habits."""
+    """Each step with ``is_new``, ``is_rare`` and ``is_misplaced``, by its script's habits."""
     scripts = runs.groupBy("script").agg(*exprs("count(*) AS n_runs", "min(started_at) AS since"))
     messages = steps.groupBy("script", "template_id").agg(
         *exprs("count(DISTINCT log_id) AS n_with", "min(started_at) AS debut")
     )
-    before = messages.selectExpr("script", "template_id AS previous_id", "n_with AS n_with_previous")
+    before = messages.selectExpr(
+        "script", "template_id AS previous_id", "n_with AS n_with_previous"
+    )
     step_id = "xxhash64(script, template_id, previous_id) AS step_id"
     habits = (
         steps.groupBy("script", "previous_id", "template_id")

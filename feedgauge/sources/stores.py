@@ -34,20 +34,20 @@ class FolderStore:
     allow_missing_shards: bool = False
 
     def table(self, name: str) -> DataFrame:
-        return self._read(name, self._locate(name))
+        return self._read(name, self.path(name))
 
     def lookup_table(self, name: str) -> DataFrame:
         """Like ``table``, after checking that the columns which the reports read are there.
 
         A declared schema alone would turn a column that the files lack into nulls.
         """
-        path = self._locate(name)
+        path = self.path(name)
         _require_columns(self.spark.read.parquet(escape_glob(path)), name, _report_columns(name))
         return self._read(name, path)
 
     def shards(self, classes: Sequence[str], years: Sequence[int]) -> DataFrame:
         """The quotes of some classes and shard years; other shard folders are not even listed."""
-        path = self._locate("quotes")
+        path = self.path("quotes")
         entries = FileSystem(self.spark, path).children(path)
         if any(entry.name.startswith("asset_class=") for entry in entries):
             folders = [one for name in classes for one in self._shard_folders(path, name, years)]
@@ -57,7 +57,8 @@ class FolderStore:
         wanted = f"{is_in('asset_class', classes)} AND {is_in('shard_year', years)}"
         return self._read("quotes", path).where(wanted)
 
-    def _locate(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        """Where a table is; raises if there is none."""
         candidates = [f"{self.root}/{name}.parquet", f"{self.root}/{name}"]
         found = list(filter(FileSystem(self.spark, self.root).exists, candidates))
         if not found:

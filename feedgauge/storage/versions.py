@@ -1,4 +1,4 @@
-"""Publishing tables under increasing version numbers, as ``name_v001`` or ``name_v002_20240604``."""
+"""Publishing tables under rising versions, as ``name_v001`` or ``name_v002_20240604``."""
 
 from dataclasses import dataclass
 from datetime import date

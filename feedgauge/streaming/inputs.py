@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.schemas import TABLES, ddl
+from feedgauge.sources.stores import FolderStore
 from feedgauge.storage.filesystem import FileSystem, escape_glob
 from feedgauge.storage.workspace import new_folder
 
@@ -21,11 +22,16 @@ def watch_folder(
     return reader.parquet(escape_glob(folder))
 
 
-def replay(rows: DataFrame, table: str, n_batches: int = 3) -> DataFrame:
-    """Stored rows as a stream of about ``n_batches``, to bring a new job up to date with history."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "replay")
-    rows_per_file = math.ceil(rows.count() / (4 * n_batches))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    n_files = len(FileSystem(spark, folder).children(folder))
-    return watch_folder(spark, folder, table, math.ceil(n_files / n_batches))
+def replay(store: FolderStore, table: str, n_batches: int = 3) -> DataFrame:
+    """A stored table as a stream of about ``n_batches``, to bring a new job up to date.
+
+    The table's own files are streamed. Only if they are too few is it first cut into more.
+    """
+    rows, folder = store.table(table), store.path(table)
+    n_files = len(rows.inputFiles())
+    if n_files <= n_batches:
+        folder = new_folder(store.spark, "replay")
+        rows_per_file = math.ceil(rows.count() / (4 * n_batches))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        n_files = len(FileSystem(store.spark, folder).children(folder))
+    return watch_folder(store.spark, folder, table, math.ceil(n_files / n_batches))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgauge.sources.stores import read_table
+from feedgauge.sources.stores import FolderStore, read_table
 from feedgauge.storage.workspace import new_folder
 from feedgauge.streaming.inputs import replay
 from feedgauge.streaming.quotes import DailyCoverage, FeedSessions, ListingRegistry
@@ -13,26 +13,22 @@ def stream_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily counts maintained batch by batch, with late quotes raising past days."""
     instruments = read_table(spark, data_dir, "instruments")
     job = DailyCoverage(spark, new_folder(spark, "live-coverage"), instruments)
-    return job.catch_up(_history(spark, data_dir, "quotes"))
+    return job.catch_up(replay(FolderStore(spark, data_dir), "quotes"))
 
 
 def stream_listing_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live register of listings: each one's first and last price date and its last close."""
     job = ListingRegistry(spark, new_folder(spark, "registry"))
-    return job.catch_up(_history(spark, data_dir, "quotes"))
+    return job.catch_up(replay(FolderStore(spark, data_dir), "quotes"))
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's sessions of activity, ended by any silence longer than a long weekend."""
     job = FeedSessions(spark, new_folder(spark, "sessions"))
-    return job.catch_up(_history(spark, data_dir, "quotes"))
+    return job.catch_up(replay(FolderStore(spark, data_dir), "quotes"))
 
 
 def stream_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's live status, first failure and latest line; failures are alerted once."""
     job = RunStatus(spark, new_folder(spark, "run-status"))
-    return job.catch_up(_history(spark, data_dir, "run_logs"))
-
-
-def _history(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return replay(read_table(spark, data_dir, table), table)
+    return job.catch_up(replay(FolderStore(spark, data_dir), "run_logs"))

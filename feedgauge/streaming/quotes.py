@@ -65,7 +65,7 @@ class ListingRegistry(StreamJob):
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str, n_buckets: int = 8):
-        """Feeds are hashed to ``n_buckets`` partitions; keep the number for the life of ``root``."""
+        """Feeds are hashed to ``n_buckets`` partitions, a number that must not change later."""
         super().__init__(spark, root)
         self._n_buckets = n_buckets
         self._log = AppendOnlyTables(spark, root)
@@ -106,8 +106,8 @@ class ListingRegistry(StreamJob):
     def _summarise(sightings: DataFrame) -> DataFrame:
         return (
             sightings.groupBy(*LISTING, "bucket")
-            .agg(*exprs("min(first_date) AS first_date", "max(struct(last_date, last_close)) AS last"))
-            .selectExpr(*LISTING, "first_date", "last.*", "bucket")
+            .agg(*exprs("min(first_date) AS first", "max(struct(last_date, last_close)) AS last"))
+            .selectExpr(*LISTING, "first AS first_date", "last.*", "bucket")
         )
 
 

@@ -18,8 +18,8 @@ from feedgauge.storage.filesystem import FileSystem
 
 TableSource = SqlSource | FolderStore
 
-# Holds the column types. It is written last, so it also marks the extract as finished.
-_SCHEMA_FILE = "_schema.json"
+# Describes the extract. It is written last, so it also marks the extract as finished.
+_CONTENTS_FILE = "_contents.json"
 
 
 def extract_name(file_name: str) -> str:
@@ -42,25 +42,30 @@ def extract_table(
     is not touched. Every value survives the copy except empty text, which comes back as null.
     """
     path = f"{data_dir}/{extract_name(file_name)}"
-    if not (reuse and has_extract(source.spark, file_name, data_dir)):
-        _write(source.table(table), path)
-    return _read(source.spark, path)
+    schema = _finished_schema(source.spark, path) if reuse else None
+    return read_csv(source.spark, path, schema or _write(source.table(table), path))
 
 
 def has_extract(spark: SparkSession, file_name: str, data_dir: str) -> bool:
     """Whether a finished extract of that name exists."""
-    marker = f"{data_dir}/{extract_name(file_name)}/{_SCHEMA_FILE}"
-    return FileSystem(spark, data_dir).exists(marker)
+    return _finished_schema(spark, f"{data_dir}/{extract_name(file_name)}") is not None
 
 
-def _write(rows: DataFrame, path: str) -> None:
+def _write(rows: DataFrame, path: str) -> StructType:
     # Unquoted, the null of a single column would be an empty line, which readers skip.
     csv_writer(rows).option("quoteAll", len(rows.columns) == 1).mode("overwrite").save(path)
     files = FileSystem(rows.sparkSession, path)
-    files.write_text(f"{path}/{_SCHEMA_FILE}.new", rows.schema.json())
-    files.move(f"{path}/{_SCHEMA_FILE}.new", f"{path}/{_SCHEMA_FILE}")
-
-
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    schema = json.loads(FileSystem(spark, path).read_text(f"{path}/{_SCHEMA_FILE}"))
-    return read_csv(spark, path, StructType.fromJson(schema))
+    contents = {"schema": rows.schema.jsonValue(), "n_parts": len(files.children(path))}
+    files.write_text(f"{path}/{_CONTENTS_FILE}.new", json.dumps(contents))
+    files.move(f"{path}/{_CONTENTS_FILE}.new", f"{path}/{_CONTENTS_FILE}")
+    return rows.schema
+
+
+def _finished_schema(spark: SparkSession, path: str) -> StructType | None:
+    """An extract's column types; None if it is absent, unfinished or has lost a part."""
+    files = FileSystem(spark, path)
+    if not files.exists(f"{path}/{_CONTENTS_FILE}"):
+        return None
+    contents = json.loads(files.read_text(f"{path}/{_CONTENTS_FILE}"))
+    is_whole = contents["n_parts"] == len(files.children(path))
+    return StructType.fromJson(contents["schema"]) if is_whole else None

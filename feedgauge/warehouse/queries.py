@@ -1,9 +1,10 @@
-"""Housekeeping jobs, run on the Parquet store in ``data_dir``. Output goes to a new shared folder."""
+"""Housekeeping of the Parquet store in ``data_dir``. Output goes to a new shared folder."""
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from feedgauge.functions.dates import daily_window, monthly_window
 from feedgauge.functions.sql import exprs, literal
 from feedgauge.operators.frames import stack
 from feedgauge.session import in_parallel
-from feedgauge.sources.databases import CatalogSource, sql_source
+from feedgauge.sources.databases import CatalogSource, JdbcSource, Slices
 from feedgauge.sources.stores import FolderStore, read_table, read_tables
 from feedgauge.storage.versions import VersionedCatalog
 from feedgauge.storage.workspace import checkpoint, new_folder
@@ -37,12 +38,13 @@ def sql_source_read(
     connection: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Fetch a year's distinct quote keys by SQL, from the database at ``connection`` if given."""
-    in_period = monthly_window(as_of).contains("date_cotation")
-    source = sql_source(spark, connection)
+    period = monthly_window(as_of)
+    sql = partial(PRESENCE_SQL.format, in_period=period.contains("date_cotation"))
     if connection:
-        return source.query(PRESENCE_SQL.format(quotes="quotes", in_period=in_period))
+        by_week = Slices("quote_date", period.start, period.end, count=52)
+        return JdbcSource(spark, connection).query(sql(quotes="quotes"), by_week)
     with _view(read_table(spark, data_dir, "quotes")) as quotes:
-        return source.query(PRESENCE_SQL.format(quotes=quotes, in_period=in_period))
+        return CatalogSource(spark).query(sql(quotes=quotes))
 
 
 def parameterised_sql_read(
@@ -71,13 +73,17 @@ def parameterised_sql_read(
     )
 
 
-def table_extract_to_csv(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def table_extract_to_csv(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Extract the instrument master to CSV under a sanitised name, and read it back."""
     store, folder = FolderStore(spark, data_dir), new_folder(spark, "extracts")
     return extracts.extract_table(store, "instruments", f"instruments:{as_of:%Y/%m}", folder)
 
 
-def cached_table_extract(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def cached_table_extract(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """What three requests for the quotes extract get: at last month's end, cached, and refreshed.
 
     The second allows reuse and so misses the quotes loaded since; the third does not.
@@ -111,7 +117,7 @@ def export_by_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_shard_store(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Shard the quotes, then take stock of missing shards and of rows filed under the wrong year."""
+    """Shard the quotes, then take stock of missing shards and of rows in the wrong year."""
     store_dir = new_folder(spark, "store")
     shards.write_shards(read_table(spark, data_dir, "quotes"), store_dir)
     stored = read_table(spark, store_dir, "quotes")
@@ -126,7 +132,7 @@ def shard_union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_corrections_merge(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
-    """Merge this year's loads into the current table of earlier ones: one row per listing and day."""
+    """Merge this year's loads into the table of earlier ones: one row per listing and day."""
     quotes = read_table(spark, data_dir, "quotes")
     this_year = f"date_loading >= {literal(date(as_of.year, 1, 1))}"
     current = CurrentQuotes(spark, new_folder(spark, "current"))
@@ -170,7 +176,7 @@ def versioned_table_publish(
 
 
 def storage_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write create-table statements for the main tables, and show the types that had to be chosen."""
+    """Write create-table statements for the main tables, and show the types chosen."""
     names = ("instruments", "quotes", "exchanges")
     tables = {name: read_table(spark, data_dir, name) for name in names}
     return (

@@ -15,7 +15,7 @@ BY_SHARD = Partitioning(SHARD, sort_by=["date_cotation"])
 
 
 def write_shards(quotes: DataFrame, store_dir: str) -> None:
-    """Write the shards that ``quotes`` has rows for to a ``FolderStore``; others stay as they are."""
+    """Write the shards that ``quotes`` has rows for to a ``FolderStore``; others stay."""
     replace_partitions(quotes, f"{store_dir}/quotes", BY_SHARD)
 
 

@@ -167,8 +167,9 @@ def _line(rng: random.Random, columns: list[tuple], sep: str) -> str:
 
 def _logs(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
     logs, lines = [], [(-7, 1, "ERROR: a line of an unlisted log")]
+    starts = ["20240310-023000", "20240311-010000", "20240401-010000"]
     for log_id in range(80):
-        start = rng.choice(["20240310-023000", "20240311-010000", "20240401-010000"] * 4 + ["20240231-010000"])
+        start = rng.choice(starts * 4 + ["20240231-010000"])
         job = rng.choice(["É-jobs__a.log"] * 3 + ["s-jobs__x___b.log", "__.log", "s-jobs.txt"])
         logs.append((log_id, rng.choice(["logs/x/", ""]) + f"{start}-{job}"))
         n_lines = 1500 if log_id == 0 else rng.choice([0, 3, 30, 30])

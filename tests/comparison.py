@@ -44,5 +44,6 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 def _same_value(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9) or (math.isnan(found) and math.isnan(wanted))
+        both_nan = math.isnan(found) and math.isnan(wanted)
+        return both_nan or math.isclose(found, wanted, rel_tol=1e-9)
     return found == wanted

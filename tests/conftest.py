@@ -23,6 +23,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving, on which no result may depend.
         "spark.sql.session.timeZone": "America/New_York",
         # The suite runs thousands of queries, whose histories would fill the default heap.

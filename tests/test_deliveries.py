@@ -17,7 +17,7 @@ from feedgauge.sources.stores import FolderStore
 from feedgauge.storage.filesystem import FileSystem
 from feedgauge.storage.versions import VersionedCatalog
 from tests.builders import deliver_master, deliver_quotes, frame, quote, rows_of, write_file
-from tests.fixtures import Interrupted
+from tests.conftest import Interrupted
 
 TODAY = date(2024, 6, 11)
 
@@ -41,7 +41,8 @@ def test_lines_keep_their_numbers_across_splits_and_parts(spark, supplier, set_c
     files = folders.open(folders.listing)
 
     assert rows_of(files.files, "header") == [("n",), ("n",)]
-    assert rows_of(files.lines, "line_no", "line") == sorted([(n, str(n)) for n in range(2, 3000)] * 2)
+    numbered = [(n, str(n)) for n in range(2, 3000)]
+    assert rows_of(files.lines, "line_no", "line") == sorted(numbered * 2)
 
 
 def test_a_data_path_that_is_no_folder_raises(spark, tmp_path):
@@ -86,7 +87,8 @@ def test_all_matching_files_are_read_whatever_their_layout(spark, supplier):
 
 
 def test_a_file_opens_as_a_named_table_with_inferred_types(spark, tmp_path):
-    path = write_file(tmp_path / "t.csv", "id;p.q;ok;id;none", "1;2;true;2024-01-01;", "NA;.5;;x;NA")
+    lines = ["id;p.q;ok;id;none", "1;2;true;2024-01-01;", "NA;.5;;x;NA"]
+    path = write_file(tmp_path / "t.csv", *lines)
     open_table(spark, str(path), "opened", sep=";")
     table = spark.table("opened")
     assert dict(table.dtypes) == {

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-import pytest
 from pyspark.ml import PipelineModel
 
 from feedgauge.defaults import REPORT_DATE
@@ -32,8 +31,9 @@ def test_the_classifier_matches_the_shard_vote_and_scores_new_codes(spark, sampl
     accuracy = (test.predicted_type == test.known_type).mean()
     assert len(test) >= 50 and accuracy >= (test.vote == test.known_type).mean() - 0.05
 
-    new = frame(spark, "quotes", [quote("2024-06-03", 1, 1, "fonds", prices={"reference_nav": 1.0})])
-    scored = instrument_types.classify(instrument_types.quoting_profiles(new), PipelineModel.load(path))
+    new = quote("2024-06-03", 1, 1, "fonds", prices={"reference_nav": 1.0})
+    profiles = instrument_types.quoting_profiles(frame(spark, "quotes", [new]))
+    scored = instrument_types.classify(profiles, PipelineModel.load(path))
     assert rows_of(scored, "predicted_type") == [(3,)]
 
 
@@ -67,7 +67,8 @@ def test_the_forecast_learns_rhythms_and_levels_but_never_sees_the_horizon(spark
 
 def test_lapsed_listings_rank_above_surviving_ones(spark, sample_store):
     result = queries.listing_lapse_risk(spark, sample_store).toArrow()
-    sql = """SELECT asset_class, exchange_code, instrument_id, max(quote_date) <= '2024-05-05' AS lapsed
+    sql = """SELECT asset_class, exchange_code, instrument_id,
+            max(quote_date) <= '2024-05-05' AS lapsed
         FROM year_quotes WHERE quote_date >= '2024-04-06'
         GROUP BY ALL HAVING min(quote_date) <= '2024-05-05'"""
     assert_same_table(result.drop_columns("risk"), run_sql(self_contained(sql), sample_store))
@@ -130,4 +131,4 @@ def test_planted_incidents_are_found_and_outrank_a_holiday(spark):
         (5, 1, "silent", holiday, False),
         (6, 2, "silent", holiday, False),
     ]
-    assert ranked.where("incident_rank = 6").first().holiday_likelihood == pytest.approx(1, abs=0.05)
+    assert ranked.where("incident_rank = 6").first().holiday_likelihood >= 0.95

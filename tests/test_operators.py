@@ -35,7 +35,8 @@ def test_literals_survive_quotes_and_backslashes(spark):
 
 
 def test_day_sets_hold_exactly_the_distinct_days(spark, rng):
-    days = [(rng.randrange(3), date(1970, 1, 1) + timedelta(rng.randint(-200, 200))) for _ in range(400)]
+    around_epoch = Period(date(1969, 6, 1), date(1970, 8, 1)).days()
+    days = [(rng.randrange(3), rng.choice(around_epoch)) for _ in range(400)]
     days += [(9, date(2024, 1, 1) + timedelta(n)) for n in range(130)]
     packed = day_sets.pack_days(small_table(spark, days, "key int, quote_date date"), ["key"])
 
@@ -48,7 +49,8 @@ def test_day_sets_hold_exactly_the_distinct_days(spark, rng):
 
 
 def test_keep_least_leaves_each_day_under_its_least_value(spark, rng):
-    rows = [(rng.randrange(3), rng.randrange(4), date(2024, 3, rng.randint(1, 31))) for _ in range(200)]
+    march = Period(date(2024, 3, 1), date(2024, 3, 31)).days()
+    rows = [(rng.randrange(3), rng.randrange(4), rng.choice(march)) for _ in range(200)]
     table = small_table(spark, rows, "key int, value int, quote_date date")
     kept = day_sets.keep_least(day_sets.pack_days(table, ["key", "value"]), ["key"], "value")
     least = {(key, one): value for key, value, one in sorted(rows, reverse=True)}
@@ -89,7 +91,7 @@ def test_nearest_value_carries_across_empty_blocks(spark, rng, ahead):
     )
 
     def nearest(key, n):
-        values = [v for k, _, v in rows if k == key and v is not None and v != n and (v > n) == ahead]
+        values = [v for k, _, v in rows if k == key and v not in (None, n) and (v > n) == ahead]
         return min(values, key=lambda value: abs(value - n), default=None)
 
     assert rows_of(found, "key", "n", "nearest") == [(k, n, nearest(k, n)) for k, n, _ in rows]
@@ -98,7 +100,8 @@ def test_nearest_value_carries_across_empty_blocks(spark, rng, ahead):
 def test_histogram_quantiles_are_exact(spark, rng):
     groups = {size: sorted(rng.randint(-5, 20) for _ in range(size)) for size in (1, 2, 20, 41)}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
-    table = histograms.cumulative_histogram(small_table(spark, rows, "key int, v int"), ["key"], "v")
+    table = small_table(spark, rows, "key int, v int")
+    table = histograms.cumulative_histogram(table, ["key"], "v")
     result = table.groupBy("key").agg(*exprs(histograms.median("v"), histograms.quantile("v", 95)))
     assert rows_of(result) == [
         (size, statistics.median(values), values[-(-95 * size // 100) - 1])

@@ -19,13 +19,13 @@ from feedgauge.runlogs.summaries import summarise_runs
 from feedgauge.schemas import ASSET_CLASSES, CONTINENTS, CORE_PRICES, FUND_FIELDS
 from feedgauge.sources.databases import CatalogSource
 from feedgauge.sources.regions import default_regions
-from feedgauge.sources.stores import DatabaseStore, FolderStore, read_table
+from feedgauge.sources.stores import DatabaseStore, FolderStore
 from feedgauge.sources.text_files import read_log_folder
 from feedgauge.specifications import self_contained
 from feedgauge.warehouse.shards import write_shards
 from tests.builders import arrow_table, data_files, frame, quote, rows_of, write_store
 from tests.comparison import run_sql
-from tests.fixtures import Interrupted
+from tests.conftest import Interrupted
 
 AS_OF = date(2024, 6, 4)
 LOOKUPS = {
@@ -210,7 +210,10 @@ def test_the_date_filter_reaches_the_scan_and_unused_columns_are_not_read(store,
 
 
 def test_a_backfill_completes_only_the_missing_report_dates(spark, tmp_path):
-    rows = [quote("2024-06-03", 1, loaded="2024-06-03"), quote("2024-06-03", 2, loaded="2024-06-05")]
+    rows = [
+        quote("2024-06-03", 1, loaded="2024-06-03"),
+        quote("2024-06-03", 2, loaded="2024-06-05"),
+    ]
     tables = frame(spark, "quotes", rows), frame(spark, "instruments", LOOKUPS["instruments"])
     history.backfill(*tables, Period(AS_OF, AS_OF), str(tmp_path))
     finished = data_files(tmp_path)
@@ -227,7 +230,7 @@ def test_a_backfill_completes_only_the_missing_report_dates(spark, tmp_path):
 
 def test_the_monthly_table_resumes_and_leaves_other_months_alone(spark, tmp_path, interrupt):
     first = [quote("2024-01-05", 1), quote("2024-02-05", 1, loaded="2024-02-05")]
-    late = [quote("2024-02-06", 1, loaded="2024-04-02"), quote("2024-02-07", 2, loaded="2024-04-02")]
+    late = [quote("2024-02-06", instrument, loaded="2024-04-02") for instrument in (1, 2)]
     later = [quote("2024-02-08", 3, loaded="2024-05-02")]
     table = incremental.MonthlyCoverageTable(spark, str(tmp_path))
     table.catch_up(frame(spark, "quotes", first))
@@ -259,7 +262,8 @@ def test_sketches_estimate_every_calendar_period(spark, sample_store):
 def test_sketches_stay_small_and_accurate_on_a_large_feed(spark, tmp_path):
     quotes = frame(spark, "quotes", [quote("2024-06-03", 0), quote("2024-06-04", 50_000)])
     many = quotes.selectExpr(
-        "* EXCEPT (identifiant)", "explode(sequence(identifiant, identifiant + 99999)) AS identifiant"
+        "* EXCEPT (identifiant)",
+        "explode(sequence(identifiant, identifiant + 99999)) AS identifiant",
     )
     sketches.store_daily_sketches(many, str(tmp_path))
     stored = sketches.read_daily_sketches(spark, str(tmp_path))

@@ -26,7 +26,8 @@ def test_a_record_may_span_any_number_of_blocks(spark, tmp_path):
 
 def test_a_stage_ends_at_the_first_end_after_its_first_start(spark):
     marks = {1: "end", 2: "start", 9000: "end", 9001: "start", 9002: "end"}
-    lines = [(1, n, record(f"stage {edge}: x", n % 60 + n // 9000 * 30)) for n, edge in marks.items()]
+    seconds = {1: 1, 2: 2, 9000: 30, 9001: 31, 9002: 32}
+    lines = [(1, n, record(f"stage {edge}: x", seconds[n])) for n, edge in marks.items()]
     durations = records.stage_durations(frame(spark, "run_logs", lines))
     assert rows_of(durations, "n_starts", "seconds") == [(2, 28)]
 

@@ -12,7 +12,7 @@ from feedgauge.storage.filesystem import FileSystem
 from feedgauge.storage.tables import AppendOnlyTables, Partitioning, UpsertTable
 from feedgauge.storage.versions import VersionedCatalog
 from tests.builders import data_files, frame, rows_of
-from tests.fixtures import Interrupted
+from tests.conftest import Interrupted
 
 SCHEMA = "key int, n bigint, part int"
 
@@ -28,7 +28,10 @@ SCHEMA = "key int, n bigint, part int"
 )
 def test_an_interrupted_append_takes_effect_once(spark, tmp_path, interrupt, step, when):
     rows = [(1, 1, 1), (2, 1, 2)]
-    batch = {"rows": small_table(spark, rows, SCHEMA), "rejects": small_table(spark, rows[:1], SCHEMA)}
+    batch = {
+        "rows": small_table(spark, rows, SCHEMA),
+        "rejects": small_table(spark, rows[:1], SCHEMA),
+    }
     target = AppendOnlyTables(spark, str(tmp_path), {"rows": Partitioning(["part"])})
 
     interrupt(FileSystem, step, when)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedgauge.sources.stores import FolderStore
 from feedgauge.storage.filesystem import FileSystem
 from feedgauge.storage.tables import UpsertTable
 from feedgauge.streaming import quotes as quote_jobs
@@ -15,7 +16,8 @@ from feedgauge.streaming.deliveries import DeliveryIngest
 from feedgauge.streaming.inputs import replay, watch_folder
 from feedgauge.streaming.job import StreamJob
 from feedgauge.streaming.runs import RunStatus
-from tests.builders import arrow_table, deliver_quotes, frame, quote, rows_of
+from feedgauge.warehouse.shards import write_shards
+from tests.builders import arrow_table, deliver_quotes, frame, quote, rows_of, write_store
 
 
 class Inbox:
@@ -46,7 +48,8 @@ def marks_batch_merged(files, path, *text) -> bool:
 
 def test_late_and_repeated_quotes_raise_a_past_day_once(spark, tmp_path, interrupt):
     instruments = frame(spark, "instruments", [(1, 2), (2, 2)])
-    job, inbox = quote_jobs.DailyCoverage(spark, str(tmp_path), instruments), Inbox(tmp_path, "quotes")
+    job = quote_jobs.DailyCoverage(spark, str(tmp_path), instruments)
+    inbox = Inbox(tmp_path, "quotes")
     inbox.add(quote("2023-06-05", 1), quote("2024-06-03", 1))
     inbox.feed(job)
 
@@ -125,10 +128,17 @@ def test_each_arriving_file_is_ingested_once(spark, tmp_path, interrupt):
     assert rows_of(job.table.quarantine(), "line", "fault") == [("cut off", "malformed")]
 
 
-def test_a_replay_delivers_every_row_over_several_batches(spark, tmp_path):
-    lines = frame(spark, "run_logs", [(1, number, "line") for number in range(100)])
-    job = RunStatus(spark, str(tmp_path))
-    query = job.start(replay(lines, "run_logs", n_batches=3))
+@pytest.mark.parametrize("sharded", [False, True])
+def test_a_replay_delivers_every_row_over_several_batches(spark, tmp_path, sharded):
+    rows = [quote(date(year, 1, 1)) for year in range(2000, 2024)]
+    if sharded:
+        write_shards(frame(spark, "quotes", rows), str(tmp_path))
+    else:
+        write_store(tmp_path, quotes=rows)
+    job = quote_jobs.FeedSessions(spark, f"{tmp_path}/live")
+
+    query = job.start(replay(FolderStore(spark, str(tmp_path)), "quotes", n_batches=3))
     query.awaitTermination()
+
     assert len(query.recentProgress) == 3
-    assert rows_of(job.read(), "n_lines") == [(100,)]
+    assert job.read().where("asset_class = 'actions'").count() == len(rows)

@@ -16,15 +16,16 @@ from feedgauge.sources.stores import FolderStore
 from feedgauge.storage.filesystem import FileSystem
 from feedgauge.warehouse import cleaning, exports, profiling, shards
 from feedgauge.warehouse.corrections import CurrentQuotes
-from feedgauge.warehouse.extracts import extract_name, extract_table
+from feedgauge.warehouse.extracts import extract_name, extract_table, has_extract
 from tests.builders import data_files, frame, quote, rows_of
 from tests.comparison import assert_same_table
-from tests.fixtures import Interrupted
+from tests.conftest import Interrupted
 
 
 def test_every_value_survives_an_extract(spark, tmp_path):
     # Deliberately troublesome text, made up for the test.
-    texts = ["".join(chars) for chars in product('a ,"\n\r\0\\#\ufeff\x85𝔸', repeat=3)] + ["NA", None]
+    texts = ["".join(chars) for chars in product('a ,"\n\r\0\\#\ufeff\x85𝔸', repeat=3)]
+    texts += ["NA", None]
     numbers = [0.1 + 0.2, 5e-324, math.inf, -math.inf, math.nan, None]
     moment = datetime(2024, 3, 10, 2, 30, 0, 123456)
     rows = [(text, n, numbers[n % 6], moment, text) for n, text in enumerate(texts)] + [[None] * 5]
@@ -60,12 +61,15 @@ def test_a_reused_extract_is_finished_and_does_not_touch_the_source(spark, tmp_p
     with pytest.raises(AnalysisException):
         extract_table(source, "no_such_table", "a/b", folder)
 
+    next((tmp_path / "a_b.csv").glob("*.csv")).unlink()
+    assert not has_extract(spark, "a/b", folder)
+
 
 def test_names_are_made_safe_alike_in_python_and_in_spark(spark):
     names = ["a b/c#é", "../up", "e\u0301", "株式½𝔸", "", "_ _", "???"]
     table = small_table(spark, [(name,) for name in names], "name string")
     safe = dict(table.selectExpr("name", file_safe_name("name")).collect())
-    assert {name: f"{stem}.csv" for name, stem in safe.items()} == {n: extract_name(n) for n in names}
+    assert [f"{safe[name]}.csv" for name in names] == list(map(extract_name, names))
     assert safe["a b/c#é"] == "a b_c_é" and len(set(safe.values())) == len(names)
     assert table.selectExpr(path_safe("name", replacement="$")).first()[0] == "a$b$c#é"
 
@@ -162,3 +166,9 @@ def test_a_database_is_read_in_slices_with_the_callers_settings(spark, monkeypat
     monkeypatch.setattr(JdbcSource, "_load", lambda self, options: options)
     assert source.table("quotes").items() >= {**connection, "numPartitions": "4"}.items()
     assert source.query("SELECT 1;")["dbtable"] == "(SELECT 1\n) source_query"
+
+
+def test_database_tables_take_named_parameters_through_views(spark, monkeypatch):
+    monkeypatch.setattr(JdbcSource, "_load", lambda self, options: spark.range(5))
+    catalog = JdbcSource(spark, {}).as_catalog({"remote": "public.numbers"})
+    assert rows_of(catalog.query("SELECT * FROM remote WHERE id > :least", {"least": 3})) == [(4,)]
