@@ -6,6 +6,7 @@ Errors always reach the caller. A failed query never looks like an empty table.
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from fnmatch import fnmatchcase
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,8 @@ class Slices:
 class JdbcSource:
     """A database reached with the caller's Spark JDBC options, such as ``url`` and ``user``.
 
-    ``slices`` says how to read each large table in parallel; other tables take one connection.
+    ``slices`` maps shell patterns of table names to how those are read in parallel. Other tables
+    take one connection.
     """
 
     spark: SparkSession
@@ -56,11 +58,12 @@ class JdbcSource:
     slices: Mapping[str, Slices] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
-        return self._load(self.read_options(name, self.slices.get(name)))
+        matching = (cut for pattern, cut in self.slices.items() if fnmatchcase(name, pattern))
+        return self._load(self._options(name, next(matching, None)))
 
     def query(self, sql: str, slices: Slices | None = None) -> DataFrame:
         """Run SQL in the database's own dialect."""
-        return self._load(self.read_options(f"({_require_text(sql)}\n) source_query", slices))
+        return self._load(self._options(f"({_require_text(sql)}\n) source_query", slices))
 
     def as_catalog(self, views: Mapping[str, str]) -> CatalogSource:
         """Expose tables under view names, for Spark SQL with named parameters.
@@ -72,7 +75,7 @@ class JdbcSource:
             self.table(table).createOrReplaceTempView(view)
         return CatalogSource(self.spark)
 
-    def read_options(self, relation: str, slices: Slices | None = None) -> dict[str, str]:
+    def _options(self, relation: str, slices: Slices | None) -> dict[str, str]:
         """The reader options for a table or subquery. A fetch size makes results stream."""
         options = {"fetchsize": "10000", **self.connection, "dbtable": relation}
         if slices:

@@ -20,7 +20,7 @@ from feedgauge.storage.workspace import checkpoint
 LOCATION = ("data_path", "folder", "subfolder", "file_name")
 
 _FOUND_SCHEMA = """data_path string, folder string, subfolder string, file_name string,
-    folder_ctime timestamp_ntz, file_ctime timestamp_ntz, paths array<string>"""
+    folder_ctime timestamp_ntz, file_ctime timestamp_ntz, path string, paths array<string>"""
 
 # The first separator outside quotes. A bar is recognised so that such a file is refused.
 _FIRST_SEPARATOR = r'\A(?:"[^"]*+"|[^",;\t|])*+([,;\t|])'
@@ -43,7 +43,7 @@ class FolderLanding:
     ``data_paths`` has one folder per supplier, below ``root`` if that is given. A large file may
     arrive as a folder of parts, with the header in the first.
 
-    By default a file's id is a hash of its location, its times are modification times, and its
+    By default a file's id is a hash of its full path, its times are modification times, and its
     separator is read off its header. Copying a tree resets the times, so the transfer's
     ``manifest``, shaped like ``delivery_files``, can state all three for the files that it lists.
     """
@@ -61,7 +61,7 @@ class FolderLanding:
             for file in _find_files(spark, supplier_folder(data_path, root))
         ]
         listing = small_table(spark, found, _FOUND_SCHEMA).selectExpr(
-            f"xxhash64({', '.join(LOCATION)}) AS file_id", "*", "CAST(NULL AS string) AS sep"
+            "xxhash64(path) AS file_id", "* EXCEPT (path)", "CAST(NULL AS string) AS sep"
         )
         self.listing = listing if manifest is None else checkpoint(_as_stated(listing, manifest))
 
@@ -92,11 +92,12 @@ def _find_files(spark: SparkSession, path: str) -> Iterator[tuple]:
     files = FileSystem(spark, path)
     if not files.is_folder(path):
         raise NotADirectoryError(f"The data path {path} is not a folder")
-    for folder in files.children(path):
-        for subfolder in files.children(folder.path):
-            for file in files.children(subfolder.path):
-                names = folder.name, subfolder.name, file.name
-                yield *names, _changed_at(folder), _changed_at(file), part_paths(files, file)
+    folder_ctimes = {folder.name: _changed_at(folder) for folder in files.children(path)}
+    for (folder, subfolder, name), file in files.descendants(path, 3).items():
+        # A folder that appeared between the two listings waits for the next run.
+        if folder in folder_ctimes:
+            times = folder_ctimes[folder], _changed_at(file)
+            yield folder, subfolder, name, *times, file.path, part_paths(files, file)
 
 
 def _changed_at(entry: Entry) -> datetime:

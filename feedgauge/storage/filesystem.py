@@ -2,24 +2,33 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
 class Entry:
-    """A file or folder, with its fully qualified path."""
+    """A listed file or folder with its fully qualified ``path``; the rest is fetched on demand."""
 
-    path: str
-    is_folder: bool
-    modified_ms: int
+    def __init__(self, path: str, statuses: Sequence, position: int):
+        self.path = path
+        self.name = path.rsplit("/", 1)[-1]
+        self._statuses = statuses
+        self._position = position
 
     @property
-    def name(self) -> str:
-        return self.path.rsplit("/", 1)[-1]
+    def is_folder(self) -> bool:
+        return self._status.isDirectory()
+
+    @property
+    def modified_ms(self) -> int:
+        return self._status.getModificationTime()
+
+    @cached_property
+    def _status(self):
+        return self._statuses[self._position]
 
 
 def escape_glob(path: str) -> str:
@@ -27,6 +36,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def has_unicode_names(spark: SparkSession) -> bool:
+    """Whether the JVM's locale lets it name files with characters beyond ASCII."""
+    system = getattr(spark.sparkContext._gateway.jvm, "java.lang.System")
+    return system.getProperty("sun.jnu.encoding") == "UTF-8"
+
+
 class FileSystem:
     """The Hadoop file system that holds ``path``, with the session's settings."""
 
@@ -45,15 +60,36 @@ class FileSystem:
     def entry(self, path: str) -> Entry:
         if not self.exists(path):
             raise FileNotFoundError(f"{path} does not exist")
-        return self._entry(self._fs.getFileStatus(self._path(path)))
+        status = self._fs.getFileStatus(self._path(path))
+        return Entry(status.getPath().toString(), [status], 0)
 
     def children(self, folder: str) -> list[Entry]:
-        """A folder's entries by name, less those that Spark hides (``_x`` and ``.x``)."""
+        """A folder's visible entries by name; none if it is not a folder."""
+        return list(self.descendants(folder, 1).values())
+
+    def descendants(self, folder: str, depth: int) -> dict[tuple[str, ...], Entry]:
+        """The entries exactly ``depth`` levels below a folder, by the names that lead to them.
+
+        Names that Spark hides, ``_x`` and ``.x``, are left out. A whole level is listed in one
+        call to the JVM, and all paths come back in one more.
+        """
         if not self.is_folder(folder):
-            return []
-        entries = map(self._entry, self._fs.listStatus(self._path(folder)))
-        visible = [entry for entry in entries if not entry.name.startswith(("_", "."))]
-        return sorted(visible, key=lambda entry: entry.path)
+            return {}
+        top = self._fs.makeQualified(self._path(folder))
+        paths_of = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths
+        statuses = self._fs.listStatus(top)
+        for _ in range(depth - 1):
+            statuses = self._fs.listStatus(paths_of(statuses))
+        as_sequence = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray
+        joined = as_sequence(paths_of(statuses)).mkString("\0")
+
+        prefix = top.toString().rstrip("/") + "/"
+        found = {}
+        for position, path in enumerate(joined.split("\0") if joined else []):
+            names = tuple(path.removeprefix(prefix).split("/"))
+            if len(names) == depth and not any(name.startswith(("_", ".")) for name in names):
+                found[names] = Entry(path, statuses, position)
+        return {names: found[names] for names in sorted(found)}
 
     def walk(self, folder: str) -> Iterator[tuple[str, Entry]]:
         """Every visible file below a folder, with its path relative to the folder."""
@@ -109,8 +145,3 @@ class FileSystem:
 
     def _java(self, class_name: str):
         return getattr(self._gateway.jvm, class_name)
-
-    @staticmethod
-    def _entry(status) -> Entry:
-        path = status.getPath().toString()
-        return Entry(path, status.isDirectory(), status.getModificationTime())

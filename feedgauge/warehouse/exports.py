@@ -8,24 +8,29 @@ from feedgauge.functions.text import path_safe
 from feedgauge.operators.frames import in_even_ranges
 from feedgauge.operators.lookup import lookup
 from feedgauge.storage.csv_files import csv_writer, read_csv
+from feedgauge.storage.filesystem import has_unicode_names
 
 UNKNOWN_FOLDER = "unknown"
 
 # File systems allow names of 255 bytes, and Spark writes some characters as three.
 _STORED_BYTES = r"octet_length(regexp_replace(folder_key, r'[\p{Cntrl}\p{Punct}&&[^_]]', '%00'))"
-_FOLDER = f"IF({_STORED_BYTES} <= 240, folder_key, left(folder_key, 40) || sha2(folder_key, 256))"
+_STAND_IN = r"left(regexp_replace(folder_key, r'\W', '_'), 100) || '-' || sha2(folder_key, 256)"
 
 
 def exchange_folders(exchanges: DataFrame) -> DataFrame:
     """Per ``place``: ``folder_key``, its least name made path-safe, and its ``folder``.
 
-    The two are the same unless the key is too long for a folder and has to end in a digest.
+    The two are the same unless the key cannot be stored, because it is too long or the JVM runs
+    without a UTF-8 locale, as under cron. The folder is then an ASCII form ending in a digest.
     """
+    storable = f"{_STORED_BYTES} <= 240"
+    if not has_unicode_names(exchanges.sparkSession):
+        storable += " AND octet_length(folder_key) = length(folder_key)"
     return (
         exchanges.where("nom_long != ''")
         .groupBy(F.expr("code_place_vdf AS place"))
         .agg(F.expr(f"{path_safe('min(nom_long)')} AS folder_key"))
-        .selectExpr("*", f"{_FOLDER} AS folder")
+        .selectExpr("*", f"IF({storable}, folder_key, {_STAND_IN}) AS folder")
     )
 
 

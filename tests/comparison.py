@@ -1,16 +1,19 @@
 """Comparing a query's result with what DuckDB computes from its SQL specification."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from feedgauge.schemas import TABLES
+from feedgauge.session import in_parallel
 from feedgauge.specifications import specification
 
+_UNWANTED_NODES = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -19,17 +22,29 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_specification(query: Callable, result: DataFrame, data_dir: str) -> None:
-    assert_same_table(result.toArrow(), run_sql(specification(query), data_dir))
+def assert_meets_specification(
+    query: Callable, stores: Mapping[str, tuple[SparkSession, str]]
+) -> None:
+    """On each store, the result equals the SQL's and is planned without cross joins or Python."""
+
+    def check(name: str) -> None:
+        spark, data_dir = stores[name]
+        result = query(spark, data_dir)
+        assert_same_table(result.toArrow(), run_sql(specification(query), data_dir), name)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [node for node in _UNWANTED_NODES if node in plan], name
+
+    in_parallel(stores["sample"][0], check, stores)
 
 
-def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table, label: str = "") -> None:
     """Same columns, types and rows in any order; floats may differ in their last digits."""
-    assert _columns(actual) == _columns(expected)
+    assert _columns(actual) == _columns(expected), label
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
     for found, wanted in zip(actual_rows, expected_rows, strict=False):
-        assert found == wanted or all(map(_same_value, found, wanted)), f"{found} != {wanted}"
-    assert len(actual_rows) == len(expected_rows)
+        is_same = found == wanted or all(map(_same_value, found, wanted))
+        assert is_same, f"{label}: {found} != {wanted}"
+    assert len(actual_rows) == len(expected_rows), label
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

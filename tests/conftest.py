@@ -51,12 +51,16 @@ def empty_store(tmp_path_factory) -> str:
     return write_store(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample_store", "awkward_store", "empty_store"])
-def any_store(request, set_conf) -> str:
-    """Each store in turn. The awkward one is read as if no table were small enough to broadcast."""
-    if request.param == "awkward_store":
-        set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def stores(spark, sample_store, awkward_store, empty_store) -> dict[str, tuple[SparkSession, str]]:
+    """Each store with a session. The awkward one is read as if nothing could be broadcast."""
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return {
+        "sample": (spark, sample_store),
+        "awkward": (shuffling, awkward_store),
+        "empty": (spark, empty_store),
+    }
 
 
 @pytest.fixture

@@ -148,8 +148,8 @@ def test_the_master_load_refuses_quarantines_and_never_loads_twice(spark, tmp_pa
     deliver_master(short, "2024-06-03", header=["code_valoren"])
     table = MasterLoads(spark, f"{tmp_path}/store")
 
-    for _ in range(2):
-        table.load_newest(landing(spark, good, swapped, short), TODAY)
+    table.load_newest(landing(spark, good, swapped, short), TODAY)
+    table.load_newest(FolderLanding(spark, [f"{good.as_uri()}/", str(short)]), TODAY)
 
     assert rows_of(table.rows(), "date_loading", "code_valoren") == [(TODAY, 1)]
     assert rows_of(table.ledger(), "verdict") == [("missing_columns",), ("ok",), ("wrong_order",)]

@@ -1,31 +1,25 @@
-"""Every ready-made query against its SQL specification, and the shape of its plan."""
+"""Every ready-made query on sample, awkward and empty data."""
 
 import pytest
 
 from feedgauge.registry import ready_made_queries
+from feedgauge.session import in_parallel
 from feedgauge.specifications import specification
-from tests.comparison import assert_matches_specification
+from tests.comparison import assert_meets_specification
 
-QUERIES = ready_made_queries()
-SPECIFIED = [name for name, query in QUERIES.items() if specification(query)]
-OPEN_ENDED = [name for name in QUERIES if name not in SPECIFIED]
-UNWANTED_NODES = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
+SPECIFIED = [query for query in ready_made_queries().values() if specification(query)]
+OPEN_ENDED = [query for query in ready_made_queries().values() if query not in SPECIFIED]
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_result_equals_the_specification(spark, any_store, name, capsys):
-    result = QUERIES[name](spark, any_store)
-    assert_matches_specification(QUERIES[name], result, any_store)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [node for node in UNWANTED_NODES if node in plan]
+@pytest.mark.parametrize("query", SPECIFIED)
+def test_result_equals_the_specification(stores, query):
+    assert_meets_specification(query, stores)
 
 
-@pytest.mark.parametrize("name", OPEN_ENDED)
-def test_open_ended_query_copes_with_awkward_and_empty_input(
-    spark, awkward_store, empty_store, name
-):
-    awkward, empty = QUERIES[name](spark, awkward_store), QUERIES[name](spark, empty_store)
-    assert awkward.dtypes == empty.dtypes
-    assert awkward.collect()
-    assert not empty.collect()
+@pytest.mark.parametrize("query", OPEN_ENDED)
+def test_open_ended_query_copes_with_awkward_and_empty_input(spark, stores, query):
+    awkward, empty = in_parallel(
+        spark, lambda name: query(*stores[name]).toArrow(), ["awkward", "empty"]
+    )
+    assert awkward.schema.types == empty.schema.types
+    assert awkward.num_rows > 0 and empty.num_rows == 0

@@ -11,7 +11,7 @@ from feedgauge.storage import tables, workspace
 from feedgauge.storage.filesystem import FileSystem
 from feedgauge.storage.tables import AppendOnlyTables, Partitioning, UpsertTable
 from feedgauge.storage.versions import VersionedCatalog
-from tests.builders import data_files, frame, rows_of
+from tests.builders import data_files, frame, rows_of, write_file
 from tests.conftest import Interrupted
 
 SCHEMA = "key int, n bigint, part int"
@@ -95,6 +95,18 @@ def test_a_failed_publish_leaves_nothing_and_versions_are_kept(spark, tmp_path):
     assert [catalog.read(version.table_name).count() for version in (first, second)] == [3, 5]
 
 
+def test_a_listing_has_the_visible_entries_of_one_depth(spark, tmp_path):
+    for name in ("top", "a/x:y é", "a/deep/z", "a/.hidden", "_own/x", "b/w"):
+        write_file(tmp_path / name)
+    for folder in (str(tmp_path), f"{tmp_path.as_uri()}/"):
+        found = FileSystem(spark, folder).descendants(folder, 2)
+        assert [(*names, entry.is_folder) for names, entry in found.items()] == [
+            ("a", "deep", True),
+            ("a", "x:y é", False),
+            ("b", "w", False),
+        ]
+
+
 def test_publishing_never_overwrites_a_folder(spark, tmp_path):
     for name in ("new", "taken"):
         (tmp_path / name).mkdir()

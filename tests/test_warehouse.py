@@ -94,6 +94,16 @@ def test_a_new_export_replaces_the_old_one_and_nothing_else(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_an_export_keeps_its_keys_where_folders_must_be_ascii(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "has_unicode_names", lambda spark: False)
+    exchanges = frame(spark, "exchanges", [(1, None, "é"), (2, None, "è"), (3, None, "%41")])
+    quotes = frame(spark, "quotes", [quote("2024-06-03", 1, place) for place in (1, 2, 3)])
+    exported = exports.export_quotes(quotes, exchanges, str(tmp_path))
+    assert all(path.name.isascii() for path in tmp_path.rglob("*"))
+    inventory = exports.export_inventory(exported, exchanges)
+    assert rows_of(inventory) == [("%41", 1, 1), ("è", 1, 1), ("é", 1, 1)]
+
+
 def test_one_shard_is_read_and_rewritten_without_the_others(spark, tmp_path):
     rows = [quote("2024-06-03", 1), quote("2023-06-05", 2), quote("2024-06-03", 3, 10, "fonds")]
     shards.write_shards(frame(spark, "quotes", rows), str(tmp_path))
@@ -158,7 +168,7 @@ def test_sql_sources_refuse_bad_requests_and_never_hide_errors(spark):
 def test_a_database_is_read_in_slices_with_the_callers_settings(spark, monkeypatch):
     # The address and password are made up for the test, and no connection is opened.
     connection = {"url": "jdbc:none://db.invalid/quotes", "password": "made-up"}
-    source = sql_source(spark, connection, {"quotes": Slices("identifiant", 0, 100, 4)})
+    source = sql_source(spark, connection, {"quot*": Slices("identifiant", 0, 100, 4)})
     assert "made-up" not in repr(source)
     with pytest.raises(Exception, match="SQLException"):
         source.table("quotes")
