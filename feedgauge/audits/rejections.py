@@ -8,7 +8,7 @@ from feedgauge.functions.pricing import is_priced
 from feedgauge.functions.sql import all_present, exprs
 from feedgauge.operators.lookup import lookup
 from feedgauge.plans.exchanges import exchange_labels
-from feedgauge.schemas import INSTRUMENT_TYPES
+from feedgauge.plans.quotes import listed_classes
 from feedgauge.storage.tables import replace_table
 
 
@@ -16,23 +16,10 @@ def with_outcome(
     quotes: DataFrame, instruments: DataFrame, exchanges: DataFrame, countries: DataFrame
 ) -> DataFrame:
     """Every quote once, with ``outcome``: the first daily-report rule that drops it, or counted."""
-    has_type = [f"bool_or(instrument_type <=> {n}) AS is_{c}" for c, n in INSTRUMENT_TYPES.items()]
-    master = (
-        instruments.groupBy(F.expr("code_valoren AS identifiant"))
-        .agg(*exprs(*has_type))
-        .selectExpr("*", "true AS in_master")
+    described = lookup(quotes, _named_places(exchanges, countries), ["place"], "left")
+    described = lookup(
+        described, _unlisted(quotes, instruments), ["asset_class", "identifiant"], "left"
     )
-    labels = exchange_labels(exchanges, countries).selectExpr("exchange_code AS place", "country")
-    places = (
-        exchanges.where("nom_long IS NOT NULL")
-        .selectExpr("code_place_vdf AS place")
-        .distinct()
-        .join(labels, "place", "left")
-        .groupBy("place")
-        .agg(F.expr("count(country) > 0 AS has_country"))
-    )
-    right_type = " OR ".join(f"(asset_class = '{name}' AND is_{name})" for name in INSTRUMENT_TYPES)
-    described = lookup(lookup(quotes, places, ["place"], "left"), master, ["identifiant"], "left")
     return described.selectExpr(
         *quotes.columns,
         f"""CASE
@@ -40,8 +27,8 @@ def with_outcome(
             WHEN NOT {is_weekday("date_cotation")} THEN 'weekend'
             WHEN identifiant IS NULL THEN 'no_id'
             WHEN NOT {is_priced()} THEN 'unpriced'
-            WHEN in_master IS NULL THEN 'unknown_instrument'
-            WHEN NOT ({right_type}) THEN 'other_type'
+            WHEN is_unknown THEN 'unknown_instrument'
+            WHEN NOT is_unknown THEN 'other_type'
             WHEN has_country IS NULL THEN 'unknown_exchange'
             WHEN NOT has_country THEN 'unknown_country'
             ELSE 'counted'
@@ -107,6 +94,35 @@ def unmatched_keys(quotes: DataFrame, instruments: DataFrame, exchanges: DataFra
     )
 
 
+def _named_places(exchanges: DataFrame, countries: DataFrame) -> DataFrame:
+    """Each ``place`` that has a name, and whether a named row of it also ``has_country``."""
+    labels = exchange_labels(exchanges, countries).selectExpr("exchange_code AS place", "country")
+    return (
+        exchanges.where("nom_long IS NOT NULL")
+        .selectExpr("code_place_vdf AS place")
+        .distinct()
+        .join(labels, "place", "left")
+        .groupBy("place")
+        .agg(F.expr("count(country) > 0 AS has_country"))
+    )
+
+
+def _unlisted(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The quoted ids without a master row of their class's type; ``is_unknown`` without any.
+
+    These are few next to the master, so they can be broadcast long after the master could not.
+    """
+    listed = listed_classes(instruments).withColumnRenamed("instrument_id", "identifiant")
+    codes = instruments.selectExpr("code_valoren AS identifiant", "true AS is_known").distinct()
+    return (
+        quotes.select("asset_class", "identifiant")
+        .distinct()
+        .join(listed, ["asset_class", "identifiant"], "left_anti")
+        .join(codes, "identifiant", "left")
+        .selectExpr("asset_class", "identifiant", "is_known IS NULL AS is_unknown")
+    )
+
+
 def _descriptions(table: DataFrame, kind: str, code: str, *columns: str) -> DataFrame:
     """Per code, the number of different descriptions that have no null."""
     return (

@@ -21,10 +21,9 @@ from feedgauge.schemas import ASSET_CLASSES, CONTINENTS, SHARD, TABLES, ddl
 from feedgauge.sources.delimited import LINE, DelimitedFiles, Layout, layout_verdict
 from feedgauge.sources.landing import LOCATION, Landing
 from feedgauge.storage.filesystem import FileSystem
-from feedgauge.storage.tables import UNPARTITIONED, AppendOnlyTables
+from feedgauge.storage.tables import UNPARTITIONED, AppendOnlyTables, Partitioning
 from feedgauge.storage.workspace import checkpoint, stash
 from feedgauge.warehouse import profiling
-from feedgauge.warehouse.shards import BY_SHARD
 
 ORIGIN = {"file_id": "bigint", "line_no": "bigint"}
 
@@ -146,7 +145,7 @@ class QuoteShards(DeliveryTable):
     layout = QUOTE_LAYOUT
     columns = {**TABLES["quotes"], **ORIGIN}
     dated_by = "date_cotation"
-    partitioning = BY_SHARD
+    partitioning = Partitioning(SHARD)
 
     def load(self, landing: Landing, date_loading: date) -> None:
         """Append every new quote delivery. A line without a full key or a shard is faulty."""

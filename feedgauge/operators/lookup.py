@@ -16,6 +16,9 @@ _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 # Keys with less than this share of the rows are never salted, which bounds how many are.
 _LEAST_HOT_SHARE = 0.001
 
+# Salts are hashed to tasks, and several each even out better than one.
+_SALTS_PER_TASK = 4
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join ``rows`` to ``table``; ``how`` is inner, left, left_semi or left_anti.
@@ -32,10 +35,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that scatters the rows of frequent keys and copies their table rows."""
-    n_salts = shuffle_width(rows)
+    n_tasks = shuffle_width(rows)
+    n_salts = _SALTS_PER_TASK * n_tasks
     key_types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'CAST({key} AS {key_types[key]})' for key in keys)})"
-    share = max(0.5 / n_salts, _LEAST_HOT_SHARE)
+    share = max(0.5 / n_tasks, _LEAST_HOT_SHARE)
     (frequent,) = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], share).first()
     is_hot = is_in(key_hash, frequent)
 

@@ -33,12 +33,15 @@ def priced_quotes(
 
 
 def listed_classes(instruments: DataFrame, classes: Sequence[str] = ASSET_CLASSES) -> DataFrame:
-    """Master rows of the classes' types, with their ``asset_class`` and ``instrument_id``."""
+    """Each distinct ``asset_class`` and ``instrument_id`` that the master's types stand for."""
     class_of_type = {INSTRUMENT_TYPES[name]: name for name in classes}
-    return instruments.where(is_in("instrument_type", class_of_type)).selectExpr(
-        "*",
-        f"{mapped('instrument_type', class_of_type)} AS asset_class",
-        "code_valoren AS instrument_id",
+    return (
+        instruments.where(is_in("instrument_type", class_of_type))
+        .selectExpr(
+            f"{mapped('instrument_type', class_of_type)} AS asset_class",
+            "code_valoren AS instrument_id",
+        )
+        .distinct()
     )
 
 

@@ -87,7 +87,7 @@ def counts_by_type_of_the_day(
     Before an instrument's history begins, or without one, the master's type stands for both.
     """
     keys = ["asset_class", "instrument_id"]
-    listed = listed_classes(instruments).selectExpr(*keys, "true AS by_master").distinct()
+    listed = listed_classes(instruments).selectExpr("*", "true AS by_master")
     # An instrument has at most one period per snapshot date.
     timelines = type_history.groupBy(F.expr("code_valoren AS instrument_id")).agg(
         F.expr("collect_list(struct(valid_from, instrument_type)) AS periods")

@@ -130,11 +130,13 @@ class UpsertTable:
         schema: str,
         partition_by: str,
         combine: Callable[[DataFrame], DataFrame],
+        sort_by: Sequence[str] = (),
     ):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._partition_by = partition_by
+        self._partitioning = Partitioning([partition_by], sort_by)
         self._combine = combine
         self._saved = f"{path}/_last_merge"
         self._files = FileSystem(spark, path)
@@ -167,7 +169,7 @@ class UpsertTable:
 
     def _create(self, batch: str, rows: DataFrame) -> None:
         with self._files.staging(posixpath.dirname(self._path) or ".") as staged:
-            Partitioning([self._partition_by]).writer(rows).parquet(staged)
+            self._partitioning.writer(rows).parquet(staged)
             self._files.write_text(f"{staged}/_merged/{batch}")
             self._files.publish(staged, self._path)
 
@@ -176,5 +178,5 @@ class UpsertTable:
         batch = self._files.read_text(note) if self._files.exists(note) else ""
         if batch and not self._is_merged(batch):
             rows = self._spark.read.schema(self._schema).parquet(escape_glob(f"{self._saved}/rows"))
-            replace_partitions(rows, self._path, Partitioning([self._partition_by]))
+            replace_partitions(rows, self._path, self._partitioning)
             self._files.write_text(f"{self._path}/_merged/{batch}")

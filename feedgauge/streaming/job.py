@@ -1,31 +1,47 @@
 """What the streaming jobs have in common."""
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 class StreamJob(ABC):
     """Keeps tables in ``root`` current from a stream, with its checkpoint beside them."""
 
+    # Jobs that aggregate in ``transform``, and so have state in Spark, use another mode.
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run at an interval such as ``"1 minute"``, or else until the waiting input is used up."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run at an interval such as ``"1 minute"``, or else until the waiting input is used up.
+
+        Spark commits every state partition in every batch and fixes their number at the first
+        start. The default is one per core, so name more if the cluster is going to grow.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/_checkpoint")
             .foreachBatch(lambda rows, number: self.store(rows, str(number)))
             .trigger(**trigger)
-            .start()
         )
+        if self.output_mode == "append":
+            return writer.start()
+        n_partitions = state_partitions or self.spark.sparkContext.defaultParallelism
+        with _shuffle_partitions(stream.sparkSession, n_partitions):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all waiting input and return the job's main table."""
@@ -47,3 +63,16 @@ class StreamJob(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's main table as it stands."""
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Change the setting just long enough for a starting query to take its copy."""
+    setting = "spark.sql.shuffle.partitions"
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)

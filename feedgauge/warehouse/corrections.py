@@ -24,8 +24,14 @@ class CurrentQuotes:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        schema = f"{ddl(_COLUMNS)}, load_dates array<date>, quote_month date"
-        self._table = UpsertTable(spark, f"{root}/current_quotes", schema, "quote_month", _winners)
+        self._table = UpsertTable(
+            spark,
+            f"{root}/current_quotes",
+            f"{ddl(_COLUMNS)}, load_dates array<date>, quote_month date",
+            "quote_month",
+            _winners,
+            sort_by=["date_cotation"],
+        )
         self._rejects = AppendOnlyTables(spark, root)
 
     def read(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """Tables survive being stopped at each step of a write."""
 
 from datetime import date
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -119,9 +119,27 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def stand_in_session(master: str, setting: str | None, in_use: str | None) -> Mock:
+    session = Mock(conf={"spark.checkpoint.dir": setting})
+    session.sparkContext.configure_mock(master=master, getCheckpointDir=lambda: in_use)
+    return session
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(
-        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(cluster)
+        workspace.shared_folder(stand_in_session("yarn", None, None))
+
+
+@pytest.mark.parametrize(
+    ("in_use", "is_set"), [(None, True), ("file:/shared2/1", True), ("file:/shared/1", False)]
+)
+def test_checkpoints_follow_the_sessions_setting(in_use, is_set):
+    session = stand_in_session("yarn", "file:///shared/", in_use)
+    assert workspace.shared_folder(session) == "file:///shared"
+    assert session.sparkContext.setCheckpointDir.called == is_set
+
+
+def test_a_local_session_gets_a_folder_of_its_own():
+    session = stand_in_session("local[2]", None, None)
+    folder = workspace.shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)

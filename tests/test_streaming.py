@@ -92,6 +92,15 @@ def test_a_late_quote_joins_two_sessions(spark, tmp_path, interrupt):
     assert rows_of(sessions) == [("actions", 10, date(2024, 6, 1), date(2024, 6, 9), 3, False)]
 
 
+def test_state_partitions_are_chosen_without_changing_the_session(spark, tmp_path):
+    job, inbox = quote_jobs.FeedSessions(spark, str(tmp_path)), Inbox(tmp_path, "quotes")
+    inbox.add(quote("2024-06-01"))
+    stream = watch_folder(spark, f"{tmp_path}/inbox", "quotes")
+    job.start(stream, state_partitions=2).awaitTermination()
+    assert len(list(tmp_path.glob("_checkpoint/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_lines_are_counted_once_and_a_failure_alerts_once(spark, tmp_path, interrupt):
     # These log lines are made up for the test.
     job, inbox = RunStatus(spark, str(tmp_path)), Inbox(tmp_path, "run_logs")
