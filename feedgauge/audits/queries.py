@@ -12,8 +12,8 @@ def quote_rejection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes, *lookups = read_tables(
         spark, data_dir, "quotes", "instruments", "exchanges", "countries"
     )
-    judged = rejections.with_outcome(quotes, *lookups)
-    dropped = rejections.quarantine_dropped(judged, new_folder(spark, "rejections"))
+    tagged = rejections.with_outcome(quotes, *lookups)
+    dropped = rejections.quarantine_dropped(tagged, new_folder(spark, "rejections"))
     return rejections.funnel(quotes, dropped)
 
 

@@ -36,9 +36,9 @@ def with_outcome(
     )
 
 
-def quarantine_dropped(judged: DataFrame, output_dir: str) -> DataFrame:
+def quarantine_dropped(tagged: DataFrame, output_dir: str) -> DataFrame:
     """Write the quotes that were not counted to ``output_dir/dropped_quotes`` and return them."""
-    dropped = judged.where("outcome != 'counted'")
+    dropped = tagged.where("outcome != 'counted'")
     return replace_table(dropped, output_dir, "dropped_quotes")
 
 

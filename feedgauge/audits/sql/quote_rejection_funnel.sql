@@ -14,6 +14,6 @@ FROM (
         WHEN NOT EXISTS (SELECT 1 FROM exchange_labels l WHERE l.exchange_code = place)
             THEN 'unknown_country'
         ELSE 'counted' END AS outcome
-    FROM judged_quotes
+    FROM tested_quotes
 )
 GROUP BY ALL

@@ -57,9 +57,9 @@ def coverage_median_polish(
 
 
 def holiday_or_outage(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Whether a silent exchange was on holiday or broken, judged by the others of its country."""
+    """Whether a silent exchange was on holiday or broken, going by the others of its country."""
     quotes, exchanges = read_tables(spark, data_dir, "quotes", "exchanges")
-    return silences.judge_silences(priced_quotes(quotes, monthly_window(as_of)), exchanges)
+    return silences.label_silences(priced_quotes(quotes, monthly_window(as_of)), exchanges)
 
 
 def co_outage_groups(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:

@@ -18,7 +18,7 @@ from feedgauge.storage.workspace import checkpoint
 _EXCHANGE = ["exchange_code"]
 
 
-def judge_silences(activity: DataFrame, exchanges: DataFrame) -> DataFrame:
+def label_silences(activity: DataFrame, exchanges: DataFrame) -> DataFrame:
     """A verdict for each weekday on which an exchange was silent between its first and last price.
 
     ``activity`` has an ``exchange_code`` and ``quote_date`` for each price. Peers are the other

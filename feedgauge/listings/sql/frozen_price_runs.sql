@@ -1,6 +1,6 @@
 WITH closes AS (
     SELECT asset_class, exchange_code, instrument_id, quote_date, max(cours_cloture_trade) AS close_price
-    FROM judged_quotes WHERE keyed AND NOT isnan(cours_cloture_trade) GROUP BY ALL
+    FROM tested_quotes WHERE keyed AND NOT isnan(cours_cloture_trade) GROUP BY ALL
 ), islands AS (
     SELECT *, row_number() OVER (PARTITION BY asset_class, exchange_code, instrument_id ORDER BY quote_date)
         - row_number() OVER (PARTITION BY asset_class, exchange_code, instrument_id, close_price

@@ -5,7 +5,8 @@ WITH listings AS (
     SELECT *, list_contains(months, month) AS is_in, list_min(months) < month AS known,
         list_contains(months, (month - INTERVAL 1 MONTH)::DATE) AS was_in
     FROM (
-        SELECT *, unnest(generate_series(DATE '2023-07-01', DATE '2024-06-01', INTERVAL 1 MONTH))::DATE AS month
+        SELECT *, unnest(generate_series(DATE '2023-07-01', DATE '2024-06-01', INTERVAL 1 MONTH))::DATE
+            AS month
         FROM listings
     )
 )

@@ -39,7 +39,7 @@ def coverage_forecast(spark: SparkSession, data_dir: str, as_of: date = REPORT_D
 
 
 def listing_lapse_risk(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Each listing's risk of going unpriced, as judged 30 days ago, beside what then happened."""
+    """Each listing's risk of going unpriced, as seen 30 days ago, beside what then happened."""
     cutoff = as_of - timedelta(lapses.TERM_DAYS)
     return lapses.lapse_risks(read_table(spark, data_dir, "quotes"), cutoff)
 

@@ -1,2 +1,2 @@
 -- The quotes with a full key and a usable price.
-SELECT * FROM judged_quotes WHERE keyed AND priced
+SELECT * FROM tested_quotes WHERE keyed AND priced

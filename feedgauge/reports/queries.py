@@ -130,9 +130,9 @@ def periodic_calendar_coverage(
 
 def approx_range_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches, then estimate weekly to yearly coverage from them alone."""
-    path = new_folder(spark, "sketches")
-    sketches.store_daily_sketches(read_table(spark, data_dir, "quotes"), path)
-    return sketches.estimate_calendar_periods(sketches.read_daily_sketches(spark, path))
+    table = sketches.SketchTable(spark, new_folder(spark, "sketches"))
+    table.add(read_table(spark, data_dir, "quotes"))
+    return sketches.estimate_calendar_periods(table.read())
 
 
 def _weekday_headings(as_of: date) -> dict[date, str]:

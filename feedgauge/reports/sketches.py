@@ -3,34 +3,46 @@
 For exploring only: the reports exist to show small changes in a count and stay exact.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.dates import Period
+from feedgauge.functions.dates import Period, month_of
 from feedgauge.plans.quotes import priced_quotes
 from feedgauge.schemas import FEED
-from feedgauge.storage.tables import Partitioning, read_or_empty, replace_partitions
+from feedgauge.storage.tables import UpsertTable
 
 # 2**13 registers: at most 8 KB per sketch, and a standard error of about 1.2 percent.
 LOG2_REGISTERS = 13
 
-_SCHEMA = "asset_class string, exchange_code bigint, quote_date date, sketch binary, year int"
+_SCHEMA = "asset_class string, exchange_code bigint, quote_date date, sketch binary, month date"
 _ESTIMATE = "hll_sketch_estimate(hll_union_agg(sketch)) AS approx_instruments"
 
 
-def store_daily_sketches(quotes: DataFrame, path: str) -> None:
-    """Summarise the priced instruments of each feed and day, replacing the quotes' years."""
-    sketches = (
-        priced_quotes(quotes)
-        .groupBy(*FEED, "quote_date")
-        .agg(F.expr(f"hll_sketch_agg(instrument_id, {LOG2_REGISTERS}) AS sketch"))
-        .selectExpr("*", "year(quote_date) AS year")
-    )
-    replace_partitions(sketches, path, Partitioning(["year"]))
+class SketchTable:
+    """The stored sketches. Late and repeated quotes can be added at any time."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = UpsertTable(spark, path, _SCHEMA, "month", self._unite)
 
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def add(self, quotes: DataFrame) -> None:
+        """Merge the priced instruments of some quotes into the sketches of their feeds and days."""
+        sketches = (
+            priced_quotes(quotes)
+            .groupBy(*FEED, "quote_date")
+            .agg(F.expr(f"hll_sketch_agg(instrument_id, {LOG2_REGISTERS}) AS sketch"))
+            .selectExpr("*", f"{month_of('quote_date')} AS month")
+        )
+        self._table.upsert(uuid.uuid4().hex, sketches)
 
-def read_daily_sketches(spark: SparkSession, path: str) -> DataFrame:
-    return read_or_empty(spark, path, _SCHEMA)
+    @staticmethod
+    def _unite(sketches: DataFrame) -> DataFrame:
+        days = sketches.groupBy(*FEED, "quote_date", "month")
+        return days.agg(F.expr("hll_union_agg(sketch) AS sketch"))
 
 
 def estimate_period(sketches: DataFrame, period: Period) -> DataFrame:

@@ -7,7 +7,7 @@ WITH reasons AS (
             WHEN instrument_type = 7 AND asset_class = 'indices' AND has_best_pair THEN 3
             WHEN instrument_type = 7 AND asset_class = 'actions' AND priced THEN 4
         END) AS reason
-    FROM judged_quotes JOIN instruments ON code_valoren = instrument_id
+    FROM tested_quotes JOIN instruments ON code_valoren = instrument_id
     WHERE keyed AND quote_date BETWEEN DATE '2023-06-05' AND DATE '2024-06-04'
     GROUP BY ALL
 )

@@ -1,5 +1,6 @@
 WITH parsed AS (
-    SELECT *, regexp_extract(line, '(?s)^.{17} - ([^ ]+) -([A-Z]+) - (.*)', ['logger', 'level', 'text']) AS parts,
+    SELECT *, regexp_extract(line, '(?s)^.{17} - ([^ ]+) -([A-Z]+) - (.*)', ['logger', 'level', 'text'])
+            AS parts,
         line_time IS NOT NULL AND parts['level'] != '' AS is_head
     FROM log_lines
 ), numbered AS (

@@ -59,7 +59,7 @@ def flag_runs(
     runs = describe_runs(logs).selectExpr("log_id", "coalesce(script, '') AS script", "started_at")
     steps = checkpoint(_steps(events).join(runs, "log_id"))
     findings = (
-        _judge(steps, runs, warm_up_days, rare_share)
+        _assess(steps, runs, warm_up_days, rare_share)
         .selectExpr("*", "IF(is_new OR is_rare OR is_misplaced, line_no, NULL) AS odd_line_no")
         .groupBy("log_id", "template_id")
         .agg(
@@ -85,8 +85,8 @@ def flag_runs(
         )
     )
     counts = ["n_lines", "n_templates", "n_new_templates", "n_rare_templates", "n_out_of_order"]
-    judged = runs.join(findings, "log_id", "left").fillna(0, counts)
-    return lookup(judged, templates, ["template_id"], "left").selectExpr(
+    tagged = runs.join(findings, "log_id", "left").fillna(0, counts)
+    return lookup(tagged, templates, ["template_id"], "left").selectExpr(
         "log_id",
         "script",
         "started_at",
@@ -135,7 +135,7 @@ def _steps(events: DataFrame) -> DataFrame:
     )
 
 
-def _judge(steps: DataFrame, runs: DataFrame, warm_up_days: int, rare_share: float) -> DataFrame:
+def _assess(steps: DataFrame, runs: DataFrame, warm_up_days: int, rare_share: float) -> DataFrame:
     """Each step with ``is_new``, ``is_rare`` and ``is_misplaced``, by its script's habits."""
     scripts = runs.groupBy("script").agg(*exprs("count(*) AS n_runs", "min(started_at) AS since"))
     messages = steps.groupBy("script", "template_id").agg(

@@ -17,7 +17,7 @@ LINE = ("file_id", "line_no", "line")
 
 
 def layout_verdict(layout: Layout) -> str:
-    """SQL that judges a file's ``columns``: unreadable, missing_columns, wrong_order or ok."""
+    """SQL that rates a file's ``columns``: unreadable, missing_columns, wrong_order or ok."""
     expected = f"array({', '.join(map(literal, layout))})"
     return f"""CASE
         WHEN columns IS NULL THEN 'unreadable'
@@ -86,9 +86,9 @@ class DelimitedFiles:
         Faults are bad_layout (the file lacks the layout), malformed (broken quoting or the wrong
         number of fields) and bad_type (a value is neither missing nor of its type).
         """
-        judged = self.tagged(f"{layout_verdict(layout)} = 'ok' AS has_layout")
+        tagged = self.tagged(f"{layout_verdict(layout)} = 'ok' AS has_layout")
         positions = range(len(layout))
-        texts = _with_texts(judged._split([*carry, "has_layout"]), list(map(str, positions)))
+        texts = _with_texts(tagged._split([*carry, "has_layout"]), list(map(str, positions)))
         values = texts.selectExpr(
             "*",
             *(f"{typed(f'text_{n}', kind)} AS value_{n}" for n, kind in enumerate(layout.values())),

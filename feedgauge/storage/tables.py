@@ -44,13 +44,20 @@ def replace_partitions(rows: DataFrame, path: str, partitioning: Partitioning) -
     writer.mode("overwrite").parquet(path)
 
 
+def replace_output(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    """Save in place of an earlier run's output. A folder that holds anything else is refused."""
+    for entry in FileSystem(spark, path).children(path):
+        if not (entry.name.startswith("part-") or "=" in entry.name):
+            raise FileExistsError(f"Not replacing {path}: {entry.name} is not a job's output")
+    writer.option("partitionOverwriteMode", "static").mode("overwrite").save(path)
+
+
 def replace_table(
     rows: DataFrame, folder: str, name: str, partitioning: Partitioning = UNPARTITIONED
 ) -> DataFrame:
     """Write a derived table as ``folder/name``, in place of an earlier run's, and read it back."""
     path = f"{folder}/{name}"
-    writer = partitioning.writer(rows).option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").parquet(path)
+    replace_output(rows.sparkSession, partitioning.writer(rows).format("parquet"), path)
     return read_or_empty(rows.sparkSession, path, rows.schema)
 
 

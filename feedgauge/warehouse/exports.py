@@ -9,6 +9,7 @@ from feedgauge.operators.frames import in_even_ranges
 from feedgauge.operators.lookup import lookup
 from feedgauge.storage.csv_files import csv_writer, read_csv
 from feedgauge.storage.filesystem import has_unicode_names
+from feedgauge.storage.tables import replace_output
 
 UNKNOWN_FOLDER = "unknown"
 
@@ -42,7 +43,7 @@ def export_quotes(quotes: DataFrame, exchanges: DataFrame, output_dir: str) -> D
         *quotes.columns, f"coalesce(folder, '{UNKNOWN_FOLDER}') AS folder"
     )
     writer = csv_writer(in_even_ranges(rows, ["folder"])).partitionBy("folder")
-    writer.option("partitionOverwriteMode", "static").mode("overwrite").save(path)
+    replace_output(quotes.sparkSession, writer, path)
     return read_csv(quotes.sparkSession, path, rows.schema)
 
 

@@ -15,6 +15,7 @@ from feedgauge.sources.databases import SqlSource
 from feedgauge.sources.stores import FolderStore
 from feedgauge.storage.csv_files import csv_writer, read_csv
 from feedgauge.storage.filesystem import FileSystem
+from feedgauge.storage.tables import replace_output
 
 TableSource = SqlSource | FolderStore
 
@@ -53,7 +54,8 @@ def has_extract(spark: SparkSession, file_name: str, data_dir: str) -> bool:
 
 def _write(rows: DataFrame, path: str) -> StructType:
     # Unquoted, the null of a single column would be an empty line, which readers skip.
-    csv_writer(rows).option("quoteAll", len(rows.columns) == 1).mode("overwrite").save(path)
+    writer = csv_writer(rows).option("quoteAll", len(rows.columns) == 1)
+    replace_output(rows.sparkSession, writer, path)
     files = FileSystem(rows.sparkSession, path)
     contents = {"schema": rows.schema.jsonValue(), "n_parts": len(files.children(path))}
     files.write_text(f"{path}/{_CONTENTS_FILE}.new", json.dumps(contents))

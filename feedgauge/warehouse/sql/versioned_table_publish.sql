@@ -5,7 +5,8 @@ WITH bases AS (
     UNION ALL SELECT 'countries', count(*) FROM countries
 ), publishes AS (
     SELECT *, unnest([1, 2]) AS publish_no, (
-        SELECT coalesce(max(try_cast(regexp_extract(table_name, '^' || base_name || '_v(\d+)', 1) AS BIGINT)), 0)
+        SELECT coalesce(max(try_cast(
+            regexp_extract(table_name, '^' || base_name || '_v(\d+)', 1) AS BIGINT)), 0)
         FROM db_tables) AS highest
     FROM bases
 )

@@ -1,6 +1,7 @@
 """The models against simple baselines on held-out data, and on planted patterns."""
 
-from datetime import date
+import math
+from datetime import date, timedelta
 
 from pyspark.ml import PipelineModel
 
@@ -12,16 +13,25 @@ from feedgauge.schemas import FEED, LISTING
 from feedgauge.sources.local import small_table
 from feedgauge.sources.stores import read_table
 from feedgauge.specifications import self_contained
-from tests.builders import frame, quote, rows_of
+from tests.builders import frame, quote, rows_of, write_store
 from tests.comparison import assert_same_table, run_sql
 
 YEAR, WINDOW = monthly_window(REPORT_DATE), daily_window(REPORT_DATE)
 
+# Rows that no model may trip over or count.
+ODD_QUOTES = [
+    quote(None, 1, 1),
+    quote("2024-05-02", None, 1),
+    quote("2024-05-02", 1, None),
+    quote("2024-05-21", 1, 1, prices={"best_bid": math.nan}),
+    quote("1970-01-01", 1, 1),
+] * 2
+
 
 def test_the_classifier_matches_the_shard_vote_and_scores_new_codes(spark, sample_store, tmp_path):
     path = f"{tmp_path}/model"
     result = queries.instrument_type_classifier(spark, sample_store, path).toArrow().to_pandas()
-    sql = """SELECT instrument_id, mode(class_type) AS vote FROM judged_quotes
+    sql = """SELECT instrument_id, mode(class_type) AS vote FROM tested_quotes
         WHERE instrument_id IS NOT NULL GROUP BY ALL"""
     votes = run_sql(self_contained(sql), sample_store).to_pandas()
 
@@ -37,6 +47,22 @@ def test_the_classifier_matches_the_shard_vote_and_scores_new_codes(spark, sampl
     assert rows_of(scored, "predicted_type") == [(3,)]
 
 
+def test_the_classifier_sees_through_the_wrong_shard(spark, tmp_path):
+    fields = {2: "best_bid", 3: "reference_nav", 7: "cours_cloture_mid"}
+    types = {code: list(fields)[code % 3] for code in range(2, 92)}
+    quotes = [quote("2024-06-03", code, prices={fields[kind]: 1.0}) for code, kind in types.items()]
+    master = [(code, kind) for code, kind in types.items() if code > 5]
+    master += [(3, 2), (3, 7), (4, 9), (5, None), (None, 2), (6, None)]
+    folder = write_store(tmp_path, quotes=quotes + ODD_QUOTES, instruments=master)
+
+    result = queries.instrument_type_classifier(spark, folder).where("instrument_id > 1")
+
+    assert rows_of(result, "instrument_id", "predicted_type", "role") == [
+        (code, kind, "unlabelled" if code <= 5 else "train" if code % 5 else "test")
+        for code, kind in types.items()
+    ]
+
+
 def test_the_forecast_beats_each_feeds_mean(spark, sample_store):
     series = feed_series(read_table(spark, sample_store, "quotes"), YEAR).toArrow().to_pandas()
     past = series[series.quote_date < WINDOW.start]
@@ -79,6 +105,23 @@ def test_lapsed_listings_rank_above_surviving_ones(spark, sample_store):
     assert risks.risk.between(0, 1).all() and pairs_won / (n_lapsed * n_surviving) > 0.8
 
 
+def test_a_daily_listing_gone_quiet_is_riskier_than_a_weekly_one(spark):
+    cutoff = date(2024, 5, 5)
+
+    def listing(code: int, last: date, every: int = 1) -> list[dict]:
+        return [quote(last - timedelta(age), code) for age in range(0, 240, every)]
+
+    rows = [row for n in range(40) for row in listing(100 + n, cutoff - timedelta(33 + 4 * n))]
+    rows += [row for n in range(40) for row in listing(n, REPORT_DATE - timedelta(n % 7), every=7)]
+    rows += listing(50, REPORT_DATE) + listing(51, cutoff - timedelta(6)) + ODD_QUOTES
+
+    risks = lapses.lapse_risks(frame(spark, "quotes", rows), cutoff)
+
+    assert risks.count() == 42
+    assert rows_of(risks.where("lapsed"), "instrument_id") == [(51,)]
+    assert risks.sort("risk", ascending=False).first().instrument_id == 51
+
+
 def test_quotes_after_the_cutoff_do_not_move_the_risk(spark, sample_store):
     quotes, cutoff = read_table(spark, sample_store, "quotes"), date(2024, 5, 5)
     with_future = lapses.lapse_risks(quotes, cutoff)
@@ -103,6 +146,22 @@ def test_clusters_explain_most_of_the_spread_of_exact_rates(spark, sample_store)
     assert within < 0.25 * ((points - points.mean()) ** 2).to_numpy().sum()
 
 
+def test_planted_rhythms_get_a_cluster_each(spark):
+    weekdays = [range(7), [4], [0, 2]]
+    rows = [
+        quote(day, code)
+        for code in range(12)
+        for day in YEAR.days()[:70]
+        if day.weekday() in weekdays[code % 3]
+    ]
+    rates = rhythms.weekday_rates(frame(spark, "quotes", rows * 2 + ODD_QUOTES), YEAR)
+
+    found = set(rows_of(rhythms.cluster_rhythms(rates), "cluster_id", *rhythms.RATES))
+
+    assert {row[1:] for row in found} == {(1, 1, 1, 1, 1), (0, 0, 0, 0, 1), (1, 0, 1, 0, 0)}
+    assert len(found) == len({row[0] for row in found}) == 3
+
+
 def test_planted_incidents_are_found_and_outrank_a_holiday(spark):
     holiday, broken, thin, late, bare = (date(2024, 5, day) for day in (20, 31, 22, 23, 24))
     full = dict.fromkeys(["cours_cloture_trade", "best_bid", "best_ask"], 1.0)
@@ -120,8 +179,9 @@ def test_planted_incidents_are_found_and_outrank_a_holiday(spark):
         if not (day == holiday and place <= 2) and not (day >= broken and place == 1)
     ]
     exchanges = frame(spark, "exchanges", [(1, 1, "A"), (2, 1, "B"), (3, 2, "C"), (4, 2, "D")])
+    quotes = frame(spark, "quotes", rows + ODD_QUOTES)
 
-    ranked = incidents.rank_incidents(frame(spark, "quotes", rows), exchanges, YEAR, WINDOW)
+    ranked = incidents.rank_incidents(quotes, exchanges, YEAR, WINDOW)
 
     assert rows_of(ranked, "incident_rank", "exchange_code", "kind", "first_day", "ongoing") == [
         (1, 1, "silent", broken, True),

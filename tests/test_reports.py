@@ -249,24 +249,28 @@ def test_the_monthly_table_resumes_and_leaves_other_months_alone(spark, tmp_path
     assert data_files(tmp_path / "coverage/month=2024-01-01") == january
 
 
-def test_sketches_estimate_every_calendar_period(spark, sample_store):
+@pytest.mark.parametrize("name", ["sample", "awkward"])
+def test_sketches_estimate_every_calendar_period(stores, name):
+    spark, folder = stores[name]
     sql = """SELECT asset_class, grain, date_trunc(grain, quote_date)::DATE, exchange_code,
             count(DISTINCT instrument_id)
         FROM (SELECT *, unnest(['week', 'month', 'quarter', 'year']) AS grain FROM priced_quotes)
         GROUP BY 1, 2, 3, ROLLUP (exchange_code)"""
-    exact = (row.values() for row in run_sql(self_contained(sql), sample_store).to_pylist())
-    estimates = {tuple(key): n for *key, n in approx_range_coverage(spark, sample_store).collect()}
+    exact = (row.values() for row in run_sql(self_contained(sql), folder).to_pylist())
+    estimates = {tuple(key): n for *key, n in approx_range_coverage(spark, folder).collect()}
     assert estimates == pytest.approx({tuple(key): n for *key, n in exact}, rel=0.05, abs=2)
 
 
-def test_sketches_stay_small_and_accurate_on_a_large_feed(spark, tmp_path):
+def test_sketches_stay_small_and_accurate_as_a_large_feed_is_added(spark, tmp_path):
     quotes = frame(spark, "quotes", [quote("2024-06-03", 0), quote("2024-06-04", 50_000)])
     many = quotes.selectExpr(
         "* EXCEPT (identifiant)",
         "explode(sequence(identifiant, identifiant + 99999)) AS identifiant",
     )
-    sketches.store_daily_sketches(many, str(tmp_path))
-    stored = sketches.read_daily_sketches(spark, str(tmp_path))
+    table = sketches.SketchTable(spark, f"{tmp_path}/sketches")
+    table.add(many.where("identifiant < 90000"))
+    table.add(many.where("identifiant > 70000"))
+    stored = table.read()
     estimate = sketches.estimate_period(stored, daily_window(AS_OF)).first().approx_instruments
     assert estimate == pytest.approx(150_000, rel=0.05)
     assert max(len(row.sketch) for row in stored.collect()) < 9_000

@@ -61,9 +61,9 @@ def test_runs_with_new_or_reordered_messages_are_flagged(spark):
     logs = [(n, f"{datetime(2024, 1, 1) + timedelta(n):%Y%m%d-%H%M%S}-s__job.log") for n in runs]
     lines = [(n, at, record(text)) for n, texts in runs.items() for at, text in enumerate(texts)]
 
-    judged = templates.flag_runs(frame(spark, "log_files", logs), frame(spark, "run_logs", lines))
+    tagged = templates.flag_runs(frame(spark, "log_files", logs), frame(spark, "run_logs", lines))
 
-    assert judged.count() == len(runs)
+    assert tagged.count() == len(runs)
     columns = ["log_id", "n_new_templates", "n_out_of_order", "first_odd_line_no"]
     # All three messages of the reversed run are misplaced: no other run begins as it does.
-    assert rows_of(judged.where("flagged"), *columns) == [(50, 1, 0, 3), (60, 0, 3, 0)]
+    assert rows_of(tagged.where("flagged"), *columns) == [(50, 1, 0, 3), (60, 0, 3, 0)]

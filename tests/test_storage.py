@@ -107,6 +107,13 @@ def test_a_listing_has_the_visible_entries_of_one_depth(spark, tmp_path):
         ]
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    theirs = write_file(tmp_path / "results" / "notes.txt", "kept")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        tables.replace_table(spark.range(1), str(tmp_path), "results")
+    assert theirs.exists()
+
+
 def test_publishing_never_overwrites_a_folder(spark, tmp_path):
     for name in ("new", "taken"):
         (tmp_path / name).mkdir()
