@@ -65,7 +65,8 @@ def extract(args: argparse.Namespace) -> None:
 def load_master(args: argparse.Namespace) -> None:
     """Load each supplier's newest instrument master."""
     spark = get_session()
-    MasterLoads(spark, args.store).load_newest(FolderLanding(spark, args.landing), args.as_of)
+    landing = FolderLanding(spark, args.landing)
+    MasterLoads(spark, args.store).load_newest(landing, args.as_of, args.by_name)
 
 
 def load_quotes(args: argparse.Namespace) -> None:
@@ -131,8 +132,8 @@ def _needed(args: argparse.Namespace, option: str):
 
 
 def _parser() -> argparse.ArgumentParser:
-    dated, output, folder, either, classes = (
-        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    dated, output, folder, either, classes, landing = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
     )
     dated.add_argument("--as-of", type=date.fromisoformat, default=date.today(), metavar="DATE")
     output.add_argument("--output", required=True, help="folder to write into")
@@ -142,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--database", metavar="JSON_FILE", help="settings of a SQL source")
     either.add_argument("--allow-missing-shards", action="store_true")
     classes.add_argument("--classes", nargs="+", choices=ASSET_CLASSES, default=ASSET_CLASSES)
+    landing.add_argument("landing", nargs="+", help="a folder per supplier")
 
     parser = argparse.ArgumentParser(prog="feedgauge", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -166,8 +168,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--name", help="file name, by default the table's")
     command.add_argument("--reuse", action="store_true", help="keep a finished extract")
 
-    for load in (load_master, load_quotes):
-        add(load, folder, dated).add_argument("landing", nargs="+", help="a folder per supplier")
+    command = add(load_master, landing, folder, dated)
+    command.add_argument("--by-name", action="store_true", help="newest by name, not by time")
+
+    add(load_quotes, landing, folder, dated)
 
     add(logs, output).add_argument("folder")
 

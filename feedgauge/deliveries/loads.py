@@ -114,12 +114,12 @@ class MasterLoads(DeliveryTable):
     columns = {"date_loading": "date", "data_path": "string", **ORIGIN, **layout_columns(layout)}
     dated_by = "date_maj"
 
-    def load_newest(self, landing: Landing, date_loading: date) -> None:
+    def load_newest(self, landing: Landing, date_loading: date, by_name: bool = False) -> None:
         """Append the newest delivery of each supplier's newest snapshot.
 
         A delivery without the master layout is refused, and no older one stands in for it.
         """
-        files = self._open_new(landing, current_deliveries(landing.listing, MASTER_PREFIX))
+        files = self._open_new(landing, current_deliveries(landing.listing, MASTER_PREFIX, by_name))
         if files is None:
             return
         lines = stash(files.checked(self.layout, carry=["data_path"]))

@@ -86,7 +86,7 @@ def snapshot_changes(landing: Landing) -> DataFrame:
         snapshots.valid(MASTER_LAYOUT, carry=["old_in", "new_in"])
         .selectExpr("*", "explode(array(old_in, new_in)) AS comparison")
         .where(all_present("comparison", "code_valoren"))
-        .groupBy("comparison", "code_valoren")
+        .groupBy("code_valoren", "comparison")
         .agg(
             *exprs(
                 f"max_by({record}, IF(comparison = file_id, NULL, line_no)) AS old",
@@ -151,7 +151,7 @@ def disagreements(landing: Landing) -> DataFrame:
     return (
         files.valid(MASTER_LAYOUT, carry=["data_path"])
         .where("code_valoren IS NOT NULL")
-        .groupBy("data_path", "code_valoren")
+        .groupBy("code_valoren", "data_path")
         .agg(*exprs(*(f"CAST(max_by({name}, line_no) AS string) AS {name}" for name in compared)))
         .unpivot(["data_path", "code_valoren"], compared, "attribute", "value")
         .where("value IS NOT NULL")

@@ -2,7 +2,8 @@
 
 A *snapshot* is a supplier's folder named by a prefix and a date. A *delivery* is a file with a
 timestamp in its name in a snapshot's ``csv`` subfolder. The *newest* was changed last; among
-equals it has the greatest name.
+equals it has the greatest name. With ``by_name`` only names decide, which suits a tree whose times
+were reset by copying it.
 """
 
 from pyspark.sql import DataFrame
@@ -54,28 +55,30 @@ def deliveries(listing: DataFrame, prefix: str) -> DataFrame:
     return in_snapshots(listing, prefix).where(stamped)
 
 
-def in_newest_snapshots(listing: DataFrame, prefix: str) -> DataFrame:
+def in_newest_snapshots(listing: DataFrame, prefix: str, by_name: bool = False) -> DataFrame:
     """The files of each supplier's newest snapshot, and whether it also ``is_latest_name``."""
     supplier = "OVER (PARTITION BY data_path)"
+    recency = "folder" if by_name else "struct(folder_ctime, folder)"
     return (
         in_snapshots(listing, prefix)
         .selectExpr(
             "*",
             f"folder = max(folder) {supplier} AS is_latest_name",
-            f"folder = max_by(folder, struct(folder_ctime, folder)) {supplier} AS is_newest",
+            f"folder = max_by(folder, {recency}) {supplier} AS is_newest",
         )
         .where("is_newest")
         .drop("is_newest")
     )
 
 
-def newest_deliveries(listing: DataFrame, prefix: str) -> DataFrame:
+def newest_deliveries(listing: DataFrame, prefix: str, by_name: bool = False) -> DataFrame:
     """The newest delivery of each snapshot."""
-    age = """row_number() OVER (
-        PARTITION BY data_path, folder ORDER BY file_ctime DESC, file_name DESC, file_id DESC)"""
+    recency = "file_name" if by_name else "struct(file_ctime, file_name)"
+    age = f"""row_number() OVER (
+        PARTITION BY data_path, folder ORDER BY {recency} DESC, file_id DESC)"""
     return deliveries(listing, prefix).selectExpr("*", f"{age} AS age").where("age = 1").drop("age")
 
 
-def current_deliveries(listing: DataFrame, prefix: str) -> DataFrame:
+def current_deliveries(listing: DataFrame, prefix: str, by_name: bool = False) -> DataFrame:
     """The newest delivery of each supplier's newest snapshot, if that snapshot has one."""
-    return newest_deliveries(in_newest_snapshots(listing, prefix), prefix)
+    return newest_deliveries(in_newest_snapshots(listing, prefix, by_name), prefix, by_name)

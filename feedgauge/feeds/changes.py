@@ -10,12 +10,12 @@ from feedgauge.functions.dates import (
     previous_weekday,
     weekday_number,
 )
-from feedgauge.functions.sql import literal
+from feedgauge.functions.sql import literal, partition_by
 from feedgauge.functions.statistics import median_of_sorted
 from feedgauge.plans.quotes import feed_counts, feed_series, listing_months, priced_quotes
 from feedgauge.schemas import FEED
 
-_BY_FEED = f"PARTITION BY {', '.join(FEED)}"
+_BY_FEED = partition_by(FEED)
 
 
 def appearances(quotes: DataFrame, period: Period) -> DataFrame:

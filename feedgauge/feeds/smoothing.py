@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.dates import DAILY_WINDOW_DAYS, Period, daily_window, is_weekday
-from feedgauge.functions.sql import exprs
+from feedgauge.functions.sql import exprs, partition_by
 from feedgauge.operators.day_sets import pack_days, successive_days
 from feedgauge.plans.quotes import feed_counts, priced_quotes
 from feedgauge.schemas import FEED, LISTING
@@ -34,7 +34,7 @@ def rolling_counts(quotes: DataFrame, period: Period, days: int = DAILY_WINDOW_D
         .groupBy(*FEED, "day")
         .agg(*exprs("sum(change) AS change", "bool_or(change > 0) AS quoted"))
     )
-    by_feed = f"PARTITION BY {', '.join(FEED)}"
+    by_feed = partition_by(FEED)
     return (
         changes.selectExpr(
             "*",
@@ -63,7 +63,7 @@ def median_polish(quotes: DataFrame, period: Period, sweeps: int = 5) -> DataFra
     cells = feed_counts(quotes, period).where(is_weekday("quote_date"))
     cells = cells.selectExpr("*", "ln(n_instruments) AS residual")
     for axis in ["exchange_code", "quote_date"] * sweeps:
-        effect = f"median(residual) OVER (PARTITION BY asset_class, {axis})"
+        effect = f"median(residual) OVER (PARTITION BY {axis}, asset_class)"
         cells = cells.withColumn("residual", F.expr(f"residual - {effect}"))
     return cells.selectExpr(
         "* EXCEPT (residual)", "n_instruments / exp(residual) AS expected", "exp(residual) AS ratio"

@@ -1,6 +1,6 @@
-"""Quoting for values and names that go into Spark SQL expressions."""
+"""Quoting and small pieces for composing Spark SQL expressions."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -53,3 +53,11 @@ def mapped(column: str, mapping: Mapping[Value, Value]) -> str:
     """The column translated through a small mapping; null for values outside it."""
     cases = " ".join(f"WHEN {literal(old)} THEN {literal(new)}" for old, new in mapping.items())
     return f"CASE {column} {cases} END"
+
+
+def partition_by(keys: Sequence[str]) -> str:
+    """A window's partition clause for keys that go from general to specific.
+
+    They are reversed because Spark sorts fastest when the first column already tells rows apart.
+    """
+    return f"PARTITION BY {', '.join(reversed(keys))}"

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.dates import Period, is_weekday, next_weekday, weekday_number
 from feedgauge.functions.pricing import is_priced
-from feedgauge.functions.sql import exprs, literal
+from feedgauge.functions.sql import exprs, literal, partition_by
 from feedgauge.operators.day_sets import merge_days, pack_days, unpack_days
 from feedgauge.operators.lookup import lookup
 from feedgauge.plans.quotes import keyed_quotes, listing_months, priced_quotes
 from feedgauge.schemas import FEED, LISTING
 from feedgauge.storage.workspace import checkpoint
 
-_BY_LISTING = f"PARTITION BY {', '.join(LISTING)}"
+_BY_LISTING = partition_by(LISTING)
 _MOVEMENTS = ("kept", "new", "returned", "lost")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.dates import Period, is_weekday
-from feedgauge.functions.sql import exprs
+from feedgauge.functions.sql import exprs, partition_by
 from feedgauge.operators.day_sets import pack_days, skipped_days, successive_days
 from feedgauge.operators.histograms import cumulative_histogram, quantile
 from feedgauge.plans.quotes import keyed_quotes, priced_quotes
@@ -53,7 +53,7 @@ def frozen_runs(quotes: DataFrame, least_dates: int = 5) -> DataFrame:
         .agg(F.expr("max(cours_cloture_trade) AS close"))
     )
     # A listing now has one row per date, so no window outgrows the calendar.
-    by_date = f"OVER (PARTITION BY {', '.join(LISTING)} ORDER BY quote_date)"
+    by_date = f"OVER ({partition_by(LISTING)} ORDER BY quote_date)"
     return (
         closes.selectExpr("*", f"close != lag(close) {by_date} AS moved")
         .selectExpr("*", f"count_if(moved) {by_date} AS run_no")

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.dates import DAILY_WINDOW_DAYS, Period, weekday_number
-from feedgauge.functions.sql import exprs, literal
+from feedgauge.functions.sql import exprs, literal, partition_by
 from feedgauge.functions.statistics import median_of_sorted
 from feedgauge.operators.calendars import fill_weekdays
 from feedgauge.plans.exchanges import exchange_domiciles
 from feedgauge.plans.quotes import feed_counts, priced_quotes
 from feedgauge.schemas import FEED, PRICE_FIELDS
 
-_BY_FEED = f"PARTITION BY {', '.join(FEED)}"
+_BY_FEED = partition_by(FEED)
 _SIGNALS = ("n", "fields", "delay")
 _WEEKS_REMEMBERED = 9
 

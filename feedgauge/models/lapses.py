@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.dates import Period
-from feedgauge.functions.sql import exprs, literal
+from feedgauge.functions.sql import exprs, literal, partition_by
 from feedgauge.operators.day_sets import pack_days, unpack_days
 from feedgauge.plans.quotes import priced_quotes
 from feedgauge.schemas import LISTING
@@ -61,7 +61,7 @@ def _listing_terms(quotes: DataFrame, cutoff: date, n_training_terms: int) -> Da
 
     def days_in(other_term: str) -> str:
         frame = f"ORDER BY term RANGE BETWEEN {other_term} AND {other_term}"
-        return f"coalesce(max(n_days) OVER (PARTITION BY {', '.join(LISTING)} {frame}), 0)"
+        return f"coalesce(max(n_days) OVER ({partition_by(LISTING)} {frame}), 0)"
 
     return (
         unpack_days(day_sets)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.dates import Period, is_weekday
-from feedgauge.functions.sql import exprs
+from feedgauge.functions.sql import exprs, mapped
 from feedgauge.operators.calendars import DAY_NAMES
 from feedgauge.operators.day_sets import pack_days, unpack_days
 from feedgauge.plans.quotes import priced_quotes
@@ -29,15 +29,18 @@ def weekday_rates(quotes: DataFrame, period: Period) -> DataFrame:
 
 
 def cluster_rhythms(rates: DataFrame, n_clusters: int = 5, n_starts: int = 3) -> DataFrame:
-    """Add ``cluster_id``, from the best of a few k-means runs on the weekday rates."""
+    """Add ``cluster_id`` from the best of a few k-means runs; 0 is the least often priced."""
     features = array_to_vector(F.expr(f"array({', '.join(RATES)})"))
     points = checkpoint(rates).withColumn("features", features)
     if points.isEmpty():
         return rates.withColumn("cluster_id", F.lit(0))
 
     def fit(seed: int):
-        return KMeans(k=n_clusters, seed=seed, tol=1e-2, predictionCol="cluster_id").fit(points)
+        return KMeans(k=n_clusters, seed=seed, tol=1e-2).fit(points)
 
     models = in_parallel(rates.sparkSession, fit, range(n_starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    activity = [centre.sum() for centre in best.clusterCenters()]
+    in_order = sorted(range(len(activity)), key=activity.__getitem__)
+    renumbered = mapped("prediction", {found: number for number, found in enumerate(in_order)})
+    return best.transform(points).selectExpr(*rates.columns, f"{renumbered} AS cluster_id")

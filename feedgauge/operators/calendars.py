@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.functions.dates import Period, is_weekday
-from feedgauge.functions.sql import is_in, literal
+from feedgauge.functions.sql import is_in, literal, partition_by
 
 DAY_NAMES = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
@@ -59,7 +59,7 @@ def fill_weekdays(
     days up to the next one, with zero in the ``counts`` columns, so no join is needed and the
     result stays partitioned by key for the windows that usually follow.
     """
-    by_date = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY quote_date)"
+    by_date = f"OVER ({partition_by(keys)} ORDER BY quote_date)"
     return (
         series.selectExpr(
             "*",

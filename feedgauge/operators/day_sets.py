@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.sql import exprs
+from feedgauge.functions.sql import exprs, partition_by
 from feedgauge.operators.lookup import lookup
 
 # One less than the bits of a long, so that masks stay positive and arithmetic cannot overflow.
@@ -41,7 +41,7 @@ def merge_days(day_sets: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def keep_least(day_sets: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """For day sets per key and ``value``: leave each day only under its key's least value."""
-    smaller = f"""OVER (PARTITION BY {", ".join(keys)}, block_start ORDER BY {value}
+    smaller = f"""OVER ({partition_by(keys)}, block_start ORDER BY {value}
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     return day_sets.withColumn("days", F.expr(f"days & ~coalesce(bit_or(days) {smaller}, 0)"))
 
@@ -79,7 +79,7 @@ def skipped_days(day_sets: DataFrame, keys: Sequence[str], group: Sequence[str])
 
     Only days that some key of the same ``group`` has count as skipped. ``day_sets`` is read twice.
     """
-    so_far = f"OVER (PARTITION BY {', '.join(group)} ORDER BY block_start)"
+    so_far = f"OVER ({partition_by(group)} ORDER BY block_start)"
     calendars = merge_days(day_sets, group).selectExpr(
         *group, "block_start", "days AS calendar", f"sum(bit_count(days)) {so_far} AS n_through"
     )
@@ -99,7 +99,7 @@ def _with_following(
 
     Only the packed rows are sorted; within a block the next day is the next set bit.
     """
-    blocks = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY block_start)"
+    blocks = f"OVER ({partition_by(keys)} ORDER BY block_start)"
     first = value_at(_lowest_bit("days"))
     later = "shiftright(days, day_offset + 1)"
     in_block = value_at(f"day_offset + 1 + {_lowest_bit(later)}")

@@ -9,12 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.functions.sql import partition_by
 from feedgauge.operators.lookup import lookup
 
 
 def cumulative_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key and value: ``n`` rows, ``n_up_to`` rows with at most that value, and ``n_total``."""
-    group = f"PARTITION BY {', '.join(keys)}"
+    group = partition_by(keys)
     return (
         rows.where(f"{value} IS NOT NULL")
         .groupBy(*keys, value)

@@ -33,7 +33,7 @@ class SketchTable:
         """Merge the priced instruments of some quotes into the sketches of their feeds and days."""
         sketches = (
             priced_quotes(quotes)
-            .groupBy(*FEED, "quote_date")
+            .groupBy("quote_date", *FEED)
             .agg(F.expr(f"hll_sketch_agg(instrument_id, {LOG2_REGISTERS}) AS sketch"))
             .selectExpr("*", f"{month_of('quote_date')} AS month")
         )
@@ -41,7 +41,7 @@ class SketchTable:
 
     @staticmethod
     def _unite(sketches: DataFrame) -> DataFrame:
-        days = sketches.groupBy(*FEED, "quote_date", "month")
+        days = sketches.groupBy("quote_date", *FEED, "month")
         return days.agg(F.expr("hll_union_agg(sketch) AS sketch"))
 
 

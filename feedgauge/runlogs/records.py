@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.log_lines import RECORD_HEAD, line_time
-from feedgauge.functions.sql import exprs, literal
+from feedgauge.functions.sql import exprs, literal, partition_by
 from feedgauge.operators.frames import computed_once
 from feedgauge.runlogs import LINE_BLOCK
 
@@ -96,7 +96,7 @@ def stage_durations(lines: DataFrame) -> DataFrame:
 
 def _assemble(pieces: DataFrame, *scope: str) -> DataFrame:
     """Join each piece without a head to the nearest piece with one before it, within a scope."""
-    in_order = f"OVER (PARTITION BY {', '.join(scope)} ORDER BY line_no)"
+    in_order = f"OVER ({partition_by(scope)} ORDER BY line_no)"
     messages = "sort_array(collect_list(struct(line_no, message))).message"
     return (
         pieces.selectExpr("*", f"count(logged_at) {in_order} AS record_no")

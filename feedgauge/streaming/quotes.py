@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.dates import is_weekday
-from feedgauge.functions.sql import exprs, literal
+from feedgauge.functions.sql import exprs, literal, partition_by
 from feedgauge.operators.day_sets import merge_days, pack_days, unpack_days
 from feedgauge.plans.quotes import of_listed_type, priced_quotes
 from feedgauge.schemas import FEED, LISTING
@@ -105,7 +105,7 @@ class ListingRegistry(StreamJob):
     @staticmethod
     def _summarise(sightings: DataFrame) -> DataFrame:
         return (
-            sightings.groupBy(*LISTING, "bucket")
+            sightings.groupBy("instrument_id", *FEED, "bucket")
             .agg(*exprs("min(first_date) AS first", "max(struct(last_date, last_close)) AS last"))
             .selectExpr(*LISTING, "first AS first_date", "last.*", "bucket")
         )
@@ -130,7 +130,7 @@ class FeedSessions(StreamJob):
     def store(self, rows: DataFrame, batch: str) -> None:
         days = unpack_days(checkpoint(rows))
         (newest,) = days.selectExpr("max(quote_date)").first()
-        by_date = f"OVER (PARTITION BY {', '.join(FEED)} ORDER BY quote_date)"
+        by_date = f"OVER ({partition_by(FEED)} ORDER BY quote_date)"
         sessions = (
             days.selectExpr("*", f"datediff(quote_date, lag(quote_date) {by_date}) AS gap")
             .selectExpr("*", f"count_if(gap > {self._gap_days}) {by_date} AS session_no")

@@ -10,7 +10,8 @@ from feedgauge.schemas import TABLES, ddl
 from feedgauge.storage.tables import AppendOnlyTables, UpsertTable
 
 _COLUMNS = TABLES["quotes"]
-_KEY = ("asset_class", "place", "identifiant", "date_cotation")
+# Most selective first, because the merge sorts by it.
+_KEY = ("identifiant", "date_cotation", "place", "asset_class")
 _DECIDING = ("date_loading", "cours_cloture_trade")
 # The other columns only break ties, so that the winner never depends on the order of merging.
 _PRECEDENCE = (*_DECIDING, *(name for name in _COLUMNS if name not in _KEY + _DECIDING))

@@ -10,7 +10,12 @@ from feedgauge.deliveries import checks, master, scans
 from feedgauge.deliveries.inference import open_table
 from feedgauge.deliveries.loads import MasterLoads, QuoteShards
 from feedgauge.deliveries.refresh import refresh_report
-from feedgauge.deliveries.selection import MASTER_LAYOUT, QUOTE_PREFIX
+from feedgauge.deliveries.selection import (
+    MASTER_LAYOUT,
+    MASTER_PREFIX,
+    QUOTE_PREFIX,
+    current_deliveries,
+)
 from feedgauge.sources.landing import FolderLanding
 from feedgauge.sources.local import small_table
 from feedgauge.sources.stores import FolderStore
@@ -70,6 +75,8 @@ def test_the_newest_snapshot_is_the_one_changed_last(spark, supplier):
     os.utime(touched.parents[1], (2000, 2000))
     rows = scans.read_newest_snapshots(landing(spark, supplier), ["libelle", "absent"])
     assert rows_of(rows, "is_latest_name", "libelle", "absent") == [(False, "old name", None)]
+    named = current_deliveries(landing(spark, supplier).listing, MASTER_PREFIX, by_name=True)
+    assert rows_of(named, "file_name") == [(later.name,)]
 
 
 def test_all_matching_files_are_read_whatever_their_layout(spark, supplier):

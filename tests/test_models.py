@@ -158,8 +158,7 @@ def test_planted_rhythms_get_a_cluster_each(spark):
 
     found = set(rows_of(rhythms.cluster_rhythms(rates), "cluster_id", *rhythms.RATES))
 
-    assert {row[1:] for row in found} == {(1, 1, 1, 1, 1), (0, 0, 0, 0, 1), (1, 0, 1, 0, 0)}
-    assert len(found) == len({row[0] for row in found}) == 3
+    assert found == {(0, 0, 0, 0, 0, 1), (1, 1, 0, 1, 0, 0), (2, 1, 1, 1, 1, 1)}
 
 
 def test_planted_incidents_are_found_and_outrank_a_holiday(spark):
