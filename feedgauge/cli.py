@@ -23,7 +23,7 @@ from feedgauge.sources.regions import default_regions
 from feedgauge.sources.stores import DatabaseStore, FolderStore, Store, read_table, read_tables
 from feedgauge.sources.text_files import read_log_folder
 from feedgauge.storage.tables import replace_table
-from feedgauge.streaming.deliveries import DeliveryIngest
+from feedgauge.streaming.deliveries import FolderIngest
 from feedgauge.streaming.inputs import watch_folder
 from feedgauge.streaming.quotes import DailyCoverage, FeedSessions, ListingRegistry
 from feedgauge.streaming.runs import RunStatus
@@ -86,7 +86,7 @@ def watch(args: argparse.Namespace) -> None:
     """Keep a table current from the files that arrive in a folder."""
     spark = get_session()
     if args.job == "deliveries":
-        job = DeliveryIngest(spark, args.output, args.inbox, _needed(args, "suppliers"))
+        job = FolderIngest(spark, args.output, args.inbox, _needed(args, "suppliers"))
         stream = job.arrivals()
     elif args.job == "runs":
         job, stream = RunStatus(spark, args.output), watch_folder(spark, args.inbox, "run_logs")

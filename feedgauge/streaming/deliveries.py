@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.deliveries.loads import ORIGIN, DeliveryTable, layout_columns
 from feedgauge.deliveries.selection import QUOTE_LAYOUT, QUOTE_PREFIX, deliveries
-from feedgauge.sources.landing import FolderLanding, Landing
+from feedgauge.sources.landing import FolderLanding, Landing, TableLanding
+from feedgauge.sources.stores import FolderStore
 from feedgauge.storage.filesystem import escape_glob
 from feedgauge.storage.workspace import stash
 from feedgauge.streaming.inputs import ANY_FILE_AGE
@@ -32,9 +33,42 @@ class ReceivedQuotes(DeliveryTable):
 
 
 class DeliveryIngest(StreamJob):
-    """Watches the suppliers' folders below ``landing_root`` and takes each quote file once.
+    """Takes each arriving quote file once into ``ReceivedQuotes``.
 
     Only names that end in ``.csv`` count, so a supplier can write under another name and rename.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.table = ReceivedQuotes(spark, root)
+
+    def read(self) -> DataFrame:
+        """The ledger of the files that had any line."""
+        return (
+            self.table.ledger()
+            .where("n_lines > 0")
+            .select("file_id", "n_lines", "n_accepted", "n_quarantined", "first_date", "last_date")
+        )
+
+    def _take(self, landing: Landing, arrived: DataFrame) -> None:
+        finished = deliveries(arrived, QUOTE_PREFIX).where("endswith(file_name, '.csv')")
+        self.table.take(landing, finished)
+
+
+class ListingIngest(DeliveryIngest):
+    """Follows a stream of ``delivery_files`` rows, whose lines are already in the store."""
+
+    def __init__(self, store: FolderStore, root: str):
+        super().__init__(store.spark, root)
+        self._store = store
+
+    def store(self, rows: DataFrame, batch: str) -> None:
+        self._take(TableLanding(rows, self._store.table("delivery_lines")), rows)
+
+
+class FolderIngest(DeliveryIngest):
+    """Watches the suppliers' folders below ``landing_root``.
+
     The stream carries just the paths; their content is then read in parallel like any delivery.
     """
 
@@ -50,7 +84,6 @@ class DeliveryIngest(StreamJob):
         self._landing_root = landing_root
         self._data_paths = data_paths
         self._manifest = manifest
-        self.table = ReceivedQuotes(spark, root)
 
     def arrivals(self, files_per_batch: int = 1000) -> DataFrame:
         """The stream to start this job with: the ``path`` of each new file."""
@@ -67,13 +100,4 @@ class DeliveryIngest(StreamJob):
         landing = FolderLanding(self.spark, self._data_paths, self._landing_root, self._manifest)
         parts = landing.listing.selectExpr("file_id", "explode(paths) AS path")
         arrived = parts.join(rows, "path").select("file_id")
-        chosen = deliveries(landing.listing, QUOTE_PREFIX).join(arrived, "file_id", "left_semi")
-        self.table.take(landing, chosen)
-
-    def read(self) -> DataFrame:
-        """The ledger of the files that had any line."""
-        return (
-            self.table.ledger()
-            .where("n_lines > 0")
-            .select("file_id", "n_lines", "n_accepted", "n_quarantined", "first_date", "last_date")
-        )
+        self._take(landing, landing.listing.join(arrived, "file_id", "left_semi"))

@@ -9,15 +9,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedgauge.sources.stores import FolderStore
+from feedgauge.specifications import self_contained
 from feedgauge.storage.filesystem import FileSystem
 from feedgauge.storage.tables import UpsertTable
 from feedgauge.streaming import quotes as quote_jobs
-from feedgauge.streaming.deliveries import DeliveryIngest
+from feedgauge.streaming.deliveries import FolderIngest, ListingIngest
 from feedgauge.streaming.inputs import replay, watch_folder
 from feedgauge.streaming.job import StreamJob
 from feedgauge.streaming.runs import RunStatus
 from feedgauge.warehouse.shards import write_shards
 from tests.builders import arrow_table, deliver_quotes, frame, quote, rows_of, write_store
+from tests.comparison import assert_same_table, run_sql
 
 
 class Inbox:
@@ -121,7 +123,7 @@ def test_lines_are_counted_once_and_a_failure_alerts_once(spark, tmp_path, inter
 def test_each_arriving_file_is_ingested_once(spark, tmp_path, interrupt):
     # These files, the broken line included, are made up for the test.
     supplier, line = tmp_path / "in/one", "actions,europe,2024-06-10,1,10,5,,,"
-    job = DeliveryIngest(spark, f"{tmp_path}/out", str(tmp_path), ["in/one"])
+    job = FolderIngest(spark, f"{tmp_path}/out", str(tmp_path), ["in/one"])
     deliver_quotes(supplier, "2024-06-10", line, "cut off")
     finished = deliver_quotes(supplier, "2024-06-11", line, line, line)
     unfinished = finished.rename(f"{finished}.tmp")
@@ -137,6 +139,15 @@ def test_each_arriving_file_is_ingested_once(spark, tmp_path, interrupt):
     assert rows_of(job.table.quarantine(), "line", "fault") == [("cut off", "malformed")]
 
 
+def test_files_are_ingested_from_a_stream_of_their_listing(spark, awkward_store, tmp_path):
+    store = FolderStore(spark, awkward_store)
+    ledger = ListingIngest(store, str(tmp_path)).catch_up(replay(store, "delivery_files", 2))
+    sql = """SELECT file_id, count(*) FILTER (is_valid) AS n_accepted FROM quote_lines
+        WHERE file_name LIKE '%.csv' GROUP BY ALL"""
+    expected = run_sql(self_contained(sql), awkward_store)
+    assert_same_table(ledger.select("file_id", "n_accepted").toArrow(), expected)
+
+
 @pytest.mark.parametrize("sharded", [False, True])
 def test_a_replay_delivers_every_row_over_several_batches(spark, tmp_path, sharded):
     rows = [quote(date(year, 1, 1)) for year in range(2000, 2024)]
