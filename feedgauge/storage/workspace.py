@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedgauge.storage.filesystem import FileSystem, escape_glob
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +42,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stash(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint`` for bulky rows: as Parquet they are compressed and read by column."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "stash")
+    return _saved(rows, new_folder(rows.sparkSession, "stash"))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``stash`` whose files go on exit, for jobs with several bulky steps.
+
+    Meanwhile each step's shuffle files go when it ends, and not at some later garbage collection.
+    """
+    parent = f"{shared_folder(spark)}/feedgauge"
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with FileSystem(spark, parent).staging(parent) as folder:
+            yield lambda rows: _saved(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _saved(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
