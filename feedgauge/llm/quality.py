@@ -108,20 +108,32 @@ def _count(items: Column, test: Callable[[Column], Column]) -> Column:
 
 
 def _words_in_repeated_phrases(words: Column) -> Column:
-    """Sorting the phrases puts equal ones side by side, which keeps long texts at n log n."""
+    """Sorting puts equal phrases side by side, which keeps long texts at n log n.
 
-    def phrase(first: Column, at: Column) -> Column:
-        joined = F.concat_ws(" ", first, F.get(words, at + 1), F.get(words, at + 2))
-        return F.struct(joined.alias("phrase"), at.alias("at"))
+    Hashes sort much faster than strings, so only phrases that share a hash are compared as text.
+    """
 
-    def with_a_twin(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda own, i: (own.phrase == F.get(ordered, i - 1).phrase)
-            | (own.phrase == F.get(ordered, i + 1).phrase),
-        )
+    def phrase(at: Column) -> list[Column]:
+        return [F.get(words, at), F.get(words, at + 1), F.get(words, at + 2)]
 
-    phrases = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), phrase)
-    repeated = let(F.sort_array(phrases), with_a_twin)
+    def spelled_out(hashed: Column) -> Column:
+        at = hashed.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *phrase(at)).alias("phrase"), at.alias("at"))
+
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    hashed = F.transform(firsts, lambda _, at: F.shiftleft(F.xxhash64(*phrase(at)), 32) + at)
+    suspects = F.transform(_with_a_twin(hashed, lambda own: F.shiftright(own, 32)), spelled_out)
+    repeated = _with_a_twin(suspects, lambda own: own.phrase)
     covered = F.transform(repeated, lambda own: F.array(own.at, own.at + 1, own.at + 2))
     return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _with_a_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key, which is what they sort by first, with another item."""
+    return let(
+        F.sort_array(items),
+        lambda ordered: F.filter(
+            ordered,
+            lambda own, i: key(own).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))),
+        ),
+    )

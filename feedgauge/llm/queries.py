@@ -1,14 +1,30 @@
 """Ready-made corpus jobs on a folder that holds ``documents``, ``labels`` and ``embeddings``."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.llm import credentials, quality, search, sentence_pieces, simhash
+from feedgauge.llm import (
+    credentials,
+    packing,
+    pii,
+    quality,
+    repeats,
+    search,
+    sentence_pieces,
+    simhash,
+    toxicity,
+)
 from feedgauge.llm.documents import span_list
+from feedgauge.llm.pii_examples import starter_examples
 
 PIECE_MODEL = "piece_bpe_32k.model"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+
+# The quarter of the documents whose labels are kept for measuring the toxicity model.
+_HELD_OUT = "coalesce(crc32(string(doc_id)) % 4 = 2, false)"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -67,7 +83,51 @@ def piece_round_trips(
     )
 
 
-def _span_digests(spans: Column, base_kinds: list[str]) -> list[Column]:
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data, with a tagger trained on the starter examples."""
+    tagger = pii.train_tagger(starter_examples(spark))
+    found = pii.find_personal_data(read_table(spark, data_dir), tagger)
+    return found.select("doc_id", *_span_digests(F.col("spans"), pii.BASE_KINDS))
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 tokens."""
+    return packing_plan(read_table(spark, data_dir), tokenizer_dir)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, with a digest of what is left."""
+    return repeats.find_repeats(read_table(spark, data_dir), min_length=100).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of training."""
+    scored = toxicity.score_toxicity(read_table(spark, data_dir), toxicity_model(spark, data_dir))
+    predicted = f"int(score >= {toxicity.REJECT_FROM}) AS predicted"
+    return scored.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", predicted)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model trained on the folder's labelled documents, but for the held-out ones."""
+    labels = read_table(spark, data_dir, "labels").where(f"NOT {_HELD_OUT}")
+    return toxicity.train_toxicity(read_table(spark, data_dir), labels)
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Packed pieces with a checksum in place of their ids, which then need no shuffling."""
+    pieces = packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def _span_digests(spans: Column, base_kinds: Sequence[str]) -> list[Column]:
     base = F.filter(spans, lambda span: span.is_base)
     return [
         *_counts(base, "kind", base_kinds),
@@ -76,7 +136,7 @@ def _span_digests(spans: Column, base_kinds: list[str]) -> list[Column]:
     ]
 
 
-def _counts(spans: Column, field: str, values: list[str]) -> list[Column]:
+def _counts(spans: Column, field: str, values: Sequence[str]) -> list[Column]:
     def count(value: str) -> Column:
         return F.size(F.filter(spans, lambda span: span[field] == value))
 
