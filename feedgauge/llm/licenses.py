@@ -4,10 +4,13 @@ Headers and licence files are compared with templates by the cosine of sparse TF
 file that names no licence itself inherits from the licence file in its nearest ancestor folder.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.llm.documents import text_or_empty
+from feedgauge.llm.documents import let, text_or_empty
 from feedgauge.llm.license_templates import TEMPLATES
 from feedgauge.operators.lookup import lookup
 from feedgauge.sources.local import small_table
@@ -18,9 +21,9 @@ UNRECOGNISED = "NOASSERTION"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[^/]*|\.(txt|md|rst|lesser))?$"
 _TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
 # Word stems that mark a line as legal wording.
-_LEGAL_LINE = (
-    r"(?i)licen[cs]|copyright|rights|warrant|permi[st]|distribut|public domain|free software"
-    r"|conditions|disclaimer|endorse|merchantab"
+_LEGAL_STEMS = (
+    *("licens", "licenc", "copyright", "rights", "warrant", "permission", "permit", "distribut"),
+    *("public domain", "free software", "conditions", "disclaimer", "endorse"),
 )
 
 
@@ -62,17 +65,33 @@ def scan_licenses(
 
 def _with_passages(files: DataFrame) -> DataFrame:
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    legal_lines = F.filter(F.split(text_or_empty(), "\n"), lambda line: line.rlike(_LEGAL_LINE))
+    lines = F.transform(
+        F.split(text_or_empty(), "\n"),
+        lambda line: F.struct(line.alias("line"), _is_legal(line).alias("is_legal")),
+    )
     return files.select(
         "doc_id",
         "repository",
         "path",
         is_license_file.alias("is_license_file"),
-        F.nullif(F.array_join(legal_lines, "\n"), F.lit("")).alias("header"),
+        F.nullif(F.array_join(let(lines, _header_lines), "\n"), F.lit("")).alias("header"),
         F.when(is_license_file, text_or_empty()).alias("whole"),
     )
 
 
+def _is_legal(line: Column) -> Column:
+    return let(F.lower(line), lambda lower: reduce(or_, map(lower.contains, _LEGAL_STEMS)))
+
+
+def _header_lines(lines: Column) -> Column:
+    """The legal lines, and any line between two of them, such as a wrapped version number."""
+
+    def belongs(own: Column, at: Column) -> Column:
+        return own.is_legal | F.get(lines, at - 1).is_legal & F.get(lines, at + 1).is_legal
+
+    return F.filter(lines, belongs).line
+
+
 def _best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     """Each ``passage`` hash with the ``license`` and ``similarity`` of its closest template."""
     templates = templates.select("license", "text").dropna().distinct()
