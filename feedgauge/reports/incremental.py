@@ -1,106 +1,84 @@
 """A monthly coverage table that is kept up to date load by load."""
 
-from dataclasses import dataclass
+import uuid
 from datetime import date
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedgauge.functions.dates import month_of
 from feedgauge.functions.sql import exprs, is_in, literal
-from feedgauge.plans.quotes import listing_months, priced_quotes
+from feedgauge.plans.quotes import priced_quotes
 from feedgauge.schemas import FEED, LISTING
-from feedgauge.storage.filesystem import FileSystem
-from feedgauge.storage.tables import (
-    AppendOnlyTables,
-    Partitioning,
-    read_or_empty,
-    replace_partitions,
-)
+from feedgauge.sources.local import small_table
+from feedgauge.sources.stores import FolderStore
+from feedgauge.storage.tables import AppendOnlyTables, Partitioning
+from feedgauge.storage.workspace import checkpoint
 
 _FEED = "asset_class string, exchange_code bigint"
-_COUNTED = f"{_FEED}, instrument_id bigint, first_loaded date, month date"
-_COVERAGE = f"{_FEED}, n_instruments bigint, last_changed date, month date"
-_BY_MONTH = Partitioning(["month"])
-
-
-@dataclass(frozen=True)
-class LoadBatch:
-    """The quotes loaded in one calendar quarter, or without a load date, and their months."""
-
-    quarter: date | None
-    n_rows: int
-    months: list[date]
-
-    @property
-    def name(self) -> str:
-        """Includes the size, so that a quarter which has grown since is applied again."""
-        return f"{self.quarter or 'undated'}-{self.n_rows}"
-
-    def select(self, quotes: DataFrame) -> DataFrame:
-        if self.quarter is None:
-            return quotes.where("date_loading IS NULL")
-        start = literal(self.quarter)
-        return quotes.where(f"date_loading >= {start} AND date_loading < add_months({start}, 3)")
-
-
-def load_batches(quotes: DataFrame) -> list[LoadBatch]:
-    """The batches that the quotes arrived in, oldest first and the undated one before all."""
-    batches = (
-        quotes.groupBy(
-            *exprs(
-                "trunc(date_loading, 'quarter') AS quarter", f"{month_of('date_cotation')} AS month"
-            )
-        )
-        .agg(F.expr("count(*) AS n_rows"))
-        .groupBy("quarter")
-        .agg(*exprs("sum(n_rows) AS n_rows", "collect_list(month) AS months"))
-    )
-    found = [LoadBatch(*batch) for batch in batches.collect()]
-    return sorted(found, key=lambda batch: batch.quarter or date.min)
+_COUNTED = f"{_FEED}, instrument_id bigint, month date"
+_GAINS = f"{_FEED}, n_gained bigint, quarter date, month date"
+_FILES = "path string"
 
 
 class MonthlyCoverageTable:
-    """Distinct priced instruments per feed and month, stored in ``root/coverage``.
+    """Distinct priced instruments per feed and month.
 
     Distinct counts cannot be added up, so ``root/counted`` remembers which listings each month has
-    already counted. A batch appends only the new ones and recounts only its own months.
+    already counted. A batch adds only its new ones, and in the same step what each count gains by
+    them to ``root/coverage``. Quotes that were counted before add nothing, however they arrive.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self._root = root
-        self._files = FileSystem(spark, root)
-        self._memory = AppendOnlyTables(spark, root, {"counted": _BY_MONTH})
+        by_month = dict.fromkeys(["counted", "coverage"], Partitioning(["month"]))
+        self._tables = AppendOnlyTables(spark, root, by_month)
 
     def read(self) -> DataFrame:
-        stored = read_or_empty(self._spark, f"{self._root}/coverage", _COVERAGE)
-        return stored.select(*FEED, "month", "n_instruments", "last_changed")
-
-    def catch_up(self, quotes: DataFrame) -> None:
-        """Apply every batch of the quotes that is not finished yet."""
-        for batch in load_batches(quotes):
-            self.apply(batch, batch.select(quotes))
-
-    def apply(self, batch: LoadBatch, quotes: DataFrame) -> None:
-        """Merge one batch in. Each step can be repeated, so a stopped batch just reruns."""
-        finished = f"{self._root}/_finished/{batch.name}"
-        if self._files.exists(finished):
-            return
-        self._memory.recover()
-        new = (
-            listing_months(priced_quotes(quotes))
-            .join(self._counted(batch), [*LISTING, "month"], "left_anti")
-            .selectExpr("*", f"CAST({literal(batch.quarter)} AS date) AS first_loaded")
-        )
-        self._memory.append(batch.name, {"counted": new})
-        counts = (
-            self._counted(batch)
-            .groupBy(*FEED, "month")
-            .agg(*exprs("count(*) AS n_instruments", "max(first_loaded) AS last_changed"))
+        """Each count with ``last_changed``, the last quarter of load dates that raised it."""
+        totals = exprs("sum(n_gained) AS n_instruments", "max(quarter) AS last_changed")
+        return self._tables.read("coverage", _GAINS).groupBy(*FEED, "month").agg(*totals)
+
+    def follow(self, store: FolderStore) -> None:
+        """Merge in the store's quote files that are new since the last call; no others are read.
+
+        Files are known by their path, since every load and repair writes under new names.
+        """
+        self._tables.recover()
+        paths = [(unquote(uri),) for uri in store.table("quotes").inputFiles()]
+        known = self._tables.read("files", _FILES)
+        new = small_table(self._spark, paths, _FILES).join(known, "path", "left_anti").collect()
+        if new:
+            new_paths = sorted(path for (path,) in new)
+            load_id = uuid.uuid5(uuid.NAMESPACE_URL, "\0".join(new_paths)).hex
+            self.catch_up(store.files("quotes", new_paths), load_id)
+            self._tables.append(load_id, {"files": small_table(self._spark, new, _FILES)})
+
+    def catch_up(self, quotes: DataFrame, load_id: str | None = None) -> None:
+        """Merge a load in, as one batch per quarter of load dates, undated first and then oldest.
+
+        If a stopped load is given again under its ``load_id``, its finished batches are skipped.
+        """
+        load_name = quote(load_id, safe="") if load_id else uuid.uuid4().hex
+        sightings = checkpoint(
+            priced_quotes(quotes)
+            .selectExpr(
+                *LISTING,
+                f"{month_of('quote_date')} AS month",
+                "trunc(date_loading, 'quarter') AS quarter",
+            )
+            .distinct()
         )
-        replace_partitions(counts, f"{self._root}/coverage", _BY_MONTH)
-        self._files.write_text(finished)
-
-    def _counted(self, batch: LoadBatch) -> DataFrame:
-        return self._memory.read("counted", _COUNTED).where(is_in("month", batch.months))
+        months = dict(sightings.groupBy("quarter").agg(*exprs("collect_set(month)")).collect())
+        self._tables.recover()
+        for quarter in sorted(months, key=lambda quarter: quarter or date.min):
+            batch = sightings.where(f"quarter <=> {literal(quarter)}")
+            self._apply(f"load-{load_name}-{quarter or 'undated'}", batch, months[quarter])
+
+    def _apply(self, name: str, sightings: DataFrame, months: list[date]) -> None:
+        if self._tables.has(name):
+            return
+        counted = self._tables.read("counted", _COUNTED).where(is_in("month", months))
+        new = sightings.join(counted, [*LISTING, "month"], "left_anti")
+        gains = new.groupBy(*FEED, "quarter", "month").agg(*exprs("count(*) AS n_gained"))
+        self._tables.append(name, {"counted": new.drop("quarter"), "coverage": gains})

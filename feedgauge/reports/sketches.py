@@ -8,15 +8,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.dates import Period, month_of
+from feedgauge.functions.dates import Period
 from feedgauge.plans.quotes import priced_quotes
 from feedgauge.schemas import FEED
-from feedgauge.storage.tables import UpsertTable
+from feedgauge.storage.upserts import UpsertTable
+from feedgauge.storage.workspace import checkpoint
 
 # 2**13 registers: at most 8 KB per sketch, and a standard error of about 1.2 percent.
 LOG2_REGISTERS = 13
 
-_SCHEMA = "asset_class string, exchange_code bigint, quote_date date, sketch binary, month date"
+_SCHEMA = "asset_class string, exchange_code bigint, quote_date date, sketch binary"
 _ESTIMATE = "hll_sketch_estimate(hll_union_agg(sketch)) AS approx_instruments"
 
 
@@ -24,7 +25,7 @@ class SketchTable:
     """The stored sketches. Late and repeated quotes can be added at any time."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = UpsertTable(spark, path, _SCHEMA, "month", self._unite)
+        self._table = UpsertTable(spark, path, _SCHEMA, ["quote_date", *FEED], self._unite)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -35,13 +36,12 @@ class SketchTable:
             priced_quotes(quotes)
             .groupBy("quote_date", *FEED)
             .agg(F.expr(f"hll_sketch_agg(instrument_id, {LOG2_REGISTERS}) AS sketch"))
-            .selectExpr("*", f"{month_of('quote_date')} AS month")
         )
-        self._table.upsert(uuid.uuid4().hex, sketches)
+        self._table.upsert(uuid.uuid4().hex, checkpoint(sketches))
 
     @staticmethod
     def _unite(sketches: DataFrame) -> DataFrame:
-        days = sketches.groupBy("quote_date", *FEED, "month")
+        days = sketches.groupBy("quote_date", *FEED)
         return days.agg(F.expr("hll_union_agg(sketch) AS sketch"))
 
 

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable, Mapping
 
+from feedgauge.functions.sql import identifier
+
 # The instrument-master type code of each asset class: equities, indices and funds.
 INSTRUMENT_TYPES = {"actions": 2, "indices": 7, "fonds": 3}
 ASSET_CLASSES = tuple(INSTRUMENT_TYPES)
@@ -70,12 +72,24 @@ TABLES: dict[str, dict[str, str]] = {
     "log_files": {"log_id": "bigint", "log_path": "string"},
     "run_logs": {"log_id": "bigint", "line_no": "bigint", "line": "string"},
     "db_tables": {"table_name": "string"},
+    "job_schedules": {
+        "schedule_id": "bigint",
+        "site": "string",
+        "script": "string",
+        "weekmask": "string",
+        "month_day": "int",
+        "valid_from": "date",
+        "valid_to": "date",
+        "due_minute": "int",
+        "grace_minutes": "int",
+    },
+    "scheduled_logs": {"log_id": "bigint", "log_path": "string"},
 }
 
 
 def ddl(columns: Mapping[str, str]) -> str:
     """A Spark schema string for column names and their types."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+    return ", ".join(f"{identifier(name)} {data_type}" for name, data_type in columns.items())
 
 
 def checked_classes(classes: Iterable[str]) -> tuple[str, ...]:
@@ -84,3 +98,10 @@ def checked_classes(classes: Iterable[str]) -> tuple[str, ...]:
     if not requested or not set(requested) <= set(ASSET_CLASSES):
         raise ValueError(f"Expected one or more of {list(ASSET_CLASSES)}, got {list(requested)}")
     return requested
+
+
+def checked_table_name(name: str) -> str:
+    """The name, if it can be a table's folder that Spark reads; raises otherwise."""
+    if not name.strip() or "/" in name or name.startswith(("_", ".")):
+        raise ValueError(f"{name!r} cannot name a table")
+    return name

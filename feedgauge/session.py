@@ -1,7 +1,10 @@
 """Spark sessions, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable
+import locale
+import os
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,10 +32,25 @@ def get_session(
     app_name: str = "feedgauge", settings: dict[str, str] | None = None
 ) -> SparkSession:
     """A session with the library's preferred settings; master and sizes come from the cluster."""
+    # The JVM inherits the locale, and without a UTF-8 one it cannot name files beyond ASCII.
+    if locale.getencoding().upper() != "UTF-8":
+        os.environ["LC_ALL"] = "C.UTF-8"
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session setting a value for a while. Only a caller that changed it sets it back."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(key, before)
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -3,14 +3,17 @@
 Errors always reach the caller. A failed query never looks like an empty table.
 """
 
+import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from fnmatch import fnmatchcase
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedgauge.functions.sql import identifier
+
 
 def _require_text(sql: str) -> str:
     if not sql or not sql.strip():
@@ -18,6 +21,13 @@ def _require_text(sql: str) -> str:
     return sql.strip().removesuffix(";")
 
 
+def _tables_named(spark: SparkSession, sql: str) -> set[str]:
+    """The tables that a query reads, according to Spark's parser."""
+    plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(sql).treeString()
+    defined = {name for names in re.findall(r"CTE \[(.*?)\]", plan) for name in names.split(", ")}
+    return set(re.findall(r"'UnresolvedRelation \[(.*?)\], \[", plan)) - defined
+
+
 @dataclass(frozen=True)
 class CatalogSource:
     """Tables and views that the Spark session knows."""
@@ -61,19 +71,24 @@ class JdbcSource:
         matching = (cut for pattern, cut in self.slices.items() if fnmatchcase(name, pattern))
         return self._load(self._options(name, next(matching, None)))
 
-    def query(self, sql: str, slices: Slices | None = None) -> DataFrame:
-        """Run SQL in the database's own dialect."""
-        return self._load(self._options(f"({_require_text(sql)}\n) source_query", slices))
-
-    def as_catalog(self, views: Mapping[str, str]) -> CatalogSource:
-        """Expose tables under view names, for Spark SQL with named parameters.
+    def query(self, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+        """Run the same Spark SQL as ``CatalogSource.query`` does, over the database's tables.
 
-        Spark's JDBC reader cannot bind values into the database's SQL, but it pushes the filters
-        of a query over these views down to the database.
+        Values are bound by Spark, which pushes filters down to the database. A table in another
+        schema is named in one pair of backticks.
         """
-        for view, table in views.items():
-            self.table(table).createOrReplaceTempView(view)
-        return CatalogSource(self.spark)
+        session = self.spark.newSession()
+        for key, value in self.spark.conf.getAll.items():
+            if session.conf.isModifiable(key):
+                session.conf.set(key, value)
+        source = replace(self, spark=session)
+        for name in _tables_named(session, _require_text(sql)):
+            source.table(name).createOrReplaceTempView(identifier(name))
+        return CatalogSource(session).query(sql, parameters)
+
+    def native_query(self, sql: str, slices: Slices | None = None) -> DataFrame:
+        """Run SQL inside the database, in its own dialect."""
+        return self._load(self._options(f"({_require_text(sql)}\n) source_query", slices))
 
     def _options(self, relation: str, slices: Slices | None) -> dict[str, str]:
         """The reader options for a table or subquery. A fetch size makes results stream."""

@@ -4,63 +4,96 @@ Input that is missing or unreadable raises, because a report built from part of
 look like a feed outage.
 """
 
+import posixpath
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from feedgauge.functions.pricing import fields_read_for
 from feedgauge.functions.sql import is_in, literal
 from feedgauge.operators.frames import stack
 from feedgauge.schemas import CONTINENTS, SHARD, TABLES, ddl
 from feedgauge.sources.databases import SqlSource
+from feedgauge.sources.parquet_files import read_requiring
 from feedgauge.storage.filesystem import FileSystem, escape_glob
 
 _QUOTE_KEY = ("date_cotation", "identifiant", "place")
 _MASTER_KEY = ("code_valoren", "instrument_type")
 
+# Delivered types have 64 bits and older masters 32. Parquet's reader widens, but never narrows.
+_STORED_TYPES = {"instrument_type": "bigint"}
+
 
 @dataclass(frozen=True)
 class FolderStore:
-    """Parquet tables at ``root/name.parquet`` or ``root/name``, read with their declared schemas.
+    """Parquet tables at ``root/name.parquet`` or ``root/name``, or at the paths in ``elsewhere``.
 
     Quotes are one stacked table, or one folder per class, continent and year. In the second layout
-    a report fails on a missing shard unless ``allow_missing_shards`` is set.
+    a report reads every continent that is there, and fails if one of the usual four is missing
+    unless ``allow_missing_shards`` is set.
     """
 
     spark: SparkSession
     root: str
     allow_missing_shards: bool = False
+    elsewhere: Mapping[str, str] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
-        return self._read(name, self.path(name))
-
-    def lookup_table(self, name: str) -> DataFrame:
-        """Like ``table``, after checking that the columns which the reports read are there.
+        """A table in its declared columns and types, or in its own if none are declared."""
+        return self._read(name) if name in TABLES else self.as_stored(name)
 
-        A declared schema alone would turn a column that the files lack into nulls.
-        """
+    def as_stored(self, name: str, paths: Sequence[str] = ()) -> DataFrame:
+        """A table, or some of its files, with every column that any of the files has."""
         path = self.path(name)
-        _require_columns(self.spark.read.parquet(escape_glob(path)), name, _report_columns(name))
-        return self._read(name, path)
+        reader = self._reader(path, paths).option("mergeSchema", True)
+        return reader.parquet(*map(escape_glob, paths or [path]))
+
+    def files(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """Like ``table`` for some of its files or folders."""
+        return self._read(name, paths)
+
+    def lookup_table(self, name: str) -> DataFrame:
+        """Like ``table``, but reading a file that lacks a column which the reports need raises."""
+        return self._read(name, required=_report_columns(name))
 
     def shards(self, classes: Sequence[str], years: Sequence[int]) -> DataFrame:
-        """The quotes of some classes and shard years; other shard folders are not even listed."""
+        """The quotes of some classes and shard years; other shards' files are not even listed.
+
+        Reading a file that lacks a key or one of its class's price columns raises.
+        """
         path = self.path("quotes")
         entries = FileSystem(self.spark, path).children(path)
         if any(entry.name.startswith("asset_class=") for entry in entries):
-            folders = [one for name in classes for one in self._shard_folders(path, name, years)]
-            return self._read("quotes", path, folders)
+            return stack(
+                self._read("quotes", self._shard_folders(path, name, years), _shard_columns(name))
+                for name in classes
+            )
         required = {*SHARD, *(column for name in classes for column in _shard_columns(name))}
-        _require_columns(self.spark.read.parquet(escape_glob(path)), "quotes", required)
         wanted = f"{is_in('asset_class', classes)} AND {is_in('shard_year', years)}"
-        return self._read("quotes", path).where(wanted)
+        return self._read("quotes", required=required).where(wanted)
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Put rows, which may derive from it, in a table's place. A failure leaves it as it was."""
+        path = self._place(name)
+        files = FileSystem(self.spark, path)
+        with files.staging(posixpath.dirname(path)) as staged:
+            rows.write.parquet(staged)
+            files.swap(staged, path)
 
     def path(self, name: str) -> str:
         """Where a table is; raises if there is none."""
+        path = self._place(name)
+        return FileSystem(self.spark, path).current(path)
+
+    def _place(self, name: str) -> str:
+        if name in self.elsewhere:
+            return self.elsewhere[name]
+        files = FileSystem(self.spark, self.root)
         candidates = [f"{self.root}/{name}.parquet", f"{self.root}/{name}"]
-        found = list(filter(FileSystem(self.spark, self.root).exists, candidates))
+        found = [path for path in candidates if files.exists(path)]
+        found = found or [path for path in candidates if files.current(path) != path]
         if not found:
             raise FileNotFoundError(f"There is no table {name} in {self.root}")
         if found == candidates:
@@ -68,51 +101,66 @@ class FolderStore:
         return found[0]
 
     def _shard_folders(self, path: str, asset_class: str, years: Sequence[int]) -> list[str]:
-        wanted = [
-            f"{path}/asset_class={asset_class}/continent={continent}/shard_year={year}"
-            for continent, year in product(CONTINENTS, years)
-        ]
-        found = list(filter(FileSystem(self.spark, path).exists, wanted))
-        if not found or (found != wanted and not self.allow_missing_shards):
-            raise FileNotFoundError(f"Missing shards: {sorted(set(wanted) - set(found))}")
-        sample = self.spark.read.parquet(escape_glob(found[0]))
-        _require_columns(sample, found[0], _shard_columns(asset_class))
+        folder = f"{path}/asset_class={asset_class}"
+        wanted = [f"shard_year={year}" for year in years]
+        shards = FileSystem(self.spark, path).descendants(folder, 2)
+        found = [f"{folder}/{continent}/{year}" for continent, year in shards if year in wanted]
+        usual = {f"{folder}/continent={name}/{year}" for name, year in product(CONTINENTS, wanted)}
+        missing = sorted(usual.difference(found))
+        if not found or (missing and not self.allow_missing_shards):
+            raise FileNotFoundError(f"Missing shards: {missing}")
         return found
 
-    def _read(self, name: str, path: str, folders: Sequence[str] = ()) -> DataFrame:
-        reader = self.spark.read.schema(ddl(TABLES[name]))
-        reader = reader.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        if folders:
-            reader = reader.option("basePath", path)
-        rows = reader.parquet(*map(escape_glob, folders or [path]))
-        return rows if rows.columns == list(TABLES[name]) else rows.selectExpr(*TABLES[name])
+    def _reader(self, path: str, parts: Sequence[str]) -> DataFrameReader:
+        reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        return reader.option("basePath", path) if parts else reader
+
+    def _read(
+        self, name: str, parts: Sequence[str] = (), required: Collection[str] = ()
+    ) -> DataFrame:
+        path, declared = self.path(name), TABLES[name]
+        stored = {column: _STORED_TYPES.get(column, kind) for column, kind in declared.items()}
+        rows = read_requiring(self._reader(path, parts), parts or [path], stored, required)
+        if rows.dtypes == list(declared.items()):
+            return rows
+        return rows.selectExpr(
+            *(
+                column if stored[column] == kind else f"try_cast({column} AS {kind}) AS {column}"
+                for column, kind in declared.items()
+            )
+        )
 
 
 @dataclass(frozen=True)
 class DatabaseStore:
     """A SQL source with one quote table per class, continent and year.
 
-    ``shard_name`` spells those tables' names, and ``table_names`` maps the lookups' names to the
-    source's where they differ.
+    ``shard_name`` spells those tables' names for each of the ``continents``, and ``table_names``
+    maps the lookups' names to the source's where they differ.
     """
 
     source: SqlSource
     shard_name: str = "quotes_{asset_class}_{continent}_{shard_year}"
     table_names: Mapping[str, str] = field(default_factory=dict)
+    continents: Sequence[str] = CONTINENTS
 
     @property
     def spark(self) -> SparkSession:
         return self.source.spark
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with all of its own columns."""
+        return self.source.table(self.table_names.get(name, name))
+
     def lookup_table(self, name: str) -> DataFrame:
         """A lookup in its declared types. Columns that no report reads may be absent."""
-        rows = self.source.table(self.table_names.get(name, name))
+        rows = self.as_stored(name)
         _require_columns(rows, name, _report_columns(name))
         return _conformed(rows, name)
 
     def shards(self, classes: Sequence[str], years: Sequence[int]) -> DataFrame:
         """The shard tables of some classes and years, stacked and tagged with their shard."""
-        shards = product(classes, CONTINENTS, years)
+        shards = product(classes, self.continents, years)
         return stack(self._shard(dict(zip(SHARD, shard, strict=True))) for shard in shards)
 
     def _shard(self, shard: Mapping[str, str | int]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Listing, renaming and small text files on any file system that Spark can reach."""
 
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -8,6 +9,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# Data that is no longer current is kept in a folder of this name beside it, never deleted.
+REPLACED = "_replaced"
+
 
 class Entry:
     """A listed file or folder with its fully qualified ``path``; the rest is fetched on demand."""
@@ -26,6 +30,10 @@ class Entry:
     def modified_ms(self) -> int:
         return self._status.getModificationTime()
 
+    @property
+    def n_bytes(self) -> int:
+        return self._status.getLen()
+
     @cached_property
     def _status(self):
         return self._statuses[self._position]
@@ -36,6 +44,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers skip a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
 def has_unicode_names(spark: SparkSession) -> bool:
     """Whether the JVM's locale lets it name files with characters beyond ASCII."""
     system = getattr(spark.sparkContext._gateway.jvm, "java.lang.System")
@@ -57,21 +70,27 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._fs.isDirectory(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def entry(self, path: str) -> Entry:
         if not self.exists(path):
             raise FileNotFoundError(f"{path} does not exist")
         status = self._fs.getFileStatus(self._path(path))
         return Entry(status.getPath().toString(), [status], 0)
 
-    def children(self, folder: str) -> list[Entry]:
-        """A folder's visible entries by name; none if it is not a folder."""
-        return list(self.descendants(folder, 1).values())
+    def children(self, folder: str, hidden: bool = False) -> list[Entry]:
+        """A folder's entries by name; none if it is not a folder."""
+        return list(self.descendants(folder, 1, hidden).values())
 
-    def descendants(self, folder: str, depth: int) -> dict[tuple[str, ...], Entry]:
+    def descendants(
+        self, folder: str, depth: int, hidden: bool = False
+    ) -> dict[tuple[str, ...], Entry]:
         """The entries exactly ``depth`` levels below a folder, by the names that lead to them.
 
-        Names that Spark hides, ``_x`` and ``.x``, are left out. A whole level is listed in one
-        call to the JVM, and all paths come back in one more.
+        Names that Spark hides, ``_x`` and ``.x``, are included only with ``hidden``. A whole level
+        is listed in one call to the JVM, and all paths come back in one more.
         """
         if not self.is_folder(folder):
             return {}
@@ -87,10 +106,15 @@ class FileSystem:
         found = {}
         for position, path in enumerate(joined.split("\0") if joined else []):
             names = tuple(path.removeprefix(prefix).split("/"))
-            if len(names) == depth and not any(name.startswith(("_", ".")) for name in names):
+            if len(names) == depth and (hidden or not any(map(is_hidden, names))):
                 found[names] = Entry(path, statuses, position)
         return {names: found[names] for names in sorted(found)}
 
+    def glob(self, pattern: str) -> list[str]:
+        """The fully qualified paths that match a Hadoop pattern, hidden ones included."""
+        statuses = self._fs.globStatus(self._path(pattern)) or []
+        return [status.getPath().toString() for status in statuses]
+
     def walk(self, folder: str) -> Iterator[tuple[str, Entry]]:
         """Every visible file below a folder, with its path relative to the folder."""
         for child in self.children(folder):
@@ -113,6 +137,15 @@ class FileSystem:
         finally:
             stream.close()
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file of any name to a new path, which may be on another file system."""
+        # Hadoop cannot name the checksum file of a local file that has a colon in its name.
+        origin = self._fs.getRawFileSystem() if self._fs.getScheme() == "file" else self._fs
+        destination = self._path(target)
+        reading = origin.open(self._path(source))
+        writing = destination.getFileSystem(self._conf).create(destination, False)
+        self._java("org.apache.hadoop.io.IOUtils").copyBytes(reading, writing, self._conf, True)
+
     def move(self, source: str, target: str) -> None:
         """Rename to a name that nothing else competes for, creating the folders above it."""
         destination = self._path(target)
@@ -133,6 +166,29 @@ class FileSystem:
         context = contexts.getFileContext(self._fs.getUri(), self._conf)
         context.rename(self._path(source), destination, options)
 
+    def swap(self, source: str, target: str) -> None:
+        """Put finished output in place of ``target``, whose content moves to ``_replaced``.
+
+        If that fails, the earlier content is back in place. If the process dies between the two
+        renames, ``current`` still finds it.
+        """
+        parked = _parking_place(target)
+        if self.exists(target):
+            self._retire(parked)
+            self.move(target, parked)
+        try:
+            self.publish(source, target)
+        except BaseException:
+            if self.current(target) == parked:
+                self.move(parked, target)
+            raise
+        self._retire(parked)
+
+    def current(self, path: str) -> str:
+        """Where a path's content is: there, unless a ``swap`` was cut short."""
+        parked = _parking_place(path)
+        return parked if not self.exists(path) and self.exists(parked) else path
+
     @contextmanager
     def staging(self, parent: str) -> Iterator[str]:
         """A new path, hidden under ``parent``, to build output in. Leftovers go on exit."""
@@ -143,5 +199,14 @@ class FileSystem:
         finally:
             self._fs.delete(self._path(own), True)
 
+    def _retire(self, parked: str) -> None:
+        if self.exists(parked):
+            self.move(parked, f"{parked}-{uuid.uuid4().hex}")
+
     def _java(self, class_name: str):
         return getattr(self._gateway.jvm, class_name)
+
+
+def _parking_place(path: str) -> str:
+    parent, name = posixpath.split(path)
+    return posixpath.join(parent, REPLACED, name)

@@ -1,19 +1,20 @@
-"""Appends and upserts to plain partitioned Parquet that take effect once per named batch.
+"""Plain partitioned Parquet tables that are replaced safely, or appended to once per named batch.
 
 The tables stay readable by any Parquet reader. Each has one writer at a time.
 """
 
+import json
 import posixpath
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from feedgauge.functions.sql import is_in
 from feedgauge.operators.frames import in_even_ranges
 from feedgauge.session import in_parallel
-from feedgauge.storage.filesystem import FileSystem, escape_glob
+from feedgauge.storage.filesystem import REPLACED, FileSystem, escape_glob
 
 
 @dataclass(frozen=True)
@@ -44,12 +45,19 @@ def replace_partitions(rows: DataFrame, path: str, partitioning: Partitioning) -
     writer.mode("overwrite").parquet(path)
 
 
-def replace_output(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
-    """Save in place of an earlier run's output. A folder that holds anything else is refused."""
-    for entry in FileSystem(spark, path).children(path):
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new path to write output to, which takes the place of an earlier run's once it is whole.
+
+    A failure leaves the earlier output as it was. A folder that holds anything else is refused.
+    """
+    files = FileSystem(spark, path)
+    for entry in files.children(path):
         if not (entry.name.startswith("part-") or "=" in entry.name):
             raise FileExistsError(f"Not replacing {path}: {entry.name} is not a job's output")
-    writer.option("partitionOverwriteMode", "static").mode("overwrite").save(path)
+    with files.staging(posixpath.dirname(path) or ".") as staged:
+        yield staged
+        files.swap(staged, path)
 
 
 def replace_table(
@@ -57,14 +65,16 @@ def replace_table(
 ) -> DataFrame:
     """Write a derived table as ``folder/name``, in place of an earlier run's, and read it back."""
     path = f"{folder}/{name}"
-    replace_output(rows.sparkSession, partitioning.writer(rows).format("parquet"), path)
+    with replacing(rows.sparkSession, path) as staged:
+        partitioning.writer(rows).parquet(staged)
     return read_or_empty(rows.sparkSession, path, rows.schema)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table that a job maintains; it is empty until the job first writes to it."""
-    paths = [escape_glob(path)] if FileSystem(spark, path).exists(path) else []
-    return spark.read.schema(schema).parquet(*paths)
+    files = FileSystem(spark, path)
+    found = filter(files.exists, [files.current(path)])
+    return spark.read.schema(schema).parquet(*map(escape_glob, found))
 
 
 def partition_values(rows: DataFrame, column: str) -> list:
@@ -93,11 +103,19 @@ class AppendOnlyTables:
     def read(self, table: str, schema: StructType | str) -> DataFrame:
         return read_or_empty(self._spark, f"{self._root}/{table}", schema)
 
-    def append(self, batch: str, tables: Mapping[str, DataFrame]) -> None:
-        """Add rows to each named table, unless a batch of this name was added before."""
+    def has(self, batch: str) -> bool:
+        return self._files.exists(f"{self._root}/_appended/{batch}")
+
+    def append(
+        self, batch: str, tables: Mapping[str, DataFrame], superseded: Sequence[str] = ()
+    ) -> None:
+        """Add rows to each named table, unless a batch of this name was added before.
+
+        The ``superseded`` files, given relative to the root, leave their tables with the batch.
+        """
         self.recover()
-        if not self._files.exists(f"{self._root}/_appended/{batch}"):
-            self._commit(batch, tables)
+        if not self.has(batch):
+            self._commit(batch, tables, superseded)
             self._release(batch)
 
     def recover(self) -> None:
@@ -105,7 +123,9 @@ class AppendOnlyTables:
         for interrupted in self._files.children(f"{self._root}/_committed"):
             self._release(interrupted.name)
 
-    def _commit(self, batch: str, tables: Mapping[str, DataFrame]) -> None:
+    def _commit(
+        self, batch: str, tables: Mapping[str, DataFrame], superseded: Sequence[str]
+    ) -> None:
         with self._files.staging(self._root) as staged:
 
             def write(table: str) -> None:
@@ -113,77 +133,17 @@ class AppendOnlyTables:
                 writer.parquet(f"{staged}/{table}")
 
             in_parallel(self._spark, write, tables)
+            self._files.write_text(f"{staged}/_superseded", json.dumps(list(superseded)))
             self._files.publish(staged, f"{self._root}/_committed/{batch}")
 
     def _release(self, batch: str) -> None:
         committed = f"{self._root}/_committed/{batch}"
-        for relative_path, file in self._files.walk(committed):
-            self._files.move(file.path, f"{self._root}/{relative_path}")
+        superseded = json.loads(self._files.read_text(f"{committed}/_superseded"))
+        leaving = [
+            (f"{self._root}/{name}", f"{self._root}/{REPLACED}/{batch}/{name}")
+            for name in superseded
+            if self._files.exists(f"{self._root}/{name}")
+        ]
+        coming = [(file.path, f"{self._root}/{name}") for name, file in self._files.walk(committed)]
+        in_parallel(self._spark, lambda paths: self._files.move(*paths), leaving + coming)
         self._files.move(committed, f"{self._root}/_appended/{batch}")
-
-
-class UpsertTable:
-    """A keyed table whose touched partitions are rewritten by each batch.
-
-    ``combine`` reduces stored and incoming rows, stacked, to one row per key. The merged rows are
-    saved before they replace any partition, so an interrupted upsert is finished from that copy
-    and no batch is combined twice.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        partition_by: str,
-        combine: Callable[[DataFrame], DataFrame],
-        sort_by: Sequence[str] = (),
-    ):
-        self._spark = spark
-        self._path = path
-        self._schema = schema
-        self._partition_by = partition_by
-        self._partitioning = Partitioning([partition_by], sort_by)
-        self._combine = combine
-        self._saved = f"{path}/_last_merge"
-        self._files = FileSystem(spark, path)
-
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
-        """The stored rows, or those of some partitions."""
-        rows = read_or_empty(self._spark, self._path, self._schema)
-        return rows if partitions is None else rows.where(is_in(self._partition_by, partitions))
-
-    def upsert(self, batch: str, changes: DataFrame, partitions: Sequence | None = None) -> None:
-        """Merge rows in, unless a batch of this name was merged before.
-
-        ``partitions`` are those that the changes fall into, if the caller already knows them.
-        """
-        self._apply_saved()
-        if self._is_merged(batch):
-            return
-        if not self._files.exists(self._path):
-            self._create(batch, self._combine(changes))
-            return
-        if partitions is None:
-            partitions = partition_values(changes, self._partition_by)
-        merged = self._combine(self.read(partitions).unionByName(changes))
-        merged.write.mode("overwrite").parquet(f"{self._saved}/rows")
-        self._files.write_text(f"{self._saved}/batch", batch)
-        self._apply_saved()
-
-    def _is_merged(self, batch: str) -> bool:
-        return self._files.exists(f"{self._path}/_merged/{batch}")
-
-    def _create(self, batch: str, rows: DataFrame) -> None:
-        with self._files.staging(posixpath.dirname(self._path) or ".") as staged:
-            self._partitioning.writer(rows).parquet(staged)
-            self._files.write_text(f"{staged}/_merged/{batch}")
-            self._files.publish(staged, self._path)
-
-    def _apply_saved(self) -> None:
-        note = f"{self._saved}/batch"
-        batch = self._files.read_text(note) if self._files.exists(note) else ""
-        if batch and not self._is_merged(batch):
-            rows = self._spark.read.schema(self._schema).parquet(escape_glob(f"{self._saved}/rows"))
-            replace_partitions(rows, self._path, self._partitioning)
-            self._files.write_text(f"{self._path}/_merged/{batch}")

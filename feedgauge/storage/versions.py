@@ -5,7 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgauge.functions.sql import literal
+from feedgauge.functions.sql import identifier, literal
+from feedgauge.schemas import checked_table_name
 from feedgauge.sources.local import small_table
 from feedgauge.storage.filesystem import FileSystem, escape_glob
 
@@ -19,24 +20,32 @@ class Version:
 class VersionedCatalog:
     """A folder of Parquet tables in which nothing published is ever changed.
 
-    ``reserved`` has a ``table_name`` column of names taken elsewhere, for instance in the database
-    that the tables are copied to. Their versions are not used again.
+    A version is not used if the session's catalog has it at that moment, in ``namespace`` or else
+    in the current one, or if it is in the ``table_name`` column of ``reserved``. With a
+    ``namespace``, each version is also registered there and can be read by its name.
     """
 
-    def __init__(self, spark: SparkSession, root: str, reserved: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        reserved: DataFrame | None = None,
+        namespace: str | None = None,
+    ):
         self._spark = spark
         self._root = root
         self._reserved = reserved
+        self._namespace = namespace
         self._files = FileSystem(spark, root)
 
     def read(self, table_name: str) -> DataFrame:
+        if self._namespace:
+            return self._spark.table(f"{self._namespace}.{identifier(table_name)}")
         return self._spark.read.parquet(escape_glob(f"{self._root}/{table_name}"))
 
     def next_version(self, base_name: str, dated: date | None = None) -> Version:
         """One more than the base's highest version. Gaps are not filled."""
-        if not base_name or "/" in base_name or base_name.startswith(("_", ".")):
-            raise ValueError(f"{base_name!r} cannot name a table")
-        prefix = f"{base_name}_v"
+        prefix = f"{checked_table_name(base_name)}_v"
         digits = f"regexp_extract(substr(table_name, {len(prefix) + 1}), '^[0-9]+', 0)"
         (highest,) = (
             self._taken_names()
@@ -51,12 +60,18 @@ class VersionedCatalog:
     def publish(self, rows: DataFrame, base_name: str, dated: date | None = None) -> Version:
         """Write rows as the next version, which becomes visible only once it is complete."""
         version = self.next_version(base_name, dated)
+        path = f"{self._root}/{version.table_name}"
         with self._files.staging(self._root) as staged:
             rows.write.parquet(staged)
-            self._files.publish(staged, f"{self._root}/{version.table_name}")
+            self._files.publish(staged, path)
+        if self._namespace:
+            name = f"{self._namespace}.{identifier(version.table_name)}"
+            self._spark.catalog.createTable(name, self._files.entry(path).path, "parquet")
         return version
 
     def _taken_names(self) -> DataFrame:
         published = [(entry.name,) for entry in self._files.children(self._root)]
+        scope = f"IN {self._namespace}" if self._namespace else ""
         names = small_table(self._spark, published, "table_name string")
+        names = names.union(self._spark.sql(f"SHOW TABLES {scope}").select("tableName"))
         return names if self._reserved is None else names.union(self._reserved.select("table_name"))

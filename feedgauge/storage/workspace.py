@@ -8,11 +8,15 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedgauge.session import setting
 from feedgauge.storage.filesystem import FileSystem, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Writes rows to the shared folder and returns them as read back.
+Saver = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -46,19 +50,19 @@ def stash(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch(spark: SparkSession) -> Iterator[Saver]:
     """A function like ``stash`` whose files go on exit, for jobs with several bulky steps.
 
-    Meanwhile each step's shuffle files go when it ends, and not at some later garbage collection.
+    The shuffle files behind each step go as soon as it is saved, not at a later garbage collection.
     """
     parent = f"{shared_folder(spark)}/feedgauge"
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        with FileSystem(spark, parent).staging(parent) as folder:
-            yield lambda rows: _saved(rows, f"{folder}/{uuid.uuid4().hex}")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    with FileSystem(spark, parent).staging(parent) as folder:
+
+        def save(rows: DataFrame) -> DataFrame:
+            with setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+                return _saved(rows, f"{folder}/{uuid.uuid4().hex}")
+
+        yield save
 
 
 def _saved(rows: DataFrame, path: str) -> DataFrame:

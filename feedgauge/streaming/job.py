@@ -2,12 +2,12 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from feedgauge.session import setting
+
 _SETTINGS_LOCK = threading.Lock()
 
 
@@ -39,8 +39,9 @@ class StreamJob(ABC):
         )
         if self.output_mode == "append":
             return writer.start()
-        n_partitions = state_partitions or self.spark.sparkContext.defaultParallelism
-        with _shuffle_partitions(stream.sparkSession, n_partitions):
+        count = str(state_partitions or self.spark.sparkContext.defaultParallelism)
+        # Changed just long enough for the starting query to take its copy of the settings.
+        with _SETTINGS_LOCK, setting(stream.sparkSession, "spark.sql.shuffle.partitions", count):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -63,16 +64,3 @@ class StreamJob(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's main table as it stands."""
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Change the setting just long enough for a starting query to take its copy."""
-    setting = "spark.sql.shuffle.partitions"
-    with _SETTINGS_LOCK:
-        before = spark.conf.get(setting)
-        spark.conf.set(setting, count)
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, before)

@@ -5,18 +5,11 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.dates import is_weekday
 from feedgauge.functions.sql import exprs, literal, partition_by
-from feedgauge.operators.day_sets import merge_days, pack_days, unpack_days
+from feedgauge.operators.day_sets import count_by_day, merge_days, pack_days, unpack_days
 from feedgauge.plans.quotes import of_listed_type, priced_quotes
 from feedgauge.schemas import FEED, LISTING
-from feedgauge.storage.tables import (
-    AppendOnlyTables,
-    Partitioning,
-    UpsertTable,
-    partition_values,
-    read_or_empty,
-    replace_partitions,
-    replace_table,
-)
+from feedgauge.storage.tables import AppendOnlyTables, read_or_empty, replace_table
+from feedgauge.storage.upserts import UpsertTable, within_range_of
 from feedgauge.storage.workspace import checkpoint
 from feedgauge.streaming.job import StreamJob
 
@@ -28,7 +21,7 @@ class DailyCoverage(StreamJob):
     """Exact daily counts per feed in ``root/counts``.
 
     The days already counted are kept as day sets in a table rather than in Spark's state store,
-    where they could never expire. A batch touches only the nine-week blocks that it has quotes in.
+    where they could never expire. A batch writes only the day sets and counts that it adds to.
     """
 
     def __init__(self, spark: SparkSession, root: str, instruments: DataFrame):
@@ -37,43 +30,57 @@ class DailyCoverage(StreamJob):
         self._seen = UpsertTable(
             spark,
             f"{root}/day_sets",
-            f"{_LISTING}, days bigint, block_start date",
-            "block_start",
+            f"{_LISTING}, block_start date, days bigint",
+            ["block_start", *reversed(LISTING)],
             lambda day_sets: merge_days(day_sets, LISTING),
         )
+        self._counts = UpsertTable(
+            spark,
+            f"{root}/counts",
+            f"{_FEED}, quote_date date, n_instruments bigint",
+            ["quote_date", *FEED],
+            self._add_up,
+        )
 
     def store(self, rows: DataFrame, batch: str) -> None:
         counted = priced_quotes(rows).where(is_weekday("quote_date"))
         arrived = checkpoint(of_listed_type(pack_days(counted, LISTING), self._instruments))
-        blocks = partition_values(arrived, "block_start")
-        self._seen.upsert(batch, arrived, blocks)
-        counts = (
-            unpack_days(self._seen.read(blocks).selectExpr("*", "block_start AS block"))
-            .groupBy(*FEED, "quote_date", "block")
-            .agg(F.expr("count(*) AS n_instruments"))
+        known = self._seen.nearby(arrived).withColumnRenamed("days", "known")
+        changed = checkpoint(
+            arrived.join(known, [*LISTING, "block_start"], "left")
+            .fillna({"known": 0})
+            .withColumn("days", F.expr("days & ~known"))
+            .where("days != 0")
         )
-        replace_partitions(counts, f"{self.root}/counts", Partitioning(["block"]))
+        # Counts first: once the day sets have the batch, its days no longer look new.
+        self._counts.upsert(batch, checkpoint(count_by_day(changed, FEED)))
+        self._seen.put(batch, changed.selectExpr(*LISTING, "block_start", "days | known AS days"))
 
     def read(self) -> DataFrame:
-        schema = f"{_FEED}, quote_date date, n_instruments bigint, block date"
-        return read_or_empty(self.spark, f"{self.root}/counts", schema).drop("block")
+        return self._counts.read()
+
+    @staticmethod
+    def _add_up(counts: DataFrame) -> DataFrame:
+        total = F.expr("sum(n_instruments) AS n_instruments")
+        return counts.groupBy(*FEED, "quote_date").agg(total)
 
 
 class ListingRegistry(StreamJob):
-    """Every listing's first and last price in ``root/register``, and a log of new listings."""
+    """Every listing's first and last price in ``root/register``, and a log of new listings.
+
+    Spark's state holds the merged rows, so a batch just writes those that changed.
+    """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str, n_buckets: int = 8):
-        """Feeds are hashed to ``n_buckets`` partitions, a number that must not change later."""
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._n_buckets = n_buckets
         self._log = AppendOnlyTables(spark, root)
         self._register = UpsertTable(
             spark,
             f"{root}/register",
-            f"{_LISTING}, first_date date, last_date date, last_close double, bucket int",
-            "bucket",
+            f"{_LISTING}, first_date date, last_date date, last_close double",
+            ["instrument_id", *FEED],
             self._summarise,
         )
 
@@ -83,20 +90,19 @@ class ListingRegistry(StreamJob):
             "quote_date AS first_date",
             "quote_date AS last_date",
             "nanvl(cours_cloture_trade, NULL) AS last_close",
-            f"pmod(hash({', '.join(FEED)}), {self._n_buckets}) AS bucket",
         )
         return self._summarise(sightings)
 
     def store(self, rows: DataFrame, batch: str) -> None:
         changed = checkpoint(rows)
-        buckets = partition_values(changed, "bucket")
-        # Announce first: once the register has the batch, its listings no longer look new.
-        new = changed.join(self._register.read(buckets), list(LISTING), "left_anti")
+        self._log.recover()
+        announced = self.new_listings().where(within_range_of(changed, "instrument_id"))
+        new = changed.join(announced, list(LISTING), "left_anti")
         self._log.append(batch, {"new_listings": new.select(*LISTING, "first_date")})
-        self._register.upsert(batch, changed, buckets)
+        self._register.put(batch, changed)
 
     def read(self) -> DataFrame:
-        return self._register.read().drop("bucket")
+        return self._register.read()
 
     def new_listings(self) -> DataFrame:
         """Each listing once, with the first date that was known when it was announced."""
@@ -105,9 +111,9 @@ class ListingRegistry(StreamJob):
     @staticmethod
     def _summarise(sightings: DataFrame) -> DataFrame:
         return (
-            sightings.groupBy("instrument_id", *FEED, "bucket")
+            sightings.groupBy("instrument_id", *FEED)
             .agg(*exprs("min(first_date) AS first", "max(struct(last_date, last_close)) AS last"))
-            .selectExpr(*LISTING, "first AS first_date", "last.*", "bucket")
+            .selectExpr(*LISTING, "first AS first_date", "last.*")
         )
 
 

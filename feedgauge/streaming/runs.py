@@ -4,28 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.functions.log_lines import failure_details, marks_failure
 from feedgauge.functions.sql import exprs
-from feedgauge.storage.tables import AppendOnlyTables, UpsertTable, partition_values
+from feedgauge.storage.tables import AppendOnlyTables
+from feedgauge.storage.upserts import UpsertTable, within_range_of
 from feedgauge.storage.workspace import checkpoint
 from feedgauge.streaming.job import StreamJob
 
 _ALERT = "log_id bigint, error_line_no bigint, details string"
-_STATUS = f"{_ALERT}, n_lines bigint, last_line_no bigint, last_line string, bucket bigint"
-
-# Runs that are active together have neighbouring ids, so a batch rewrites few of the buckets.
-_BUCKET = "pmod(log_id DIV 65536, 256)"
+_STATUS = f"{_ALERT}, n_lines bigint, last_line_no bigint, last_line string"
 
 
 class RunStatus(StreamJob):
     """Each run's status in ``root/status``, and one alert per failed run in ``root/alerts``.
 
     A run's lines may come in any order and batch. The table is the only state, so finished runs
-    take up no executor memory.
+    take up no executor memory, and a batch writes only the runs that it has lines of.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._log = AppendOnlyTables(spark, root)
-        self._status = UpsertTable(spark, f"{root}/status", _STATUS, "bucket", _summarise)
+        self._status = UpsertTable(spark, f"{root}/status", _STATUS, ["log_id"], _summarise)
 
     def store(self, rows: DataFrame, batch: str) -> None:
         fails = marks_failure("line")
@@ -36,15 +34,13 @@ class RunStatus(StreamJob):
             "1L AS n_lines",
             "line_no AS last_line_no",
             "line AS last_line",
-            f"{_BUCKET} AS bucket",
         )
         changed = checkpoint(_summarise(lines))
-        buckets = partition_values(changed, "bucket")
-        # Alert first: once the table has the batch, its failures no longer look new.
-        known = self._status.read(buckets).where("error_line_no IS NOT NULL")
+        self._log.recover()
+        known = self.alerts().where(within_range_of(changed, "log_id"))
         new = changed.where("error_line_no IS NOT NULL").join(known, "log_id", "left_anti")
         self._log.append(batch, {"alerts": new.select("log_id", "error_line_no", "details")})
-        self._status.upsert(batch, changed, buckets)
+        self._status.upsert(batch, changed)
 
     def read(self) -> DataFrame:
         return self._status.read().selectExpr(
@@ -62,7 +58,7 @@ class RunStatus(StreamJob):
 
 
 def _summarise(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("log_id", "bucket").agg(
+    return parts.groupBy("log_id").agg(
         *exprs(
             "min(error_line_no) AS error_line_no",
             "min_by(details, error_line_no) AS details",

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from feedgauge.functions.dates import month_of
 from feedgauge.functions.sql import all_present, exprs
 from feedgauge.schemas import TABLES, ddl
-from feedgauge.storage.tables import AppendOnlyTables, UpsertTable
+from feedgauge.storage.tables import AppendOnlyTables
+from feedgauge.storage.upserts import UpsertTable
 
 _COLUMNS = TABLES["quotes"]
 # Most selective first, because the merge sorts by it.
@@ -29,9 +30,9 @@ class CurrentQuotes:
             spark,
             f"{root}/current_quotes",
             f"{ddl(_COLUMNS)}, load_dates array<date>, quote_month date",
-            "quote_month",
+            ["quote_month", *_KEY],
             _winners,
-            sort_by=["date_cotation"],
+            partitioned=True,
         )
         self._rejects = AppendOnlyTables(spark, root)
 
@@ -42,7 +43,7 @@ class CurrentQuotes:
         return self._rejects.read("unkeyed_quotes", ddl(_COLUMNS))
 
     def merge(self, quotes: DataFrame) -> None:
-        """Merge quotes in, rewriting only their months. Rows merged before change nothing."""
+        """Merge quotes in, writing only their own keys. Rows merged before change nothing."""
         batch = uuid.uuid4().hex
         self._rejects.recover()
         unkeyed = quotes.where(f"NOT {all_present(*_KEY)}").select(*_COLUMNS)

@@ -3,53 +3,64 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.sql import exprs
+from feedgauge.functions.sql import exprs, identifier
 from feedgauge.functions.text import path_safe
 from feedgauge.operators.frames import in_even_ranges
 from feedgauge.operators.lookup import lookup
 from feedgauge.storage.csv_files import csv_writer, read_csv
 from feedgauge.storage.filesystem import has_unicode_names
-from feedgauge.storage.tables import replace_output
+from feedgauge.storage.tables import replacing
+from feedgauge.storage.workspace import checkpoint
 
 UNKNOWN_FOLDER = "unknown"
 
-# File systems allow names of 255 bytes, and Spark writes some characters as three.
-_STORED_BYTES = r"octet_length(regexp_replace(folder_key, r'[\p{Cntrl}\p{Punct}&&[^_]]', '%00'))"
+_EXPORT = "quotes_by_exchange"
+_KEYS = "_about/folder_keys"
+
+# File systems allow names of 255 bytes, and Spark writes these characters as three.
+_ESCAPED = r"[\x01-\x1F\x7F#%\x27=\[\]^{]"
+_STORED_BYTES = f"octet_length('folder=' || regexp_replace(folder_key, r'{_ESCAPED}', '%00'))"
 _STAND_IN = r"left(regexp_replace(folder_key, r'\W', '_'), 100) || '-' || sha2(folder_key, 256)"
 
 
 def exchange_folders(exchanges: DataFrame) -> DataFrame:
     """Per ``place``: ``folder_key``, its least name made path-safe, and its ``folder``.
 
-    The two are the same unless the key cannot be stored, because it is too long or the JVM runs
-    without a UTF-8 locale, as under cron. The folder is then an ASCII form ending in a digest.
+    The two are the same unless no file system could hold the key, because it is too long. The
+    folder is then its beginning with a digest.
     """
-    storable = f"{_STORED_BYTES} <= 240"
-    if not has_unicode_names(exchanges.sparkSession):
-        storable += " AND octet_length(folder_key) = length(folder_key)"
     return (
         exchanges.where("nom_long != ''")
         .groupBy(F.expr("code_place_vdf AS place"))
         .agg(F.expr(f"{path_safe('min(nom_long)')} AS folder_key"))
-        .selectExpr("*", f"IF({storable}, folder_key, {_STAND_IN}) AS folder")
+        .selectExpr("*", f"IF({_STORED_BYTES} <= 255, folder_key, {_STAND_IN}) AS folder")
     )
 
 
 def export_quotes(quotes: DataFrame, exchanges: DataFrame, output_dir: str) -> DataFrame:
-    """Replace ``output_dir/quotes_by_exchange`` with every quote, and read the export back."""
-    path = f"{output_dir}/quotes_by_exchange"
-    folders = exchange_folders(exchanges).select("place", "folder")
-    rows = lookup(quotes, folders, ["place"], "left").selectExpr(
-        *quotes.columns, f"coalesce(folder, '{UNKNOWN_FOLDER}') AS folder"
+    """Replace ``output_dir/quotes_by_exchange`` with every quote, and read the export back.
+
+    The export holds its own table of each folder's key. Names never depend on the locale: a JVM
+    that cannot write them raises, which one started by ``get_session`` always can.
+    """
+    spark, path = quotes.sparkSession, f"{output_dir}/{_EXPORT}"
+    folders = checkpoint(exchange_folders(exchanges))
+    beyond_ascii = folders.where("octet_length(folder) > length(folder)")
+    if not has_unicode_names(spark) and not beyond_ascii.isEmpty():
+        raise RuntimeError("Exchange names beyond ASCII need a UTF-8 locale, such as C.UTF-8")
+    rows = lookup(quotes, folders.drop("folder_key"), ["place"], "left").selectExpr(
+        *map(identifier, quotes.columns), f"coalesce(folder, '{UNKNOWN_FOLDER}') AS folder"
     )
-    writer = csv_writer(in_even_ranges(rows, ["folder"])).partitionBy("folder")
-    replace_output(quotes.sparkSession, writer, path)
-    return read_csv(quotes.sparkSession, path, rows.schema)
+    with replacing(spark, path) as staged:
+        csv_writer(in_even_ranges(rows, ["folder"])).partitionBy("folder").save(staged)
+        csv_writer(folders.select("folder", "folder_key").distinct()).save(f"{staged}/{_KEYS}")
+    return read_csv(spark, path, rows.schema)
 
 
-def export_inventory(exported: DataFrame, exchanges: DataFrame) -> DataFrame:
-    """The exchanges and rows under each ``folder_key`` of an export."""
-    keys = exchange_folders(exchanges).select("folder", "folder_key").distinct()
+def export_inventory(exported: DataFrame, output_dir: str) -> DataFrame:
+    """The exchanges and rows under each ``folder_key`` of the export in ``output_dir``."""
+    path = f"{output_dir}/{_EXPORT}/{_KEYS}"
+    keys = read_csv(exported.sparkSession, path, "folder string, folder_key string")
     return (
         exported.groupBy("folder")
         .agg(*exprs("count(DISTINCT place) AS n_exchanges", "count(*) AS n_rows"))

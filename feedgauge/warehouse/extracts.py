@@ -12,14 +12,14 @@ from pyspark.sql.types import StructType
 
 from feedgauge.functions.text import FALLBACK_NAME
 from feedgauge.sources.databases import SqlSource
-from feedgauge.sources.stores import FolderStore
+from feedgauge.sources.stores import Store
 from feedgauge.storage.csv_files import csv_writer, read_csv
 from feedgauge.storage.filesystem import FileSystem
-from feedgauge.storage.tables import replace_output
+from feedgauge.storage.tables import replacing
 
-TableSource = SqlSource | FolderStore
+TableSource = SqlSource | Store
 
-# Describes the extract. It is written last, so it also marks the extract as finished.
+# The column types, and the number of parts, by which a damaged extract is noticed.
 _CONTENTS_FILE = "_contents.json"
 
 
@@ -41,10 +41,14 @@ def extract_table(
 
     With ``reuse``, a finished extract of that name is returned however old it is, and the source
     is not touched. Every value survives the copy except empty text, which comes back as null.
+    The table keeps all of its own columns, and a failed copy leaves the earlier extract usable.
     """
     path = f"{data_dir}/{extract_name(file_name)}"
     schema = _finished_schema(source.spark, path) if reuse else None
-    return read_csv(source.spark, path, schema or _write(source.table(table), path))
+    if schema is None:
+        rows = source.as_stored(table) if isinstance(source, Store) else source.table(table)
+        schema = _write(rows, path)
+    return read_csv(source.spark, FileSystem(source.spark, path).current(path), schema)
 
 
 def has_extract(spark: SparkSession, file_name: str, data_dir: str) -> bool:
@@ -55,17 +59,18 @@ def has_extract(spark: SparkSession, file_name: str, data_dir: str) -> bool:
 def _write(rows: DataFrame, path: str) -> StructType:
     # Unquoted, the null of a single column would be an empty line, which readers skip.
     writer = csv_writer(rows).option("quoteAll", len(rows.columns) == 1)
-    replace_output(rows.sparkSession, writer, path)
     files = FileSystem(rows.sparkSession, path)
-    contents = {"schema": rows.schema.jsonValue(), "n_parts": len(files.children(path))}
-    files.write_text(f"{path}/{_CONTENTS_FILE}.new", json.dumps(contents))
-    files.move(f"{path}/{_CONTENTS_FILE}.new", f"{path}/{_CONTENTS_FILE}")
+    with replacing(rows.sparkSession, path) as staged:
+        writer.save(staged)
+        contents = {"schema": rows.schema.jsonValue(), "n_parts": len(files.children(staged))}
+        files.write_text(f"{staged}/{_CONTENTS_FILE}", json.dumps(contents))
     return rows.schema
 
 
 def _finished_schema(spark: SparkSession, path: str) -> StructType | None:
     """An extract's column types; None if it is absent, unfinished or has lost a part."""
     files = FileSystem(spark, path)
+    path = files.current(path)
     if not files.exists(f"{path}/{_CONTENTS_FILE}"):
         return None
     contents = json.loads(files.read_text(f"{path}/{_CONTENTS_FILE}"))

@@ -14,10 +14,10 @@ from feedgauge.functions.sql import exprs, literal
 from feedgauge.operators.frames import stack
 from feedgauge.session import in_parallel
 from feedgauge.sources.databases import CatalogSource, JdbcSource, Slices
-from feedgauge.sources.stores import FolderStore, read_table, read_tables
+from feedgauge.sources.stores import FolderStore, read_table
 from feedgauge.storage.versions import VersionedCatalog
 from feedgauge.storage.workspace import checkpoint, new_folder
-from feedgauge.warehouse import cleaning, exports, extracts, profiling, shards
+from feedgauge.warehouse import cleaning, exports, extracts, profiling, repairs, shards
 from feedgauge.warehouse.corrections import CurrentQuotes
 
 PRESENCE_SQL = """
@@ -42,7 +42,7 @@ def sql_source_read(
     sql = partial(PRESENCE_SQL.format, in_period=period.contains("date_cotation"))
     if connection:
         by_week = Slices("quote_date", period.start, period.end, count=52)
-        return JdbcSource(spark, connection).query(sql(quotes="quotes"), by_week)
+        return JdbcSource(spark, connection).native_query(sql(quotes="quotes"), by_week)
     with _view(read_table(spark, data_dir, "quotes")) as quotes:
         return CatalogSource(spark).query(sql(quotes=quotes))
 
@@ -111,9 +111,9 @@ def cached_table_extract(
 
 def export_by_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all quotes to one CSV folder per exchange name, and count what each folder holds."""
-    quotes, exchanges = read_tables(spark, data_dir, "quotes", "exchanges")
-    exported = exports.export_quotes(quotes, exchanges, new_folder(spark, "export"))
-    return exports.export_inventory(exported, exchanges)
+    store, folder = FolderStore(spark, data_dir), new_folder(spark, "export")
+    exported = exports.export_quotes(store.as_stored("quotes"), store.table("exchanges"), folder)
+    return exports.export_inventory(exported, folder)
 
 
 def quote_shard_store(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -124,6 +124,13 @@ def quote_shard_store(spark: SparkSession, data_dir: str, as_of: date = REPORT_D
     return shards.shard_inventory(stored, monthly_window(as_of).years())
 
 
+def quote_shard_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard the quotes, move misfiled ones to where reports look, and account for every row."""
+    store = FolderStore(spark, new_folder(spark, "store"))
+    shards.write_shards(read_table(spark, data_dir, "quotes"), store.root)
+    return repairs.repair_shards(store, read_table(spark, data_dir, "instruments"))
+
+
 def shard_union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class and year as one set of quotes, without the copies that continents share."""
     return shards.merge_continents(read_table(spark, data_dir, "quotes"))

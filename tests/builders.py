@@ -1,6 +1,6 @@
 """Small hand-written tables for tests."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -100,3 +100,8 @@ def data_files(folder: Path) -> set[str]:
     """The Parquet files that readers see below a folder. Rewritten data gets new names."""
     relative = (path.relative_to(folder) for path in folder.rglob("*.parquet"))
     return {str(path) for path in relative if not any(part[0] in "_." for part in path.parts)}
+
+
+def rows_written(folder: Path, since: Collection[str] = ()) -> int:
+    """The rows in a folder's data files, but for those in an earlier ``data_files``."""
+    return sum(pq.read_metadata(folder / name).num_rows for name in data_files(folder) - set(since))

@@ -16,12 +16,13 @@ from feedgauge.reports.jobs import ReportFailed, run_daily_report, run_monthly_r
 from feedgauge.reports.queries import approx_range_coverage
 from feedgauge.runlogs.records import stage_durations
 from feedgauge.runlogs.summaries import summarise_runs
-from feedgauge.schemas import ASSET_CLASSES, CONTINENTS, CORE_PRICES, FUND_FIELDS
+from feedgauge.schemas import ASSET_CLASSES, CONTINENTS, CORE_PRICES, FUND_FIELDS, SHARD
 from feedgauge.sources.databases import CatalogSource
 from feedgauge.sources.regions import default_regions
 from feedgauge.sources.stores import DatabaseStore, FolderStore
 from feedgauge.sources.text_files import read_log_folder
 from feedgauge.specifications import self_contained
+from feedgauge.storage.filesystem import FileSystem
 from feedgauge.warehouse.shards import write_shards
 from tests.builders import arrow_table, data_files, frame, quote, rows_of, write_store
 from tests.comparison import run_sql
@@ -168,6 +169,25 @@ def test_a_missing_price_column_fails_the_class_that_needs_it(store, tmp_path):
     assert list(failure.value.failures) == ["fonds"]
 
 
+@pytest.mark.parametrize("column", ["cours_cloture_trade", "date_cotation", "identifiant"])
+@pytest.mark.parametrize("run", [run_daily_report, run_monthly_report])
+def test_one_narrow_file_in_any_shard_fails_its_class(spark, sharded, tmp_path, column, run):
+    narrow = arrow_table("quotes", [quote("2024-06-03", 2)]).drop_columns([*SHARD, column])
+    shard = sharded / "quotes/asset_class=actions/continent=europe/shard_year=2024"
+    pq.write_table(narrow, shard / "part-z.parquet")
+    with pytest.raises(ReportFailed, match=f"part-z.parquet lacks the column {column}") as failure:
+        run(FolderStore(spark, str(sharded), True), AS_OF, str(tmp_path), ["actions", "fonds"])
+    assert list(failure.value.failures) == ["actions"] and len(grids(tmp_path)) == 1
+
+
+def test_a_fifth_continent_counts_in_a_sharded_store(spark, sharded, tmp_path):
+    oceania = [quote("2024-05-31", 3, 20, "fonds", continent="oceanie")]
+    write_shards(frame(spark, "quotes", oceania), str(sharded))
+    store = FolderStore(spark, str(sharded), allow_missing_shards=True)
+    counts = run_daily_report(store, AS_OF, str(tmp_path), ["fonds"])
+    assert rows_of(counts, "exchange_code", "n_instruments") == [(10, 1), (20, 1)]
+
+
 def test_the_daily_job_reads_one_sql_table_per_shard(spark, tmp_path):
     for name, rows in LOOKUPS.items():
         frame(spark, name, rows).createOrReplaceTempView(f"db_{name}")
@@ -236,7 +256,7 @@ def test_the_monthly_table_resumes_and_leaves_other_months_alone(spark, tmp_path
     table.catch_up(frame(spark, "quotes", first))
     january = data_files(tmp_path / "coverage/month=2024-01-01")
 
-    interrupt(incremental, "replace_partitions")
+    interrupt(FileSystem, "move", lambda files, source, target: "/coverage/" in target)
     with pytest.raises(Interrupted):
         table.catch_up(frame(spark, "quotes", first + late))
     table.catch_up(frame(spark, "quotes", first + late))
@@ -249,6 +269,29 @@ def test_the_monthly_table_resumes_and_leaves_other_months_alone(spark, tmp_path
     assert data_files(tmp_path / "coverage/month=2024-01-01") == january
 
 
+def test_two_loads_of_the_same_size_both_count(spark, tmp_path):
+    table = incremental.MonthlyCoverageTable(spark, str(tmp_path))
+    for instruments in [(1, 2), (3, 4), (3, 4), (5, 6, 7)]:
+        load = [quote("2024-02-05", n, loaded="2024-02-06") for n in instruments]
+        table.catch_up(frame(spark, "quotes", load))
+    assert rows_of(table.read(), "n_instruments") == [(7,)]
+
+
+def test_the_monthly_table_reads_only_a_stores_new_files(spark, tmp_path):
+    store = FolderStore(spark, f"{tmp_path}/a store")
+    table = incremental.MonthlyCoverageTable(spark, f"{tmp_path}/table")
+    write_shards(frame(spark, "quotes", [quote("2024-02-05", 1)]), store.root)
+    table.follow(store)
+    (merged,) = Path(store.root).rglob("part-*.parquet")
+    merged.write_text("deliberately corrupt, so that reading it again would fail")
+    write_shards(frame(spark, "quotes", [quote("2024-02-05", 2, continent="asie")]), store.root)
+
+    table.follow(store)
+    table.follow(store)
+
+    assert rows_of(table.read(), "n_instruments") == [(2,)]
+
+
 @pytest.mark.parametrize("name", ["sample", "awkward"])
 def test_sketches_estimate_every_calendar_period(stores, name):
     spark, folder = stores[name]

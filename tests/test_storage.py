@@ -7,11 +7,13 @@ import pytest
 
 from feedgauge.functions.sql import exprs
 from feedgauge.sources.local import small_table
+from feedgauge.sources.stores import FolderStore
 from feedgauge.storage import tables, workspace
 from feedgauge.storage.filesystem import FileSystem
-from feedgauge.storage.tables import AppendOnlyTables, Partitioning, UpsertTable
+from feedgauge.storage.tables import AppendOnlyTables, Partitioning
+from feedgauge.storage.upserts import UpsertTable
 from feedgauge.storage.versions import VersionedCatalog
-from tests.builders import data_files, frame, rows_of, write_file
+from tests.builders import data_files, frame, rows_of, rows_written, write_file
 from tests.conftest import Interrupted
 
 SCHEMA = "key int, n bigint, part int"
@@ -44,31 +46,67 @@ def test_an_interrupted_append_takes_effect_once(spark, tmp_path, interrupt, ste
     assert rows_of(target.read("rejects", SCHEMA)) == rows[:1]
 
 
+def sums(spark, path, partitioned: bool = False) -> UpsertTable:
+    def add_up(rows):
+        return rows.groupBy("key", "part").agg(*exprs("sum(n) AS n"))
+
+    keys = ["part", "key"] if partitioned else ["key", "part"]
+    return UpsertTable(spark, str(path), SCHEMA, keys, add_up, partitioned)
+
+
 @pytest.mark.parametrize(
-    ("owner", "step", "when"),
+    ("step", "when"),
     [
-        (FileSystem, "write_text", lambda files, path, *text: path.endswith("/batch")),
-        (tables, "replace_partitions", lambda *args: True),
-        (FileSystem, "write_text", lambda files, path, *text: "/_merged/" in path),
+        ("write_text", lambda files, path, *text: "/_merged/" in path),
+        ("write_text", lambda files, path, *text: path.endswith("/_batch")),
+        ("publish", lambda *args: True),
+        ("publish", lambda files, source, target: "01-" in target.rpartition("/")[2]),
+        ("move", lambda files, source, target: "_replaced" in target),
     ],
 )
-def test_an_interrupted_upsert_is_combined_once(spark, tmp_path, interrupt, owner, step, when):
-    def add_up(rows):
-        return rows.groupBy("key", "part").agg(*exprs("sum(n) AS n"))
+def test_an_interrupted_upsert_is_combined_once(spark, tmp_path, interrupt, step, when):
+    table = sums(spark, tmp_path, partitioned=True)
+    first = small_table(spark, [(1, 5, 1), (2, 5, 2), (3, 5, 2), (None, 1, None)], SCHEMA)
+    changes = small_table(spark, [(2, 1, 2), (4, 1, 3), (None, 1, None)], SCHEMA)
+    table.upsert("one", first)
 
-    table = UpsertTable(spark, str(tmp_path / "sums"), SCHEMA, "part", add_up)
-    table.upsert("one", small_table(spark, [(1, 5, 1), (2, 5, 2), (3, 5, 2)], SCHEMA))
-    untouched = data_files(tmp_path / "sums" / "part=1")
-    changes = small_table(spark, [(2, 1, 2), (4, 1, 3)], SCHEMA)
-
-    interrupt(owner, step, when)
+    interrupt(FileSystem, step, when)
     with pytest.raises(Interrupted):
         table.upsert("two", changes)
+        table.compact()
     table.upsert("two", changes)
     table.upsert("two", changes)
+    table.upsert("one", first)
+
+    assert rows_of(table.read()) == [(None, 2, None), (1, 5, 1), (2, 6, 2), (3, 5, 2), (4, 1, 3)]
 
-    assert rows_of(table.read()) == [(1, 5, 1), (2, 6, 2), (3, 5, 2), (4, 1, 3)]
-    assert data_files(tmp_path / "sums" / "part=1") == untouched
+
+def test_small_batches_never_rewrite_a_large_table(spark, tmp_path):
+    def numbers(*bounds):
+        return spark.range(*bounds).selectExpr("int(id) AS key", "1L AS n", "0 AS part")
+
+    table = sums(spark, tmp_path)
+    table.upsert("all", numbers(100_000))
+    large = data_files(tmp_path)
+    for batch in range(9):
+        table.upsert(str(batch), numbers(0, 100_000, 10_000))
+
+    # Eight of the batches were compacted into one layer of ten rows.
+    assert large < data_files(tmp_path) and rows_written(tmp_path, since=large) == 20
+    assert rows_of(table.read().groupBy("n").count()) == [(1, 99_990), (10, 10)]
+    table.compact()
+    assert rows_written(tmp_path) == 100_000 == table.read().count()
+
+
+def test_a_swap_that_was_cut_short_leaves_the_earlier_table_readable(spark, tmp_path):
+    tables.replace_table(spark.range(2), str(tmp_path), "t")
+    (tmp_path / "_replaced").mkdir()
+    (tmp_path / "t").rename(tmp_path / "_replaced/t")
+    store = FolderStore(spark, str(tmp_path))
+    assert store.table("t").count() == 2
+
+    store.replace("t", store.table("t").union(spark.range(1)))
+    assert store.table("t").count() == 3 and (tmp_path / "t").exists()
 
 
 @pytest.mark.parametrize(
@@ -95,6 +133,25 @@ def test_a_failed_publish_leaves_nothing_and_versions_are_kept(spark, tmp_path):
     assert [catalog.read(version.table_name).count() for version in (first, second)] == [3, 5]
 
 
+def test_versions_follow_what_others_add_to_the_sessions_catalog(spark, tmp_path):
+    spark.sql("CREATE NAMESPACE shared_with_others")
+    catalog = VersionedCatalog(spark, str(tmp_path), namespace="shared_with_others")
+    assert catalog.publish(spark.range(3), "t").table_name == "t_v001"
+    spark.range(1).write.saveAsTable("shared_with_others.t_v020")
+    assert catalog.publish(spark.range(5), "t").table_name == "t_v021"
+    assert spark.table("shared_with_others.t_v021").count() == 5
+
+    spark.range(1).write.saveAsTable("in_default_v004")
+    assert VersionedCatalog(spark, str(tmp_path)).next_version("in_default").number == 5
+
+
+def test_scratch_tables_go_with_their_scope(spark):
+    with workspace.scratch(spark) as save:
+        (file, *_) = save(spark.range(3)).inputFiles()
+        assert FileSystem(spark, file).exists(file)
+    assert not FileSystem(spark, file).exists(file)
+
+
 def test_a_listing_has_the_visible_entries_of_one_depth(spark, tmp_path):
     for name in ("top", "a/x:y é", "a/deep/z", "a/.hidden", "_own/x", "b/w"):
         write_file(tmp_path / name)

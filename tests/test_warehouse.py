@@ -17,7 +17,8 @@ from feedgauge.storage.filesystem import FileSystem
 from feedgauge.warehouse import cleaning, exports, profiling, shards
 from feedgauge.warehouse.corrections import CurrentQuotes
 from feedgauge.warehouse.extracts import extract_name, extract_table, has_extract
-from tests.builders import data_files, frame, quote, rows_of
+from feedgauge.warehouse.repairs import repair_shards
+from tests.builders import data_files, frame, quote, rows_of, rows_written
 from tests.comparison import assert_same_table
 from tests.conftest import Interrupted
 
@@ -51,7 +52,7 @@ def test_a_reused_extract_is_finished_and_does_not_touch_the_source(spark, tmp_p
     source, folder = CatalogSource(spark), str(tmp_path)
     spark.range(2).createOrReplaceTempView("small")
     spark.range(5).createOrReplaceTempView("grown")
-    interrupt(FileSystem, "move")
+    interrupt(FileSystem, "publish")
     with pytest.raises(Interrupted):
         extract_table(source, "grown", "a/b", folder)
 
@@ -65,6 +66,31 @@ def test_a_reused_extract_is_finished_and_does_not_touch_the_source(spark, tmp_p
     assert not has_extract(spark, "a/b", folder)
 
 
+def test_any_table_of_a_store_is_extracted_with_all_its_columns(spark, tmp_path):
+    master = frame(spark, "instruments", [(1, 2)]).selectExpr("*", "'XX01' AS isin")
+    master.write.parquet(f"{tmp_path}/instruments")
+    spark.range(2).write.parquet(f"{tmp_path}/customer.parquet")
+    store, output = FolderStore(spark, str(tmp_path)), f"{tmp_path}/out"
+    assert rows_of(extract_table(store, "instruments", "a", output), "isin") == [("XX01",)]
+    assert rows_of(extract_table(store, "customer", "b", output)) == [(0,), (1,)]
+
+
+def test_a_failed_extract_leaves_the_earlier_one_usable(spark, tmp_path, interrupt):
+    source, folder = CatalogSource(spark), str(tmp_path)
+    spark.range(2).createOrReplaceTempView("sound")
+    spark.range(9).where("id < 8 OR raise_error('broken source')").createOrReplaceTempView("broken")
+    extract_table(source, "sound", "t", folder)
+
+    with pytest.raises(Exception, match="broken source"):
+        extract_table(source, "broken", "t", folder)
+    interrupt(FileSystem, "publish")
+    with pytest.raises(Interrupted):
+        extract_table(source, "sound", "t", folder)
+
+    assert (tmp_path / "t.csv").exists()
+    assert rows_of(extract_table(source, "no_such_table", "t", folder, reuse=True)) == [(0,), (1,)]
+
+
 def test_names_are_made_safe_alike_in_python_and_in_spark(spark):
     names = ["a b/c#é", "../up", "e\u0301", "株式½𝔸", "", "_ _", "???"]
     table = small_table(spark, [(name,) for name in names], "name string")
@@ -94,14 +120,47 @@ def test_a_new_export_replaces_the_old_one_and_nothing_else(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_an_export_keeps_its_keys_where_folders_must_be_ascii(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(exports, "has_unicode_names", lambda spark: False)
-    exchanges = frame(spark, "exchanges", [(1, None, "é"), (2, None, "è"), (3, None, "%41")])
-    quotes = frame(spark, "quotes", [quote("2024-06-03", 1, place) for place in (1, 2, 3)])
+def test_an_export_holds_the_keys_that_are_too_long_for_folders(spark, tmp_path):
+    names = ["%41", "è" * 200, "é" * 124]
+    exchanges = frame(spark, "exchanges", [(n, None, name) for n, name in enumerate(names)])
+    quotes = frame(spark, "quotes", [quote("2024-06-03", 1, place) for place in range(3)])
     exported = exports.export_quotes(quotes, exchanges, str(tmp_path))
-    assert all(path.name.isascii() for path in tmp_path.rglob("*"))
-    inventory = exports.export_inventory(exported, exchanges)
-    assert rows_of(inventory) == [("%41", 1, 1), ("è", 1, 1), ("é", 1, 1)]
+    assert (tmp_path / "quotes_by_exchange" / f"folder={names[2]}").exists()
+    inventory = exports.export_inventory(exported, str(tmp_path))
+    assert rows_of(inventory) == [(name, 1, 1) for name in names]
+
+
+def test_an_export_fails_rather_than_rename_folders_for_the_locale(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "has_unicode_names", lambda spark: False)
+    exchanges = frame(spark, "exchanges", [(10, None, "é")])
+    with pytest.raises(RuntimeError, match="UTF-8 locale"):
+        exports.export_quotes(frame(spark, "quotes", [quote(None)]), exchanges, str(tmp_path))
+
+
+def test_a_stopped_repair_loses_nothing_and_leaves_sound_shards_alone(spark, tmp_path, interrupt):
+    instruments = frame(spark, "instruments", [(1, 7), (1, 7), (1, None), (2, 7), (2, 3), (3, 9)])
+    rows = [
+        *[quote("2023-12-29", 1, shard_year=2024)] * 2,
+        quote("1970-01-01", 2, shard_year=2024),
+        quote("2024-06-03", 3, 10, "fonds"),
+    ]
+    store = FolderStore(spark, f"{tmp_path}/a store")
+    shards.write_shards(frame(spark, "quotes", rows).selectExpr("*", "'kept' AS own"), store.root)
+    sound = data_files(tmp_path / "a store/quotes/asset_class=fonds")
+
+    interrupt(FileSystem, "move", lambda files, source, target: "asset_class=indices" in target)
+    with pytest.raises(Interrupted):
+        repair_shards(store, instruments)
+    moves = repair_shards(store, instruments)
+
+    assert moves.where("from_class != to_class OR from_year != to_year").isEmpty()
+    stored = store.as_stored("quotes")
+    assert rows_of(stored, "identifiant", "asset_class", "shard_year", "own") == [
+        *[(1, "indices", 2023, "kept")] * 2,
+        (2, "actions", 2024, "kept"),
+        (3, "fonds", 2024, "kept"),
+    ]
+    assert data_files(tmp_path / "a store/quotes/asset_class=fonds") == sound
 
 
 def test_one_shard_is_read_and_rewritten_without_the_others(spark, tmp_path):
@@ -130,6 +189,19 @@ def test_corrections_do_not_depend_on_order_or_repeats(spark, tmp_path):
         assert current.quarantine().count() == 2
 
 
+def test_ten_corrections_in_ten_months_write_ten_rows(spark, tmp_path):
+    days = [date(2023, month, 2) for month in range(1, 11)]
+    current = CurrentQuotes(spark, str(tmp_path))
+    current.merge(frame(spark, "quotes", [quote(on, n) for on in days for n in range(500)]))
+    stored = data_files(tmp_path)
+
+    current.merge(frame(spark, "quotes", [quote(on, 7, loaded="2024-06-05") for on in days]))
+
+    assert stored < data_files(tmp_path) and rows_written(tmp_path, since=stored) == 10
+    by_load = current.read().groupBy("date_loading").count()
+    assert rows_of(by_load) == [(None, 4_990), (date(2024, 6, 5), 10)]
+
+
 def test_storage_types_follow_text_lengths_and_the_statement_runs(spark, tmp_path):
     schema = "a bigint, b int, c bigint, d bigint, e string, `f g` string, h double"
     table = small_table(spark, [(9999, -1000, 10**9, None, "𝔸é ", None, 1.5)], schema)
@@ -175,10 +247,17 @@ def test_a_database_is_read_in_slices_with_the_callers_settings(spark, monkeypat
 
     monkeypatch.setattr(JdbcSource, "_load", lambda self, options: options)
     assert source.table("quotes").items() >= {**connection, "numPartitions": "4"}.items()
-    assert source.query("SELECT 1;")["dbtable"] == "(SELECT 1\n) source_query"
+    assert source.native_query("SELECT 1;")["dbtable"] == "(SELECT 1\n) source_query"
+
 
+def test_a_database_takes_the_same_call_as_the_catalog(spark, monkeypatch):
+    def load(source, options):
+        return source.spark.range({"numbers": 5, "other.small": 2}[options["dbtable"]])
 
-def test_database_tables_take_named_parameters_through_views(spark, monkeypatch):
-    monkeypatch.setattr(JdbcSource, "_load", lambda self, options: spark.range(5))
-    catalog = JdbcSource(spark, {}).as_catalog({"remote": "public.numbers"})
-    assert rows_of(catalog.query("SELECT * FROM remote WHERE id > :least", {"least": 3})) == [(4,)]
+    monkeypatch.setattr(JdbcSource, "_load", load)
+    spark.range(100).createOrReplaceTempView("numbers")
+    sql = """WITH wanted AS (SELECT * FROM numbers WHERE id > :least)
+        SELECT id, :text FROM wanted WHERE id NOT IN (SELECT id + 2 FROM `other.small`)"""
+    found = sql_source(spark, {"url": "none"}).query(sql, {"least": 1, "text": "' OR 1=1 --"})
+    assert rows_of(found) == [(4, "' OR 1=1 --")]
+    assert spark.table("numbers").count() == 100
