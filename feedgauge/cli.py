@@ -9,10 +9,14 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from feedgauge.deliveries.inferred_loads import InferredTable
 from feedgauge.deliveries.loads import MasterLoads, QuoteShards
+from feedgauge.deliveries.master import update_store_master
+from feedgauge.deliveries.selection import STAMPED_NAME
 from feedgauge.functions.dates import Period
 from feedgauge.registry import ready_made_queries
 from feedgauge.reports import history
+from feedgauge.reports.incremental import MonthlyCoverageTable
 from feedgauge.reports.jobs import run_daily_report, run_monthly_report
 from feedgauge.runlogs.jobs import write_records, write_summaries
 from feedgauge.schemas import ASSET_CLASSES
@@ -28,6 +32,7 @@ from feedgauge.streaming.inputs import watch_folder
 from feedgauge.streaming.quotes import DailyCoverage, FeedSessions, ListingRegistry
 from feedgauge.streaming.runs import RunStatus
 from feedgauge.warehouse.extracts import extract_table
+from feedgauge.warehouse.repairs import repair_shards
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -58,8 +63,7 @@ def backfill(args: argparse.Namespace) -> None:
 def extract(args: argparse.Namespace) -> None:
     """Copy a table to a CSV extract."""
     store = _store(get_session(), args)
-    source = store.source if isinstance(store, DatabaseStore) else store
-    extract_table(source, args.table, args.name or args.table, args.output, args.reuse)
+    extract_table(store, args.table, args.name or args.table, args.output, args.reuse)
 
 
 def load_master(args: argparse.Namespace) -> None:
@@ -69,6 +73,33 @@ def load_master(args: argparse.Namespace) -> None:
     MasterLoads(spark, args.store).load_newest(landing, args.as_of, args.by_name)
 
 
+def update_master(args: argparse.Namespace) -> None:
+    """Merge all master deliveries into the instrument master that the reports read."""
+    spark = get_session()
+    update_store_master(FolderStore(spark, args.store), FolderLanding(spark, args.landing))
+
+
+def load_table(args: argparse.Namespace) -> None:
+    """Load a supplier's newest delivery of any layout into a typed, dated table."""
+    spark = get_session()
+    table = InferredTable(spark, args.store, args.table)
+    outcome = table.load(FolderLanding(spark, args.landing), args.prefix, args.pattern, args.as_of)
+    if outcome in ("absent", "unreadable"):
+        raise SystemExit(f"Nothing was loaded: the newest delivery is {outcome}")
+
+
+def repair(args: argparse.Namespace) -> None:
+    """Move misfiled quotes into the shards of their class and year."""
+    store = FolderStore(get_session(), args.store)
+    replace_table(repair_shards(store, store.lookup_table("instruments")), args.output, "moves")
+
+
+def track_months(args: argparse.Namespace) -> None:
+    """Merge the store's new quote files into a monthly coverage table."""
+    spark = get_session()
+    MonthlyCoverageTable(spark, args.output).follow(FolderStore(spark, args.store))
+
+
 def load_quotes(args: argparse.Namespace) -> None:
     """Load all new quote files into their shards."""
     spark = get_session()
@@ -120,6 +151,8 @@ def queries(args: argparse.Namespace) -> None:
 def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
     if args.store:
         return FolderStore(spark, args.store, args.allow_missing_shards)
+    if args.allow_missing_shards:
+        raise SystemExit('For a database, list the "continents" that it has in its settings')
     settings = json.loads(Path(args.database).read_text(encoding="utf-8"))
     slices = {table: Slices(**cut) for table, cut in settings.pop("slices", {}).items()}
     return DatabaseStore(sql_source(spark, settings.pop("connection", None), slices), **settings)
@@ -171,8 +204,19 @@ def _parser() -> argparse.ArgumentParser:
     command = add(load_master, landing, folder, dated)
     command.add_argument("--by-name", action="store_true", help="newest by name, not by time")
 
+    add(update_master, landing, folder)
+
+    command = add(load_table, landing, folder, dated)
+    command.add_argument("--table", required=True, help="name of the table to create or add to")
+    command.add_argument("--prefix", required=True, help="how the dated folders' names start")
+    command.add_argument("--pattern", default=STAMPED_NAME, help="regular expression for files")
+
     add(load_quotes, landing, folder, dated)
 
+    add(repair, folder, output)
+
+    add(track_months, folder, output)
+
     add(logs, output).add_argument("folder")
 
     command = add(watch, output)

@@ -9,7 +9,7 @@ from feedgauge.functions.text import matches_glob
 from feedgauge.sources.delimited import DelimitedFiles
 from feedgauge.sources.landing import open_files
 from feedgauge.sources.local import small_table
-from feedgauge.sources.text_files import part_paths
+from feedgauge.sources.text_files import parts_of
 from feedgauge.storage.filesystem import FileSystem
 
 # Each value sets the bit of the first type that it fits. A column's bits then name its type.
@@ -104,12 +104,12 @@ def _observe(files: DelimitedFiles) -> DataFrame:
 def _find(spark: SparkSession, path: str, sep: str, pattern: str | None) -> DataFrame:
     files = FileSystem(spark, path)
     target = files.entry(path)
-    entries = [target] if pattern is None else files.children(path)
-    found = small_table(
-        spark,
-        [(n, entry.name, part_paths(files, entry), sep) for n, entry in enumerate(entries)],
-        "file_id bigint, name string, paths array<string>, sep string",
-    )
+    entries = [target] if pattern is None else files.children(path, hidden=True)
+    rows = [
+        (number, entry.name, [part.path for part in parts_of(files, entry)], sep)
+        for number, entry in enumerate(entries)
+    ]
+    found = small_table(spark, rows, "file_id bigint, name string, paths array<string>, sep string")
     matches = found if pattern is None else found.where(matches_glob("name", pattern))
     if matches.isEmpty():
         raise FileNotFoundError(f"No file in {path} matches {pattern}")

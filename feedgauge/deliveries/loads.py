@@ -1,35 +1,36 @@
 """Loading deliveries into tables so that every file is taken once and every line accounted for."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgauge.deliveries import ledger
 from feedgauge.deliveries.selection import (
     MASTER_LAYOUT,
     MASTER_PREFIX,
     QUOTE_LAYOUT,
     QUOTE_PREFIX,
+    STAMPED_NAME,
     current_deliveries,
     deliveries,
 )
 from feedgauge.functions.delimited import VALUE_TYPES
-from feedgauge.functions.sql import all_present, exprs, is_in, literal
-from feedgauge.schemas import ASSET_CLASSES, CONTINENTS, SHARD, TABLES, ddl
+from feedgauge.functions.sql import all_present, identifier, is_in, literal
+from feedgauge.schemas import ASSET_CLASSES, CONTINENTS, SHARD, TABLES, checked_table_name, ddl
 from feedgauge.sources.delimited import LINE, DelimitedFiles, Layout, layout_verdict
-from feedgauge.sources.landing import LOCATION, Landing
+from feedgauge.sources.landing import Landing
 from feedgauge.storage.filesystem import FileSystem
 from feedgauge.storage.tables import UNPARTITIONED, AppendOnlyTables, Partitioning
-from feedgauge.storage.workspace import checkpoint, stash
+from feedgauge.storage.workspace import checkpoint, scratch
 from feedgauge.warehouse import profiling
 
 ORIGIN = {"file_id": "bigint", "line_no": "bigint"}
 
 _QUARANTINE = f"{ddl(ORIGIN)}, line string, fault string"
-_LEDGER = f"""file_id bigint, {ddl(dict.fromkeys(LOCATION, "string"))}, verdict string,
-    n_lines bigint, n_accepted bigint, n_quarantined bigint, first_date date, last_date date"""
 _SIZES = "position int, column_name string, kind string, max_length int"
 
 
@@ -42,19 +43,29 @@ class DeliveryTable:
     """A table in ``root`` that deliveries are appended to, with its quarantine and its ledger.
 
     The three grow in one step, so a file is in the ledger exactly if its lines were taken, and a
-    load that was stopped can be run again.
+    load that was stopped can be run again. A file that has grown since is completed. The ledger
+    gives each file's range of the ``dated_by`` column, if there is one.
     """
 
-    name: str
-    layout: Layout
-    columns: Mapping[str, str]
-    dated_by: str
-    partitioning = UNPARTITIONED
-
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str,
+        layout: Layout,
+        dated_by: str | None = None,
+        partitioning: Partitioning = UNPARTITIONED,
+    ):
+        self.name = checked_table_name(name)
+        self.layout = layout
         self._spark = spark
         self._root = root
-        self._tables = AppendOnlyTables(spark, root, {self.name: self.partitioning})
+        self._dated_by = identifier(dated_by) if dated_by else "NULL"
+        self._tables = AppendOnlyTables(spark, root, {name: partitioning})
+
+    @property
+    def columns(self) -> Mapping[str, str]:
+        return {**ORIGIN, **layout_columns(self.layout)}
 
     def rows(self) -> DataFrame:
         """The loaded rows, each with the file and line that it came from."""
@@ -65,102 +76,112 @@ class DeliveryTable:
         return self._tables.read(f"{self.name}_quarantine", _QUARANTINE)
 
     def ledger(self) -> DataFrame:
-        """One row per file taken, with the ``verdict`` on its header and its line counts."""
-        return self._tables.read(f"{self.name}_ledger", _LEDGER)
-
-    def _open_new(self, landing: Landing, chosen: DataFrame) -> DelimitedFiles | None:
+        """One row per file taken, with the ``verdict`` on it and its line counts."""
+        return ledger.by_file(self._entries())
+
+    def take(self, landing: Landing, chosen: DataFrame, **stamps: str) -> None:
+        """Append what is new in some listed files. Each keyword sets a column by its SQL."""
+        with self._opened(landing, chosen) as files:
+            if files:
+                added = {name: F.expr(sql) for name, sql in stamps.items()}
+                self._append(files, files.checked(self.layout, ["data_path"]).withColumns(added))
+
+    def _entries(self) -> DataFrame:
+        return self._tables.read(f"{self.name}_ledger", ledger.ENTRIES)
+
+    @contextmanager
+    def _opened(self, landing: Landing, chosen: DataFrame) -> Iterator[DelimitedFiles | None]:
+        """The new and changed files, if any. Their lines are staged until the load ends."""
         self._tables.recover()
-        new = checkpoint(chosen.join(self.ledger(), "file_id", "left_anti"))
-        return None if new.isEmpty() else landing.open(new)
-
-    def _accepted(self, lines: DataFrame) -> DataFrame:
+        pending = checkpoint(ledger.pending(chosen, self._entries()))
+        with scratch(self._spark) as save:
+            yield None if pending.isEmpty() else landing.open(pending, save)
+
+    def _append(self, files: DelimitedFiles, checked: DataFrame) -> None:
+        lines = ledger.untaken(checked, files.files).persist()
+        try:
+            verdict = layout_verdict(self.layout)
+            entries = ledger.new_entries(files.files, lines, verdict, self._dated_by)
+            refused = lines.where("is_new AND fault IS NOT NULL").select(*LINE, "fault")
+            tables = self._tables_for(lines.where("is_new AND fault IS NULL"))
+            tables |= {f"{self.name}_quarantine": refused, f"{self.name}_ledger": entries}
+            self._tables.append(uuid.uuid4().hex, tables)
+        finally:
+            lines.unpersist()
+
+    def _tables_for(self, accepted: DataFrame) -> dict[str, DataFrame]:
         """The faultless lines in the table's columns; those that files do not carry are null."""
-        return lines.where("fault IS NULL").selectExpr(
-            *(
-                name if name in lines.columns else f"CAST(NULL AS {data_type}) AS {name}"
-                for name, data_type in self.columns.items()
-            )
-        )
-
-    def _append(
-        self, files: DelimitedFiles, lines: DataFrame, rows: DataFrame, **others: DataFrame
+        values = [
+            identifier(name) if name in accepted.columns else f"CAST(NULL AS {data_type})"
+            for name, data_type in self.columns.items()
+        ]
+        return {self.name: accepted.selectExpr(*values).toDF(*self.columns)}
+
+
+class DatedLoads(DeliveryTable):
+    """Dated copies of the suppliers' newest deliveries of any layout, in columns sized to fit."""
+
+    @property
+    def columns(self) -> Mapping[str, str]:
+        return {"date_loading": "date", "data_path": "string", **super().columns}
+
+    def load_newest(
+        self,
+        landing: Landing,
+        date_loading: date,
+        by_name: bool = False,
+        prefix: str = MASTER_PREFIX,
+        name_pattern: str = STAMPED_NAME,
     ) -> None:
-        day = f"IF(fault IS NULL, CAST({self.dated_by} AS date), NULL)"
-        totals = lines.groupBy("file_id").agg(
-            *exprs(
-                "count(*) AS n_lines",
-                "count_if(fault IS NULL) AS n_accepted",
-                "count(fault) AS n_quarantined",
-                f"min({day}) AS first_date",
-                f"max({day}) AS last_date",
-            )
-        )
-        verdict = f"{layout_verdict(self.layout)} AS verdict"
-        taken = files.files.selectExpr("file_id", *LOCATION, verdict)
-        companions = {
-            "quarantine": lines.where("fault IS NOT NULL").select(*LINE, "fault"),
-            "ledger": taken.join(totals, "file_id", "left").fillna(0),
-            **others,
-        }
-        tables = {f"{self.name}_{suffix}": table for suffix, table in companions.items()}
-        self._tables.append(uuid.uuid4().hex, {self.name: rows, **tables})
-
-
-class MasterLoads(DeliveryTable):
-    """Dated copies of the suppliers' instrument masters."""
-
-    name = "master_loads"
-    layout = MASTER_LAYOUT
-    columns = {"date_loading": "date", "data_path": "string", **ORIGIN, **layout_columns(layout)}
-    dated_by = "date_maj"
-
-    def load_newest(self, landing: Landing, date_loading: date, by_name: bool = False) -> None:
         """Append the newest delivery of each supplier's newest snapshot.
 
-        A delivery without the master layout is refused, and no older one stands in for it.
+        A delivery without the layout is refused, and no older one stands in for it.
         """
-        files = self._open_new(landing, current_deliveries(landing.listing, MASTER_PREFIX, by_name))
-        if files is None:
-            return
-        lines = stash(files.checked(self.layout, carry=["data_path"]))
-        rows = self._accepted(lines.selectExpr("*", f"{literal(date_loading)} AS date_loading"))
-        sizes = checkpoint(profiling.column_sizes(rows))
-        self._append(files, lines, profiling.narrowed(rows, self._define(sizes)), sizes=sizes)
+        chosen = current_deliveries(landing, prefix, by_name, name_pattern)
+        self.take(landing, chosen, date_loading=literal(date_loading))
+
+    def sizes(self) -> DataFrame:
+        """Each column's kind and greatest length in each load."""
+        return self._tables.read(f"{self.name}_sizes", _SIZES)
 
-    def _define(self, sizes: DataFrame) -> dict[str, str]:
-        """Create the table with columns sized to the data, or widen them for this load."""
-        earlier = self._tables.read(f"{self.name}_sizes", _SIZES)
-        types = profiling.storage_types(earlier.unionByName(sizes))
+    def _tables_for(self, accepted: DataFrame) -> dict[str, DataFrame]:
+        """Also creates the table with columns sized to the data, or widens them for this load."""
+        rows = super()._tables_for(accepted)[self.name]
+        sizes = checkpoint(profiling.column_sizes(rows))
+        types = profiling.storage_types(self.sizes().unionByName(sizes))
         FileSystem(self._spark, self._root).write_text(
             f"{self._root}/{self.name}/_create_table.sql",
             profiling.create_table_statement(self.name, types),
         )
-        return types
+        return {self.name: profiling.narrowed(rows, types), f"{self.name}_sizes": sizes}
+
+
+class MasterLoads(DatedLoads):
+    """Dated copies of the suppliers' instrument masters."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, "master_loads", MASTER_LAYOUT, "date_maj")
 
 
 class QuoteShards(DeliveryTable):
     """The sharded ``quotes`` table of the store in ``root``, which the reports read."""
 
-    name = "quotes"
-    layout = QUOTE_LAYOUT
     columns = {**TABLES["quotes"], **ORIGIN}
-    dated_by = "date_cotation"
-    partitioning = Partitioning(SHARD)
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, "quotes", QUOTE_LAYOUT, "date_cotation", Partitioning(SHARD))
 
     def load(self, landing: Landing, date_loading: date) -> None:
         """Append every new quote delivery. A line without a full key or a shard is faulty."""
-        files = self._open_new(landing, deliveries(landing.listing, QUOTE_PREFIX))
-        if files is None:
-            return
         has_key = f"""{all_present("date_cotation", "identifiant", "place")}
             AND {is_in("asset_class", ASSET_CLASSES)} AND {is_in("continent", CONTINENTS)}"""
-        stamps = {
-            "fault": F.expr(f"coalesce(fault, IF({has_key}, NULL, 'bad_key'))"),
-            "shard_year": F.expr("year(date_cotation)"),
-            "date_loading": F.expr(literal(date_loading)),
-        }
-        lines = stash(files.checked(self.layout).withColumns(stamps))
-        self._append(files, lines, self._accepted(lines))
+        self.take(
+            landing,
+            deliveries(landing, QUOTE_PREFIX),
+            fault=f"coalesce(fault, IF({has_key}, NULL, 'bad_key'))",
+            shard_year="year(date_cotation)",
+            date_loading=literal(date_loading),
+        )
 
     def outcomes(self) -> DataFrame:
         """Every delivered line's ``outcome``, with its stored values if it was loaded."""

@@ -12,15 +12,18 @@ from feedgauge.deliveries.selection import (
     deliveries,
     newest_deliveries,
 )
-from feedgauge.functions.sql import all_present, exprs
+from feedgauge.functions.sql import all_present, exprs, identifier
 from feedgauge.operators.lookup import lookup
 from feedgauge.session import in_parallel
 from feedgauge.sources.delimited import LINE
 from feedgauge.sources.landing import Landing
+from feedgauge.sources.stores import FolderStore
+from feedgauge.storage.tables import replace_table
 from feedgauge.storage.versions import VersionedCatalog
-from feedgauge.storage.workspace import stash
+from feedgauge.storage.workspace import Saver, scratch
 
 _ATTRIBUTES = ("instrument_type", "libelle", "nominal", "actif")
+_QUARANTINE = "instruments_quarantine"
 
 
 def merge_master(instruments: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -52,19 +55,42 @@ def upsert_master(instruments: DataFrame, landing: Landing, catalog: VersionedCa
 
     Invalid lines and lines without a code are published beside it as ``instruments_quarantine``.
     """
-    files = landing.open(deliveries(landing.listing, MASTER_PREFIX))
-    fault = F.expr("coalesce(fault, IF(code_valoren IS NULL, 'null_code', NULL))")
-    lines = stash(files.checked(MASTER_LAYOUT).withColumn("fault", fault))
-    tables = {
-        "instruments": merge_master(instruments, lines.where("fault IS NULL")),
-        "instruments_quarantine": lines.where("fault IS NOT NULL").select(*LINE, "fault"),
-    }
-    master, _ = in_parallel(
-        instruments.sparkSession, lambda name: catalog.publish(tables[name], name), tables
-    )
+    spark = instruments.sparkSession
+    with scratch(spark) as save:
+        valid, refused = _delivered_records(landing, save)
+        tables = {"instruments": merge_master(instruments, valid), _QUARANTINE: refused}
+        master, _ = in_parallel(spark, lambda name: catalog.publish(tables[name], name), tables)
     return catalog.read(master.table_name)
 
 
+def update_store_master(store: FolderStore, landing: Landing) -> None:
+    """Merge all master deliveries into the store's ``instruments``, which the reports read.
+
+    The new master takes the old one's place only once it is whole. Columns that the store has
+    beyond the delivered ones keep the values of each code's latest stored row. Invalid lines and
+    lines without a code go to ``instruments_quarantine``.
+    """
+    stored = store.as_stored("instruments")
+    extra = [identifier(name) for name in stored.columns if name not in MASTER_LAYOUT]
+    with scratch(store.spark) as save:
+        valid, refused = _delivered_records(landing, save)
+        merged = merge_master(stored, valid).drop("action")
+        if extra:
+            latest = F.expr(f"max(struct(date_maj, {', '.join(extra)})) AS kept")
+            kept = stored.groupBy("code_valoren").agg(latest).select("code_valoren", "kept.*")
+            merged = merged.join(kept.drop("date_maj"), "code_valoren", "left")
+        replace_table(refused, store.root, _QUARANTINE)
+        store.replace("instruments", merged)
+
+
+def _delivered_records(landing: Landing, save: Saver) -> tuple[DataFrame, DataFrame]:
+    """The usable lines of all master deliveries, and the others with their ``fault``."""
+    files = landing.open(deliveries(landing, MASTER_PREFIX), save)
+    fault = F.expr("coalesce(fault, IF(code_valoren IS NULL, 'null_code', NULL))")
+    lines = files.checked(MASTER_LAYOUT).withColumn("fault", fault)
+    return lines.where("fault IS NULL"), lines.where("fault IS NOT NULL").select(*LINE, "fault")
+
+
 def snapshot_changes(landing: Landing) -> DataFrame:
     """The codes added, removed, retyped or modified between a supplier's successive snapshots.
 
@@ -72,7 +98,7 @@ def snapshot_changes(landing: Landing) -> DataFrame:
     """
     by_name = "OVER (PARTITION BY data_path ORDER BY folder)"
     snapshots = (
-        landing.open(newest_deliveries(landing.listing, MASTER_PREFIX))
+        landing.open(newest_deliveries(landing, MASTER_PREFIX))
         .having(MASTER_LAYOUT)
         .tagged(
             f"lag(folder) {by_name} AS previous_folder",
@@ -113,7 +139,7 @@ def snapshot_changes(landing: Landing) -> DataFrame:
 
 def type_history(landing: Landing) -> DataFrame:
     """Each code's periods of one instrument type, by the dates of the snapshots that state it."""
-    files = landing.open(deliveries(landing.listing, MASTER_PREFIX))
+    files = landing.open(deliveries(landing, MASTER_PREFIX))
     observations = (
         files.tagged(f"{SNAPSHOT_DATE} AS day")
         .valid(MASTER_LAYOUT, carry=["day", "file_ctime"])
@@ -141,12 +167,12 @@ def type_history(landing: Landing) -> DataFrame:
 
 
 def disagreements(landing: Landing) -> DataFrame:
-    """The attributes of a code on which the suppliers' current masters differ, one row per value.
+    """The attributes of a code on which suppliers' current masters differ, one row per opinion.
 
-    A supplier's opinion is the last valid line for the code in its current delivery. A missing
-    value is no opinion.
+    A supplier's opinion is the last valid line for the code in its current delivery; a missing
+    value is none. ``n_suppliers`` of the ``n_asked`` that have an opinion share this one.
     """
-    files = landing.open(current_deliveries(landing.listing, MASTER_PREFIX))
+    files = landing.open(current_deliveries(landing, MASTER_PREFIX))
     compared = ["instrument_type", "libelle", "actif"]
     return (
         files.valid(MASTER_LAYOUT, carry=["data_path"])
@@ -155,8 +181,10 @@ def disagreements(landing: Landing) -> DataFrame:
         .agg(*exprs(*(f"CAST(max_by({name}, line_no) AS string) AS {name}" for name in compared)))
         .unpivot(["data_path", "code_valoren"], compared, "attribute", "value")
         .where("value IS NOT NULL")
-        .groupBy("code_valoren", "attribute", "value")
-        .agg(*exprs("count(*) AS n_suppliers", "min(data_path) AS first_supplier"))
-        .selectExpr("*", "sum(n_suppliers) OVER (PARTITION BY code_valoren, attribute) AS n_asked")
+        .selectExpr(
+            *("code_valoren", "attribute", "value", "data_path"),
+            "count(*) OVER (PARTITION BY code_valoren, attribute) AS n_asked",
+            "count(*) OVER (PARTITION BY code_valoren, attribute, value) AS n_suppliers",
+        )
         .where("n_suppliers < n_asked")
     )

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.defaults import DELIVERY_DATE, REPORT_DATE
 from feedgauge.deliveries import checks, inference, master
-from feedgauge.deliveries.refresh import refresh_report
-from feedgauge.deliveries.selection import MASTER_LAYOUT, MASTER_PREFIX, in_folders
+from feedgauge.deliveries.reconciliation import reconcile
+from feedgauge.deliveries.refresh import refresh_master, refresh_report
+from feedgauge.deliveries.selection import MASTER_LAYOUT, MASTER_PREFIX
 from feedgauge.functions.dates import daily_window
 from feedgauge.reports.history import counts_by_type_of_the_day
 from feedgauge.sources.landing import TableLanding
-from feedgauge.sources.stores import read_table, read_tables
+from feedgauge.sources.stores import FolderStore, read_table, read_tables
 from feedgauge.storage.tables import replace_table
 from feedgauge.storage.versions import VersionedCatalog
 from feedgauge.storage.workspace import new_folder
@@ -26,14 +27,14 @@ def delimited_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each master file has the expected columns, and its lines that do not match them."""
     landing = _landing(spark, data_dir)
-    files = landing.open(in_folders(landing.listing, MASTER_PREFIX))
+    files = landing.open(landing.under(MASTER_PREFIX))
     return checks.check_layouts(files, MASTER_LAYOUT)
 
 
 def delivery_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of each master file that are not of their column's type, and the first of them."""
     landing = _landing(spark, data_dir)
-    files = landing.open(in_folders(landing.listing, MASTER_PREFIX))
+    files = landing.open(landing.under(MASTER_PREFIX))
     return checks.check_types(files, MASTER_LAYOUT)
 
 
@@ -81,5 +82,20 @@ def report_refresh_from_deliveries(
     return refresh_report(quotes, instruments, landing, as_of, new_folder(spark, "refresh"))
 
 
+def master_update_impact(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Update a working copy of the store's master, and show each daily count's gains and losses."""
+    source, root = FolderStore(spark, data_dir), new_folder(spark, "store")
+    replace_table(source.as_stored("instruments"), root, "instruments")
+    store = FolderStore(spark, root, elsewhere={"quotes": source.path("quotes")})
+    return refresh_master(store, _landing(spark, data_dir), as_of)
+
+
+def delivery_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each delivered quote is in the store, and with the prices that were delivered."""
+    return reconcile(_landing(spark, data_dir), read_table(spark, data_dir, "quotes"))
+
+
 def _landing(spark: SparkSession, data_dir: str) -> TableLanding:
     return TableLanding(*read_tables(spark, data_dir, "delivery_files", "delivery_lines"))

@@ -5,14 +5,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from feedgauge.deliveries.master import update_store_master
 from feedgauge.deliveries.selection import QUOTE_LAYOUT, QUOTE_PREFIX, deliveries
-from feedgauge.functions.dates import daily_window
+from feedgauge.functions.dates import daily_window, is_weekday
+from feedgauge.functions.sql import exprs
+from feedgauge.operators.day_sets import pack_days, unpack_days
+from feedgauge.plans.quotes import listed_classes, priced_quotes
 from feedgauge.reports.coverage import daily_counts
 from feedgauge.reports.grids import DAILY_GRID
-from feedgauge.schemas import ASSET_CLASSES, FEED
+from feedgauge.schemas import ASSET_CLASSES, FEED, LISTING
 from feedgauge.session import in_parallel
 from feedgauge.sources.delimited import LINE, layout_verdict
 from feedgauge.sources.landing import LOCATION, Landing
+from feedgauge.sources.stores import FolderStore
 from feedgauge.storage.tables import replace_table
 from feedgauge.storage.workspace import checkpoint, stash
 
@@ -28,7 +33,7 @@ def refresh_report(
     and ``quarantined_lines``. The store is not changed, so a rerun gives the same output.
     """
     spark = quotes.sparkSession
-    files = landing.open(deliveries(landing.listing, QUOTE_PREFIX))
+    files = landing.open(deliveries(landing, QUOTE_PREFIX))
     lines = stash(files.checked(QUOTE_LAYOUT))
 
     verdicts = files.tagged(f"{layout_verdict(QUOTE_LAYOUT)} AS verdict").where("verdict != 'ok'")
@@ -51,3 +56,34 @@ def refresh_report(
 
     in_parallel(spark, write_grid, ASSET_CLASSES)
     return counts.selectExpr(*FEED, "quote_date", "n_before", "n_instruments AS n_after")
+
+
+def refresh_master(store: FolderStore, landing: Landing, as_of: date) -> DataFrame:
+    """Update the store's master from the deliveries, and show what that does to the daily counts.
+
+    Each count has ``n_before`` and ``n_after``, and the ``n_gained`` and ``n_lost`` between them.
+    """
+    before = stash(listed_classes(store.lookup_table("instruments")))
+    update_store_master(store, landing)
+    after = listed_classes(store.lookup_table("instruments"))
+    listed = (
+        before.selectExpr("*", "false AS is_after")
+        .union(after.selectExpr("*", "true"))
+        .groupBy("asset_class", "instrument_id")
+        .agg(*exprs("bool_or(NOT is_after) AS counted", "bool_or(is_after) AS counts"))
+    )
+    period = daily_window(as_of)
+    quotes = priced_quotes(store.shards(ASSET_CLASSES, period.years()), period)
+    day_sets = pack_days(quotes.where(is_weekday("quote_date")), LISTING)
+    return (
+        unpack_days(day_sets.join(listed, ["asset_class", "instrument_id"]))
+        .groupBy(*FEED, "quote_date")
+        .agg(
+            *exprs(
+                "count_if(counted) AS n_before",
+                "count_if(counts) AS n_after",
+                "count_if(counts AND NOT counted) AS n_gained",
+                "count_if(counted AND NOT counts) AS n_lost",
+            )
+        )
+    )

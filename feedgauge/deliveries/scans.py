@@ -9,8 +9,8 @@ from feedgauge.deliveries.selection import (
     MASTER_LAYOUT,
     MASTER_PREFIX,
     SNAPSHOT_DATE,
+    STAMPED_NAME,
     deliveries,
-    in_folders,
     in_newest_snapshots,
 )
 from feedgauge.functions.text import matches_glob
@@ -19,10 +19,13 @@ from feedgauge.sources.landing import Landing
 
 
 def read_all_snapshots(
-    landing: Landing, prefix: str = MASTER_PREFIX, layout: Layout = MASTER_LAYOUT
+    landing: Landing,
+    prefix: str = MASTER_PREFIX,
+    layout: Layout = MASTER_LAYOUT,
+    name_pattern: str = STAMPED_NAME,
 ) -> DataFrame:
     """The valid lines of every delivery, with their snapshot's date and their time of delivery."""
-    files = landing.open(deliveries(landing.listing, prefix))
+    files = landing.open(deliveries(landing, prefix, name_pattern))
     dated = files.tagged(f"{SNAPSHOT_DATE} AS snapshot_date", f"{DELIVERED_AT} AS delivered_at")
     return dated.valid(layout, carry=["data_path", "snapshot_date", "delivered_at"])
 
@@ -34,7 +37,7 @@ def read_newest_snapshots(
 
     ``is_latest_name`` is false where an older folder was touched after a later one arrived.
     """
-    files = landing.open(in_newest_snapshots(landing.listing, prefix).where("subfolder = 'csv'"))
+    files = landing.open(in_newest_snapshots(landing, prefix).where("subfolder = 'csv'"))
     return files.by_name(columns, carry=["data_path", "folder", "is_latest_name"])
 
 
@@ -45,7 +48,7 @@ def read_matching(
 
     The files may differ in separator and column order. Finding none raises.
     """
-    candidates = in_folders(landing.listing, prefix).where("subfolder = 'csv'")
+    candidates = landing.under(prefix).where("subfolder = 'csv'")
     matches = candidates.where(matches_glob("file_name", pattern))
     if matches.isEmpty():
         raise FileNotFoundError(f"No file matches {prefix}*/csv/{pattern}")

@@ -1,15 +1,16 @@
 """Choosing files from a landing zone's listing, and the layouts that they should have.
 
 A *snapshot* is a supplier's folder named by a prefix and a date. A *delivery* is a file with a
-timestamp in its name in a snapshot's ``csv`` subfolder. The *newest* was changed last; among
-equals it has the greatest name. With ``by_name`` only names decide, which suits a tree whose times
-were reset by copying it.
+timestamp in its name, or with a match of the caller's ``name_pattern``, in a snapshot's ``csv``
+subfolder. The *newest* was changed last; among equals it has the greatest name. With ``by_name``
+only names decide, which suits a tree whose times were reset by copying it.
 """
 
 from pyspark.sql import DataFrame
 
 from feedgauge.functions.delimited import typed
 from feedgauge.functions.sql import literal
+from feedgauge.sources.landing import Landing
 
 MASTER_PREFIX = "raw_data_permids_"
 QUOTE_PREFIX = "raw_data_cours_"
@@ -34,6 +35,9 @@ QUOTE_LAYOUT = {
     "reference_nav": "float",
 }
 
+STAMPED_NAME = r"\d{4}(-\d\d){5}"
+
+_IS_SNAPSHOT = r"regexp_like(folder, r'\d{4}-\d\d-\d\d\z')"
 _LAST_STAMP = literal(r"(?s)\A.*(\d{4}-\d\d-\d\d)-(\d\d)-(\d\d)-(\d\d).*")
 
 # SQL for what the names say; null where a name holds an impossible date or time.
@@ -41,26 +45,26 @@ SNAPSHOT_DATE = typed("right(folder, 10)", "date")
 DELIVERED_AT = typed(f"regexp_replace(file_name, {_LAST_STAMP}, '$1 $2:$3:$4')", "timestamp")
 
 
-def in_folders(listing: DataFrame, prefix: str) -> DataFrame:
-    """The files in folders whose name starts with the prefix, dated or not."""
-    return listing.where(f"startswith(folder, {literal(prefix)})")
-
+def is_delivery(name_pattern: str = STAMPED_NAME) -> str:
+    """SQL that tests a listed file."""
+    is_named = f"regexp_like(file_name, {literal(name_pattern)})"
+    return f"{_IS_SNAPSHOT} AND subfolder = 'csv' AND {is_named}"
 
-def in_snapshots(listing: DataFrame, prefix: str) -> DataFrame:
-    return in_folders(listing, prefix).where(r"regexp_like(folder, r'\d{4}-\d\d-\d\d\z')")
 
+def deliveries(landing: Landing, prefix: str, name_pattern: str = STAMPED_NAME) -> DataFrame:
+    return landing.under(prefix).where(is_delivery(name_pattern))
 
-def deliveries(listing: DataFrame, prefix: str) -> DataFrame:
-    stamped = f"subfolder = 'csv' AND regexp_like(file_name, {_LAST_STAMP})"
-    return in_snapshots(listing, prefix).where(stamped)
 
+def in_newest_snapshots(landing: Landing, prefix: str, by_name: bool = False) -> DataFrame:
+    """The listing of each supplier's newest snapshot, and whether it also ``is_latest_name``.
 
-def in_newest_snapshots(listing: DataFrame, prefix: str, by_name: bool = False) -> DataFrame:
-    """The files of each supplier's newest snapshot, and whether it also ``is_latest_name``."""
+    A snapshot that holds no file yet can be the newest.
+    """
     supplier = "OVER (PARTITION BY data_path)"
     recency = "folder" if by_name else "struct(folder_ctime, folder)"
     return (
-        in_snapshots(listing, prefix)
+        landing.under(prefix)
+        .where(_IS_SNAPSHOT)
         .selectExpr(
             "*",
             f"folder = max(folder) {supplier} AS is_latest_name",
@@ -71,14 +75,21 @@ def in_newest_snapshots(listing: DataFrame, prefix: str, by_name: bool = False)
     )
 
 
-def newest_deliveries(listing: DataFrame, prefix: str, by_name: bool = False) -> DataFrame:
+def newest_deliveries(landing: Landing, prefix: str, by_name: bool = False) -> DataFrame:
     """The newest delivery of each snapshot."""
-    recency = "file_name" if by_name else "struct(file_ctime, file_name)"
-    age = f"""row_number() OVER (
-        PARTITION BY data_path, folder ORDER BY {recency} DESC, file_id DESC)"""
-    return deliveries(listing, prefix).selectExpr("*", f"{age} AS age").where("age = 1").drop("age")
+    return _newest_per_folder(deliveries(landing, prefix), by_name)
 
 
-def current_deliveries(listing: DataFrame, prefix: str, by_name: bool = False) -> DataFrame:
+def current_deliveries(
+    landing: Landing, prefix: str, by_name: bool = False, name_pattern: str = STAMPED_NAME
+) -> DataFrame:
     """The newest delivery of each supplier's newest snapshot, if that snapshot has one."""
-    return newest_deliveries(in_newest_snapshots(listing, prefix, by_name), prefix, by_name)
+    listing = in_newest_snapshots(landing, prefix, by_name)
+    return _newest_per_folder(listing.where(is_delivery(name_pattern)), by_name)
+
+
+def _newest_per_folder(files: DataFrame, by_name: bool) -> DataFrame:
+    recency = "file_name" if by_name else "struct(file_ctime, file_name)"
+    age = f"""row_number() OVER (
+        PARTITION BY data_path, folder ORDER BY {recency} DESC, file_id DESC)"""
+    return files.selectExpr("*", f"{age} AS age").where("age = 1").drop("age")

@@ -5,9 +5,8 @@ WITH opinions AS (
     WHERE code_valoren IS NOT NULL AND file_id IN (SELECT file_id FROM current_master_files)
     ORDER BY line_no DESC
 )
-SELECT code_valoren, attribute, value, count(*) AS n_suppliers, min(data_path) AS first_supplier,
-    (sum(count(*)) OVER question)::BIGINT AS n_asked
+SELECT code_valoren, attribute, value, data_path, count(*) OVER question AS n_asked,
+    count(*) OVER (PARTITION BY code_valoren, attribute, value) AS n_suppliers
 FROM opinions UNPIVOT (value FOR attribute IN (instrument_type, libelle, actif))
-GROUP BY code_valoren, attribute, value
 WINDOW question AS (PARTITION BY code_valoren, attribute)
-QUALIFY count(*) OVER question > 1
+QUALIFY count(DISTINCT value) OVER question > 1

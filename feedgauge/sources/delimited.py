@@ -18,7 +18,7 @@ LINE = ("file_id", "line_no", "line")
 
 def layout_verdict(layout: Layout) -> str:
     """SQL that rates a file's ``columns``: unreadable, missing_columns, wrong_order or ok."""
-    expected = f"array({', '.join(map(literal, layout))})"
+    expected = f"CAST(array({', '.join(map(literal, layout))}) AS array<string>)"
     return f"""CASE
         WHEN columns IS NULL THEN 'unreadable'
         WHEN size(array_except({expected}, columns)) > 0 THEN 'missing_columns'
@@ -100,7 +100,7 @@ class DelimitedFiles:
             f"""CASE
                 WHEN NOT has_layout THEN 'bad_layout'
                 WHEN fields IS NULL THEN 'malformed'
-                WHEN {misfit} THEN 'bad_type'
+                WHEN {misfit or "false"} THEN 'bad_type'
             END AS fault""",
             *(f"value_{n} AS {identifier(name)}" for n, name in enumerate(layout)),
         )

@@ -1,26 +1,27 @@
 """The suppliers' landing folders, laid out as ``data_path/folder/subfolder/file_name``.
 
-A landing zone has a ``listing`` with one row per file. Jobs choose files from the listing and then
-``open`` only those.
+A landing zone has a ``listing`` with one row per file, and ``under`` gives the part of it in the
+folders with some prefix. Jobs choose files from there and then ``open`` only those.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.functions.sql import literal
+from feedgauge.session import in_parallel
 from feedgauge.sources.delimited import DelimitedFiles
 from feedgauge.sources.local import small_table
-from feedgauge.sources.text_files import part_paths, read_numbered_lines
+from feedgauge.sources.text_files import parts_of, read_numbered_lines
 from feedgauge.storage.filesystem import Entry, FileSystem
-from feedgauge.storage.workspace import checkpoint
+from feedgauge.storage.workspace import Saver, checkpoint, stash
 
 LOCATION = ("data_path", "folder", "subfolder", "file_name")
 
-_FOUND_SCHEMA = """data_path string, folder string, subfolder string, file_name string,
-    folder_ctime timestamp_ntz, file_ctime timestamp_ntz, path string, paths array<string>"""
+_FOUND_SCHEMA = """data_path string, folder string, folder_ctime timestamp_ntz, subfolder string,
+    file_name string, file_ctime timestamp_ntz, revision string, path string, paths array<string>"""
 
 # The first separator outside quotes. A bar is recognised so that such a file is refused.
 _FIRST_SEPARATOR = r'\A(?:"[^"]*+"|[^",;\t|])*+([,;\t|])'
@@ -33,19 +34,26 @@ class TableLanding:
     listing: DataFrame
     lines: DataFrame
 
-    def open(self, chosen: DataFrame) -> DelimitedFiles:
+    def under(self, prefix: str) -> DataFrame:
+        files = self.listing.where(f"startswith(folder, {literal(prefix)})")
+        return files.selectExpr("*", "string(file_ctime) AS revision")
+
+    def open(self, chosen: DataFrame, save: Saver = stash) -> DelimitedFiles:
         return DelimitedFiles.from_headers(chosen, self.lines)
 
 
 class FolderLanding:
-    """Landing folders on a file system, listed once when the object is made.
+    """Landing folders on a file system.
 
     ``data_paths`` has one folder per supplier, below ``root`` if that is given. A large file may
-    arrive as a folder of parts, with the header in the first.
+    arrive as a folder of parts, with the header in the first. Files count whatever their names, and
+    a folder without any is listed as one row with a null ``file_name``. A file's ``revision``
+    changes whenever its size or modification time does.
 
     By default a file's id is a hash of its full path, its times are modification times, and its
     separator is read off its header. Copying a tree resets the times, so the transfer's
     ``manifest``, shaped like ``delivery_files``, can state all three for the files that it lists.
+    If the transfer had to rename files, its column ``stored_as`` gives their paths below ``root``.
     """
 
     def __init__(
@@ -55,31 +63,47 @@ class FolderLanding:
         root: str | None = None,
         manifest: DataFrame | None = None,
     ):
-        found = [
-            (data_path, *file)
+        self._spark = spark
+        self._manifest = manifest
+        self._suppliers = [
+            _Supplier(spark, data_path, f"{root}/{data_path}" if root else data_path)
             for data_path in dict.fromkeys(data_paths)
-            for file in _find_files(spark, supplier_folder(data_path, root))
         ]
-        listing = small_table(spark, found, _FOUND_SCHEMA).selectExpr(
-            "xxhash64(path) AS file_id", "* EXCEPT (path)", "CAST(NULL AS string) AS sep"
-        )
-        self.listing = listing if manifest is None else checkpoint(_as_stated(listing, manifest))
 
-    def open(self, chosen: DataFrame) -> DelimitedFiles:
-        return open_files(chosen)
+    @property
+    def listing(self) -> DataFrame:
+        return self.under("")
 
+    def under(self, prefix: str) -> DataFrame:
+        """The listing of the folders whose name starts with the prefix; others are not entered."""
+        folders = [(one, folder) for one in self._suppliers for folder in one.folders(prefix)]
+        found = in_parallel(self._spark, lambda pair: pair[0].files_in(pair[1]), folders)
+        listing = self._as_listing(row for rows in found for row in rows)
+        return listing.where(f"startswith(folder, {literal(prefix)})")
 
-Landing = TableLanding | FolderLanding
+    def holding(self, paths: Sequence[str]) -> DataFrame:
+        """The listing of just the files that some fully qualified paths are, or are parts of."""
+        return self._as_listing(row for one in self._suppliers for row in one.files_at(paths))
 
+    def open(self, chosen: DataFrame, save: Saver = stash) -> DelimitedFiles:
+        return open_files(chosen.where("file_name IS NOT NULL"), save)
 
-def supplier_folder(data_path: str, root: str | None) -> str:
-    return f"{root}/{data_path}" if root else data_path
+    def _as_listing(self, found: Iterable[tuple]) -> DataFrame:
+        listing = small_table(self._spark, found, _FOUND_SCHEMA).selectExpr(
+            "xxhash64(path) AS file_id", "* EXCEPT (path)", "CAST(NULL AS string) AS sep"
+        )
+        if self._manifest is None:
+            return listing
+        return checkpoint(_as_stated(listing, self._manifest))
 
 
-def open_files(chosen: DataFrame) -> DelimitedFiles:
+Landing = TableLanding | FolderLanding
+
+
+def open_files(chosen: DataFrame, save: Saver = stash) -> DelimitedFiles:
     """Read the files ``(file_id, paths, sep)``; a null ``sep`` is taken from the header."""
     paths = dict(chosen.select("file_id", "paths").collect())
-    lines = read_numbered_lines(chosen.sparkSession, paths)
+    lines = read_numbered_lines(chosen.sparkSession, paths, save)
     headers = lines.where("line_no = 1").selectExpr("file_id", "line AS header")
     in_header = f"nullif(regexp_extract(header, {literal(_FIRST_SEPARATOR)}, 1), '')"
     files = chosen.join(headers, "file_id", "left").selectExpr(
@@ -88,16 +112,42 @@ def open_files(chosen: DataFrame) -> DelimitedFiles:
     return DelimitedFiles.from_headers(checkpoint(files), lines.where("line_no > 1"))
 
 
-def _find_files(spark: SparkSession, path: str) -> Iterator[tuple]:
-    files = FileSystem(spark, path)
-    if not files.is_folder(path):
-        raise NotADirectoryError(f"The data path {path} is not a folder")
-    folder_ctimes = {folder.name: _changed_at(folder) for folder in files.children(path)}
-    for (folder, subfolder, name), file in files.descendants(path, 3).items():
-        # A folder that appeared between the two listings waits for the next run.
-        if folder in folder_ctimes:
-            times = folder_ctimes[folder], _changed_at(file)
-            yield folder, subfolder, name, *times, file.path, part_paths(files, file)
+class _Supplier:
+    """One supplier's folder, as rows of ``_FOUND_SCHEMA``."""
+
+    def __init__(self, spark: SparkSession, data_path: str, path: str):
+        self._data_path = data_path
+        self._files = FileSystem(spark, path)
+        if not self._files.is_folder(path):
+            raise NotADirectoryError(f"The data path {path} is not a folder")
+        self._path = self._files.entry(path).path
+
+    def folders(self, prefix: str) -> list[Entry]:
+        entries = self._files.children(self._path, hidden=True)
+        return [entry for entry in entries if entry.name.startswith(prefix) and entry.is_folder]
+
+    def files_in(self, folder: Entry) -> list[tuple]:
+        own = self._describe_folder(folder)
+        found = self._files.descendants(folder.path, 2, hidden=True)
+        rows = [(*own, *names, *self._describe(file)) for names, file in found.items()]
+        return rows or [(*own, None, None, None, None, folder.path, [])]
+
+    def files_at(self, paths: Sequence[str]) -> Iterator[tuple]:
+        top = f"{self._path}/"
+        below = (path.removeprefix(top).split("/") for path in paths if path.startswith(top))
+        for folder, subfolder, name in {tuple(names[:3]) for names in below if len(names) >= 3}:
+            own = self._describe_folder(self._files.entry(top + folder))
+            file = self._files.entry(f"{top}{folder}/{subfolder}/{name}")
+            yield *own, subfolder, name, *self._describe(file)
+
+    def _describe_folder(self, folder: Entry) -> tuple:
+        return self._data_path, folder.name, _changed_at(folder)
+
+    def _describe(self, file: Entry) -> tuple:
+        parts, changed_at = parts_of(self._files, file), _changed_at(file)
+        last_change = max(map(_changed_at, parts), default=changed_at)
+        revision = f"{sum(part.n_bytes for part in parts)} bytes at {last_change}"
+        return changed_at, revision, file.path, [part.path for part in parts]
 
 
 def _changed_at(entry: Entry) -> datetime:
@@ -105,13 +155,17 @@ def _changed_at(entry: Entry) -> datetime:
 
 
 def _as_stated(listing: DataFrame, manifest: DataFrame) -> DataFrame:
-    stated = ("file_id", "folder_ctime", "file_ctime", "sep")
+    place = f"concat_ws('/', {', '.join(LOCATION)}) AS stored_as"
+    if "stored_as" not in manifest.columns:
+        manifest = manifest.selectExpr("*", place)
+    stated = (*LOCATION, "file_id", "folder_ctime", "file_ctime", "sep")
     return (
-        listing.alias("found")
-        .join(manifest.alias("stated"), list(LOCATION), "left")
+        listing.selectExpr("*", place)
+        .alias("found")
+        .join(manifest.alias("stated"), "stored_as", "left")
         .selectExpr(
-            *LOCATION,
             "paths",
+            "revision",
             *(f"coalesce(stated.{column}, found.{column}) AS {column}" for column in stated),
         )
     )

@@ -1,34 +1,86 @@
 """Text files as numbered lines, without reading any file in a single task."""
 
+import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from feedgauge.functions.sql import exprs
 from feedgauge.operators.lookup import lookup
+from feedgauge.session import in_parallel
 from feedgauge.sources.local import small_table
-from feedgauge.storage.filesystem import Entry, FileSystem, escape_glob
-from feedgauge.storage.workspace import stash
+from feedgauge.storage.filesystem import Entry, FileSystem, escape_glob, is_hidden
+from feedgauge.storage.workspace import Saver, shared_folder, stash
 
 
-def part_paths(files: FileSystem, entry: Entry) -> list[str]:
-    """The paths that make up a file: itself, or its parts in name order if it is a folder."""
+def parts_of(files: FileSystem, entry: Entry) -> list[Entry]:
+    """What makes up a file: itself, or its parts in name order if it is a folder."""
     if not entry.is_folder:
-        return [entry.path]
-    return [part.path for part in files.children(entry.path) if not part.is_folder]
+        return [entry]
+    return [part for part in files.children(entry.path) if not part.is_folder]
 
 
-def read_numbered_lines(spark: SparkSession, files: Mapping[int, Sequence[str]]) -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession, files: Mapping[int, Sequence[str]], save: Saver = stash
+) -> DataFrame:
     """``(file_id, line_no, line)`` for UTF-8 files given as ids and fully qualified part paths.
 
-    Spark cuts large files into splits. Lines get consecutive positions within their split, and the
-    line counts of the splits before it turn positions into line numbers, starting at 1.
+    A file that Spark would skip or could not open under its name is read from a passing copy.
     """
     parts = [(file_id, path) for file_id, paths in files.items() for path in paths]
-    reader = spark.read.options(lineSep="\n", ignoreCorruptFiles=False, ignoreMissingFiles=False)
-    # Stashed because a second scan might cut the files at other places.
-    lines = stash(
-        reader.text([escape_glob(path) for _, path in parts]).selectExpr(
+    shared = FileSystem(spark, shared_folder(spark))
+    with shared.staging(shared_folder(spark)) as staged:
+
+        def copy(number: int) -> tuple[int, str]:
+            path = parts[number][1]
+            ending = re.search(r"(\.[a-z0-9]+)?\Z", path)[0]
+            FileSystem(spark, path).copy(path, f"{staged}/{number}{ending}")
+            return number, shared.entry(f"{staged}/{number}{ending}").path
+
+        awkward = [number for number, (_, path) in enumerate(parts) if not _spark_opens(path)]
+        copies = dict(in_parallel(spark, copy, awkward))
+        read = [(file_id, n, copies.get(n, path)) for n, (file_id, path) in enumerate(parts)]
+        text = _reader(spark).text([escape_glob(path) for _, _, path in read])
+        known = small_table(spark, read, "file_id bigint, part_no int, path string")
+        return _numbered(text, known, save)
+
+
+def read_log_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The ``log_files`` and ``run_logs`` tables for all ``.log`` files below a folder.
+
+    Spark lists the folder, on the executors once it is large, and leaves out hidden names.
+    """
+    files = FileSystem(spark, folder)
+    if not files.is_folder(folder):
+        raise NotADirectoryError(f"{folder} is not a folder")
+    every_log = {"recursiveFileLookup": True, "pathGlobFilter": "*.log"}
+    # In this order, a log that appears meanwhile is listed as empty and no line lacks its log.
+    text = _reader(spark).options(**every_log).text(escape_glob(folder))
+    found = spark.read.format("binaryFile").options(**every_log).load(escape_glob(folder))
+    log_path = f"substr(path, {len(files.entry(folder).path.rstrip('/')) + 2})"
+    logs = found.selectExpr(f"xxhash64({log_path}) AS log_id", f"{log_path} AS log_path", "path")
+    lines = _numbered(text, logs.selectExpr("log_id AS file_id", "0 AS part_no", "path"), stash)
+    return logs.drop("path"), lines.withColumnRenamed("file_id", "log_id")
+
+
+def _spark_opens(path: str) -> bool:
+    name = path.rpartition("/")[2]
+    return not (is_hidden(name) or ":" in name or name.endswith("._COPYING_"))
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(lineSep="\n", ignoreCorruptFiles=False, ignoreMissingFiles=False)
+
+
+def _numbered(text: DataFrame, parts: DataFrame, save: Saver) -> DataFrame:
+    """Number the lines of a text scan from 1 in each of the files ``(file_id, part_no, path)``.
+
+    Spark cuts large files into splits. Lines get consecutive positions within their split, and the
+    line counts of the splits before it turn positions into line numbers.
+    """
+    # Saved because a second scan might cut the files at other places.
+    lines = save(
+        text.selectExpr(
             "_metadata.file_path AS uri",
             "_metadata.file_block_start AS split_start",
             "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
@@ -40,27 +92,14 @@ def read_numbered_lines(spark: SparkSession, files: Mapping[int, Sequence[str]])
         lines.groupBy("split", "uri", "split_start")
         .agg(*exprs("max(position) AS last_position", "count(*) AS n_lines"))
         .selectExpr("*", "url_decode(replace(uri, '+', '%2B')) AS path")
-        .join(small_table(spark, parts, "file_id bigint, path string"), "path", "left")
+        .join(parts, "path", "left")
         .selectExpr(
             "split",
             "coalesce(file_id, raise_error('Unexpected file ' || path)) AS file_id",
-            """sum(n_lines) OVER (PARTITION BY file_id ORDER BY path, split_start)
+            """sum(n_lines) OVER (PARTITION BY file_id ORDER BY part_no, split_start)
                 - last_position AS shift""",
         )
     )
     return lookup(lines.select("split", "position", "line"), splits, ["split"]).selectExpr(
         "file_id", "position + shift AS line_no", "line"
     )
-
-
-def read_log_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The ``log_files`` and ``run_logs`` tables for all ``.log`` files below a folder."""
-    files = FileSystem(spark, folder)
-    if not files.is_folder(folder):
-        raise NotADirectoryError(f"{folder} is not a folder")
-    logs = [(name, file.path) for name, file in files.walk(folder) if name.endswith(".log")]
-    listing = small_table(spark, logs, "log_path string, path string").selectExpr(
-        "xxhash64(log_path) AS log_id", "log_path", "path"
-    )
-    lines = read_numbered_lines(spark, {log.log_id: [log.path] for log in listing.collect()})
-    return listing.drop("path"), lines.withColumnRenamed("file_id", "log_id")

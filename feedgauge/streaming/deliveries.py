@@ -1,46 +1,32 @@
 """Taking in quote files as they land."""
 
+import posixpath
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from feedgauge.deliveries.loads import ORIGIN, DeliveryTable, layout_columns
-from feedgauge.deliveries.selection import QUOTE_LAYOUT, QUOTE_PREFIX, deliveries
+from feedgauge.deliveries.loads import DeliveryTable
+from feedgauge.deliveries.selection import QUOTE_LAYOUT, QUOTE_PREFIX, is_delivery
 from feedgauge.sources.landing import FolderLanding, Landing, TableLanding
 from feedgauge.sources.stores import FolderStore
-from feedgauge.storage.filesystem import escape_glob
-from feedgauge.storage.workspace import stash
+from feedgauge.storage.filesystem import FileSystem, escape_glob
 from feedgauge.streaming.inputs import ANY_FILE_AGE
 from feedgauge.streaming.job import StreamJob
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-class ReceivedQuotes(DeliveryTable):
-    """The valid lines of quote files, typed but otherwise as they were delivered."""
-
-    name = "received_quotes"
-    layout = QUOTE_LAYOUT
-    columns = {**ORIGIN, **layout_columns(layout)}
-    dated_by = "date_cotation"
-
-    def take(self, landing: Landing, chosen: DataFrame) -> None:
-        files = self._open_new(landing, chosen)
-        if files is not None:
-            lines = stash(files.checked(self.layout))
-            self._append(files, lines, self._accepted(lines))
-
-
 class DeliveryIngest(StreamJob):
-    """Takes each arriving quote file once into ``ReceivedQuotes``.
+    """Takes each arriving quote file once into ``received_quotes``, typed but otherwise as it is.
 
     Only names that end in ``.csv`` count, so a supplier can write under another name and rename.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.table = ReceivedQuotes(spark, root)
+        self.table = DeliveryTable(spark, root, "received_quotes", QUOTE_LAYOUT, "date_cotation")
 
     def read(self) -> DataFrame:
         """The ledger of the files that had any line."""
@@ -51,7 +37,7 @@ class DeliveryIngest(StreamJob):
         )
 
     def _take(self, landing: Landing, arrived: DataFrame) -> None:
-        finished = deliveries(arrived, QUOTE_PREFIX).where("endswith(file_name, '.csv')")
+        finished = arrived.where(is_delivery()).where("endswith(file_name, '.csv')")
         self.table.take(landing, finished)
 
 
@@ -63,13 +49,16 @@ class ListingIngest(DeliveryIngest):
         self._store = store
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        self._take(TableLanding(rows, self._store.table("delivery_lines")), rows)
+        landing = TableLanding(rows, self._store.table("delivery_lines"))
+        self._take(landing, landing.under(QUOTE_PREFIX))
 
 
 class FolderIngest(DeliveryIngest):
     """Watches the suppliers' folders below ``landing_root``.
 
-    The stream carries just the paths; their content is then read in parallel like any delivery.
+    The stream carries just the paths; a batch looks at no other files than its own, whose content
+    is then read in parallel like any delivery. Spark's stream overlooks names that start with ``_``
+    or ``.``, so those are looked for at every start, and beside the files of every batch.
     """
 
     def __init__(
@@ -87,17 +76,33 @@ class FolderIngest(DeliveryIngest):
 
     def arrivals(self, files_per_batch: int = 1000) -> DataFrame:
         """The stream to start this job with: the ``path`` of each new file."""
-        # Hadoop drops escapes inside braces, so special characters are matched by a wildcard.
-        suppliers = ",".join(re.sub(r"[,*\[\]{}\\]", "?", path) for path in self._data_paths)
-        pattern = f"{escape_glob(self._landing_root)}/{{{suppliers}}}/{QUOTE_PREFIX}*/csv/*.csv"
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
         reader = reader.options(
             maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True
         )
-        return reader.load(pattern).select("path")
+        return reader.load(f"{self._all_folders()}/[!_.]*.csv").select("path")
+
+    def start(
+        self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        self._take_paths(self._hidden_in(self._all_folders()))
+        return super().start(stream, every, state_partitions)
 
     def store(self, rows: DataFrame, batch: str) -> None:
-        landing = FolderLanding(self.spark, self._data_paths, self._landing_root, self._manifest)
-        parts = landing.listing.selectExpr("file_id", "explode(paths) AS path")
-        arrived = parts.join(rows, "path").select("file_id")
-        self._take(landing, landing.listing.join(arrived, "file_id", "left_semi"))
+        paths = [path for (path,) in rows.collect()]
+        folders = {escape_glob(posixpath.dirname(path)) for path in paths}
+        self._take_paths(paths + [path for folder in folders for path in self._hidden_in(folder)])
+
+    def _all_folders(self) -> str:
+        # Hadoop drops escapes inside braces, so special characters are matched by a wildcard.
+        suppliers = ",".join(re.sub(r"[,*\[\]{}\\]", "?", path) for path in self._data_paths)
+        return f"{escape_glob(self._landing_root)}/{{{suppliers}}}/{QUOTE_PREFIX}*/csv"
+
+    def _hidden_in(self, folders: str) -> list[str]:
+        return FileSystem(self.spark, self._landing_root).glob(f"{folders}/[_.]*.csv")
+
+    def _take_paths(self, paths: Sequence[str]) -> None:
+        if paths:
+            root, manifest = self._landing_root, self._manifest
+            landing = FolderLanding(self.spark, self._data_paths, root, manifest)
+            self._take(landing, landing.holding(paths))

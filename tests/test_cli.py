@@ -6,7 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedgauge.cli import main
-from tests.builders import arrow_table, data_files, deliver_master, deliver_quotes, quote
+from tests.builders import (
+    arrow_table,
+    data_files,
+    deliver_master,
+    deliver_quotes,
+    quote,
+    write_store,
+)
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -30,6 +37,9 @@ def test_delivered_quotes_reach_the_reports(tmp_path):
     run("daily", *report, "--default-regions")
     run("monthly", *report)
     run("backfill", *common, "--output", output, "--since", "2024-06-10")
+    run("repair", "--store", store, "--output", output)
+    run("track-months", "--store", store, "--output", output)
+    run("load-table", supplier, *common, "--table", "inferred", "--prefix", "raw_data_permids_")
     run("logs", output / "logs", "--output", output)
 
     for name in ("actions_eu_2024-06-11.csv", "monthly_coverage_actions_2024-06-11.csv"):
@@ -37,6 +47,29 @@ def test_delivered_quotes_reach_the_reports(tmp_path):
     assert pq.read_table(output / "run_summaries")["status"].to_pylist() == ["SUCCESS"] * 2
     assert pq.read_table(output / "past_counts")["report_date"].to_pylist() == ["2024-06-11"]
     assert pq.read_table(store / "master_loads")["libelle"].to_pylist() == ["One"]
+    assert pq.read_table(store / "inferred")["libelle"].to_pylist() == ["One"]
+    assert pq.read_table(output / "moves")["n_rows"].to_pylist() == [1]
+    assert pq.read_table(output / "coverage")["n_gained"].to_pylist() == [1]
+
+
+def test_a_retyped_instrument_reaches_the_daily_grid(tmp_path):
+    store = write_store(
+        tmp_path / "store",
+        quotes=[quote("2024-06-10", instrument, 10, "fonds") for instrument in (1, 2)],
+        instruments=[(1, 3), (2, 2)],
+        exchanges=[(10, 1, "Paris")],
+        countries=[(1, "France")],
+    )
+
+    def last_grid_line() -> str:
+        dated = ["--as-of", "2024-06-11", "--classes", "fonds"]
+        run("daily", "--store", store, "--output", tmp_path, *dated)
+        return (tmp_path / "fonds_2024-06-11.csv").read_text().splitlines()[-1]
+
+    assert last_grid_line() == "France,10,Paris,1"
+    deliver_master(tmp_path / "supplier", "2024-06-10", "2,3,Two,,,2024-06-10 08:00:00")
+    run("update-master", tmp_path / "supplier", "--store", store)
+    assert last_grid_line() == "France,10,Paris,2"
 
 
 def test_a_query_is_listed_and_stored(sample_store, tmp_path, capsys):

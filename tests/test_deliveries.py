@@ -8,8 +8,10 @@ import pytest
 
 from feedgauge.deliveries import checks, master, scans
 from feedgauge.deliveries.inference import open_table
-from feedgauge.deliveries.loads import MasterLoads, QuoteShards
-from feedgauge.deliveries.refresh import refresh_report
+from feedgauge.deliveries.inferred_loads import InferredTable
+from feedgauge.deliveries.loads import DatedLoads, MasterLoads, QuoteShards
+from feedgauge.deliveries.reconciliation import reconcile
+from feedgauge.deliveries.refresh import refresh_master, refresh_report
 from feedgauge.deliveries.selection import (
     MASTER_LAYOUT,
     MASTER_PREFIX,
@@ -21,7 +23,15 @@ from feedgauge.sources.local import small_table
 from feedgauge.sources.stores import FolderStore
 from feedgauge.storage.filesystem import FileSystem
 from feedgauge.storage.versions import VersionedCatalog
-from tests.builders import deliver_master, deliver_quotes, frame, quote, rows_of, write_file
+from tests.builders import (
+    deliver_master,
+    deliver_quotes,
+    frame,
+    quote,
+    rows_of,
+    write_file,
+    write_store,
+)
 from tests.conftest import Interrupted
 
 TODAY = date(2024, 6, 11)
@@ -75,7 +85,7 @@ def test_the_newest_snapshot_is_the_one_changed_last(spark, supplier):
     os.utime(touched.parents[1], (2000, 2000))
     rows = scans.read_newest_snapshots(landing(spark, supplier), ["libelle", "absent"])
     assert rows_of(rows, "is_latest_name", "libelle", "absent") == [(False, "old name", None)]
-    named = current_deliveries(landing(spark, supplier).listing, MASTER_PREFIX, by_name=True)
+    named = current_deliveries(landing(spark, supplier), MASTER_PREFIX, by_name=True)
     assert rows_of(named, "file_name") == [(later.name,)]
 
 
@@ -251,3 +261,141 @@ def test_a_refresh_writes_the_same_files_every_time(spark, supplier, tmp_path):
         quarantine = spark.read.parquet(f"{tmp_path}/quarantined_lines")
         assert rows_of(quarantine, "fault") == [("bad_layout",), ("bad_type",)]
         assert spark.read.parquet(f"{tmp_path}/refused_files").count() == 1
+
+
+def line_for(instrument: int, close: str = "5") -> str:
+    return f"actions,europe,2024-06-10,{instrument},10,{close},,,"
+
+
+def test_deliveries_are_read_whatever_their_names(spark, supplier, tmp_path):
+    for number, start in enumerate(["_", ".", "at 08:00 ", "x" * 200]):
+        path = deliver_quotes(supplier, "2024-06-10", line_for(number))
+        path.rename(path.with_name(start + path.name))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    staged_before = set(shared.glob("**/*.parquet"))
+    shards = QuoteShards(spark, f"{tmp_path}/store")
+
+    shards.load(landing(spark, supplier), TODAY)
+
+    assert rows_of(shards.rows(), "identifiant") == [(0,), (1,), (2,), (3,)]
+    assert set(shared.glob("**/*.parquet")) == staged_before
+
+
+def test_folders_of_another_prefix_are_not_entered(spark, supplier, interrupt):
+    deliver_master(supplier, "2024-06-03", "1,2,One,,,")
+    deliver_quotes(supplier, "2024-06-10", line_for(1))
+    interrupt(FileSystem, "descendants", lambda files, folder, *rest: QUOTE_PREFIX in folder)
+    assert scans.read_all_snapshots(landing(spark, supplier)).count() == 1
+
+
+def test_an_empty_newest_snapshot_loads_and_scans_nothing(spark, supplier, tmp_path):
+    older = deliver_master(supplier, "2024-05-27", "9,2,last week,,,")
+    os.utime(older.parents[1], (1000, 1000))
+    (supplier / f"{MASTER_PREFIX}2024-06-03" / "csv").mkdir(parents=True)
+    table = MasterLoads(spark, f"{tmp_path}/store")
+    table.load_newest(landing(spark, supplier), TODAY)
+    assert table.rows().isEmpty()
+    assert scans.read_newest_snapshots(landing(spark, supplier), ["libelle"]).isEmpty()
+
+
+def test_a_file_that_changes_is_completed_or_refused_but_never_doubled(spark, supplier, tmp_path):
+    shards = QuoteShards(spark, f"{tmp_path}/store")
+
+    def load(*lines: str) -> list[int]:
+        deliver_quotes(supplier, "2024-06-10", *lines)
+        shards.load(landing(spark, supplier), TODAY)
+        return [instrument for (instrument,) in rows_of(shards.rows(), "identifiant")]
+
+    one, two, three, four = map(line_for, range(1, 5))
+    assert load(one, two[:20]) == [1]
+    assert load(one, two, three) == [1, 2, 3]
+    assert load(one, two, three) == [1, 2, 3]
+    assert load(one, two, f"{three}7", four) == [1, 2, 3, 4]
+    assert load(four, one, two, f"{three}7", four) == [1, 2, 3, 4]
+
+    assert rows_of(shards.quarantine().groupBy("fault").count()) == [
+        ("changed_after_load", 1 + 5),
+        ("malformed", 1),
+    ]
+    assert rows_of(shards.ledger(), "verdict", "n_accepted") == [("changed_after_load", 4)]
+
+
+def test_a_new_layout_and_name_pattern_need_no_subclass(spark, supplier, tmp_path):
+    write_file(supplier / "fx_2024-06-10/csv/rates.txt", "pair;mid rate", "EURUSD;1.08")
+    table = DatedLoads(spark, str(tmp_path), "rates", {"pair": "text", "mid rate": "float"})
+    table.load_newest(landing(spark, supplier), TODAY, prefix="fx_", name_pattern="^rates")
+    assert rows_of(table.rows(), "date_loading", "pair", "mid rate") == [(TODAY, "EURUSD", 1.08)]
+
+
+def test_a_table_is_inferred_once_and_later_files_must_fit_it(spark, supplier, tmp_path):
+    def load(dated: str, *lines: str) -> str:
+        if dated:
+            write_file(supplier / f"fx_{dated}/csv/rates.csv", *lines)
+        table = InferredTable(spark, str(tmp_path), "rates")
+        return table.load(landing(spark, supplier), "fx_", "^rates", TODAY)
+
+    supplier.mkdir()
+    header = "line;fault;Line;;a`.b"
+    assert load("") == "absent"
+    assert load("2024-06-07") == "unreadable"
+    assert load("2024-06-10", header, "-1000;TRUE;1;;x", "2;NA;.5;;yz", "cut") == "loaded"
+    assert load("") == "unchanged"
+    assert load("2024-06-11", header, "3;false;2;a;b", "text;;;;") == "loaded"
+
+    table = InferredTable(spark, str(tmp_path), "rates")
+    assert table.rows().columns[:6] == ["date_loading", "line", "fault", "Line_3", "_4", "a`.b"]
+    assert rows_of(table.rows().drop("file_id", "line_no")) == [
+        (TODAY, -1000, True, 1.0, None, "x"),
+        (TODAY, 2, None, 0.5, None, "yz"),
+        (TODAY, 3, False, 2.0, "a", "b"),
+    ]
+    assert rows_of(table.quarantine(), "line_no", "fault") == [(3, "bad_type"), (4, "malformed")]
+    assert '"line" INTEGER' in (tmp_path / "rates/_create_table.sql").read_text()
+    with pytest.raises(ValueError, match="cannot name a table"):
+        InferredTable(spark, str(tmp_path), "")
+
+
+def test_a_disagreement_names_every_supplier(spark, tmp_path):
+    for name, kind in {"a": 2, "b": 2, "c": 7, "silent": ""}.items():
+        deliver_master(tmp_path / name, "2024-06-03", f"1,{kind},One,,,", "2,3,Agreed,,,")
+    suppliers = FolderLanding(spark, ["a", "b", "c", "silent"], str(tmp_path))
+    assert rows_of(master.disagreements(suppliers)) == [
+        (1, "instrument_type", "2", "a", 3, 2),
+        (1, "instrument_type", "2", "b", 3, 2),
+        (1, "instrument_type", "7", "c", 3, 1),
+    ]
+
+
+def test_a_master_update_is_safe_to_stop_and_to_repeat(spark, supplier, tmp_path, interrupt):
+    quotes = [quote("2024-06-10", instrument) for instrument in (1, 2, 3)]
+    folder = write_store(tmp_path / "store", quotes=quotes, instruments=[(1, 2), (2, 2)])
+    store = FolderStore(spark, folder)
+    store.replace("instruments", store.table("instruments").selectExpr("*", "'XX' AS isin"))
+    deliver_master(supplier, "2024-06-10", "1,7,,,,2024-06-10 08:00:00", "3,2,,,,", ",2,,,,")
+
+    interrupt(FileSystem, "publish", lambda files, source, target: target.endswith(".parquet"))
+    with pytest.raises(Interrupted):
+        refresh_master(store, landing(spark, supplier), TODAY)
+
+    for expected in [(2, 2, 1, 1), (2, 2, 0, 0)]:
+        impact = refresh_master(store, landing(spark, supplier), TODAY)
+        assert rows_of(impact, "n_before", "n_after", "n_gained", "n_lost") == [expected]
+        stored = rows_of(store.as_stored("instruments"), "code_valoren", "instrument_type", "isin")
+        assert stored == [(1, 7, "XX"), (2, 2, "XX"), (3, 2, None)]
+    assert rows_of(store.table("instruments_quarantine"), "fault") == [("null_code",)]
+
+
+def test_each_delivered_quote_gets_its_status_against_the_store(spark, supplier):
+    other_day = line_for(0).replace("06-10", "06-07")
+    lines = [other_day, line_for(1), line_for(2, ""), line_for(3, "9"), line_for(3), line_for(4)]
+    deliver_quotes(supplier, "2024-06-10", *lines)
+    closes = [(2, 1.0), (3, 5.0), (3, 6.0), (4, None), (4, float("nan"))]
+    stored = [quote("2024-06-10", n, prices={"cours_cloture_trade": close}) for n, close in closes]
+    found = reconcile(landing(spark, supplier), frame(spark, "quotes", stored))
+    assert rows_of(found, "instrument_id", "line_no", "n_stored", "status") == [
+        (0, 2, 0, "day_missing"),
+        (1, 3, 0, "quote_missing"),
+        (2, 4, 1, "unpriced"),
+        (3, 6, 2, "matched"),
+        (4, 7, 2, "differs"),
+    ]

@@ -8,17 +8,27 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedgauge.sources import landing
 from feedgauge.sources.stores import FolderStore
 from feedgauge.specifications import self_contained
 from feedgauge.storage.filesystem import FileSystem
-from feedgauge.storage.tables import UpsertTable
+from feedgauge.storage.upserts import UpsertTable
 from feedgauge.streaming import quotes as quote_jobs
 from feedgauge.streaming.deliveries import FolderIngest, ListingIngest
 from feedgauge.streaming.inputs import replay, watch_folder
 from feedgauge.streaming.job import StreamJob
 from feedgauge.streaming.runs import RunStatus
 from feedgauge.warehouse.shards import write_shards
-from tests.builders import arrow_table, deliver_quotes, frame, quote, rows_of, write_store
+from tests.builders import (
+    arrow_table,
+    data_files,
+    deliver_quotes,
+    frame,
+    quote,
+    rows_of,
+    rows_written,
+    write_store,
+)
 from tests.comparison import assert_same_table, run_sql
 
 
@@ -48,7 +58,8 @@ def marks_batch_merged(files, path, *text) -> bool:
     return "/_merged/" in path
 
 
-def test_late_and_repeated_quotes_raise_a_past_day_once(spark, tmp_path, interrupt):
+@pytest.mark.parametrize("table", ["counts", "day_sets"])
+def test_late_and_repeated_quotes_raise_a_past_day_once(spark, tmp_path, interrupt, table):
     instruments = frame(spark, "instruments", [(1, 2), (2, 2)])
     job = quote_jobs.DailyCoverage(spark, str(tmp_path), instruments)
     inbox = Inbox(tmp_path, "quotes")
@@ -56,7 +67,7 @@ def test_late_and_repeated_quotes_raise_a_past_day_once(spark, tmp_path, interru
     inbox.feed(job)
 
     inbox.add(quote("2023-06-05", 1), quote("2023-06-05", 2), quote("2023-06-05", 9))
-    interrupt(quote_jobs, "replace_partitions")
+    interrupt(FileSystem, "publish", lambda files, source, target: f"/{table}/" in target)
     counts = inbox.feed_after_a_failure(job)
 
     expected = [(date(2023, 6, 5), 2), (date(2024, 6, 3), 1)]
@@ -82,6 +93,29 @@ def test_each_listing_is_announced_once(spark, tmp_path, interrupt, failure):
     assert rows_of(job.new_listings(), "instrument_id") == [(1,), (2,)]
 
 
+def test_a_batch_of_ten_rows_writes_only_what_it_changes(spark, tmp_path):
+    instruments = frame(spark, "instruments", [(n, 2) for n in range(5_000)])
+    quotes = [quote("2024-06-03", n) for n in range(5_000)]
+    late = [quote("2024-05-31", n) for n in range(0, 5_000, 500)]
+    lines = [(n, 1, "start") for n in range(5_000)]
+    ends = [(n, 2, "end") for n in range(0, 5_000, 500)]
+    cases = [
+        (quote_jobs.DailyCoverage(spark, f"{tmp_path}/a", instruments), "quotes", quotes, late, 11),
+        (quote_jobs.ListingRegistry(spark, f"{tmp_path}/b"), "quotes", quotes, late, 10),
+        (RunStatus(spark, f"{tmp_path}/c"), "run_logs", lines, ends, 10),
+    ]
+    for job, table, history, batch, n_changed in cases:
+        root = Path(job.root)
+        root.mkdir()
+        inbox = Inbox(root, table)
+        inbox.add(*history)
+        inbox.feed(job)
+        inbox.add(*batch)
+        stored = data_files(root)
+        inbox.feed(job)
+        assert stored < data_files(root) and rows_written(root, since=stored) == n_changed
+
+
 def test_a_late_quote_joins_two_sessions(spark, tmp_path, interrupt):
     job, inbox = quote_jobs.FeedSessions(spark, str(tmp_path)), Inbox(tmp_path, "quotes")
     inbox.add(quote("2024-06-01"), quote("2024-06-09"))
@@ -139,6 +173,22 @@ def test_each_arriving_file_is_ingested_once(spark, tmp_path, interrupt):
     assert rows_of(job.table.quarantine(), "line", "fault") == [("cut off", "malformed")]
 
 
+def test_a_batch_looks_only_at_its_own_files_and_hidden_names_count(spark, tmp_path, monkeypatch):
+    # These files are made up for the test.
+    supplier, line = tmp_path / "one", "actions,europe,2024-06-10,1,10,5,,,"
+    job = FolderIngest(spark, f"{tmp_path}/out", str(tmp_path), ["one"])
+    deliver_quotes(supplier, "2024-06-10", line)
+    job.catch_up(job.arrivals())
+    new = deliver_quotes(supplier, "2024-06-11", line, line)
+    hidden = deliver_quotes(supplier, "2024-06-12", line, line, line)
+    hidden = hidden.rename(hidden.with_name(f"_{hidden.name}"))
+    looked_at = []
+    monkeypatch.setattr(landing, "parts_of", lambda _, file: looked_at.append(file.name) or [file])
+
+    assert rows_of(job.catch_up(job.arrivals()), "n_accepted") == [(1,), (2,), (3,)]
+    assert looked_at == [hidden.name, new.name]
+
+
 def test_files_are_ingested_from_a_stream_of_their_listing(spark, awkward_store, tmp_path):
     store = FolderStore(spark, awkward_store)
     ledger = ListingIngest(store, str(tmp_path)).catch_up(replay(store, "delivery_files", 2))
