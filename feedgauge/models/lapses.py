@@ -11,7 +11,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.dates import Period
 from feedgauge.functions.sql import exprs, literal, partition_by
 from feedgauge.operators.day_sets import pack_days, unpack_days
 from feedgauge.plans.quotes import priced_quotes
@@ -36,12 +35,12 @@ _FEATURES = (
 )
 
 
-def lapse_risks(quotes: DataFrame, cutoff: date, n_training_terms: int = 9) -> DataFrame:
+def lapse_risks(quotes: DataFrame, cutoff: date) -> DataFrame:
     """The ``risk`` of each listing priced in the last term, and whether it then ``lapsed``.
 
     Quotes dated after the cutoff decide only ``lapsed``.
     """
-    terms = checkpoint(_listing_terms(quotes, cutoff, n_training_terms))
+    terms = checkpoint(_listing_terms(quotes, cutoff))
     # Examples with the same habits are one weighted row, so training does not grow with the data.
     examples = checkpoint(
         terms.where("term > 0")
@@ -52,11 +51,10 @@ def lapse_risks(quotes: DataFrame, cutoff: date, n_training_terms: int = 9) -> D
     return scored.select(*LISTING, "lapsed", "risk")
 
 
-def _listing_terms(quotes: DataFrame, cutoff: date, n_training_terms: int) -> DataFrame:
+def _listing_terms(quotes: DataFrame, cutoff: date) -> DataFrame:
     """Per listing and ``term`` with a price: its habits, and whether it lapsed in the next term."""
-    history_days = (n_training_terms + 3) * TERM_DAYS
-    period = Period(cutoff - timedelta(history_days - 1), cutoff + timedelta(TERM_DAYS))
-    day_sets = pack_days(priced_quotes(quotes, period), LISTING).repartition(*LISTING)
+    known = priced_quotes(quotes).where(f"quote_date <= {literal(cutoff + timedelta(TERM_DAYS))}")
+    day_sets = pack_days(known, LISTING).repartition(*LISTING)
     age = f"datediff({literal(cutoff)}, quote_date)"
 
     def days_in(other_term: str) -> str:
@@ -73,7 +71,7 @@ def _listing_terms(quotes: DataFrame, cutoff: date, n_training_terms: int) -> Da
             f"{days_in('2 FOLLOWING')} AS n_days_long_before",
             f"{days_in('1 PRECEDING')} = 0 AS lapsed",
         )
-        .where(f"term BETWEEN 0 AND {n_training_terms}")
+        .where("term >= 0")
     )
 
 

@@ -7,28 +7,116 @@ from feedgauge.sources.local import small_table
 
 # English country names per region, as the country table spells them. North America is in none.
 COUNTRIES_BY_REGION = {
-    "eu": """Austria; Belgium; Bosnia and Herzegovina; Bulgaria; Croatia; Cyprus; Czech Republic;
-        Denmark; Estonia; Finland; France; Germany; Greece; Hungary; Iceland; Ireland; Italy;
-        Latvia; Lithuania; Luxembourg; Macedonia; Malta; Netherlands; Norway; Poland; Portugal;
-        Romania; Russian Federation; Serbia; Slovakia; Slovenia; Spain; Sweden; Switzerland;
-        Turkey; Ukraine; United Kingdom""",
-    "as": """Australia; Bahrain; Bangladesh; China; Hong Kong; India; Indonesia; Israel; Japan;
-        Jordan; Kazakhstan; Kuwait; Laos; Lebanon; Malaysia; Nepal; New Zealand; Oman; Pakistan;
-        Philippines; Qatar; Saudi Arabia; Singapore; South Korea; Sri Lanka;
-        Taiwan Province of China; Thailand; United Arab Emirates; Viet Nam""",
-    "am": """Argentina; Barbados; Brazil; Cayman Islands; Chile; Colombia; Ecuador; El Salvador;
-        Jamaica; Mexico; Panama; Peru; Trinidad and Tobago; Uruguay; Venezuela""",
-    "af": """Botswana; Egypt; Ghana; Ivory Coast; Kenya; Malawi; Mauritius; Morocco; Namibia;
-        Nigeria; South Africa; Tanzania, United Republic of; Tunisia; Uganda; Zambia; Zimbabwe""",
+    "eu": (
+        "Austria",
+        "Belgium",
+        "Bosnia and Herzegovina",
+        "Bulgaria",
+        "Croatia",
+        "Cyprus",
+        "Czech Republic",
+        "Denmark",
+        "Estonia",
+        "Finland",
+        "France",
+        "Germany",
+        "Greece",
+        "Hungary",
+        "Iceland",
+        "Ireland",
+        "Italy",
+        "Latvia",
+        "Lithuania",
+        "Luxembourg",
+        "Macedonia",
+        "Malta",
+        "Netherlands",
+        "Norway",
+        "Poland",
+        "Portugal",
+        "Romania",
+        "Russian Federation",
+        "Serbia",
+        "Slovakia",
+        "Slovenia",
+        "Spain",
+        "Sweden",
+        "Switzerland",
+        "Turkey",
+        "Ukraine",
+        "United Kingdom",
+    ),
+    "as": (
+        "Australia",
+        "Bahrain",
+        "Bangladesh",
+        "China",
+        "Hong Kong",
+        "India",
+        "Indonesia",
+        "Israel",
+        "Japan",
+        "Jordan",
+        "Kazakhstan",
+        "Kuwait",
+        "Laos",
+        "Lebanon",
+        "Malaysia",
+        "Nepal",
+        "New Zealand",
+        "Oman",
+        "Pakistan",
+        "Philippines",
+        "Qatar",
+        "Saudi Arabia",
+        "Singapore",
+        "South Korea",
+        "Sri Lanka",
+        "Taiwan Province of China",
+        "Thailand",
+        "United Arab Emirates",
+        "Viet Nam",
+    ),
+    "am": (
+        "Argentina",
+        "Barbados",
+        "Brazil",
+        "Cayman Islands",
+        "Chile",
+        "Colombia",
+        "Ecuador",
+        "El Salvador",
+        "Jamaica",
+        "Mexico",
+        "Panama",
+        "Peru",
+        "Trinidad and Tobago",
+        "Uruguay",
+        "Venezuela",
+    ),
+    "af": (
+        "Botswana",
+        "Egypt",
+        "Ghana",
+        "Ivory Coast",
+        "Kenya",
+        "Malawi",
+        "Mauritius",
+        "Morocco",
+        "Namibia",
+        "Nigeria",
+        "South Africa",
+        "Tanzania, United Republic of",
+        "Tunisia",
+        "Uganda",
+        "Zambia",
+        "Zimbabwe",
+    ),
 }
 REGIONS = tuple(COUNTRIES_BY_REGION)
 
 
 def default_regions(spark: SparkSession) -> DataFrame:
     """The default ``(region, country)`` table."""
-    rows = [
-        (region, country.strip())
-        for region, countries in COUNTRIES_BY_REGION.items()
-        for country in countries.split(";")
-    ]
+    rows = [(region, country) for region in REGIONS for country in COUNTRIES_BY_REGION[region]]
     return small_table(spark, rows, ddl(TABLES["report_regions"]))
