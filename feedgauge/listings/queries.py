@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.defaults import REPORT_DATE
 from feedgauge.functions.dates import daily_window, monthly_window
-from feedgauge.listings import absences, histories, master
+from feedgauge.listings import absences, histories, master, panel
 from feedgauge.sources.stores import read_table, read_tables
+from feedgauge.storage.tables import replace_table
+from feedgauge.storage.workspace import new_folder
 
 
 def missing_instruments(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -50,3 +52,9 @@ def master_coverage_by_type(
     """The share of each instrument type that was priced at all in the year, and in which shards."""
     quotes, instruments = read_tables(spark, data_dir, "quotes", "instruments")
     return master.coverage_by_type(quotes, instruments, monthly_window(as_of))
+
+
+def weekday_price_panel(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Store each listing's close for every weekday of a year, carried for up to 15 days."""
+    prices = panel.price_panel(read_table(spark, data_dir, "quotes"), monthly_window(as_of))
+    return replace_table(prices, new_folder(spark, "panel"), "weekday_prices")

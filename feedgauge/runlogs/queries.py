@@ -1,8 +1,12 @@
 """Analyses of the run logs in the Parquet store in ``data_dir``."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgauge.runlogs import jobs, records, reliability, summaries, templates
+from feedgauge.defaults import REPORT_DATE
+from feedgauge.functions.dates import monthly_window
+from feedgauge.runlogs import jobs, records, reliability, schedules, summaries, templates
 from feedgauge.sources.stores import read_table, read_tables
 from feedgauge.storage.workspace import new_folder
 
@@ -40,5 +44,12 @@ def recurring_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each script's messages and their order, and flag the runs that depart from them."""
-    return templates.flag_runs(*read_tables(spark, data_dir, "log_files", "run_logs"))
+    """Store the logs' message templates, and score the runs by how far they depart from them."""
+    logs, lines = read_tables(spark, data_dir, "log_files", "run_logs")
+    return templates.flag_runs(logs, lines, output_dir=new_folder(spark, "logs"))
+
+
+def missed_runs(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The scheduled runs of the last year that left no log, with their job's nearest starts."""
+    planned, logs = read_tables(spark, data_dir, "job_schedules", "scheduled_logs")
+    return schedules.missed_runs(planned, logs, monthly_window(as_of))

@@ -13,6 +13,7 @@ from feedgauge.operators.sequences import nearest_value
 from feedgauge.runlogs import LINE_BLOCK
 from feedgauge.runlogs.records import parse_lines
 from feedgauge.runlogs.reliability import describe_runs
+from feedgauge.storage.tables import replace_table
 from feedgauge.storage.workspace import checkpoint, stash
 
 # A number, or a list of them, however long.
@@ -46,7 +47,11 @@ def learn_templates(
 
 
 def flag_runs(
-    logs: DataFrame, lines: DataFrame, warm_up_days: int = 14, rare_share: float = 0.02
+    logs: DataFrame,
+    lines: DataFrame,
+    warm_up_days: int = 14,
+    rare_share: float = 0.02,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Every run with its numbers of new, rare and out-of-order messages, and the first of them.
 
@@ -54,10 +59,18 @@ def flag_runs(
     for ``warm_up_days``. It is rare if under ``rare_share`` of the script's runs have it. A step
     from one template to the next is out of order if it is that rare among the runs that have the
     less common of the two.
+
+    ``score`` adds up how surprising a run's odd templates and steps are, in bits, so the highest
+    scores are the runs to read first. With ``output_dir``, the templates are stored there as
+    ``log_templates``, each with its numbers of runs and lines.
     """
     templates, events = learn_templates(lines)
     runs = describe_runs(logs).selectExpr("log_id", "coalesce(script, '') AS script", "started_at")
     steps = checkpoint(_steps(events).join(runs, "log_id"))
+    if output_dir:
+        uses = exprs("count(DISTINCT log_id) AS n_runs", "sum(n_lines) AS n_lines")
+        used = steps.groupBy("template_id").agg(*uses)
+        replace_table(templates.join(used, "template_id"), output_dir, "log_templates")
     findings = (
         _assess(steps, runs, warm_up_days, rare_share)
         .selectExpr("*", "IF(is_new OR is_rare OR is_misplaced, line_no, NULL) AS odd_line_no")
@@ -69,6 +82,8 @@ def flag_runs(
                 "bool_or(is_rare) AS is_rare",
                 "count_if(is_misplaced) AS n_misplaced",
                 "min(odd_line_no) AS odd_line_no",
+                """max(IF(is_new OR is_rare, template_bits, 0))
+                    + sum(IF(is_misplaced, step_bits, 0)) AS bits""",
             )
         )
         .groupBy("log_id")
@@ -79,6 +94,7 @@ def flag_runs(
                 "count_if(is_new) AS n_new_templates",
                 "count_if(is_rare) AS n_rare_templates",
                 "sum(n_misplaced) AS n_out_of_order",
+                "round(sum(bits), 3) AS score",
                 "min(odd_line_no) AS first_odd_line_no",
                 "min_by(template_id, odd_line_no) AS template_id",
             )
@@ -91,6 +107,7 @@ def flag_runs(
         "script",
         "started_at",
         *counts,
+        "coalesce(score, 0) AS score",
         "first_odd_line_no IS NOT NULL AS flagged",
         "first_odd_line_no",
         "template AS first_odd_template",
@@ -157,6 +174,8 @@ def _assess(steps: DataFrame, runs: DataFrame, warm_up_days: int, rare_share: fl
             f"n_with < {rare_share} * n_runs AS is_rare",
             f"""n_with_step < {rare_share} * least(n_with, n_with_previous)
                 AS is_misplaced""",
+            "log2(n_runs / n_with) AS template_bits",
+            "log2(least(n_with, n_with_previous) / n_with_step) AS step_bits",
         )
     )
     return lookup(steps.selectExpr("*", step_id), habits, ["step_id"]).selectExpr(

@@ -69,6 +69,8 @@ def write_awkward_store(folder: Path, seed: int = 1) -> str:
         log_files=logs,
         run_logs=log_lines,
         db_tables=[("quotes_v999x",), ("quotes_v0012",), ("Exchanges_v7",), ("countries_v",)],
+        job_schedules=_schedules(rng),
+        scheduled_logs=_scheduled_logs(rng),
     )
 
 
@@ -184,3 +186,26 @@ def _log_line(rng: random.Random) -> str:
     record = f"{time} - {rng.choice(MESSAGES)}"
     failure = f"{time} - db -ERROR - x ERROR: no. {rng.randrange(9)} ERROR: again "
     return rng.choices([record, failure, "", "  traceback", "ERROR", time], [20, 1, 2, 6, 1, 1])[0]
+
+
+def _schedules(rng: random.Random) -> list[tuple]:
+    choices = (
+        ["a", "a-jobs__x", "É "],
+        ["b", "x-jobs__b", "never"],
+        [None, "", "Mon Tue", "Sun,Sat", "lun mon"],
+        [None, None, 10, 31],
+        *[[None, date(2024, 3, 8), date(2024, 3, 12), date(2025, 1, 1)]] * 2,
+        [0, 150, 1439, 1500, -5],
+        [0, 1, 90, 3000, -1],
+    )
+    return [(number, *map(rng.choice, choices)) for number in range(150)]
+
+
+def _scheduled_logs(rng: random.Random) -> list[tuple]:
+    def path() -> str:
+        day = rng.choice(["20240309", "20240310", "20240311", "20230101", "20240230"])
+        time = rng.choice(["000000", "023000", "023101", "235900", "010000", "240000"])
+        job = rng.choice(["a-jobs__b", "a-jobs__x-jobs__b", "É -jobs__b", "A-jobs__b"])
+        return f"{rng.choice(['logs/x/', ''])}{day}-{time}-{job}{rng.choice(['.log', '.log.1'])}"
+
+    return [(number, path()) for number in range(150)]
