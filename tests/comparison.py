@@ -1,18 +1,21 @@
 """Comparing a query's result with what DuckDB computes from its SQL specification."""
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from feedgauge.schemas import TABLES
 from feedgauge.session import in_parallel
 from feedgauge.specifications import specification
 
-_UNWANTED_NODES = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
+_UNWANTED_NODES = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -22,19 +25,42 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """Collects the plan of every DataFrame that is checkpointed, written or fetched meanwhile."""
+    plans: list[str] = []
+
+    def recording(action: Callable) -> Callable:
+        def record(rows: DataFrame, *args, **kwargs):
+            plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+            return action(rows, *args, **kwargs)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "toArrow"):
+            patch.setattr(DataFrame, name, recording(getattr(DataFrame, name)))
+        patch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
+        yield plans
+
+
+def unwanted_nodes(plans: list[str]) -> list[str]:
+    return [node for node in _UNWANTED_NODES if any(node in plan for plan in plans)]
+
+
 def assert_meets_specification(
     query: Callable, stores: Mapping[str, tuple[SparkSession, str]]
 ) -> None:
-    """On each store, the result equals the SQL's and is planned without cross joins or Python."""
+    """On each store the result equals the SQL's, and no step has a cross join or runs Python."""
 
     def check(name: str) -> None:
         spark, data_dir = stores[name]
         result = query(spark, data_dir)
         assert_same_table(result.toArrow(), run_sql(specification(query), data_dir), name)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [node for node in _UNWANTED_NODES if node in plan], name
 
-    in_parallel(stores["sample"][0], check, stores)
+    with recorded_plans() as plans:
+        in_parallel(stores["sample"][0], check, stores)
+    assert unwanted_nodes(plans) == []
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table, label: str = "") -> None:

@@ -5,7 +5,8 @@ import pytest
 from feedgauge.registry import ready_made_queries
 from feedgauge.session import in_parallel
 from feedgauge.specifications import specification
-from tests.comparison import assert_meets_specification
+from feedgauge.storage.workspace import checkpoint, stash
+from tests.comparison import assert_meets_specification, recorded_plans, unwanted_nodes
 
 SPECIFIED = [query for query in ready_made_queries().values() if specification(query)]
 OPEN_ENDED = [query for query in ready_made_queries().values() if query not in SPECIFIED]
@@ -23,3 +24,10 @@ def test_open_ended_query_copes_with_awkward_and_empty_input(spark, stores, quer
     )
     assert awkward.schema.types == empty.schema.types
     assert awkward.num_rows > 0 and empty.num_rows == 0
+
+
+@pytest.mark.parametrize("materialise", [checkpoint, stash])
+def test_the_plan_check_sees_behind_stored_results(spark, materialise):
+    with recorded_plans() as plans:
+        materialise(spark.range(2).crossJoin(spark.range(2).toDF("other"))).collect()
+    assert unwanted_nodes(plans) == ["NestedLoopJoin"]
