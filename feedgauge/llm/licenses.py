@@ -84,10 +84,12 @@ def _is_legal(line: Column) -> Column:
 
 
 def _header_lines(lines: Column) -> Column:
-    """The legal lines, and any line between two of them, such as a wrapped version number."""
+    """The legal lines, and any line between two of them or that plainly continues one."""
 
     def belongs(own: Column, at: Column) -> Column:
-        return own.is_legal | F.get(lines, at - 1).is_legal & F.get(lines, at + 1).is_legal
+        before, after = F.get(lines, at - 1), F.get(lines, at + 1)
+        is_continued = before.line.rlike(r"(?i)(,|version)\s*$")
+        return own.is_legal | before.is_legal & (after.is_legal | is_continued)
 
     return F.filter(lines, belongs).line
 

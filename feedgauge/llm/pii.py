@@ -5,7 +5,7 @@ things as names after a title, street addresses, birth dates and numbers in nati
 """
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -34,7 +34,7 @@ BASE_KINDS = tuple(_BASE)
 _BYTES_AT_ONCE = 1 << 19
 # Longer lines are decoded as several chains. Features and spans still reach across the cuts.
 _LONGEST_CHAIN = 256
-_SPANS = pa.list_(pa.struct({"kind": "string", "start": "int32", "end": "int32", "is_base": "bool"}))
+_SPAN = pa.struct({"kind": "string", "start": "int32", "end": "int32", "is_base": "bool"})
 
 
 class Span(NamedTuple):
@@ -55,18 +55,23 @@ class Tagger:
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """For each text, its runs of tokens that have one label."""
-        tokens = self.tokeniser("\n".join(texts))
+        offsets = arrays.offsets_of([len(text) + 1 for text in texts]).tolist()
+        found: list[list[Span]] = [[] for _ in texts]
+        for first, stretch in _stretches("\n".join(texts)):
+            for kind, start, end in self._runs(stretch):
+                row = bisect_right(offsets, first + start) - 1
+                shift = first - offsets[row]
+                found[row].append(Span(kind, start + shift, end + shift, False))
+        return found
+
+    def _runs(self, text: str) -> Iterator[tuple[str, int, int]]:
+        tokens = self.tokeniser(text)
         labels = self.crf.decode(self.numbers.of(tokens), _chains(tokens.line_lengths))
         firsts = np.flatnonzero(arrays.run_heads(labels, tokens.slots - np.arange(len(labels))))
         lasts = np.append(firsts, len(labels))[1:] - 1
-        offsets = arrays.offsets_of([len(text) + 1 for text in texts])
-        found: list[list[Span]] = [[] for _ in texts]
         for run in np.flatnonzero(labels[firsts]):
-            start, end = tokens.starts[firsts[run]], tokens.ends[lasts[run]]
-            row = np.searchsorted(offsets, start, "right") - 1
             kind = self.kinds[labels[firsts[run]] - 1]
-            found[row].append(Span(kind, int(start - offsets[row]), int(end - offsets[row]), False))
-        return found
+            yield kind, int(tokens.starts[firsts[run]]), int(tokens.ends[lasts[run]])
 
 
 def train_tagger(examples: DataFrame, max_examples: int = 20_000) -> Tagger:
@@ -105,7 +110,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     @F.arrow_udf("array<struct<kind string, start int, end int, is_base boolean>>")
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array([spans for _, spans in _scan(texts, tagger)], _SPANS)
+        return pa.array([spans for _, spans in _scan(texts, tagger)], pa.list_(_SPAN))
 
     return docs.select("doc_id", find(text_or_empty()).alias("spans"))
 
@@ -163,6 +168,17 @@ def _is_valid(kind: str, value: str, is_base: bool) -> bool:
     return kind != "phone" or (8 if is_base else 7) <= len(digits) <= 15
 
 
+def _stretches(text: str) -> Iterator[tuple[int, str]]:
+    """A text in parts of bounded size with their offsets, cut between lines or else words."""
+    start = 0
+    while start < len(text):
+        end = limit = start + _BYTES_AT_ONCE
+        if limit < len(text):
+            end = text.rfind("\n", start, limit) + 1 or text.rfind(" ", start, limit) + 1 or limit
+        yield start, text[start:end]
+        start = end
+
+
 def _chains(line_lengths: np.ndarray) -> np.ndarray:
     n_chains = -(-line_lengths // _LONGEST_CHAIN)
     n_before = arrays.ranges(np.zeros_like(n_chains), n_chains) * _LONGEST_CHAIN

@@ -1,6 +1,6 @@
 """A global sort that gives equal keys one rank, even when one key fills many tasks."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.storage.workspace import stash
-
-Saver = Callable[[DataFrame], DataFrame]
+from feedgauge.storage.workspace import Saver, stash
 
 
 def in_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,7 +55,7 @@ def rank_ties(rows: DataFrame, keys: Sequence[str], save: Saver = stash) -> Data
 
 
 def _rank_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """A task's tied rows, ranked by the first row of their run, and its two ends with their keys."""
+    """A task's tied rows, ranked by their run's first row, and its two ends with their keys."""
     last = None
     for batch in batches:
         rows = batch if last is None else pa.concat_batches([last, batch])

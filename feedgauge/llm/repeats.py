@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm.anchors import repeated_segments
 from feedgauge.llm.documents import text_or_empty
-from feedgauge.llm.ranking import Saver, in_order, key_heads, rank_ties
-from feedgauge.storage.workspace import scratch, stash
+from feedgauge.llm.ranking import in_order, key_heads, rank_ties
+from feedgauge.storage.workspace import Saver, scratch, stash
 
 _BLOCK_BYTES = 1 << 16
 _DOCUMENT = ["doc_id", "version"]

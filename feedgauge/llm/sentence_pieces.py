@@ -125,7 +125,10 @@ def encode(docs: DataFrame, model: PieceModel, with_decoded: bool = False) -> Da
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
-    """``(doc_id, ids)`` back to ``(doc_id, text)``. Null lists and null ids decode to nothing."""
+    """``(doc_id, ids)`` back to ``(doc_id, text)``.
+
+    Null lists and null ids decode to nothing, and an id outside the vocabulary raises.
+    """
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -53,9 +53,9 @@ def without_repeats(texts: dict[int, str], window: int = 100) -> dict[int, tuple
 
 
 def secrets(text: str) -> list[tuple[str, int, int]]:
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    pattern = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     found = [
-        *(("assign", m) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 6),
+        *(("assign", m) for m in re.finditer(pattern, text, re.I | re.A) if len(m[2]) >= 6),
         *(("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20),
         *(("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24),
     ]

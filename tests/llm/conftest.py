@@ -25,7 +25,8 @@ def prose(seed: int, n_words: int = 120) -> str:
             return chance.choice(["the", "of", "and", "to", "in"])
         return "".join(chance.choices(_SYLLABLES, k=chance.randint(2, 4)))
 
-    return "".join(word() + chance.choices([" ", ". ", ".\n"], [30, 2, 1])[0] for _ in range(n_words))
+    gaps = [" ", ". ", ".\n"]
+    return "".join(word() + chance.choices(gaps, [30, 2, 1])[0] for _ in range(n_words))
 
 
 ODD_TEXTS = [

@@ -37,7 +37,8 @@ def test_viterbi_and_forward_backward_equal_enumeration():
         paths = np.array(list(product(range(3), repeat=len(emissions))))
         framed = np.pad(paths, ((0, 0), (1, 1)))
         moves = framed[:, :-1], framed[:, 1:]
-        odds = np.exp(emissions[range(len(emissions)), paths].sum(1) + crf.transitions[moves].sum(1))
+        scores = emissions[range(len(emissions)), paths].sum(1) + crf.transitions[moves].sum(1)
+        odds = np.exp(scores)
         best += paths[odds.argmax()].tolist()
         chances += [np.bincount(column, odds / odds.sum()) for column in paths.T]
         np.add.at(counts, moves, odds[:, None] / odds.sum())
@@ -78,6 +79,12 @@ def test_clean_and_odd_documents_are_left_alone(corpus, odd_rows, tagger):
     assert tagger.tag(["", " "]) == [[], []]
 
 
+def test_offsets_hold_in_a_line_that_is_tagged_in_several_stretches(tagger):
+    text = "plain words " * 100_000 + "ask Dr. Ada Quill about it"
+    _, (span,) = tagger.tag(["first", text])
+    assert text[span.start : span.end] == "Ada Quill"
+
+
 def test_without_examples_only_base_spans_are_found(spark, corpus):
     untrained = train_tagger(starter_examples(spark, 0))
     (row,) = find_personal_data(corpus([(1, "Dr. Ada Quill, a@b.org")]), untrained).collect()
