@@ -1,4 +1,4 @@
-"""What has been taken from each delivered file, so that a file which changes is not lost or doubled.
+"""What has been taken from each delivered file, so that a change loses and doubles nothing.
 
 Each time a file is opened adds an entry with its ``revision``, its last line and a digest of the
 lines before that. When the revision differs later, the digest tells whether the file only grew.

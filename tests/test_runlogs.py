@@ -1,8 +1,9 @@
 """Log analyses on hand-written logs. Every line is made up for the tests."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
-from feedgauge.runlogs import jobs, records, summaries, templates
+from feedgauge.functions.dates import Period
+from feedgauge.runlogs import jobs, records, schedules, summaries, templates
 from tests.builders import frame, rows_of
 
 
@@ -54,16 +55,33 @@ def test_templates_mask_numbers_and_the_words_that_vary(spark):
     assert events.count() == len(messages)
 
 
-def test_runs_with_new_or_reordered_messages_are_flagged(spark):
+def test_runs_with_new_or_reordered_messages_are_flagged(spark, tmp_path):
     usual = ["opened the source", "read 5 rows", "wrote a report"]
     runs = {log_id: usual for log_id in range(100)}
     runs |= {50: [*usual, "disk is on fire"], 60: usual[::-1], 70: []}
     logs = [(n, f"{datetime(2024, 1, 1) + timedelta(n):%Y%m%d-%H%M%S}-s__job.log") for n in runs]
     lines = [(n, at, record(text)) for n, texts in runs.items() for at, text in enumerate(texts)]
 
-    tagged = templates.flag_runs(frame(spark, "log_files", logs), frame(spark, "run_logs", lines))
+    tables = frame(spark, "log_files", logs), frame(spark, "run_logs", lines)
+    tagged = templates.flag_runs(*tables, output_dir=str(tmp_path))
 
     assert tagged.count() == len(runs)
     columns = ["log_id", "n_new_templates", "n_out_of_order", "first_odd_line_no"]
     # All three messages of the reversed run are misplaced: no other run begins as it does.
     assert rows_of(tagged.where("flagged"), *columns) == [(50, 1, 0, 3), (60, 0, 3, 0)]
+    # One run in a hundred is a surprise of 6.644 bits.
+    scores = dict(rows_of(tagged.where("score > 0"), "log_id", "score"))
+    assert list(scores) == [50, 60] and scores[60] > scores[50] == 6.644
+    stored = spark.read.parquet(f"{tmp_path}/log_templates")
+    assert rows_of(stored, "n_runs") == [(1,), (99,), (99,), (99,)]
+
+
+def test_a_run_is_missed_one_second_beyond_its_grace(spark):
+    planned = [(1, "s", "daily", "Mon,Tue Wed", None, None, None, 5, 10)]
+    names = ["20240602-235500", "20240604-001501", "20240605-001500", "20240604-240000"]
+    logs = [(n, f"logs/{name}-s-jobs__daily.log") for n, name in enumerate(names)]
+    tables = frame(spark, "job_schedules", planned), frame(spark, "scheduled_logs", logs)
+    missed = schedules.missed_runs(*tables, Period(date(2024, 6, 2), date(2024, 6, 8)))
+    assert rows_of(missed, "due_at", "previous_run_at", "next_run_at") == [
+        (datetime(2024, 6, 4, 0, 5), datetime(2024, 6, 2, 23, 55), datetime(2024, 6, 4, 0, 15, 1))
+    ]
