@@ -55,6 +55,7 @@ def reconcile(landing: Landing, quotes: DataFrame) -> DataFrame:
 
 def _last_lines(landing: Landing) -> DataFrame:
     files = landing.open(deliveries(landing, QUOTE_PREFIX))
-    lines = keyed_quotes(files.valid(QUOTE_LAYOUT, carry=["data_path", "file_ctime"]))
+    valid = files.valid(QUOTE_LAYOUT, carry=["data_path", "file_ctime"])
+    lines = keyed_quotes(valid.where("asset_class IS NOT NULL"))
     last = f"max(struct(file_ctime, file_id, line_no, {', '.join(_PRICES)})) AS sent"
     return lines.groupBy(*reversed(LISTING), "quote_date", "data_path").agg(F.expr(last))
