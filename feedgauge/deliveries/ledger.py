@@ -80,13 +80,12 @@ def new_entries(files: DataFrame, lines: DataFrame, verdict: str, day: str) -> D
             f"min({day}) AS first_date",
             f"max({day}) AS last_date",
             f"bit_xor({_LINE_HASH}) AS all_lines",
-            "max(line_no) AS line_no",
+            f"max_by(struct(line_no, line, {is_loaded}), line_no) AS ending",
             "bool_or(is_rewritten) AS is_rewritten",
         )
     )
-    ends = lines.selectExpr("file_id", "line_no", "line", is_loaded)
     return (
-        files.join(lookup(ends, totals, ["file_id", "line_no"]).distinct(), "file_id", "left")
+        files.join(totals.select("*", "ending.*"), "file_id", "left")
         .fillna(0, ["n_lines", "n_accepted", "n_quarantined"])
         .selectExpr(
             "file_id",
@@ -96,6 +95,6 @@ def new_entries(files: DataFrame, lines: DataFrame, verdict: str, day: str) -> D
             "coalesce(before.take_no, 0) + 1 AS take_no",
             "revision",
             f"IF(is_rewritten, before.digest, all_lines ^ {_LINE_HASH}) AS digest",
-            "IF(is_rewritten, before.last, struct(line_no, line, is_loaded)) AS last",
+            "IF(is_rewritten, before.last, ending) AS last",
         )
     )

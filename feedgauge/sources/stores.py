@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from feedgauge.functions.pricing import fields_read_for
 from feedgauge.functions.sql import is_in, literal
 from feedgauge.operators.frames import stack
-from feedgauge.schemas import CONTINENTS, SHARD, TABLES, ddl
+from feedgauge.schemas import CONTINENTS, SHARD, TABLES
 from feedgauge.sources.databases import SqlSource
 from feedgauge.sources.parquet_files import read_requiring
 from feedgauge.storage.filesystem import FileSystem, escape_glob
