@@ -21,7 +21,7 @@ from feedgauge.llm.token_ids import ID_BYTES, TextEncoder
 from feedgauge.operators.frames import shuffle_width
 from feedgauge.storage.workspace import stash
 
-_BYTES_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 4 << 20
 _PACKINGS = (
     "shard int, island int, sizes array<int>, packing array<int>, place int, n_bins long, "
     "evenness long"
@@ -57,7 +57,7 @@ def cut_pieces(
         for batch in batches:
             encoder = encoder or TextEncoder(definition)
             for part in arrays.text_portions(batch["text"], _BYTES_AT_ONCE):
-                encoded = encoder.encode(batch["text"][part].to_pylist())
+                encoded = encoder.encode(batch["text"][part])
                 n_ids = np.array([len(ids) // ID_BYTES + 1 for ids in encoded])
                 n_pieces = -(-n_ids // capacity)
                 rows = np.repeat(np.arange(len(encoded)), n_pieces)
@@ -74,7 +74,7 @@ def cut_pieces(
                     }
                 )
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 

@@ -1,55 +1,94 @@
 """Encoding with a ``tokenizers`` vocabulary, asking the library about each distinct word once."""
 
-from itertools import chain
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from feedgauge.llm.arrays import binary_array
+from feedgauge.llm import arrays
 
 ID_BYTES = 4
 
 _MAX_CACHED_BYTES = 160 << 20
-_BYTES_PER_ENTRY = 150
-_WORDS_PER_CALL = 500
+_BYTES_PER_ENTRY = 160
+_WORDS_PER_CALL = 100
+_PROBE = " Two  words,\n\tand 2 more. It's e.g. this... "
 
 
 class TextEncoder:
-    """Turns UTF-8 texts into ids, as little-endian unsigned 32-bit integers.
+    """Turns texts into ids, as little-endian unsigned 32-bit integers.
 
-    If the tokenizer drops white space, a text's ids are those of its words, which are remembered
-    up to a fixed size. Any other tokenizer is given whole texts.
+    If the tokenizer drops white space and parts words from punctuation, a text's ids are those of
+    its words, which are remembered up to a fixed size. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = b" Two  words,\n\tand 2 more "
-        self._is_by_word = self._whole(probe) == b"".join(self._each(probe.split()))
-        self._known: dict[bytes, bytes] = {}
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self._known: dict[str, bytes] = {}
         self._n_cached_bytes = 0
+        self._is_by_word = self._by_word(pa.array([_PROBE])) == [self._ids(_PROBE).tobytes()]
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        if not self._is_by_word:
-            return [self._whole(text) for text in texts]
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        if self._is_by_word:
+            return self._by_word(texts)
+        return [self._ids(text).tobytes() for text in texts.to_pylist()]
+
+    def _by_word(self, texts: pa.Array) -> list[bytes]:
         if self._n_cached_bytes > _MAX_CACHED_BYTES:
             self._known, self._n_cached_bytes = {}, 0
-        words = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(words)).difference(self._known))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            encoded = self._each(some)
+        words, text_offsets = _split_words(texts)
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        new = [word for word in distinct if word not in self._known]
+        self._learn([word for word in new if word.isalpha()], self._together)
+        self._learn([word for word in new if not word.isalpha()], self._apart)
+        encoded = pa.array(list(map(self._known.__getitem__, distinct)), pa.binary())
+        by_text = arrays.list_array(encoded.take(words.indices), text_offsets)
+        return pc.binary_join(by_text, b"").to_pylist()
+
+    def _learn(self, words: list[str], encode: Callable) -> None:
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            ids, offsets = encode(some)
+            encoded = arrays.binary_array(ids, offsets * ID_BYTES).to_numpy(zero_copy_only=False)
             self._known.update(zip(some, encoded, strict=True))
-            self._n_cached_bytes += sum(map(len, some + encoded)) + _BYTES_PER_ENTRY * len(some)
-        return [b"".join(map(self._known.__getitem__, own)) for own in words]
+            self._n_cached_bytes += ids.nbytes + sum(map(len, some)) + _BYTES_PER_ENTRY * len(some)
 
-    def _whole(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, "<u4").tobytes()
+    def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_apart`` at half the cost, if each word turns out to have one word-ending id."""
+        ids = self._ids(" ".join(words))
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return (ids, np.append(0, ends)) if len(ends) == len(words) else self._apart(words)
 
-    def _each(self, words: list[bytes]) -> list[bytes]:
-        decoded = b" ".join(words).decode(errors="replace").split(" ")
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
+    def _apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words end to end, and the offsets that part them."""
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return binary_array(np.array(encoding.ids, "<u4"), offsets * ID_BYTES).to_pylist()
+        return np.array(encoding.ids, "<u4"), offsets
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
+
+
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Texts cut at ASCII white space, and between a letter and a full stop or comma after it."""
+    data, offsets = arrays.flat_bytes(texts)
+    is_space = (data == ord(" ")) | (data - ord("\t") < 5)
+    is_letter = (data | 0x20) - ord("a") < 26
+    is_stop = (data == ord(".")) | (data == ord(","))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_space[:-1] & ~is_space[1:] | is_letter[:-1] & is_stop[1:]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pc.ascii_rtrim_whitespace(arrays.binary_array(data, cuts).view(pa.string()))
+    return words, np.searchsorted(cuts, offsets)

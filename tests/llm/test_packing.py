@@ -1,12 +1,16 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from feedgauge.llm.grouping_search import Island, fewest_bins
 from feedgauge.llm.packing import Search, cut_pieces, pack, sequences
 from feedgauge.llm.queries import PACKING_TOKENIZER, tokenizer_file
+from feedgauge.llm.token_ids import TextEncoder
 from feedgauge.sources.local import small_table
 from tests.llm.conftest import as_rows, in_any_order
 
@@ -42,6 +46,22 @@ def test_pieces_hold_the_librarys_ids(corpus, odd_rows, name):
     assert as_rows(cut_pieces(corpus(rows), tokenizer_file(name))) == in_any_order(expected)
 
 
+def test_any_text_is_encoded_by_word_as_the_library_does_whole():
+    library = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
+    encoder = TextEncoder(library.to_str())
+    tricky = [*"aS.,' \n\x0bİΣé\u0301\xa07", "'ll", "word", "<|endoftext|>"]
+    fragments = st.lists(st.sampled_from(tricky) | st.text(max_size=2), max_size=15)
+
+    @settings(deadline=None, max_examples=400)
+    @given(st.lists(fragments.map("".join), min_size=1, max_size=3))
+    def check(texts):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))] == [
+            library.encode(text, add_special_tokens=False).ids for text in texts
+        ]
+
+    check()
+
+
 def test_every_piece_lies_in_its_sequence_at_its_offset(corpus, odd_rows):
     pieces = cut_pieces(corpus(odd_rows), tokenizer_file(PACKING_TOKENIZER), capacity=512)
     packed = pack(pieces.selectExpr("*", "1 AS shard", "'old' AS offset"), 512).cache()
