@@ -23,7 +23,7 @@ _TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
 # Word stems that mark a line as legal wording.
 _LEGAL_STEMS = (
     *("licens", "licenc", "copyright", "rights", "warrant", "permission", "permit", "distribut"),
-    *("public domain", "free software", "conditions", "disclaimer", "endorse"),
+    *("public domain", "free software", "conditions", "disclaimer", "endorse", "unencumbered"),
 )
 
 
