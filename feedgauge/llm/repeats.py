@@ -99,27 +99,35 @@ def _blocks(keyed: DataFrame, window: int) -> DataFrame:
 
 def _suspect_segments(blocks: DataFrame, window: int, save: Saver) -> DataFrame:
     """Numbered segments that may hold repeats. Copies of an earlier segment have no ``bytes``."""
-    wanted = save(
-        repeated_segments(blocks, window)
-        .groupBy(*_BLOCK)
-        .agg(F.expr("collect_set(struct(start, length, lead, anchor)) AS segments"))
-    )
-    segments = save(
-        blocks.join(wanted, _BLOCK)
-        .withColumn("copy", F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("block")))
-        .where("copy = 1")
-        .selectExpr(*_BLOCK, "bytes", "inline(sort_array(segments))")
-        .selectExpr(
-            *("doc_id", "version", "block + start AS start", "length", "lead", "anchor"),
-            "substring(bytes, start + 1, length) AS bytes",
+    with scratch(blocks.sparkSession) as briefly:
+        segments = _with_bytes(repeated_segments(blocks, window), blocks, briefly)
+        return save(
+            in_order(segments, ["anchor", "bytes"])
+            .mapInArrow(_collapse_copies, segments.schema)
+            .drop("anchor")
+            .withColumn("segment", F.monotonically_increasing_id())
+        )
+
+
+def _with_bytes(segments: DataFrame, blocks: DataFrame, save: Saver) -> DataFrame:
+    """Segments with their bytes, and their start in the document rather than in the block."""
+    with scratch(blocks.sparkSession) as briefly:
+        # A block's segments come from all over, so nothing is gained by combining them first.
+        wanted = briefly(
+            segments.repartition(*_BLOCK)
+            .groupBy(*_BLOCK)
+            .agg(F.expr("sort_array(collect_set(struct(start, length, lead, anchor))) AS segments"))
+        )
+        return save(
+            blocks.join(wanted, _BLOCK)
+            .withColumn("copy", F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("block")))
+            .where("copy = 1")
+            .selectExpr(*_BLOCK, "bytes", "inline(segments)")
+            .selectExpr(
+                *("doc_id", "version", "block + start AS start", "length", "lead", "anchor"),
+                "substring(bytes, start + 1, length) AS bytes",
+            )
         )
-    )
-    return save(
-        in_order(segments, ["anchor", "bytes"])
-        .mapInArrow(_collapse_copies, segments.schema)
-        .drop("anchor")
-        .withColumn("segment", F.monotonically_increasing_id())
-    )
 
 
 def _collapse_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
