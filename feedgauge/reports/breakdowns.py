@@ -12,6 +12,7 @@ from feedgauge.operators.lookup import lookup
 from feedgauge.plans.exchanges import exchange_countries, exchange_labels
 from feedgauge.plans.quotes import listing_months, of_listed_type, priced_quotes
 from feedgauge.schemas import FEED, LISTING
+from feedgauge.storage.workspace import checkpoint
 
 # Why the monthly report counts an instrument, from the narrowest rule to the widest.
 MONTHLY_REASONS = ("n_daily", "n_weekend", "n_best_pair", "n_equity_shard")
@@ -28,15 +29,23 @@ def geographic_rollup(
     )
     world = ["asset_class", "month"]
     country = [*world, "region", "country"]
+    listed = checkpoint(listing_months(priced_quotes(quotes)))
+
+    def per_level(rows: DataFrame, count: str) -> DataFrame:
+        return rows.groupingSets([country, [*world, "region"], world], *country).agg(F.expr(count))
+
+    # Exchanges are counted from their few rows, so that listings are expanded only by level.
+    instruments = per_level(
+        lookup(listed, places, ["exchange_code"]), "count(DISTINCT instrument_id) AS n_instruments"
+    )
+    active = per_level(
+        listed.select(*FEED, "month").distinct().join(places, "exchange_code"),
+        "count(DISTINCT exchange_code) AS n_exchanges",
+    )
     return (
-        lookup(listing_months(priced_quotes(quotes)), places, ["exchange_code"])
-        .groupingSets([country, [*world, "region"], world], *country)
-        .agg(
-            *exprs(
-                "count(DISTINCT instrument_id) AS n_instruments",
-                "count(DISTINCT exchange_code) AS n_exchanges",
-            )
-        )
+        instruments.unionByName(active, allowMissingColumns=True)
+        .groupBy(*country)
+        .agg(*exprs("max(n_instruments) AS n_instruments", "max(n_exchanges) AS n_exchanges"))
         .selectExpr(
             *world,
             """CASE WHEN region IS NULL THEN 'world' WHEN country IS NULL THEN 'region'
