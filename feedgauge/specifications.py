@@ -12,6 +12,8 @@ from importlib.resources import files
 def specification(query: Callable) -> str | None:
     """A query function's self-contained SQL over the store's tables; None if it has none."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     source = files(package) / "sql" / f"{query.__name__}.sql"
     return self_contained(source.read_text(encoding="utf-8")) if source.is_file() else None
 
