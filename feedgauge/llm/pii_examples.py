@@ -46,6 +46,7 @@ _PATTERNS = {
         "{#|##|###|####|######|##.##|#,###|##:##|####-####|(####)|$##}{|| ^| ^ ^}",
         "{order|invoice|ISBN|id} {########|##########|###-#-##-######-#}",
         "{the|The|in|of|*,|*.|^.} {^ ^|^ ^ ^|^. ^|^. ^. ^|^ ^ ^ ^ ^}",
+        "{Is|As|It|In|Of|On|No|My|De|Es|Er|Il|La|Her|Des}{.|.|,|} {^|^ ^}",
         '{key = "|commit |}{%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%|%%%%%%%%}{"|}',
         "{https://*.com/*|www.*.org|*.txt|@*|*_*(*)|*-*|*!!|*&&&|*$$$|(*)|*: *}",
         "{name|dear|born|call|phone|card|street|road|drive|The name is|signed by} {*|the *}",

@@ -66,6 +66,8 @@ def test_the_tagger_adds_what_the_patterns_miss(corpus, tagger):
         "from 10.0.0.7 as jo.81@mail.example.com\nok": "from [IP] as [EMAIL]\nok",
         "paid with 4111111111111111@example.com": "paid with [EMAIL]",
         "not 4111111111111112 nor 999.1.1.1 in version 2.0.": None,
+        "call +1 (555) 010-4478 190.137.223.204 now": "call [PHONE] [IP] now",
+        "Is. Whether, it ends": None,
         "Released under the Apache License on 2020-01-02": None,
     }
     masked = mask_personal_data(corpus(enumerate(texts)), tagger).sort("doc_id").collect()
