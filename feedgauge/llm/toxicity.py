@@ -30,8 +30,8 @@ _BYTES_AT_ONCE = 1 << 20
 
 # A beginning is typical of a class if it is this many times as frequent there as in the other,
 # and the log-likelihood ratio of that difference is beyond what chance gives.
-_MIN_CONTRAST = 25
-_MIN_EVIDENCE = 10
+_MIN_CONTRAST = 12
+_MIN_EVIDENCE = 8
 
 
 @dataclass(frozen=True)
