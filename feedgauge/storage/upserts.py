@@ -80,8 +80,8 @@ class UpsertTable:
     def upsert(self, batch: str, changes: DataFrame) -> None:
         """Merge rows in, unless a batch of this name was merged before."""
         if not self.has(batch):
-            stored = self.nearby(changes).alias("own")
-            touched = stored.join(changes.alias("other"), self._same_key(), "left_semi")
+            keys = changes.select(*self._keys).distinct().alias("other")
+            touched = self.nearby(changes).alias("own").join(keys, self._same_key(), "left_semi")
             self.put(batch, self._combine(touched.unionByName(changes)))
 
     def put(self, batch: str, rows: DataFrame) -> None:

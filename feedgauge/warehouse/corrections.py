@@ -42,6 +42,10 @@ class CurrentQuotes:
     def quarantine(self) -> DataFrame:
         return self._rejects.read("unkeyed_quotes", ddl(_COLUMNS))
 
+    def compact(self) -> None:
+        """Fold all merges into one set of files, which makes reading a plain scan again."""
+        self._table.compact()
+
     def merge(self, quotes: DataFrame) -> None:
         """Merge quotes in, writing only their own keys. Rows merged before change nothing."""
         batch = uuid.uuid4().hex

@@ -200,6 +200,8 @@ def test_ten_corrections_in_ten_months_write_ten_rows(spark, tmp_path):
     assert stored < data_files(tmp_path) and rows_written(tmp_path, since=stored) == 10
     by_load = current.read().groupBy("date_loading").count()
     assert rows_of(by_load) == [(None, 4_990), (date(2024, 6, 5), 10)]
+    current.compact()
+    assert spark.read.parquet(f"{tmp_path}/current_quotes").count() == 5_000
 
 
 def test_storage_types_follow_text_lengths_and_the_statement_runs(spark, tmp_path):
