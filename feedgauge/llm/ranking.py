@@ -56,7 +56,7 @@ def rank_ties(rows: DataFrame, keys: Sequence[str], save: Saver = stash) -> Data
 
 def _rank_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """A task's tied rows, ranked by their run's first row, and its two ends with their keys."""
-    last = None
+    last, n_done = None, 0
     for batch in batches:
         rows = batch if last is None else pa.concat_batches([last, batch])
         is_head = key_heads(rows, keys)
@@ -64,9 +64,9 @@ def _rank_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterat
         is_tied = (rank != rows["row"].to_numpy()) | np.append(~is_head[1:], False)
         rows = _replace(rows, {"rank": rank, "is_tied": is_tied})
 
-        is_start = np.zeros(len(rows) - 1, bool)
-        is_start[:1] = last is None
         rows, last = rows[:-1], rows[-1:]
+        is_start = n_done + np.arange(len(rows)) == 0
+        n_done += len(rows)
         rows = _replace(rows, {key: pc.if_else(is_start, rows[key], None) for key in keys})
         yield rows.filter(is_tied[:-1] | is_start)
     if last is not None:

@@ -49,7 +49,9 @@ def test_texts_stay_valid_and_odd_rows_have_their_defined_result(corpus):
     assert as_rows(cleaned.select("doc_id", "text")) == in_any_order(expected)
 
 
-def test_a_hot_key_has_one_rank_across_tasks(spark, many_boundaries):
+@pytest.mark.parametrize("batch_size", ["1", "37"])
+def test_a_hot_key_has_one_rank_across_tasks(spark, many_boundaries, set_conf, batch_size):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", batch_size)
     rows = spark.range(900).selectExpr("IF(id % 3 = 0, 400, id DIV 2) AS key", "id")
     ranked = sorted(rank_ties(rows, ["key"]).collect(), key=lambda row: (row.rank, row.id))
     groups: dict[int, list] = {}
