@@ -68,7 +68,8 @@ def untaken(lines: DataFrame, files: DataFrame) -> DataFrame:
 def new_entries(files: DataFrame, lines: DataFrame, verdict: str, day: str) -> DataFrame:
     """The entries for pending files and their ``untaken`` lines. ``verdict`` and ``day`` are SQL.
 
-    A rewritten file keeps its earlier digest, so that it stays refused if it changes again.
+    A rewritten or emptied file keeps its earlier digest, so that it is taken up again only once
+    the loaded lines are back in their places.
     """
     day = f"IF(is_new AND fault IS NULL, CAST({day} AS date), NULL)"
     is_loaded = f"coalesce(fault = '{CHANGED}', true) AS is_loaded"
@@ -94,7 +95,7 @@ def new_entries(files: DataFrame, lines: DataFrame, verdict: str, day: str) -> D
             *("n_lines", "n_accepted", "n_quarantined", "first_date", "last_date"),
             "coalesce(before.take_no, 0) + 1 AS take_no",
             "revision",
-            f"IF(is_rewritten, before.digest, all_lines ^ {_LINE_HASH}) AS digest",
-            "IF(is_rewritten, before.last, ending) AS last",
+            f"IF(NOT is_rewritten, all_lines ^ {_LINE_HASH}, before.digest) AS digest",
+            "IF(NOT is_rewritten, ending, before.last) AS last",
         )
     )

@@ -81,9 +81,13 @@ def test_a_query_is_listed_and_stored(sample_store, tmp_path, capsys):
 
 def test_an_extract_comes_from_the_configured_source(spark, tmp_path):
     spark.range(3).createOrReplaceTempView("numbers")
-    (tmp_path / "source.json").write_text(json.dumps({}))
-    run("extract", "numbers", "--database", tmp_path / "source.json", "--output", tmp_path)
-    assert spark.read.csv(f"{tmp_path}/numbers.csv", header=True).count() == 3
+    (tmp_path / "source.json").write_text(json.dumps({"table_names": {"countries": "numbers"}}))
+    options = ["--database", tmp_path / "source.json", "--output", tmp_path]
+    for name in ("numbers", "countries"):
+        run("extract", name, *options)
+        assert spark.read.csv(f"{tmp_path}/{name}.csv", header=True).count() == 3
+    with pytest.raises(SystemExit, match="continents"):
+        run("daily", *options, "--allow-missing-shards")
 
 
 def test_a_watch_stops_once_it_has_caught_up(tmp_path):

@@ -309,6 +309,7 @@ def test_a_file_that_changes_is_completed_or_refused_but_never_doubled(spark, su
     one, two, three, four = map(line_for, range(1, 5))
     assert load(one, two[:20]) == [1]
     assert load(one, two, three) == [1, 2, 3]
+    assert load() == [1, 2, 3]
     assert load(one, two, three) == [1, 2, 3]
     assert load(one, two, f"{three}7", four) == [1, 2, 3, 4]
     assert load(four, one, two, f"{three}7", four) == [1, 2, 3, 4]

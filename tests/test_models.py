@@ -105,6 +105,15 @@ def test_lapsed_listings_rank_above_surviving_ones(spark, sample_store):
     assert risks.risk.between(0, 1).all() and pairs_won / (n_lapsed * n_surviving) > 0.8
 
 
+def test_history_of_any_age_trains_the_lapse_model(spark):
+    cutoff = date(2024, 5, 5)
+    # The only examples are two years old, and three of the four lapsed.
+    old = [(2, 720), (2, 690), (3, 720), (4, 720)]
+    rows = [quote(cutoff - timedelta(age), instrument) for instrument, age in [(1, 0), *old]]
+    ((risk,),) = rows_of(lapses.lapse_risks(frame(spark, "quotes", rows), cutoff), "risk")
+    assert 0.6 < risk < 0.8
+
+
 def test_a_daily_listing_gone_quiet_is_riskier_than_a_weekly_one(spark):
     cutoff = date(2024, 5, 5)
 

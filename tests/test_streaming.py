@@ -75,7 +75,7 @@ def test_late_and_repeated_quotes_raise_a_past_day_once(spark, tmp_path, interru
 
 
 @pytest.mark.parametrize(
-    "failure", [(UpsertTable, "upsert"), (FileSystem, "write_text", marks_batch_merged)]
+    "failure", [(UpsertTable, "put"), (FileSystem, "write_text", marks_batch_merged)]
 )
 def test_each_listing_is_announced_once(spark, tmp_path, interrupt, failure):
     job, inbox = quote_jobs.ListingRegistry(spark, str(tmp_path)), Inbox(tmp_path, "quotes")
