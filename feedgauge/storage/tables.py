@@ -40,9 +40,22 @@ UNPARTITIONED = Partitioning()
 
 
 def replace_partitions(rows: DataFrame, path: str, partitioning: Partitioning) -> None:
-    """Replace the partitions that ``rows`` has values for and leave the others as they are."""
-    writer = partitioning.writer(rows).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
+    """Replace the partitions that ``rows`` has values for and leave the others as they are.
+
+    All are written aside before the first is swapped in, and earlier ones move to ``_replaced``.
+    After a failure among the swaps, each partition is whole, and running again finishes the rest.
+    """
+    if not partitioning.folders:
+        raise ValueError("Only a partitioned table has partitions to replace")
+    files = FileSystem(rows.sparkSession, path)
+    with files.staging(path) as staged:
+        partitioning.writer(rows).parquet(staged)
+        written = map("/".join, files.descendants(staged, len(partitioning.folders)))
+
+        def swap_in(partition: str) -> None:
+            files.swap(f"{staged}/{partition}", f"{path}/{partition}")
+
+        in_parallel(rows.sparkSession, swap_in, written)
 
 
 @contextmanager

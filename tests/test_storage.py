@@ -109,6 +109,28 @@ def test_a_swap_that_was_cut_short_leaves_the_earlier_table_readable(spark, tmp_
     assert store.table("t").count() == 3 and (tmp_path / "t").exists()
 
 
+def test_replaced_partitions_are_kept_and_a_failed_swap_loses_none(spark, tmp_path, interrupt):
+    def replace(rows):
+        table = small_table(spark, rows, SCHEMA)
+        tables.replace_partitions(table, str(tmp_path), Partitioning(["part"]))
+
+    def stored():
+        return rows_of(tables.read_or_empty(spark, str(tmp_path), SCHEMA))
+
+    first = [(1, 1, 1), (2, 1, 2), (3, 1, None)]
+    replace(first)
+    interrupt(FileSystem, "publish")
+    with pytest.raises(Interrupted):
+        replace([(4, 2, 2)])
+    replace([])
+    assert stored() == first
+
+    replace([(4, 2, 2), (5, 2, None), (6, 2, 3)])
+    assert stored() == [(1, 1, 1), (4, 2, 2), (5, 2, None), (6, 2, 3)]
+    (earlier,) = tmp_path.glob("_replaced/part=2-*/*.parquet")
+    assert rows_of(spark.read.parquet(str(earlier)), "key", "n") == [(2, 1)]
+
+
 @pytest.mark.parametrize(
     ("taken", "expected"),
     [
