@@ -45,14 +45,13 @@ def summarise_runs(
     """The end-of-run notice of every log: status, first failure, duration, errors and tail."""
     name = log_name("log_path")
     return (
-        logs.join(run_totals(lines), "log_id", "left")
-        .join(_errors(lines, failure_marker, digest_skips), "log_id", "left")
+        logs.join(_outcomes(lines, failure_marker, digest_skips), "log_id", "left")
         .join(_tails(lines, tail_lines), "log_id", "left")
         .selectExpr(
             "log_id",
             "IF(failure IS NULL, 'SUCCESS', 'ERROR') AS status",
             f"{literal(subject_prefix)} || ': ' || lower(status || ' - ' || {name}) AS subject",
-            f"coalesce(failure.details, 'SUCCESS - ' || {name}) AS details",
+            f"coalesce(failure, 'SUCCESS - ' || {name}) AS details",
             "elapsed_seconds",
             "coalesce(n_lines, 0) AS n_lines",
             "coalesce(digest, '') AS digest",
@@ -77,19 +76,28 @@ def error_signatures(lines: DataFrame) -> DataFrame:
     return ranked.select("signature", "n_lines", "n_logs", "error_rank", "example")
 
 
-def _errors(lines: DataFrame, marker: str, digest_skips: int) -> DataFrame:
-    fails = marks_failure("line", marker)
-    failure = f"IF({fails}, struct(line_no, {failure_details('line', marker)} AS details), NULL)"
+def _outcomes(lines: DataFrame, marker: str, digest_skips: int) -> DataFrame:
+    """Totals and errors in one scan: a log's ordinary lines collapse to one row in each task."""
+    details = f"IF({marks_failure('line', marker)}, {failure_details('line', marker)}, NULL)"
     message = f"IF({mentions_error('line')}, {digest_text('line', digest_skips)}, NULL)"
     return (
-        lines.where(f"{mentions_error('line')} OR {fails}")
-        .groupBy("log_id", F.expr(f"{message} AS message"))
-        .agg(F.expr(f"min({failure}) AS failure"))
+        lines.selectExpr("*", f"{line_time('line')} AS logged_at")
+        .groupBy("log_id", *exprs(f"{message} AS message", f"{details} AS details"))
+        .agg(
+            *exprs(
+                "count(*) AS n_lines",
+                "min(line_no) AS line_no",
+                "min(logged_at) AS first_at",
+                "max(logged_at) AS last_at",
+            )
+        )
         .groupBy("log_id")
         .agg(
             *exprs(
-                "min(failure) AS failure",
-                r"array_join(sort_array(collect_list(message)), '\n') AS digest",
+                "sum(n_lines) AS n_lines",
+                "CAST(max(last_at) - min(first_at) AS bigint) AS elapsed_seconds",
+                "min(IF(details IS NULL, NULL, struct(line_no, details))).details AS failure",
+                r"array_join(sort_array(collect_set(message)), '\n') AS digest",
             )
         )
     )

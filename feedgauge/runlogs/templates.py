@@ -119,7 +119,8 @@ def _generalise(shapes: DataFrame, least_variants: int) -> DataFrame:
 
     A template's words are hashed with their positions and combined by XOR, so taking one word out
     of the hash is one more XOR. Templates that differ in one word then meet in a grouping,
-    unpaired. The first word, which names the logger and level, always stays.
+    unpaired. The first word, which names the logger and level, always stays. A template that would
+    be left with nothing else is not changed, since it would hide every new message of its length.
     """
     shapes = shapes.selectExpr("shape_id", "split(template, ' ') AS words")
     hashes = "transform(words, (word, position) -> xxhash64(position, word))"
@@ -137,8 +138,11 @@ def _generalise(shapes: DataFrame, least_variants: int) -> DataFrame:
         .agg(F.expr("collect_list(position) AS positions"))
     )
     masked = f"transform(words, (word, n) -> IF(array_contains(positions, n), '{_ANY_WORD}', word))"
-    return shapes.join(variable, "shape_id", "left").selectExpr(
-        "shape_id", f"array_join({masked}, ' ') AS template"
+    says_something = f"size(array_remove(masked, '{_ANY_WORD}')) > 1"
+    return (
+        shapes.join(variable, "shape_id", "left")
+        .selectExpr("*", f"{masked} AS masked")
+        .selectExpr("shape_id", f"array_join(IF({says_something}, masked, words), ' ') AS template")
     )
 
 

@@ -41,6 +41,18 @@ def test_only_the_tail_of_a_runaway_log_is_shuffled(spark, capsys):
     assert "row_number(), 2, Partial" in capsys.readouterr().out
 
 
+def test_a_notice_has_the_first_failure_and_each_error_once(spark):
+    texts = [record("start", 5), "b ERROR: z", "ERROR: a", "c ERROR: z", "xxROR: a ERREUR"]
+    texts += ["ERROR: a ERREUR", record("end", 47)]
+    lines = frame(spark, "run_logs", [(1, number, text) for number, text in enumerate(texts)])
+    logs = frame(spark, "log_files", [(1, "one.log"), (2, "empty.log")])
+    notices = summaries.summarise_runs(logs, lines, digest_skips=2)
+    assert rows_of(notices, "log_id", "details", "elapsed_seconds", "n_lines", "digest") == [
+        (1, "ERROR: z", 42, 7, "ERROR: z\nROR: a\nROR: a ERREUR"),
+        (2, "SUCCESS - empty.log", None, 0, ""),
+    ]
+
+
 def test_templates_mask_numbers_and_the_words_that_vary(spark):
     messages = [f"copied {table} to {site}" for table in "abc" for site in "xyz"]
     messages += ["ids 1, 2, 3", "ids 4", "job started", "job ended"]
@@ -55,6 +67,13 @@ def test_templates_mask_numbers_and_the_words_that_vary(spark):
     assert events.count() == len(messages)
 
 
+def test_messages_with_nothing_in_common_share_no_template(spark):
+    messages = ["started", "connected", "done", "Killed"]
+    lines = frame(spark, "run_logs", [(1, n, record(text)) for n, text in enumerate(messages)])
+    found, _ = templates.learn_templates(lines)
+    assert {text.removeprefix("__main__:INFO ") for _, text in found.collect()} == set(messages)
+
+
 def test_runs_with_new_or_reordered_messages_are_flagged(spark, tmp_path):
     usual = ["opened the source", "read 5 rows", "wrote a report"]
     runs = {log_id: usual for log_id in range(100)}
