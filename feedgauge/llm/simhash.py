@@ -37,8 +37,12 @@ def near_duplicate_groups(
     Links are transitive. Texts without words have fingerprint zero and are linked like any other.
     ``component_id`` is null only if all ids of the group are.
     """
-    members = _members(docs, shingle_length, max_distance)
-    return members.selectExpr("key.doc_id", "fingerprint", "leader.doc_id AS component_id")
+    rows = _fingerprinted(docs, shingle_length)
+    grouped = stash(_grouped(rows, max_distance))
+    leaders = _first_of(grouped, "group_id").selectExpr("group_id", "key.doc_id AS component_id")
+    components = lookup(grouped.drop("key"), leaders, ["group_id"]).drop("group_id")
+    members = lookup(rows, components, ["fingerprint"])
+    return members.select("key.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -48,12 +52,13 @@ def drop_near_duplicates(
 
     A null id loses to any other. Of rows that are equal in id and text, one stays.
     """
-    leaders = _members(docs, shingle_length, max_distance).where("key = leader").select("key")
+    leaders = _first_of(_grouped(_fingerprinted(docs, shingle_length), max_distance), "group_id")
+    # Repeated rows collapse before the shuffle. The join reuses that shuffle only on a flat key.
     return (
-        docs.select(document_key().alias("key"), F.struct("*").alias("doc"))
-        .join(leaders, "key", "left_semi")
-        .selectExpr("doc", "row_number() OVER (PARTITION BY key ORDER BY md5(string(doc))) AS copy")
+        docs.select(F.to_json(document_key()).alias("key"), F.struct("*").alias("doc"))
+        .selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY md5(string(doc))) AS copy")
         .where("copy = 1")
+        .join(leaders.select(F.to_json("key").alias("key")), "key")
         .select("doc.*")
     )
 
@@ -127,20 +132,23 @@ def shard_masks(max_distance: int) -> list[int]:
     ]
 
 
-def _members(docs: DataFrame, shingle_length: int, max_distance: int) -> DataFrame:
-    """Each row's ``key``, ``fingerprint`` and ``leader``, the key of its group's first row."""
+def _fingerprinted(docs: DataFrame, shingle_length: int) -> DataFrame:
+    """Each row's ``key`` and ``fingerprint``."""
     hashed = fingerprint(text_or_empty(), shingle_length).alias("fingerprint")
-    rows = stash(docs.select(document_key().alias("key"), hashed))
-    first = F.expr("min_by(key, struct(key.doc_id IS NULL, key))")
-    distinct = stash(rows.groupBy("fingerprint").agg(first.alias("key")))
+    return stash(docs.select(document_key().alias("key"), hashed))
+
+
+def _grouped(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with the ``key`` of its first row and its ``group_id``."""
+    distinct = stash(_first_of(rows, "fingerprint"))
     groups = connected_groups(link_fingerprints(distinct, max_distance))
-    grouped = stash(
-        distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        .withColumn("group_id", F.coalesce("group_id", "fingerprint"))
-    )
-    leaders = grouped.groupBy("group_id").agg(first.alias("leader"))
-    led = lookup(grouped.drop("key"), leaders, ["group_id"])
-    return lookup(rows, led.drop("group_id"), ["fingerprint"])
+    linked = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return linked.withColumn("group_id", F.coalesce("group_id", "fingerprint"))
+
+
+def _first_of(rows: DataFrame, group: str) -> DataFrame:
+    """The least ``key`` of each group, with null ids last."""
+    return rows.groupBy(group).agg(F.expr("min_by(key, struct(key.doc_id IS NULL, key)) AS key"))
 
 
 def _fingerprint(text: bytes, shingle_length: int) -> int:

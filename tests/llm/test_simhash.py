@@ -47,3 +47,14 @@ def test_exactly_one_row_of_each_group_stays_with_its_columns(corpus):
     assert kept.dtypes == docs.dtypes
     expected = [(3, one, "extra"), (3, two, "extra"), (None, three, "extra"), (8, "", "extra")]
     assert as_rows(kept.select("doc_id", "text", "key")) == in_any_order(expected)
+
+
+def test_texts_are_shuffled_once_and_after_repeated_rows_collapse(corpus, set_conf, capsys):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept = drop_near_duplicates(corpus([(1, prose(1))] * 300 + [(2, prose(2))]))
+    kept.explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")[1:]
+    on_texts = [step.split()[1] for step in steps if "doc#" in step]
+    assert on_texts.count("Exchange") == 1
+    assert on_texts.index("WindowGroupLimit") < on_texts.index("Exchange")
+    assert as_rows(kept.select("doc_id")) == [(1,), (2,)]
