@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feedgauge.llm import arrays
@@ -97,8 +97,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, search: Search | None = None)
     )
     placed = sharded.selectExpr("row", "0L AS sequence_id", "0L AS offset").schema
     return (
-        sharded.groupBy("shard")
-        .cogroup(_best_packings(sharded, capacity, search).groupBy("shard"))
+        _by_shard(sharded)
+        .cogroup(_by_shard(_best_packings(sharded, capacity, search)))
         .applyInArrow(_place, placed)
         .select("row.*", "sequence_id", "offset")
     )
@@ -118,10 +118,15 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _by_shard(rows: DataFrame) -> GroupedData:
+    """Shards are equally large, so dealing them to tasks in turn is more even than hashing."""
+    return rows.repartitionById(shuffle_width(rows), "shard").groupBy("shard")
+
+
 def _best_packings(sharded: DataFrame, capacity: int, search: Search) -> DataFrame:
     """Each shard's best ``packing``: a bin for each of its pieces, by decreasing length."""
     arrivals = (
-        sharded.groupBy("shard")
+        _by_shard(sharded.select("shard", "length"))
         .agg(F.expr("sort_array(collect_list(int(length)), false) AS sizes"))
         .withColumn("island", F.expr(f"explode(sequence(0, {search.n_islands - 1}))"))
         .withColumn("packing", F.lit(None).cast("array<int>"))

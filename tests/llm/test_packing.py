@@ -84,6 +84,13 @@ def test_islands_beat_best_fit_and_ignore_partitioning(spark):
     assert len(sharded) == len(rows) and assert_gapless(sharded, 1_000) < 50
 
 
+def test_no_task_places_two_shards_while_another_has_none(spark):
+    pieces = spark.range(800).selectExpr("id AS doc_id", "0 AS piece", "5L AS length")
+    packed = pack(pieces, 10, Search(shard_size=100))
+    homes = set(packed.selectExpr("spark_partition_id()", "shiftright(sequence_id, 32)").collect())
+    assert len(homes) == len(dict(homes)) == 8
+
+
 def test_the_lower_bound_sees_what_cannot_share():
     assert fewest_bins(np.array([6, 6, 6]), 10) == 3
     assert fewest_bins(np.array([7, 7, 4, 4, 4]), 10) == 4
