@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from feedgauge.llm import arrays
+from feedgauge.llm.memory import releases_memory
 
 _BYTES_AT_ONCE = 1 << 19
 _PLACE_BITS = 24
@@ -60,6 +61,7 @@ class _RollingHash:
         return hashes.view(np.int64)
 
 
+@releases_memory
 def _segment_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Segments with ``n_counted``: how many occurrences of its anchor a row stands for.
 

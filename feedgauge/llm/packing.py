@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from feedgauge.llm import arrays
 from feedgauge.llm.documents import text_or_empty
 from feedgauge.llm.grouping_search import Island
+from feedgauge.llm.memory import releases_memory
 from feedgauge.llm.token_ids import ID_BYTES, TextEncoder
 from feedgauge.operators.frames import shuffle_width
 from feedgauge.storage.workspace import stash
@@ -52,6 +53,7 @@ def cut_pieces(
         definition = file.read()
     ending = end_id.to_bytes(ID_BYTES, "little")
 
+    @releases_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from feedgauge.llm import arrays
 from feedgauge.llm.crf import Crf, fit_crf
 from feedgauge.llm.documents import text_or_empty
+from feedgauge.llm.memory import releases_memory
 from feedgauge.llm.word_shapes import FeatureNumbers, Tokeniser
 
 # Each pattern comes with characters that a text needs one of to be searched at all. An address's
@@ -109,6 +110,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """
 
     @F.arrow_udf("array<struct<kind string, start int, end int, is_base boolean>>")
+    @releases_memory
     def find(texts: pa.Array) -> pa.Array:
         return pa.array([spans for _, spans in _scan(texts, tagger)], pa.list_(_SPAN))
 
@@ -122,6 +124,7 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """
 
     @F.arrow_udf("string")
+    @releases_memory
     def mask(texts: pa.Array) -> pa.Array:
         return pa.array((_masked(*found) for found in _scan(texts, tagger)), pa.string())
 

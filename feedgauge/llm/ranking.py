@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgauge.llm.memory import releases_memory
 from feedgauge.storage.workspace import Saver, stash
 
 
@@ -54,6 +55,7 @@ def rank_ties(rows: DataFrame, keys: Sequence[str], save: Saver = stash) -> Data
     )
 
 
+@releases_memory
 def _rank_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """A task's tied rows, ranked by their run's first row, and its two ends with their keys."""
     last, n_done = None, 0

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm.anchors import repeated_segments
 from feedgauge.llm.documents import text_or_empty
+from feedgauge.llm.memory import releases_memory
 from feedgauge.llm.ranking import in_order, key_heads, rank_ties
 from feedgauge.storage.workspace import Saver, scratch, stash
 
@@ -130,6 +131,7 @@ def _with_bytes(segments: DataFrame, blocks: DataFrame, save: Saver) -> DataFram
         )
 
 
+@releases_memory
 def _collapse_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blank out copies, and drop an original if no different segment shares its anchor."""
     for batch in batches:
@@ -211,6 +213,7 @@ def _cut(data: Column, spans: Column, whole_characters: bool) -> Column:
         return b"".join(pieces)
 
     @F.arrow_udf("binary")
+    @releases_memory
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = zip(texts, spans, strict=True)
         return pa.array((without(text.as_py(), own.as_py()) for text, own in rows), pa.binary())

@@ -19,6 +19,7 @@ from xxhash import xxh64_intdigest
 
 from feedgauge.llm.arrays import portions, ranges
 from feedgauge.llm.documents import document_key, text_or_empty
+from feedgauge.llm.memory import releases_memory
 from feedgauge.operators.graphs import connected_groups
 from feedgauge.operators.lookup import lookup
 from feedgauge.storage.workspace import stash
@@ -67,6 +68,7 @@ def fingerprint(text: Column, shingle_length: int = 3) -> Column:
     """The majority bits of the XXH64 hashes of a text's word shingles, with A-Z in lower case."""
 
     @F.arrow_udf("long")
+    @releases_memory
     def of_texts(texts: pa.Array) -> pa.Array:
         encoded = (text.as_py() or b"" for text in texts)
         return pa.array([_fingerprint(text, shingle_length) for text in encoded], pa.int64())
@@ -106,6 +108,7 @@ def link_fingerprints(
         .where("size(members) > 1")
     )
 
+    @releases_memory
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch["members"].value_lengths().to_numpy().astype(np.int64)

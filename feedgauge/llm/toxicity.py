@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from feedgauge.llm import arrays
 from feedgauge.llm.compression import SHORTEST_MATCH, DictionaryPair, Spelling
 from feedgauge.llm.documents import text_or_empty
+from feedgauge.llm.memory import releases_memory
 from feedgauge.operators.frames import stack
 from feedgauge.storage.workspace import scratch
 
@@ -105,6 +106,7 @@ def _beginning_counts(examples: DataFrame, spelling: Spelling) -> DataFrame:
     """Per ``beginning``, class and fold: the words that start so, each counted once per text."""
 
     @F.arrow_udf("array<string>")
+    @releases_memory
     def distinct_words(texts: pa.Array) -> pa.Array:
         parts = []
         for part in arrays.text_portions(texts, _BYTES_AT_ONCE):
@@ -171,6 +173,7 @@ def _features(text: Column, dictionaries: DictionaryPair) -> Column:
         return np.vstack([np.ones(len(texts)), length, shares, np.log1p(n_passing)]).T
 
     @F.arrow_udf("array<double>")
+    @releases_memory
     def features(texts: pa.Array) -> pa.Array:
         parts = arrays.text_portions(texts, _BYTES_AT_ONCE)
         rows = np.vstack([of_portion(texts[part].to_pylist()) for part in parts])
