@@ -1,4 +1,6 @@
-"""Wordings of common licences by SPDX identifier: one-line notices and standard headers."""
+"""Common licences by SPDX identifier: one-line notices, standard headers and full texts."""
+
+from importlib.resources import files
 
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
 terms of the GNU {name} as published by the Free Software Foundation, either version {version} of
@@ -39,6 +41,49 @@ appear in all copies."""
 _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
 v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one."""
 
+_AFFERO_PREAMBLE = """Developers that use our General Public Licenses protect your rights with two
+steps: (1) assert copyright on the software, and (2) offer you this License which gives you legal
+permission to copy, distribute and/or modify the software.
+
+A secondary benefit of defending all users' freedom is that improvements made in alternate versions
+of the program, if they receive widespread use, become available for other developers to
+incorporate. Many developers of free software are heartened and encouraged by the resulting
+cooperation. However, in the case of software used on network servers, this result may fail to come
+about. The GNU General Public License permits making a modified version and letting the public
+access it on a server without ever releasing its source code to the public.
+
+The GNU Affero General Public License is designed specifically to ensure that, in such cases, the
+modified source code becomes available to the community. It requires the operator of a network
+server to provide the source code of the modified version running there to the users of that server.
+Therefore, public use of a modified version, on a publicly accessible server, gives the public
+access to the source code of the modified version.
+
+An older license, called the Affero General Public License and published by Affero, was designed to
+accomplish similar goals. This is a different license, not a version of the Affero GPL, but Affero
+has released a new version of the Affero GPL which permits relicensing under this license."""
+
+_AFFERO_NETWORK_USE = """13. Remote Network Interaction; Use with the GNU General Public License.
+
+Notwithstanding any other provision of this License, if you modify the Program, your modified
+version must prominently offer all users interacting with it remotely through a computer network (if
+your version supports such interaction) an opportunity to receive the Corresponding Source of your
+version by providing access to the Corresponding Source from a network server at no charge, through
+some standard or customary means of facilitating copying of software. This Corresponding Source
+shall include the Corresponding Source for any work covered by version 3 of the GNU General Public
+License that is incorporated pursuant to the following paragraph.
+
+Notwithstanding any other provision of this License, you have permission to link or combine any
+covered work with a work licensed under version 3 of the GNU General Public License into a single
+combined work, and to convey the resulting work. The terms of this License will continue to apply to
+the part which is the covered work, but the work with which it is combined will remain governed by
+version 3 of the GNU General Public License."""
+
+_NON_COMMERCIAL = """NonCommercial means not primarily intended for or directed towards commercial
+advantage or monetary compensation. For purposes of this Public License, the exchange of the
+Licensed Material for other material subject to Copyright and Similar Rights by digital file-sharing
+or similar means is NonCommercial provided there is no payment of monetary compensation in
+connection with the exchange."""
+
 
 def _gnu(name: str, version: str) -> tuple[str, ...]:
     notice = f"This work is licensed under the GNU {name}, version {version}."
@@ -50,6 +95,43 @@ def _creative_commons(code: str, name: str) -> tuple[str, ...]:
     return f"Licensed under CC {code} 4.0.", notice
 
 
+def _replace_passage(text: str, start: str, following: str, passage: str) -> str:
+    return f"{text[: text.index(start)]}{passage}\n\n{text[text.index(following) :]}"
+
+
+def _affero(gpl: str) -> str:
+    text = gpl.replace("GNU General", "GNU Affero General")
+    text = text.replace("GNU GENERAL", "GNU AFFERO GENERAL").replace("29 June", "19 November")
+    text = _replace_passage(text, "To protect your rights", "The precise terms", _AFFERO_PREAMBLE)
+    return _replace_passage(text, "13. Use with", "14. Revised Versions", _AFFERO_NETWORK_USE)
+
+
+def _non_commercial(attribution: str) -> str:
+    only = " for NonCommercial purposes only"
+    return (
+        attribution.replace("Attribution 4.0", "Attribution-NonCommercial 4.0")
+        .replace("Share means", f"{_NON_COMMERCIAL}\n\nShare means")
+        .replace("in part; and", f"in part,{only}; and")
+        .replace("Share Adapted Material.", f"Share Adapted Material{only}.")
+        .replace("contents of the database;", f"contents of the database{only};")
+    )
+
+
+def _full_texts() -> dict[str, str]:
+    texts = {
+        source.name.removesuffix(".txt"): source.read_text(encoding="utf-8")
+        for source in (files("feedgauge.llm") / "license_texts").iterdir()
+        if source.name.endswith(".txt")
+    }
+    # These two are built from the licence that they vary: fit for matching, but not verbatim.
+    texts["AGPL-3.0"] = _affero(texts["GPL-3.0"])
+    texts["CC-BY-NC-4.0"] = _non_commercial(texts["CC-BY-4.0"])
+    return dict(sorted(texts.items()))
+
+
+# Earlier versions of a licence are included so that they do not pass for the later ones.
+FULL_TEXTS = _full_texts()
+
 WORDINGS = {
     "MIT": ("Released under the MIT License.", "Licensed under the MIT License.", _MIT),
     "ISC": ("Licensed under the ISC License.", _ISC),
@@ -73,4 +155,4 @@ TEMPLATES = tuple(
     (name, text)
     for name, wordings in WORDINGS.items()
     for text in (*wordings, f"SPDX-License-Identifier: {name}")
-)
+) + tuple(FULL_TEXTS.items())

@@ -3,7 +3,7 @@ import textwrap
 
 import pytest
 
-from feedgauge.llm.license_templates import TEMPLATES, WORDINGS
+from feedgauge.llm.license_templates import FULL_TEXTS, TEMPLATES, WORDINGS
 from feedgauge.llm.licenses import scan_licenses
 from feedgauge.sources.local import small_table
 from tests.llm.conftest import as_rows, in_any_order, prose
@@ -38,6 +38,21 @@ def test_files_inherit_from_the_nearest_licence_file_of_their_repository(corpus)
     )
 
 
+def test_full_licence_texts_are_named_and_inherited(corpus):
+    assert set(WORDINGS) - set(FULL_TEXTS) == {"LicenseRef-Proprietary"}
+    # The copyright holder is made up for the test.
+    holder = "Copyright (c) 2020 Nobody. All rights reserved.\n\n\n"
+    rows, wanted = [], []
+    for name, text in FULL_TEXTS.items():
+        for folder, copy in {"verbatim": text, "signed": holder + textwrap.fill(text, 60)}.items():
+            path = f"{folder}/COPYING"
+            rows += [(1, name, path, copy), (2, name, f"{folder}/src/main.c", prose(1))]
+            wanted += [(name, name, basis, path) for basis in ("license_file", "inherited")]
+    scanned = scan_licenses(corpus(rows, SCHEMA))
+    found = scanned.select("repository", "license", "basis", "evidence_path")
+    assert as_rows(found) == in_any_order(wanted)
+
+
 def test_every_wording_is_recognised_as_a_rewrapped_comment(corpus):
     def source(wording: str) -> str:
         return textwrap.indent(textwrap.fill(wording, 70), "// ") + "\nint main() {}\n"
