@@ -2,6 +2,8 @@
 
 from importlib.resources import files
 
+RIGHTS_RESERVED = "LicenseRef-Proprietary"
+
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
 terms of the GNU {name} as published by the Free Software Foundation, either version {version} of
 the License, or (at your option) any later version. This program is distributed in the hope that it
@@ -148,7 +150,7 @@ WORDINGS = {
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
-    "LicenseRef-Proprietary": ("All rights reserved.", "Copyright (c). All rights reserved."),
+    RIGHTS_RESERVED: ("All rights reserved.", "Copyright (c). All rights reserved."),
 }
 
 TEMPLATES = tuple(

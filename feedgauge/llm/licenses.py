@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.documents import let, text_or_empty
-from feedgauge.llm.license_templates import TEMPLATES
+from feedgauge.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from feedgauge.operators.lookup import lookup
 from feedgauge.sources.local import small_table
 from feedgauge.storage.workspace import stash
@@ -25,6 +25,9 @@ _LEGAL_STEMS = (
     *("licens", "licenc", "copyright", "rights", "warrant", "permission", "permit", "distribut"),
     *("public domain", "free software", "conditions", "disclaimer", "endorse", "unencumbered"),
 )
+# With ordinary lines emptied: three of them end a run, since a header may hold two in a row.
+_RUN_END = r"\n{4,}"
+_PARAGRAPH_END = r"\n{2,}"
 
 
 def scan_licenses(
@@ -32,10 +35,13 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row of ``(doc_id, repository, path, text)``: its ``license`` and where that comes from.
 
-    ``templates`` has ``license`` and ``text``, any number of wordings each. A file's header is its
-    lines of legal wording, wherever they stand; a licence file is also compared whole. ``basis``
-    is ``header``, ``license_file``, ``inherited`` or null, ``evidence_path`` is the file that was
-    matched and ``similarity`` its cosine. Ties go to the smaller licence name, then path.
+    ``templates`` has ``license`` and ``text``, any number of wordings each. A file's lines of legal
+    wording are compared together, wherever they stand. A licence file is also compared whole; any
+    other file run by run and, if nothing matches, paragraph by paragraph. The best match counts,
+    but "all rights reserved" yields to a licence in another run.
+
+    ``basis`` is ``header``, ``license_file``, ``inherited`` or null, ``evidence_path`` is the file
+    that was matched and ``similarity`` its cosine. Ties go to the smaller licence name, then path.
 
     A licence file that matches nothing gives ``NOASSERTION``, which is inherited too: unknown
     terms must not pass for those of a folder above. A file without a repository or a path is
@@ -44,9 +50,10 @@ def scan_licenses(
     if templates is None:
         templates = small_table(files.sparkSession, TEMPLATES, "license string, text string")
     files = stash(_with_passages(files))
-    passages = files.selectExpr("explode(array_compact(array(header, whole))) AS text")
-    matches = stash(_best_templates(passages, templates).where(f"similarity >= {min_similarity}"))
-    own = stash(_own_licenses(files, matches))
+    passages = files.selectExpr("wording", "inline(passages)")
+    closest = _best_templates(passages.select("text"), templates)
+    matches = stash(closest.where(f"similarity >= {min_similarity}"))
+    own = stash(_own_licenses(files, _best_matches(passages, matches)))
     return (
         lookup(own, _folder_licenses(own), ["repository", "folder"], "left")
         .withColumn("found", F.coalesce("own", "inherited"))
@@ -64,18 +71,36 @@ def scan_licenses(
 
 
 def _with_passages(files: DataFrame) -> DataFrame:
+    """Files with the ``passages`` to compare and, if there are any, their hash as ``wording``."""
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     lines = F.transform(
         F.split(text_or_empty(), "\n"),
         lambda line: F.struct(line.alias("line"), _is_legal(line).alias("is_legal")),
     )
+
+    def passages(kept: Column) -> Column:
+        pooled = F.array_join(kept, "\n")
+        runs = F.array_append(F.split(pooled, _RUN_END), pooled)
+        paragraphs = F.split(F.array_join(kept, "\n", ""), _PARAGRAPH_END)
+        parts = F.concat(_as_passages(runs), _as_passages(paragraphs, is_fragment=True))
+        # All of a licence file is legal wording, so one familiar clause must not name it.
+        whole = _as_passages(F.array(pooled, text_or_empty()))
+        return F.when(is_license_file, whole).otherwise(parts)
+
     return files.select(
         "doc_id",
         "repository",
         "path",
         is_license_file.alias("is_license_file"),
-        F.nullif(F.array_join(let(lines, _header_lines), "\n"), F.lit("")).alias("header"),
-        F.when(is_license_file, text_or_empty()).alias("whole"),
+        let(let(lines, _header_lines), passages).alias("passages"),
+    ).withColumn("wording", F.expr("IF(size(passages) > 0, unhex(md5(to_json(passages))), NULL)"))
+
+
+def _as_passages(texts: Column, is_fragment: bool = False) -> Column:
+    unwrapped = F.transform(texts, lambda text: F.trim(F.regexp_replace(text, r"\n+", " ")))
+    return F.transform(
+        F.array_distinct(F.array_remove(unwrapped, "")),
+        lambda text: F.struct(text.alias("text"), F.lit(is_fragment).alias("is_fragment")),
     )
 
 
@@ -84,14 +109,18 @@ def _is_legal(line: Column) -> Column:
 
 
 def _header_lines(lines: Column) -> Column:
-    """The legal lines, and any line between two of them or that plainly continues one."""
+    """The legal lines, and any line between two of them or that plainly continues one.
 
-    def belongs(own: Column, at: Column) -> Column:
+    Other lines are emptied. Lines without a term, such as a bare comment mark, become null.
+    """
+
+    def kept(own: Column, at: Column) -> Column:
         before, after = F.get(lines, at - 1), F.get(lines, at + 1)
         is_continued = before.line.rlike(r"(?i)(,|version)\s*$")
-        return own.is_legal | before.is_legal & (after.is_legal | is_continued)
+        belongs = own.is_legal | before.is_legal & (after.is_legal | is_continued)
+        return F.when(own.line.rlike(_TERM), F.when(belongs, own.line).otherwise(""))
 
-    return F.filter(lines, belongs).line
+    return F.transform(lines, kept)
 
 
 def _best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -134,15 +163,21 @@ def _unit_vectors(texts: DataFrame) -> DataFrame:
     )
 
 
+def _best_matches(passages: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each ``wording`` with the ``best`` match among its passages."""
+    rank = f"""struct(is_fragment, license = '{RIGHTS_RESERVED}' AS grants_nothing,
+                      -similarity AS closeness, license)"""
+    hashed = passages.selectExpr("wording", "is_fragment", "unhex(md5(text)) AS passage")
+    return (
+        lookup(hashed, matches, ["passage"]).groupBy("wording").agg(F.expr(f"min({rank}) AS best"))
+    )
+
+
 def _own_licenses(files: DataFrame, matches: DataFrame) -> DataFrame:
-    """Files with their ``folder`` and ``own``: the better match of their header and whole text."""
-    files = files.withColumns({part: F.unhex(F.md5(part)) for part in ("header", "whole")})
-    for part in ("header", "whole"):
-        match = f"struct(-similarity AS closeness, license) AS {part}_match"
-        files = lookup(files, matches.selectExpr(f"passage AS {part}", match), [part], "left")
+    """Files with their ``folder`` and ``own``: the licence that their own text names."""
     own = f"struct(coalesce(best.license, '{UNRECOGNISED}') AS license, similarity, path)"
     return (
-        files.withColumn("best", F.least("header_match", "whole_match"))
+        lookup(files.drop("passages"), matches, ["wording"], "left")
         .withColumn("similarity", -F.col("best.closeness"))
         .withColumn("names", F.expr("filter(split(path, '/'), name -> name NOT IN ('', '.'))"))
         .selectExpr(

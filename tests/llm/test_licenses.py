@@ -53,6 +53,36 @@ def test_full_licence_texts_are_named_and_inherited(corpus):
     assert as_rows(found) == in_any_order(wanted)
 
 
+def test_a_header_is_not_drowned_by_a_long_body(corpus):
+    words = prose(5, 2_000).split()
+    mentions = [f"distribution conditions {' '.join(words[n::200])}" for n in range(200)]
+    body = "".join(f"\na = 1\nb = 2\nc = 3\n{line}\nd = 4\ne = 5\nf = 6\n" for line in mentions)
+    # The copyright holder is made up for the test.
+    third_clause = "Neither the name of Nobody nor the\nnames of its contributors may be used to\n"
+    third_clause += "endorse or promote products derived from this software without specific prior"
+    bsd = f"{WORDINGS['BSD-2-Clause'][0]}\n\n{third_clause} written permission."
+    cases = [
+        (APACHE + body, "Apache-2.0", "header"),
+        (body + GPL + body, "GPL-3.0", "header"),
+        ("\n".join([APACHE, "#", *mentions]), "Apache-2.0", "header"),
+        (f"All rights reserved.{body}Copyright Nobody\n{APACHE}", "Apache-2.0", "header"),
+        (f"All rights reserved.\n\n{bsd}{body}", "BSD-3-Clause", "header"),
+        (f"All rights reserved.{body}", "LicenseRef-Proprietary", "header"),
+        (body, "MIT", "inherited"),
+    ]
+    rows = [(n, "r", f"{n}.py", text) for n, (text, _, _) in enumerate(cases)]
+    scanned = scan_licenses(corpus([*rows, (None, "r", "LICENSE", MIT)], SCHEMA))
+    found = scanned.dropna(subset="doc_id").sort("doc_id").collect()
+    assert [(row.license, row.basis) for row in found] == [case[1:] for case in cases]
+
+
+def test_one_familiar_clause_does_not_name_a_licence_file(corpus):
+    # These terms are made up for the test.
+    terms = textwrap.indent(prose(6, 2_000), "Further conditions: ")
+    files = corpus([(1, "r", "LICENSE", f"{terms}\nAppendix\nBundled\ncode\n{MIT}")], SCHEMA)
+    assert scan_licenses(files).first().license == "NOASSERTION"
+
+
 def test_every_wording_is_recognised_as_a_rewrapped_comment(corpus):
     def source(wording: str) -> str:
         return textwrap.indent(textwrap.fill(wording, 70), "// ") + "\nint main() {}\n"
