@@ -12,6 +12,8 @@ from feedgauge.llm.arrays import offsets_of, ranges
 
 _CHAINS_PER_STEP = 128
 _LEARNING_RATE = 0.25
+# Longer chains are decoded in blocks side by side, with scores carried from block to block.
+_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -27,18 +29,68 @@ class Crf:
         return scores
 
     def decode(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The likeliest labels of each chain, by Viterbi: one numpy step per position."""
-        emissions, steps = self.emissions(features), _steps(lengths)
-        bests = []
+        """The likeliest labels of each chain, by Viterbi."""
+        return self.best_labels(self.emissions(features), lengths)
+
+    def best_labels(self, emissions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Like ``decode``, from the tokens' scores. Exact for chains of any length."""
+        n_blocks = -(-lengths // _BLOCK)
+        n_before = ranges(np.zeros_like(n_blocks), n_blocks) * _BLOCK
+        sizes = np.minimum(np.repeat(lengths, n_blocks) - n_before, _BLOCK)
+        starts, is_part = offsets_of(sizes)[:-1], np.repeat(n_blocks > 1, n_blocks)
+        crossings = self._crossings(emissions, starts[is_part], sizes[is_part])
+        preceding = np.zeros(len(sizes), np.int64)
+        preceding[is_part] = self._preceding_labels(crossings, n_blocks[n_blocks > 1])
+
+        # A block must end in the label that the next one sets out from.
+        emissions, later = emissions.copy(), n_before > 0
+        is_allowed = np.arange(len(self.transitions)) == preceding[later, None]
+        emissions[starts[later] - 1] = np.where(is_allowed, 0, -np.inf)
+        return self._block_labels(emissions, sizes, preceding)
+
+    def _crossings(
+        self, emissions: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
+        """Each block's best score, by the label before it and the label of its last token."""
+        order = np.argsort(-sizes, kind="stable")
+        emissions = emissions.take(ranges(starts, sizes), axis=0)
+        scores = np.repeat(self.transitions[:, :, None], len(sizes), axis=2)
+        for position, tokens in enumerate(_steps(sizes)):
+            running = scores[:, :, : len(tokens)]
+            if position:
+                running[:] = (running[:, :, None] + self.transitions[:, :, None]).max(axis=1)
+            running += emissions.take(tokens, axis=0).T
+        return scores.transpose(2, 0, 1)[np.argsort(order)]
+
+    def _preceding_labels(self, crossings: np.ndarray, n_blocks: np.ndarray) -> np.ndarray:
+        """The label before each block on its chain's best path: Viterbi with a step per block."""
+        steps = _steps(n_blocks)
+        bests, origins = crossings[:, 0].astype(np.float64), np.zeros(crossings.shape[:2], np.int64)
+        for blocks in steps[1:]:
+            paths = bests[blocks - 1, :, None] + crossings[blocks]
+            bests[blocks], origins[blocks] = paths.max(axis=1), paths.argmax(axis=1)
+
+        lasts = (bests + self.transitions[:, 0]).argmax(axis=1)
+        preceding = np.zeros(len(crossings), np.int64)
+        for blocks in steps[:0:-1]:
+            preceding[blocks] = lasts[blocks - 1] = origins[blocks, lasts[blocks]]
+        return preceding
+
+    def _block_labels(
+        self, emissions: np.ndarray, sizes: np.ndarray, preceding: np.ndarray
+    ) -> np.ndarray:
+        """Viterbi within each block, after its preceding label: one numpy step per position."""
+        steps, bests = _steps(sizes), []
         for tokens in steps:
             if bests:
                 paths = bests[-1][:, None, : len(tokens)] + self.transitions[:, :, None]
                 bests.append(paths.max(axis=0))
             else:
-                bests.append(np.repeat(self.transitions[0][:, None], len(tokens), axis=1))
+                longest_first = preceding[np.argsort(-sizes, kind="stable")]
+                bests.append(self.transitions.T.take(longest_first, axis=1))
             bests[-1] += emissions.take(tokens, axis=0).T
 
-        labels, following = np.zeros(len(emissions), np.int8), np.zeros(len(lengths), np.int64)
+        labels, following = np.zeros(len(emissions), np.int8), np.zeros(len(sizes), np.int64)
         for tokens, best in zip(steps[::-1], bests[::-1], strict=True):
             onward = self.transitions.T.take(following[: len(tokens)], axis=0)
             labels[tokens] = following[: len(tokens)] = (onward + best.T).argmax(axis=1)

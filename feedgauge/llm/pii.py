@@ -33,8 +33,10 @@ _BASE = {
 BASE_KINDS = tuple(_BASE)
 
 _BYTES_AT_ONCE = 1 << 19
-# Longer lines are decoded as several chains. Features and spans still reach across the cuts.
-_LONGEST_CHAIN = 256
+# Features reach three tokens each way, and the furthest tells whether it touches a fourth.
+_CONTEXT = 4
+_NEXT_WORDS = re.compile(rf"(?:\s*+\S+){{0,{_CONTEXT}}}")
+_REST_OF_WORD = re.compile(r"\S*")
 _SPAN = pa.struct({"kind": "string", "start": "int32", "end": "int32", "is_base": "bool"})
 
 
@@ -66,13 +68,30 @@ class Tagger:
         return found
 
     def _runs(self, text: str) -> Iterator[tuple[str, int, int]]:
-        tokens = self.tokeniser(text)
-        labels = self.crf.decode(self.numbers.of(tokens), _chains(tokens.line_lengths))
-        firsts = np.flatnonzero(arrays.run_heads(labels, tokens.slots - np.arange(len(labels))))
+        starts, ends, opens_line, emissions = map(np.concatenate, zip(*self._scored(text)))
+        line_lengths = np.diff(np.flatnonzero(opens_line), append=len(starts))
+        labels = self.crf.best_labels(emissions, line_lengths)
+        firsts = np.flatnonzero(arrays.run_heads(labels) | opens_line)
         lasts = np.append(firsts, len(labels))[1:] - 1
         for run in np.flatnonzero(labels[firsts]):
             kind = self.kinds[labels[firsts[run]] - 1]
-            yield kind, int(tokens.starts[firsts[run]]), int(tokens.ends[lasts[run]])
+            yield kind, int(starts[firsts[run]]), int(ends[lasts[run]])
+
+    def _scored(self, text: str) -> Iterator[tuple[np.ndarray, ...]]:
+        """Each token's start, end, whether it opens a line, and scores.
+
+        Features are bulky, so they are made for a part at a time, read with the words around it.
+        """
+        start, earlier = 0, np.zeros(1, np.int64)
+        while start < len(text):
+            first, end = earlier[0], _REST_OF_WORD.match(text, start + _BYTES_AT_ONCE).end()
+            tokens = self.tokeniser(text[first : _NEXT_WORDS.match(text, end).end()])
+            starts, ends = tokens.starts + first, tokens.ends + first
+            opens_line = arrays.run_heads(tokens.slots - np.arange(len(starts)))
+            own = slice(*np.searchsorted(starts, [start, end]))
+            emissions = self.crf.emissions(self.numbers.of(tokens)[:, own])
+            yield starts[own], ends[own], opens_line[own], emissions
+            start, earlier = end, np.append(earlier, starts[own][-_CONTEXT:])[-_CONTEXT:]
 
 
 def train_tagger(examples: DataFrame, max_examples: int = 20_000) -> Tagger:
@@ -98,7 +117,7 @@ def train_tagger(examples: DataFrame, max_examples: int = 20_000) -> Tagger:
         labels[slice(*np.searchsorted(tokens.starts, bounds))] = kinds.index(kind) + 1
     numbers = FeatureNumbers(tokens)
     shape = (numbers.size, len(kinds) + 1)
-    crf = fit_crf(numbers.of(tokens), _chains(tokens.line_lengths), labels, shape)
+    crf = fit_crf(numbers.of(tokens), tokens.line_lengths, labels, shape)
     return Tagger(kinds, tokeniser, numbers, crf)
 
 
@@ -172,22 +191,16 @@ def _is_valid(kind: str, value: str, is_base: bool) -> bool:
 
 
 def _stretches(text: str) -> Iterator[tuple[int, str]]:
-    """A text in parts of bounded size with their offsets, cut between lines or else words."""
+    """A text in parts with their offsets: whole lines up to a bounded size, or one longer line."""
     start = 0
     while start < len(text):
         end = limit = start + _BYTES_AT_ONCE
         if limit < len(text):
-            end = text.rfind("\n", start, limit) + 1 or text.rfind(" ", start, limit) + 1 or limit
+            end = text.rfind("\n", start, limit) + 1 or text.find("\n", limit) + 1 or len(text)
         yield start, text[start:end]
         start = end
 
 
-def _chains(line_lengths: np.ndarray) -> np.ndarray:
-    n_chains = -(-line_lengths // _LONGEST_CHAIN)
-    n_before = arrays.ranges(np.zeros_like(n_chains), n_chains) * _LONGEST_CHAIN
-    return np.minimum(np.repeat(line_lengths, n_chains) - n_before, _LONGEST_CHAIN)
-
-
 def _disjoint(spans: list[Span]) -> list[Span]:
     merged: list[Span] = []
     for span in sorted(spans, key=lambda span: span.start):

@@ -48,6 +48,35 @@ def test_viterbi_and_forward_backward_equal_enumeration():
     assert np.allclose(found_chances, chances) and np.allclose(found_counts, counts)
 
 
+def test_long_chains_get_the_labels_of_plain_viterbi():
+    random = np.random.default_rng(1)
+    crf = Crf(random.normal(size=(500, 4)), random.normal(size=(4, 4)) + 2 * np.eye(4))
+    lengths = np.array([257, 3, 1_500, 256, 512, 700, 1])
+    features = random.integers(500, size=(3, lengths.sum()))
+    best = []
+    for emissions in np.split(crf.emissions(features), np.cumsum(lengths)[:-1]):
+        scores, paths = crf.transitions[0] + emissions[0], [[label] for label in range(4)]
+        for emission in emissions[1:]:
+            moves = scores[:, None] + crf.transitions
+            scores = moves.max(axis=0) + emission
+            paths = [[*paths[origin], label] for label, origin in enumerate(moves.argmax(axis=0))]
+        best += paths[(scores + crf.transitions[:, 0]).argmax()]
+    assert crf.decode(features, lengths).tolist() == best
+
+
+@pytest.mark.parametrize("width, n_words", [(4, 256), (4_096, 128)])
+def test_spans_are_whole_wherever_they_stand_in_a_long_line(tagger, width, n_words):
+    phrases = {
+        "ask Dr. Ada Quill about it": "Ada Quill",
+        "lives at 42 Larch Street, it seems": "42 Larch Street",
+        "call (555) 010-4477 now": "(555) 010-4477",
+    }
+    for (phrase, wanted), shift in product(phrases.items(), range(4, 44, 4)):
+        text = ("and".ljust(width) * n_words)[:-shift] + phrase
+        (spans,) = tagger.tag([text])
+        assert [text[span.start : span.end] for span in spans] == [wanted]
+
+
 def test_held_out_examples_are_tagged_accurately(spark, tagger):
     examples = starter_examples(spark, 1_000, seed=1).collect()
     tagged = tagger.tag([example.text for example in examples])
