@@ -6,97 +6,131 @@ of consecutive windows with one anchor. If an anchor occurs once in the corpus,
 segment's windows is repeated; a hash collision can only make a segment look repeated.
 """
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from feedgauge.llm import arrays
+from feedgauge.llm import arrays, segments
 from feedgauge.llm.memory import releases_memory
+from feedgauge.llm.segments import BLOCK_BYTES, PARCEL, RECORD
+from feedgauge.operators.frames import shuffle_width
+from feedgauge.storage.workspace import Saver
 
-_BYTES_AT_ONCE = 1 << 19
-_PLACE_BITS = 24
+Batches = Iterator[pa.RecordBatch]
+
+_BLOCK = ["doc_id", "version", "block"]
+# With one more block and its overlap, every place in this many bytes fits the bits below.
+_BYTES_AT_ONCE = 1 << 17
+_PLACE_BITS = 18
 _BASE = 0x9E3779B97F4A7C15
-_MAX_REMEMBERED = 1 << 20
+_TEXT_PER_BUCKET = 1 << 24
+_BYTES_PER_LOT = 1 << 23
+
 
+def repeated_segments(blocks: DataFrame, window: int, save: Saver) -> DataFrame:
+    """The parts of ``(doc_id, version, block, bytes)`` that may hold a repeated window.
 
-def repeated_segments(blocks: DataFrame, window: int) -> DataFrame:
-    """The segments of ``(doc_id, version, block, bytes)`` whose anchor occurs more than once.
+    Each has its document's two keys, its ``start`` there, its ``length``, its ``bytes`` and
+    ``lead``, the anchor's offset in it. Copies of earlier segments have no ``bytes``.
 
-    Each has its block's three keys, its ``start`` in the block, its ``length``, its ``anchor`` hash
-    and ``lead``, the anchor's offset in it.
+    Segments meet by anchor twice: all of them without their bytes, and then with their bytes
+    only those that were not alone.
     """
-    segments = blocks.mapInArrow(
-        lambda batches: _segment_batches(batches, window),
-        "doc_id long, version int, block int, start int, length int, lead int, anchor long, "
-        "n_counted int",
+    n_bytes = blocks.selectExpr("coalesce(sum(length(bytes)), 1)").first()[0]
+    n_buckets = max(
+        math.ceil(n_bytes / _TEXT_PER_BUCKET),
+        min(math.ceil(n_bytes / BLOCK_BYTES), shuffle_width(blocks)),
+    )
+    wanted = save(
+        blocks.mapInArrow(partial(_all_segments, window, n_buckets), PARCEL)
+        .repartitionById(n_buckets, "bucket")
+        .mapInArrow(partial(_sharing_anchors, n_buckets), PARCEL)
+        .repartitionById(n_buckets, "bucket")
+        .mapInArrow(_per_block, "doc_id long, version int, block int, records binary")
     )
-    # Rows that a task already knows to be repeated count nothing, and are spread by their place.
-    spread = "IF(n_counted = 0, hash(doc_id, block, start), 0)"
     return (
-        segments.selectExpr("*", f"sum(n_counted) OVER (PARTITION BY anchor, {spread}) AS n_found")
-        .where("n_counted = 0 OR n_found > 1")
-        .drop("n_counted", "n_found")
+        blocks.join(wanted, _BLOCK)
+        .withColumn("copy", F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("block")))
+        .where("copy = 1")
+        .select("block", "bytes", "records")
+        .mapInArrow(partial(_with_bytes, n_buckets), PARCEL)
+        .repartitionById(n_buckets, "bucket")
+        .mapInArrow(
+            partial(_copies_and_rivals, window),
+            "doc_id long, version int, start int, length int, lead int, bytes binary",
+        )
     )
 
 
 class _RollingHash:
-    """Polynomial hashes of all substrings of one length, as differences of running sums."""
+    """Polynomial hashes of substrings of one length, as differences of running sums."""
 
     def __init__(self, length: int):
         self.length = length
         self._powers = self._inverses = np.empty(0, np.uint64)
 
-    def of(self, data: np.ndarray) -> np.ndarray:
+    def at(self, data: np.ndarray, places: np.ndarray) -> np.ndarray:
         if len(data) > len(self._powers):
             self._powers, self._inverses = (
                 np.cumprod(np.full(2 * len(data), factor, np.uint64))
                 for factor in (_BASE, pow(_BASE, -1, 2**64))
             )
         sums = np.cumulative_sum(data * self._powers[: len(data)], include_initial=True)
-        hashes = sums[self.length :] - sums[: -self.length]
-        hashes *= self._inverses[: len(hashes)]
-        hashes *= np.uint64(_BASE)
-        return hashes.view(np.int64)
+        return (sums[places + self.length] - sums[places]) * self._inverses[places]
 
 
 @releases_memory
-def _segment_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Segments with ``n_counted``: how many occurrences of its anchor a row stands for.
+def _all_segments(window: int, n_buckets: int, batches: Batches) -> Batches:
+    """Every segment, without its bytes, on the way to its anchor's bucket."""
+    factors = np.cumprod(np.full(max(1, window // 3), _BASE, np.uint64))
+    parts = (
+        records
+        for batch in batches
+        for part in arrays.text_portions(batch["bytes"], _BYTES_AT_ONCE)
+        for records in _records(batch[part], window, factors)
+    )
+    for records in segments.in_lots(parts, _BYTES_PER_LOT // RECORD.itemsize):
+        yield segments.by_anchor(records, n_buckets)
 
-    An anchor that a task has seen repeated is not counted again, so that a passage found in every
-    third document sends only a few rows per task to the place where its anchor is counted.
-    """
-    rolling = _RollingHash(max(1, window // 3))
-    known: set[int] = set()
-    for batch in batches:
-        for part in arrays.text_portions(batch["bytes"], _BYTES_AT_ONCE):
-            blocks, columns = _segments(*arrays.flat_bytes(batch["bytes"][part]), window, rolling)
-            anchors, firsts, counts = np.unique(
-                columns["anchor"], return_index=True, return_counts=True
-            )
-            is_new = ~np.fromiter(map(known.__contains__, anchors.tolist()), bool)
-            columns["n_counted"] = np.zeros(len(blocks), np.int32)
-            columns["n_counted"][firsts[is_new]] = counts[is_new]
-            if len(known) > _MAX_REMEMBERED:
-                known.clear()
-            known.update(anchors[counts > 1].tolist())
-            keys = {name: batch[name][part].take(blocks) for name in ("doc_id", "version", "block")}
-            yield pa.record_batch(keys | columns)
+
+def _records(blocks: pa.RecordBatch, window: int, factors: np.ndarray) -> Iterator[np.ndarray]:
+    """The segments of a few blocks. Copies among them, as in periodic text, are joined at once."""
+    data, offsets = arrays.flat_bytes(blocks["bytes"])
+    owners, starts, lengths, places = _segments(data, offsets, window, len(factors))
+    doc_ids, versions, origins = (blocks[name].to_numpy() for name in _BLOCK)
+    for part in arrays.portions(lengths, _BYTES_PER_LOT):
+        own = owners[part]
+        records = np.zeros(len(own), RECORD)
+        records["doc_id"], records["version"] = doc_ids[own], versions[own]
+        records["start"] = starts[part] - offsets[own] + origins[own]
+        records["length"], records["lead"] = lengths[part], places[part] - starts[part]
+        records["anchor"] = sliding_window_view(data, len(factors))[places[part]] @ factors
+        is_shared = arrays.is_repeated(records["anchor"])
+        yield records.compress(~is_shared)
+        if is_shared.any():
+            texts = arrays.substrings(data, starts[part][is_shared], lengths[part][is_shared])
+            originals, _, copies = segments.split_copies(records.compress(is_shared), texts)
+            yield from (originals, copies)
 
 
 def _segments(
-    data: np.ndarray, offsets: np.ndarray, window: int, rolling: _RollingHash
-) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """For blocks of at least one window each: every segment's block number, and its columns."""
-    hashes = rolling.of(data)
-    least = hashes >> _PLACE_BITS << _PLACE_BITS | np.arange(len(hashes))
-    reach, n_choices = 1, window - rolling.length + 1
-    while reach < n_choices:
-        step = min(reach, n_choices - reach)
+    data: np.ndarray, offsets: np.ndarray, window: int, anchor_length: int
+) -> tuple[np.ndarray, ...]:
+    """For blocks of at least one window each: each segment's block, start, length and anchor."""
+    least, factor = data.astype(np.uint32), _BASE % 2**32
+    for step in _doubling_steps(anchor_length):
+        least = least[:-step] * np.uint32(pow(factor, step, 2**32)) + least[step:]
+    least *= np.uint32(factor)
+    least &= np.uint32(2**32 - 2**_PLACE_BITS)
+    least |= np.arange(len(least), dtype=np.uint32)
+    for step in _doubling_steps(window - anchor_length + 1):
         least = np.minimum(least[:-step], least[step:])
-        reach += step
 
     is_head = arrays.run_heads(least)
     is_head[offsets[:-1]] = True
@@ -105,10 +139,123 @@ def _segments(
     ends = np.minimum(np.append(starts[1:], len(least)) + window - 1, offsets[blocks + 1])
     fits = ends - starts >= window
     starts, ends, blocks = starts[fits], ends[fits], blocks[fits]
-    places = least[starts] & (1 << _PLACE_BITS) - 1
-    return blocks, {
-        "start": (starts - offsets[blocks]).astype(np.int32),
-        "length": (ends - starts).astype(np.int32),
-        "lead": (places - starts).astype(np.int32),
-        "anchor": hashes[places],
-    }
+    return blocks, starts, ends - starts, least[starts] & (1 << _PLACE_BITS) - 1
+
+
+def _doubling_steps(length: int) -> Iterator[int]:
+    """Offsets at which to combine neighbours until each value covers ``length`` places."""
+    reach = 1
+    while reach < length:
+        yield (step := min(reach, length - reach))
+        reach += step
+
+
+def _received(batches: Batches) -> np.ndarray:
+    """The records of all parcels in a bucket."""
+    values = pa.chunked_array([batch["records"] for batch in batches], pa.binary())
+    return segments.unpacked(values.combine_chunks())[0]
+
+
+@releases_memory
+def _sharing_anchors(n_buckets: int, batches: Batches) -> Batches:
+    """Send a bucket's segments back to their blocks, but for those alone with their anchor."""
+    records = _received(batches)
+    is_wanted = records["is_copy"] | records["is_crowded"]
+    is_original = ~records["is_copy"]
+    is_wanted[is_original] |= arrays.is_repeated(records["anchor"][is_original])
+    if is_wanted.any():
+        records = records.compress(is_wanted)
+        records["is_crowded"] = False
+        yield segments.by_block(records, n_buckets)
+
+
+@releases_memory
+def _per_block(batches: Batches) -> Batches:
+    """One row for each block, with all of its wanted segments."""
+    records = _received(batches)
+    if len(records):
+        records = records.take(segments.place_order(records))
+        keys = records["doc_id"], records["version"], records["start"] // BLOCK_BYTES * BLOCK_BYTES
+        heads = np.flatnonzero(arrays.run_heads(*keys))
+        packed = segments.packed(records, np.append(heads, len(records)))
+        yield pa.record_batch([*(key[heads] for key in keys), packed], [*_BLOCK, "records"])
+
+
+@releases_memory
+def _with_bytes(n_buckets: int, batches: Batches) -> Batches:
+    """Wanted segments with their bytes, on the way to their anchor's bucket."""
+    for batch in batches:
+        data, offsets = arrays.flat_bytes(batch["bytes"])
+        wanted, cuts = segments.unpacked(batch["records"])
+        shifts = np.repeat(offsets[:-1] - batch["block"].to_numpy(), np.diff(cuts))
+        for part in arrays.portions(segments.text_lengths(wanted), _BYTES_PER_LOT):
+            is_open = ~wanted["is_copy"][part]
+            records, settled = wanted[part].compress(is_open), wanted[part].compress(~is_open)
+            starts = records["start"] + shifts[part][is_open]
+            texts = arrays.substrings(data, starts, records["length"])
+            records, texts, copies = segments.split_copies(records, texts)
+            records = np.concatenate([records, copies, settled])
+            yield segments.by_anchor(records, n_buckets, _padded(texts, len(records), b""))
+
+
+@releases_memory
+def _copies_and_rivals(window: int, batches: Batches) -> Batches:
+    """A bucket's copies, and the different segments that still share an anchor, as rows."""
+    parcels = list(batches)
+    if not parcels:
+        return
+    records = _received(parcels)
+    texts = arrays.binary_array(
+        np.concatenate([arrays.flat_bytes(batch["bytes"])[0] for batch in parcels]),
+        arrays.offsets_of(segments.text_lengths(records)),
+    )
+    parcels.clear()
+    is_open = ~records["is_copy"]
+    settled, texts = records.compress(~is_open), texts.filter(is_open)
+    records, texts, whole = segments.split_copies(records.compress(is_open), texts)
+    records, texts = _trimmed(*_rivals(records, texts), window)
+    records, texts, trimmed = segments.split_copies(records, texts)
+    records, texts = _rivals(records, texts)
+
+    records = np.concatenate([records, settled, whole, trimmed])
+    columns = {name: records[name] for name in ("doc_id", "version", "start", "length")}
+    lead, texts = records["lead"].astype(np.int32), _padded(texts, len(records), None)
+    yield pa.record_batch(columns | {"lead": lead, "bytes": texts})
+
+
+def _padded(texts: pa.Array, length: int, filler: bytes | None) -> pa.Array:
+    return pa.concat_arrays([texts, pa.repeat(pa.scalar(filler, texts.type), length - len(texts))])
+
+
+def _rivals(records: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The segments whose anchor is crowded or is another's too, sorted by anchor."""
+    kept = np.flatnonzero(records["is_crowded"] | arrays.is_repeated(records["anchor"]))
+    kept = kept[np.argsort(records["anchor"][kept])]
+    return records.take(kept), texts.take(kept)
+
+
+def _trimmed(records: np.ndarray, texts: pa.Array, window: int) -> tuple[np.ndarray, pa.Array]:
+    """Cut segments, sorted by anchor, down to their first and last window with a shared hash."""
+    data, offsets = arrays.flat_bytes(texts)
+    n_windows = records["length"] - window + 1
+    first, last = np.zeros_like(n_windows), np.where(records["is_crowded"], n_windows - 1, -1)
+    cuts = np.append(np.flatnonzero(arrays.run_heads(records["anchor"])), len(records))
+    rolling = _RollingHash(window)
+    for part in arrays.portions(np.diff(offsets[cuts]), _BYTES_AT_ONCE):
+        low, high = cuts[part.start], cuts[part.stop]
+        rows = low + np.flatnonzero(~records["is_crowded"][low:high])
+        places = arrays.ranges(offsets[rows], n_windows[rows])
+        hashes = rolling.at(data[offsets[low] : offsets[high]], places - offsets[low])
+        is_shared = arrays.is_repeated(hashes)
+        owners = np.repeat(rows, n_windows[rows])[is_shared]
+        shifts = places[is_shared] - offsets[owners]
+        heads = np.flatnonzero(arrays.run_heads(owners))
+        first[owners[heads]] = shifts[heads]
+        last[owners[heads]] = np.maximum.reduceat(shifts, heads)
+
+    kept = np.flatnonzero(last >= 0)
+    records, first, last = records.take(kept), first[kept], last[kept]
+    records["start"] += first
+    records["lead"] = records["lead"] - first
+    records["length"] = last - first + window
+    return records, arrays.substrings(data, offsets[kept] + first, records["length"])

@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -28,6 +29,15 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return is_head
 
 
+def is_repeated(values: np.ndarray) -> np.ndarray:
+    """True for each value that occurs more than once."""
+    order = np.argsort(values)
+    is_later = ~run_heads(values[order])
+    found = np.empty(len(values), bool)
+    found[order] = is_later | np.roll(is_later, -1)
+    return found
+
+
 def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive slices whose sizes, without their last item, add up to less than the budget."""
     cuts = np.flatnonzero(run_heads(offsets_of(sizes)[:-1] // budget)).tolist()
@@ -53,6 +63,17 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Pieces of flat bytes, which may overlap, as a binary array."""
+    if not len(starts):
+        return pa.array([], pa.binary())
+    low, width = starts.min(), lengths.max()
+    padded = np.concatenate([data[low : starts.max() + width], np.zeros(width, np.uint8)])
+    pieces = sliding_window_view(padded, width)[starts - low]
+    is_inside = np.arange(width, dtype=np.int32) < lengths.astype(np.int32)[:, None]
+    return binary_array(pieces[is_inside], offsets_of(lengths))
+
+
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

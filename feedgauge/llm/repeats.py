@@ -9,26 +9,23 @@ A row for each byte of the corpus would be shuffled at hundreds of times the cor
 reductions avoid that without changing any result:
 
 - Segments with a unique anchor (see ``anchors``) hold no repeated window and are never sorted.
+  Nor are windows with a unique hash at the two ends of a segment.
 - Of segments that are equal byte for byte, only the earliest is sorted.
 - Only suffixes a multiple of ``stride`` bytes from their anchor are doubled. Equal windows hold
   them at equal places, and the few bytes at a window's two ends join its key in the last sort.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.llm.anchors import repeated_segments
 from feedgauge.llm.documents import text_or_empty
 from feedgauge.llm.memory import releases_memory
-from feedgauge.llm.ranking import in_order, key_heads, rank_ties
+from feedgauge.llm.ranking import rank_ties
+from feedgauge.llm.segments import BLOCK_BYTES
 from feedgauge.storage.workspace import Saver, scratch, stash
 
-_BLOCK_BYTES = 1 << 16
 _DOCUMENT = ["doc_id", "version"]
 _BLOCK = [*_DOCUMENT, "block"]
 
@@ -67,8 +64,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
 def _with_spans(docs: DataFrame, min_length: int, stride: int | None) -> DataFrame:
     """Each row as the struct ``doc``, with its ``spans``."""
     stride = stride or max(1, min_length // 5)
-    if not 1 <= 2 * stride - 1 <= min_length <= _BLOCK_BYTES:
-        raise ValueError(f"min_length must lie between 2 * stride - 1 and {_BLOCK_BYTES}")
+    if not 1 <= 2 * stride - 1 <= min_length <= BLOCK_BYTES:
+        raise ValueError(f"min_length must lie between 2 * stride - 1 and {BLOCK_BYTES}")
     keyed = docs.select(
         F.col("doc_id").cast("long"),
         F.hash(text_or_empty()).alias("version"),
@@ -93,56 +90,16 @@ def _blocks(keyed: DataFrame, window: int) -> DataFrame:
     return (
         keyed.select(*_DOCUMENT, _bytes_of_doc().alias("bytes"))
         .where(f"doc_id IS NOT NULL AND length(bytes) >= {window}")
-        .selectExpr("*", f"explode(sequence(0, length(bytes) - {window}, {_BLOCK_BYTES})) AS block")
-        .selectExpr(*_BLOCK, f"substring(bytes, block + 1, {_BLOCK_BYTES + window - 1}) AS bytes")
+        .selectExpr("*", f"explode(sequence(0, length(bytes) - {window}, {BLOCK_BYTES})) AS block")
+        .selectExpr(*_BLOCK, f"substring(bytes, block + 1, {BLOCK_BYTES + window - 1}) AS bytes")
     )
 
 
 def _suspect_segments(blocks: DataFrame, window: int, save: Saver) -> DataFrame:
     """Numbered segments that may hold repeats. Copies of an earlier segment have no ``bytes``."""
     with scratch(blocks.sparkSession) as briefly:
-        segments = _with_bytes(repeated_segments(blocks, window), blocks, briefly)
-        return save(
-            in_order(segments, ["anchor", "bytes"])
-            .mapInArrow(_collapse_copies, segments.schema)
-            .drop("anchor")
-            .withColumn("segment", F.monotonically_increasing_id())
-        )
-
-
-def _with_bytes(segments: DataFrame, blocks: DataFrame, save: Saver) -> DataFrame:
-    """Segments with their bytes, and their start in the document rather than in the block."""
-    with scratch(blocks.sparkSession) as briefly:
-        # A block's segments come from all over, so nothing is gained by combining them first.
-        wanted = briefly(
-            segments.repartition(*_BLOCK)
-            .groupBy(*_BLOCK)
-            .agg(F.expr("sort_array(collect_set(struct(start, length, lead, anchor))) AS segments"))
-        )
-        return save(
-            blocks.join(wanted, _BLOCK)
-            .withColumn("copy", F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("block")))
-            .where("copy = 1")
-            .selectExpr(*_BLOCK, "bytes", "inline(segments)")
-            .selectExpr(
-                *("doc_id", "version", "block + start AS start", "length", "lead", "anchor"),
-                "substring(bytes, start + 1, length) AS bytes",
-            )
-        )
-
-
-@releases_memory
-def _collapse_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blank out copies, and drop an original if no different segment shares its anchor."""
-    for batch in batches:
-        is_original = key_heads(batch, ["anchor", "bytes"])
-        anchor_numbers = np.cumsum(key_heads(batch, ["anchor"])) - 1
-        has_rivals = np.bincount(anchor_numbers[is_original]) > 1
-        # The anchors at a batch's ends may have more segments in other batches.
-        has_rivals[[0, -1]] = True
-        blanked = pc.if_else(is_original, batch["bytes"], None)
-        batch = batch.drop_columns("bytes").append_column("bytes", blanked)
-        yield batch.filter(~is_original | has_rivals[anchor_numbers])
+        segments = repeated_segments(blocks, window, briefly)
+        return save(segments.withColumn("segment", F.monotonically_increasing_id()))
 
 
 def _later_windows(segments: DataFrame, window: int, stride: int, save: Saver) -> DataFrame:

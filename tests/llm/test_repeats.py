@@ -6,6 +6,7 @@ from feedgauge.llm.ranking import rank_ties
 from feedgauge.llm.repeats import find_repeats, remove_repeats
 from tests.llm import brute_force
 from tests.llm.conftest import ODD_TEXTS, as_rows, in_any_order, prose
+from tests.task_metrics import cost_of
 
 
 @pytest.fixture
@@ -62,3 +63,20 @@ def test_a_hot_key_has_one_rank_across_tasks(spark, many_boundaries, set_conf, b
         (number, number == numbers[0]) for numbers in tied for number in numbers
     ]
     assert len({row.rank for row in ranked}) == len(tied)
+
+
+def test_a_passage_in_many_surroundings_equals_brute_force(corpus):
+    chance = random.Random(3)
+    passage = chance.randbytes(48).hex()
+
+    def surroundings() -> str:
+        return "".join(chance.choices("abc", k=chance.randrange(400)))
+
+    texts = [f"{surroundings()}{passage}{surroundings()}" for _ in range(900)]
+    assert_equals_brute_force(corpus, texts, 100)
+
+
+def test_segments_are_not_shuffled_one_by_one(spark, corpus):
+    chance = random.Random(5)
+    docs = corpus([(n, chance.randbytes(10_000).hex()) for n in range(50)])
+    assert cost_of(spark, lambda: find_repeats(docs).collect()).shuffled_rows < 1_000
