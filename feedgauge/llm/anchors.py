@@ -150,16 +150,10 @@ def _doubling_steps(length: int) -> Iterator[int]:
         reach += step
 
 
-def _received(batches: Batches) -> np.ndarray:
-    """The records of all parcels in a bucket."""
-    values = pa.chunked_array([batch["records"] for batch in batches], pa.binary())
-    return segments.unpacked(values.combine_chunks())[0]
-
-
 @releases_memory
 def _sharing_anchors(n_buckets: int, batches: Batches) -> Batches:
     """Send a bucket's segments back to their blocks, but for those alone with their anchor."""
-    records = _received(batches)
+    records = segments.received(batches)
     is_wanted = records["is_copy"] | records["is_crowded"]
     is_original = ~records["is_copy"]
     is_wanted[is_original] |= arrays.is_repeated(records["anchor"][is_original])
@@ -172,7 +166,7 @@ def _sharing_anchors(n_buckets: int, batches: Batches) -> Batches:
 @releases_memory
 def _per_block(batches: Batches) -> Batches:
     """One row for each block, with all of its wanted segments."""
-    records = _received(batches)
+    records = segments.received(batches)
     if len(records):
         records = records.take(segments.place_order(records))
         keys = records["doc_id"], records["version"], records["start"] // BLOCK_BYTES * BLOCK_BYTES
@@ -204,7 +198,7 @@ def _copies_and_rivals(window: int, batches: Batches) -> Batches:
     parcels = list(batches)
     if not parcels:
         return
-    records = _received(parcels)
+    records = segments.received(parcels)
     texts = arrays.binary_array(
         np.concatenate([arrays.flat_bytes(batch["bytes"])[0] for batch in parcels]),
         arrays.offsets_of(segments.text_lengths(records)),

@@ -24,6 +24,7 @@ from feedgauge.llm.documents import text_or_empty
 from feedgauge.llm.memory import releases_memory
 from feedgauge.llm.ranking import rank_ties
 from feedgauge.llm.segments import BLOCK_BYTES
+from feedgauge.llm.spans import merged_spans
 from feedgauge.storage.workspace import Saver, scratch, stash
 
 _DOCUMENT = ["doc_id", "version"]
@@ -75,7 +76,7 @@ def _with_spans(docs: DataFrame, min_length: int, stride: int | None) -> DataFra
         segments = _suspect_segments(_blocks(keyed, min_length), min_length, save)
         copies = segments.where("bytes IS NULL").select(*_DOCUMENT, "start", "length")
         windows = _later_windows(segments.where("bytes IS NOT NULL"), min_length, stride, save)
-        spans = stash(_merged(copies.unionByName(windows)))
+        spans = stash(merged_spans(copies.unionByName(windows)))
     return keyed.join(spans, _DOCUMENT, "left").selectExpr(
         "doc", "coalesce(spans, array()) AS spans"
     )
@@ -144,21 +145,6 @@ def _rank_pairs(tied: DataFrame, offset: int) -> DataFrame:
     ).where("further_rank IS NOT NULL")
 
 
-def _merged(ranges: DataFrame) -> DataFrame:
-    """Each document's ``spans``: its ranges, with those that overlap or touch made one."""
-    by_start = Window.partitionBy(*_DOCUMENT).orderBy("start")
-    reach = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        ranges.withColumn("end", F.expr("start + length"))
-        .withColumn("is_apart", F.col("start") > reach)
-        .withColumn("run", F.count_if("is_apart").over(by_start))
-        .groupBy(*_DOCUMENT, "run")
-        .agg(F.expr("struct(min(start) AS start, max(end) AS end) AS span"))
-        .groupBy(*_DOCUMENT)
-        .agg(F.expr("sort_array(collect_list(span)) AS spans"))
-    )
-
-
 def _cut(data: Column, spans: Column, whole_characters: bool) -> Column:
     def without(text: bytes | None, spans: list[dict]) -> bytes | None:
         if not spans:

@@ -50,19 +50,25 @@ def split_copies(records: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, pa.A
     if records["is_crowded"].any():
         crowded = np.unique(records["anchor"][records["is_crowded"]])
         originals["is_crowded"] = np.isin(originals["anchor"], crowded)
-    return originals, encoded.dictionary, _stretches(records.take(np.delete(order, firsts)))
+    return originals, encoded.dictionary, stretches(records.take(np.delete(order, firsts)))
 
 
-def _stretches(copies: np.ndarray) -> np.ndarray:
-    """Segments in their order, with those that overlap made one and marked as copies."""
-    ends = copies["start"] + copies["length"]
-    is_head = arrays.run_heads(copies["doc_id"], copies["version"])
-    is_head[1:] |= copies["start"][1:] > ends[:-1]
+def stretches(records: np.ndarray) -> np.ndarray:
+    """Segments in their order, with those that overlap or touch made one and marked as copies."""
+    ends = records["start"] + records["length"]
+    is_head = arrays.run_heads(records["doc_id"], records["version"])
+    origins = np.cumsum(is_head, dtype=np.int64) << 32
+    is_head[1:] |= (origins + records["start"])[1:] > np.maximum.accumulate(origins + ends)[:-1]
     heads = np.flatnonzero(is_head)
-    stretches = copies.take(heads)
-    stretches["length"] = np.maximum.reduceat(ends, heads) - stretches["start"]
-    stretches["is_copy"] = True
-    return stretches
+    joined = records.take(heads)
+    joined["length"] = np.maximum.reduceat(ends, heads) - joined["start"]
+    joined["is_copy"] = True
+    return joined
+
+
+def by_document(records: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """Parcels that bring together the segments of each document."""
+    return _parcels(records, _hashes(records["doc_id"] + records["version"]) % n_buckets, None)
 
 
 def by_block(records: np.ndarray, n_buckets: int) -> pa.RecordBatch:
@@ -91,7 +97,10 @@ def by_anchor(records: np.ndarray, n_buckets: int, texts: pa.Array | None = None
 
 
 def _block_hashes(records: np.ndarray) -> np.ndarray:
-    keys = records["doc_id"] + records["version"] + records["start"] // BLOCK_BYTES
+    return _hashes(records["doc_id"] + records["version"] + records["start"] // BLOCK_BYTES)
+
+
+def _hashes(keys: np.ndarray) -> np.ndarray:
     return keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32
 
 
@@ -124,6 +133,12 @@ def unpacked(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(RECORD), offsets // RECORD.itemsize
 
 
+def received(parcels: Iterable[pa.RecordBatch]) -> np.ndarray:
+    """The records of all parcels in a bucket."""
+    values = pa.chunked_array([batch["records"] for batch in parcels], pa.binary())
+    return unpacked(values.combine_chunks())[0]
+
+
 def text_lengths(records: np.ndarray) -> np.ndarray:
     """How many bytes travel with each record. Copies are settled and need none."""
     return np.where(records["is_copy"], 0, records["length"])

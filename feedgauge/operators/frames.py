@@ -1,5 +1,6 @@
 """Small helpers on whole DataFrames."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -7,6 +8,9 @@ from pyspark.sql import DataFrame
 
 from feedgauge.functions.sql import identifier
 
+# A task sorts or groups this many rows of a few hundred bytes well within its memory.
+ROWS_PER_TASK = 500_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames, matched by column name, repeats included."""
@@ -18,6 +22,12 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Enough tasks to use every core and to bound each one's share. This counts the rows."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(min(n_cores, shuffle_width(rows)), math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def scatter(n_values: int) -> str:
     """SQL for a number below ``n_values`` that spreads rows evenly, identical ones included.
 

@@ -4,6 +4,7 @@ import pytest
 
 from feedgauge.llm.ranking import rank_ties
 from feedgauge.llm.repeats import find_repeats, remove_repeats
+from feedgauge.llm.spans import merged_spans
 from tests.llm import brute_force
 from tests.llm.conftest import ODD_TEXTS, as_rows, in_any_order, prose
 from tests.task_metrics import cost_of
@@ -80,3 +81,17 @@ def test_segments_are_not_shuffled_one_by_one(spark, corpus):
     chance = random.Random(5)
     docs = corpus([(n, chance.randbytes(10_000).hex()) for n in range(50)])
     assert cost_of(spark, lambda: find_repeats(docs).collect()).shuffled_rows < 1_000
+
+
+def test_nested_and_touching_ranges_merge_without_a_shuffled_row_each(spark):
+    touching = spark.range(30_000).selectExpr("id % 2", "0", "int(id DIV 2 * 10)", "10")
+    nested = spark.sql("VALUES (2L, 0, 0, 900), (2L, 0, 5, 9), (2L, 0, 50, 9), (2L, 0, 901, 9)")
+    ranges = touching.union(nested).toDF("doc_id", "version", "start", "length")
+    found = []
+    cost = cost_of(spark, lambda: found.extend(merged_spans(ranges).collect()))
+    assert {row.doc_id: list(map(tuple, row.spans)) for row in found} == {
+        0: [(0, 150_000)],
+        1: [(0, 150_000)],
+        2: [(0, 900), (901, 910)],
+    }
+    assert cost.shuffled_rows < 1_000
