@@ -38,8 +38,8 @@ def scatter(n_values: int) -> str:
 
 
 def in_even_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort rows into partitions of equal size, cutting through any value too large for one."""
-    width = shuffle_width(rows)
+    """Sort rows into equal, bounded partitions, cutting through any value too large for one."""
+    width = max(shuffle_width(rows), tasks_for(rows))
     return (
         rows.selectExpr("*", f"{scatter(8 * width)} AS _scatter")
         .repartitionByRange(width, *order, "_scatter")

@@ -1,14 +1,14 @@
 """Joining many rows to a lookup table when one key may hold a large share of the rows."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from feedgauge.functions.sql import identifier, is_in
-from feedgauge.operators.frames import scatter, shuffle_width
+from feedgauge.operators.frames import scatter, shuffle_width, tasks_for
+from feedgauge.session import size_setting
 from feedgauge.storage.workspace import checkpoint
 
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
@@ -28,14 +28,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Otherwise both sides are shuffled, with the hot keys of ``rows`` spread over all tasks.
     """
     table = checkpoint(table)
-    if _size_in_bytes(table) <= _broadcast_threshold(rows.sparkSession):
+    threshold = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    if _size_in_bytes(table) <= threshold:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that scatters the rows of frequent keys and copies their table rows."""
-    n_tasks = shuffle_width(rows)
+    n_tasks = max(shuffle_width(rows), tasks_for(rows))
     n_salts = _SALTS_PER_TASK * n_tasks
     key_types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'CAST({key} AS {key_types[key]})' for key in keys)})"
@@ -47,7 +48,9 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     salted_table = table.selectExpr(
         "*", f"explode(sequence(0, IF({is_hot}, {n_salts - 1}, 0))) AS _salt"
     )
-    return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
+    # Left to itself, Spark merges partitions by their compressed size, far below what a sort holds.
+    on = [*keys, "_salt"]
+    return salted_rows.repartition(n_tasks, *on).join(salted_table, on, how).drop("_salt")
 
 
 def _size_in_bytes(table: DataFrame) -> int:
@@ -59,9 +62,3 @@ def _size_in_bytes(table: DataFrame) -> int:
     ]
     row_size = " + ".join([f"{8 * (len(fields) + 1)}L", *variable])
     return table.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

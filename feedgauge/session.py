@@ -2,9 +2,10 @@
 
 import locale
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,6 +28,9 @@ SETTINGS = {
 }
 MAX_CONCURRENT_ACTIONS = 8
 
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_SHORT_SPLIT_BYTES = 16 << 20
+
 
 def get_session(
     app_name: str = "feedgauge", settings: dict[str, str] | None = None
@@ -51,6 +55,23 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+def size_setting(spark: SparkSession, key: str) -> int:
+    """The bytes that a session setting such as ``10MB`` stands for."""
+    value = spark.conf.get(key).strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", value).groups()
+    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
+def short_scans(spark: SparkSession) -> AbstractContextManager:
+    """Read files in small splits for a while, for jobs that shuffle whole rows.
+
+    Sparse rows are some twenty times larger in a task's shuffle buffer than in Parquet.
+    """
+    if size_setting(spark, _SPLIT_SETTING) <= _SHORT_SPLIT_BYTES:
+        return nullcontext()
+    return setting(spark, _SPLIT_SETTING, str(_SHORT_SPLIT_BYTES))
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

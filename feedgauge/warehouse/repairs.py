@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.sql import exprs, mapped
 from feedgauge.operators.lookup import lookup
 from feedgauge.schemas import INSTRUMENT_TYPES, SHARD
+from feedgauge.session import short_scans
 from feedgauge.sources.stores import FolderStore
 from feedgauge.storage.filesystem import FileSystem
 from feedgauge.storage.tables import AppendOnlyTables, partition_values
@@ -32,7 +33,13 @@ def repair_shards(store: FolderStore, instruments: DataFrame) -> DataFrame:
     root, name = posixpath.split(path)
     tables = AppendOnlyTables(store.spark, root, {name: BY_SHARD})
     tables.recover()
+    with short_scans(store.spark):
+        return _move_misfiled(store, tables, name, instruments)
 
+
+def _move_misfiled(
+    store: FolderStore, tables: AppendOnlyTables, name: str, instruments: DataFrame
+) -> DataFrame:
     quotes = store.table("quotes").withColumn("file", F.input_file_name())
     placed = _with_destination(quotes, instruments).withColumnRenamed("place", "exchange_code")
     moves = checkpoint(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from feedgauge.functions.sql import exprs
 from feedgauge.schemas import ASSET_CLASSES, CONTINENTS, SHARD
+from feedgauge.session import short_scans
 from feedgauge.sources.local import small_table
 from feedgauge.storage.tables import Partitioning, replace_partitions
 
@@ -16,7 +17,8 @@ BY_SHARD = Partitioning(SHARD, sort_by=["date_cotation"])
 
 def write_shards(quotes: DataFrame, store_dir: str) -> None:
     """Write the shards that ``quotes`` has rows for to a ``FolderStore``; others stay."""
-    replace_partitions(quotes, f"{store_dir}/quotes", BY_SHARD)
+    with short_scans(quotes.sparkSession):
+        replace_partitions(quotes, f"{store_dir}/quotes", BY_SHARD)
 
 
 def shard_inventory(quotes: DataFrame, years: Sequence[int]) -> DataFrame:
