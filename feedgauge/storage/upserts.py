@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.sql import is_in, literal
+from feedgauge.operators.frames import tasks_for
+from feedgauge.operators.sieves import with_may_match
+from feedgauge.session import short_scans
 from feedgauge.storage.filesystem import REPLACED, FileSystem, escape_glob
 from feedgauge.storage.tables import partition_values
 
@@ -80,14 +83,27 @@ class UpsertTable:
     def upsert(self, batch: str, changes: DataFrame) -> None:
         """Merge rows in, unless a batch of this name was merged before."""
         if not self.has(batch):
-            keys = changes.select(*self._keys).distinct().alias("other")
-            touched = self.nearby(changes).alias("own").join(keys, self._same_key(), "left_semi")
-            self.put(batch, self._combine(touched.unionByName(changes)))
+            self._add_layer(batch, self._new_state(changes))
 
     def put(self, batch: str, rows: DataFrame) -> None:
         """Like ``upsert`` for rows that already are the whole new state of their keys."""
-        if self.has(batch):
-            return
+        if not self.has(batch):
+            self._add_layer(batch, self._arranged(rows))
+
+    def compact(self) -> None:
+        """Rewrite the table as a single layer, which any Parquet reader can then read as it is."""
+        self._merge_layers(self._layers())
+
+    def _new_state(self, changes: DataFrame) -> DataFrame:
+        keys = changes.select(*self._keys).distinct().alias("other")
+        touched = self.nearby(changes).alias("own").join(keys, self._same_key(), "left_semi")
+        return self._arranged(self._combine(touched.unionByName(changes)))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows in the partitions that are to write them."""
+        return rows.hint("rebalance", *self._folders) if self._folders else rows
+
+    def _add_layer(self, batch: str, rows: DataFrame) -> None:
         # A layer names its own batch, so that one rename commits both. It is noted for good here.
         if previous := self._last_batch():
             self._files.write_text(f"{self._path}/_merged/{previous}")
@@ -95,10 +111,6 @@ class UpsertTable:
         self._publish(rows, _Layer(number, number), batch)
         self._merge_layers(self._similar_in_size())
 
-    def compact(self) -> None:
-        """Rewrite the table as a single layer, which any Parquet reader can then read as it is."""
-        self._merge_layers(self._layers())
-
     def _same_key(self) -> list:
         return [F.expr(f"own.{key} <=> other.{key}") for key in self._keys]
 
@@ -106,10 +118,13 @@ class UpsertTable:
         rows = self._scan(layers).where(condition)
         if len(layers) > 1:
             later = self._scan(layers[1:]).where(condition).select(*self._keys, "layer")
-            is_hidden = [*self._same_key(), F.expr("own.layer < other.layer")]
-            rows = rows.alias("own").join(later.alias("other"), is_hidden, "left_anti")
+            rows = self._not_hidden(rows, later)
         return rows.drop("layer")
 
+    def _not_hidden(self, rows: DataFrame, later: DataFrame) -> DataFrame:
+        is_hidden = [*self._same_key(), F.expr("own.layer < other.layer")]
+        return rows.alias("own").join(later.alias("other"), is_hidden, "left_anti")
+
     def _scan(self, layers: Sequence[_Layer]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, layer string")
         if layers:
@@ -143,19 +158,69 @@ class UpsertTable:
     def _merge_layers(self, layers: Sequence[_Layer]) -> None:
         if len(layers) > 1:
             merged = _Layer(layers[0].first, layers[-1].last)
-            self._publish(self._current(layers), merged, self._last_batch())
+            self._publish(self._arranged(self._current(layers)), merged, self._last_batch())
         for layer in set(self._all_layers()) - set(self._layers()):
             self._files.move(f"{self._path}/{layer.name}", f"{self._path}/{REPLACED}/{layer.name}")
 
     def _publish(self, rows: DataFrame, layer: _Layer, batch: str) -> None:
-        if self._folders:
-            rows = rows.hint("rebalance", *self._folders)
         with self._files.staging(self._path) as staged:
             rows.sortWithinPartitions(*self._keys).write.partitionBy(*self._folders).parquet(staged)
             self._files.write_text(f"{staged}/_batch", batch)
             self._files.publish(staged, f"{self._path}/{layer.name}")
 
 
+class BulkUpsertTable(UpsertTable):
+    """A partitioned table for wide rows that ``combine`` hardly reduces, such as single quotes.
+
+    A batch is shuffled once, into bounded ranges of keys, and is combined and written there. Stored
+    rows are shuffled, by a merge or a reader, only if a newer row may have their key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(spark, path, schema, keys, combine, partitioned=True)
+
+    def upsert(self, batch: str, changes: DataFrame) -> None:
+        with short_scans(self._spark):
+            super().upsert(batch, changes)
+
+    def _new_state(self, changes: DataFrame) -> DataFrame:
+        n_tasks = tasks_for(changes)
+        if layers := self._layers():
+            keys = self._in_folders_of(layers, changes.select(*self._keys))
+            stored = with_may_match(self.nearby(changes), keys).where("_may_match").alias("own")
+            touched = stored.join(keys.distinct().alias("other"), self._same_key(), "left_semi")
+            changes = touched.drop("_may_match").unionByName(changes)
+        return self._combine(changes.repartitionByRange(n_tasks, *self._keys))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(tasks_for(rows), *self._keys)
+
+    def _current(self, layers: Sequence[_Layer], condition: str = "true") -> DataFrame:
+        if len(layers) < 2:
+            return super()._current(layers, condition)
+        later = self._scan(layers[1:]).where(condition).select(*self._keys, "layer")
+        later = self._in_folders_of(layers[:-1], later)
+        earlier = with_may_match(self._scan(layers[:-1]).where(condition), later.drop("layer"))
+        return (
+            self._not_hidden(earlier.where("_may_match"), later)
+            .unionByName(earlier.where("NOT _may_match"))
+            .drop("_may_match")
+            .unionByName(self._scan(layers[-1:]).where(condition))
+            .drop("layer")
+        )
+
+    def _in_folders_of(self, layers: Sequence[_Layer], rows: DataFrame) -> DataFrame:
+        folders = F.broadcast(self._scan(layers).select(*self._folders).distinct())
+        return rows.alias("own").join(folders.alias("other"), self._same_key()[:1], "left_semi")
+
+
 def within_range_of(rows: DataFrame, column: str) -> str:
     """SQL for lying between the rows' least and greatest value, by which a scan can skip files."""
     least, greatest = rows.selectExpr(f"min({column})", f"max({column})").first()

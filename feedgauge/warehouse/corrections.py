@@ -5,10 +5,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.functions.dates import month_of
-from feedgauge.functions.sql import all_present, exprs
+from feedgauge.functions.sql import all_present, partition_by
 from feedgauge.schemas import TABLES, ddl
 from feedgauge.storage.tables import AppendOnlyTables
-from feedgauge.storage.upserts import UpsertTable
+from feedgauge.storage.upserts import BulkUpsertTable
 
 _COLUMNS = TABLES["quotes"]
 # Most selective first, because the merge sorts by it.
@@ -26,13 +26,12 @@ class CurrentQuotes:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = UpsertTable(
+        self._table = BulkUpsertTable(
             spark,
             f"{root}/current_quotes",
             f"{ddl(_COLUMNS)}, load_dates array<date>, quote_month date",
             ["quote_month", *_KEY],
             _winners,
-            partitioned=True,
         )
         self._rejects = AppendOnlyTables(spark, root)
 
@@ -61,13 +60,21 @@ class CurrentQuotes:
 
 
 def _winners(versions: DataFrame) -> DataFrame:
+    """A window takes one sort, in the order in which the table is written; grouping takes three."""
+    best_first = ", ".join(f"{name} DESC NULLS LAST" for name in _PRECEDENCE)
+    of_key = f"{partition_by(('quote_month', *_KEY))} ORDER BY {best_first}"
+    whole_key = f"{of_key} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     return (
-        versions.groupBy(*_KEY, "quote_month")
-        .agg(
-            *exprs(
-                f"max(struct({', '.join(_PRECEDENCE)})) AS winner",
-                "sort_array(array_distinct(flatten(collect_set(load_dates)))) AS load_dates",
-            )
+        versions.selectExpr(
+            "*",
+            f"row_number() OVER ({of_key}) AS precedence",
+            f"collect_set(load_dates) OVER ({whole_key}) AS all_dates",
+        )
+        .where("precedence = 1")
+        .selectExpr(
+            *_KEY,
+            *_PRECEDENCE,
+            "sort_array(array_distinct(flatten(all_dates))) AS load_dates",
+            "quote_month",
         )
-        .selectExpr(*_KEY, "winner.*", "load_dates", "quote_month")
     )

@@ -5,6 +5,7 @@ import pytest
 from feedgauge.operators import frames
 from feedgauge.schemas import PRICE_FIELDS
 from feedgauge.warehouse import queries as warehouse
+from feedgauge.warehouse.corrections import CurrentQuotes
 from tests.task_metrics import cost_of
 
 N_QUOTES = 24_000
@@ -49,3 +50,20 @@ def test_a_repair_sorts_and_joins_in_bounded_tasks(spark, in_small_tasks, set_co
     moves = in_small_tasks(warehouse.quote_shard_repair)
     assert {row.to_class: row.n_rows for row in moves} == {"actions": 12_000, "indices": 12_000}
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
+
+
+def test_a_merge_shuffles_new_quotes_once_and_leaves_stored_ones(spark, store, tmp_path, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    quotes = spark.read.parquet(f"{store}/quotes.parquet")
+    resent = quotes.where("identifiant % 100 = 0").selectExpr(
+        "* EXCEPT (date_loading)", "date_loading + 1 AS date_loading"
+    )
+    current, rows = CurrentQuotes(spark, str(tmp_path)), []
+
+    assert cost_of(spark, lambda: current.merge(quotes)).shuffled_rows < 1.1 * N_QUOTES
+    assert cost_of(spark, lambda: current.merge(resent)).shuffled_rows < 0.2 * N_QUOTES
+    reading = cost_of(spark, lambda: rows.extend(current.read().collect()))
+    assert reading.shuffled_rows < 0.2 * N_QUOTES
+    assert sorted((row.identifiant, row.date_loading.day, len(row.load_dates)) for row in rows) == [
+        (n // 6, 10, 1) if n // 6 % 100 else (n // 6, 11, 2) for n in range(N_QUOTES)
+    ]
