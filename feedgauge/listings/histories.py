@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.dates import Period, is_weekday
 from feedgauge.functions.sql import exprs, partition_by
 from feedgauge.operators.day_sets import pack_days, skipped_days, successive_days
+from feedgauge.operators.frames import tasks_for
 from feedgauge.operators.histograms import cumulative_histogram, quantile
 from feedgauge.plans.quotes import keyed_quotes, priced_quotes
 from feedgauge.schemas import FEED, LISTING
@@ -46,11 +47,15 @@ def gap_quantiles(quotes: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -
 
 def frozen_runs(quotes: DataFrame, least_dates: int = 5) -> DataFrame:
     """Runs of a listing's successive dates on which its closing price stayed exactly the same."""
+    # Few quotes share a listing and date, so grouping them before the shuffle only costs memory.
+    n_tasks = tasks_for(quotes)
     closes = (
         keyed_quotes(quotes)
         .where("cours_cloture_trade IS NOT NULL AND NOT isnan(cours_cloture_trade)")
+        .repartition(n_tasks, *LISTING, "quote_date")
         .groupBy(*LISTING, "quote_date")
         .agg(F.expr("max(cours_cloture_trade) AS close"))
+        .repartition(n_tasks, *LISTING)
     )
     # A listing now has one row per date, so no window outgrows the calendar.
     by_date = f"OVER ({partition_by(LISTING)} ORDER BY quote_date)"

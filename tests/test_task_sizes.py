@@ -2,6 +2,7 @@
 
 import pytest
 
+from feedgauge.listings import queries as listings
 from feedgauge.operators import frames
 from feedgauge.schemas import PRICE_FIELDS
 from feedgauge.warehouse import queries as warehouse
@@ -67,3 +68,8 @@ def test_a_merge_shuffles_new_quotes_once_and_leaves_stored_ones(spark, store, t
     assert sorted((row.identifiant, row.date_loading.day, len(row.load_dates)) for row in rows) == [
         (n // 6, 10, 1) if n // 6 % 100 else (n // 6, 11, 2) for n in range(N_QUOTES)
     ]
+
+
+def test_frozen_runs_are_found_in_bounded_tasks(in_small_tasks):
+    runs = in_small_tasks(listings.frozen_price_runs)
+    assert [row.n_dates for row in runs] == [6] * (N_QUOTES // 6)
