@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from feedgauge.functions.dates import DAILY_WINDOW_DAYS
 from feedgauge.functions.sql import exprs
+from feedgauge.operators.frames import tasks_for
 from feedgauge.operators.histograms import cumulative_histogram, quantile
 from feedgauge.plans.quotes import keyed_quotes
 from feedgauge.schemas import FEED, LISTING, PRICE_FIELDS
@@ -25,6 +26,8 @@ def duplicates(quotes: DataFrame) -> DataFrame:
             f"xxhash64({filled}, {', '.join(PRICE_FIELDS)}) AS prices",
             "xxhash64(continent, shard_year) AS shard",
         )
+        # Most keys occur once, so grouping them before the shuffle only costs memory.
+        .repartition(tasks_for(quotes), *LISTING, "quote_date")
         .groupBy(*LISTING, "quote_date")
         .agg(
             *exprs(

@@ -2,6 +2,7 @@
 
 import pytest
 
+from feedgauge.audits import queries as audits
 from feedgauge.listings import queries as listings
 from feedgauge.operators import frames
 from feedgauge.schemas import PRICE_FIELDS
@@ -73,3 +74,8 @@ def test_a_merge_shuffles_new_quotes_once_and_leaves_stored_ones(spark, store, t
 def test_frozen_runs_are_found_in_bounded_tasks(in_small_tasks):
     runs = in_small_tasks(listings.frozen_price_runs)
     assert [row.n_dates for row in runs] == [6] * (N_QUOTES // 6)
+
+
+def test_duplicates_are_counted_in_bounded_tasks(in_small_tasks):
+    (feed,) = in_small_tasks(audits.duplicate_quote_audit)
+    assert (feed.n_keys, feed.n_repeated) == (N_QUOTES, 0)
