@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedgauge.defaults import REPORT_DATE
 from feedgauge.functions.dates import daily_window, monthly_window
 from feedgauge.functions.sql import exprs, literal
-from feedgauge.operators.frames import stack
+from feedgauge.operators.frames import stack, tasks_for
 from feedgauge.session import in_parallel
 from feedgauge.sources.databases import CatalogSource, JdbcSource, Slices
 from feedgauge.sources.stores import FolderStore, read_table
@@ -43,7 +43,9 @@ def sql_source_read(
     if connection:
         by_week = Slices("quote_date", period.start, period.end, count=52)
         return JdbcSource(spark, connection).native_query(sql(quotes="quotes"), by_week)
-    with _view(read_table(spark, data_dir, "quotes")) as quotes:
+    # The table is served in bounded parts, so that no task holds a whole scan's distinct keys.
+    stored = read_table(spark, data_dir, "quotes")
+    with _view(stored.repartition(tasks_for(stored), "identifiant", "date_cotation")) as quotes:
         return CatalogSource(spark).query(sql(quotes=quotes))
 
 

@@ -79,3 +79,8 @@ def test_frozen_runs_are_found_in_bounded_tasks(in_small_tasks):
 def test_duplicates_are_counted_in_bounded_tasks(in_small_tasks):
     (feed,) = in_small_tasks(audits.duplicate_quote_audit)
     assert (feed.n_keys, feed.n_repeated) == (N_QUOTES, 0)
+
+
+def test_distinct_keys_are_fetched_in_bounded_tasks(in_small_tasks):
+    keys = in_small_tasks(warehouse.sql_source_read)
+    assert len(keys) == len(set(keys)) == N_QUOTES
