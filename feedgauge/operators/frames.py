quote_shard_repair: count quotes before joining them to the master

Symptom: A repair scanned the store eight times and joined every quote to the whole instrument master in four separate jobs.
Evidence: On 5.8 million quotes the query read 63,964,402 rows, wrote 858 MB of shuffle and took 1,696 CPU seconds a GB; its largest task held 186 MB.
Fix: Join the master once, to counts per listing made in tasks sized by the store, and reuse that result: single quotes meet only the instruments that change class, and the rewrite is sized from counts already made.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2726 -> 1565 s, shuffle 7.87 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 3.25 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 143 -> 109 MB; at 6 GB of input CPU 10629 -> 6616 s, shuffle 49.59 -> 29.98 GB, spill 0.00 -> 0.00 GB, read 30.19 -> 20.65 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 369 -> 319 MB; with hot keys, at 1 GB of input CPU 2151 -> 2032 s, shuffle 8.12 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 3.03 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 185 -> 109 MB.

@@ -1,12 +1,14 @@
 """Small helpers on whole DataFrames."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from feedgauge.functions.sql import identifier
+from feedgauge.session import setting
 
 # A task sorts or groups this many rows of a few hundred bytes well within its memory.
 ROWS_PER_TASK = 500_000
@@ -28,6 +30,18 @@ def tasks_for(rows: DataFrame) -> int:
     return max(min(n_cores, shuffle_width(rows)), math.ceil(rows.count() / ROWS_PER_TASK))
 
 
+@contextmanager
+def bounded_shuffles(rows: DataFrame, n_rows: int) -> Iterator[None]:
+    """Size shuffles for ``n_rows`` for a while. Unlike a repartition, this keeps partial sums."""
+    width = max(shuffle_width(rows), math.ceil(n_rows / ROWS_PER_TASK))
+    # Left to itself, Spark would merge the partitions again by their compressed size.
+    with (
+        setting(rows.sparkSession, "spark.sql.shuffle.partitions", str(width)),
+        setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        yield
+
+
 def scatter(n_values: int) -> str:
     """SQL for a number below ``n_values`` that spreads rows evenly, identical ones included.
 
@@ -37,9 +51,13 @@ def scatter(n_values: int) -> str:
     return f"CAST(pmod(xxhash64(spark_partition_id(), *), {n_values}) AS int)"
 
 
-def in_even_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort rows into equal, bounded partitions, cutting through any value too large for one."""
-    width = max(shuffle_width(rows), tasks_for(rows))
+def in_even_ranges(rows: DataFrame, order: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """Sort rows into equal, bounded partitions, cutting through any value too large for one.
+
+    The rows are counted first, unless the caller already knows ``n_rows``.
+    """
+    n_tasks = tasks_for(rows) if n_rows is None else math.ceil(n_rows / ROWS_PER_TASK)
+    width = max(shuffle_width(rows), n_tasks)
     return (
         rows.selectExpr("*", f"{scatter(8 * width)} AS _scatter")
         .repartitionByRange(width, *order, "_scatter")

@@ -23,14 +23,16 @@ class Partitioning:
 
     Aggregates are rebalanced by size as they are written. Bulk rows name columns to ``sort_by``
     and are cut into even, sorted ranges, which also lets readers skip files by those columns.
+    A job that knows how many it will write gives ``n_rows``, which saves computing them to count.
     """
 
     folders: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    n_rows: int | None = None
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.sort_by:
-            rows = in_even_ranges(rows, [*self.folders, *self.sort_by])
+            rows = in_even_ranges(rows, [*self.folders, *self.sort_by], self.n_rows)
         elif self.folders:
             rows = rows.hint("rebalance", *self.folders)
         return rows.write.partitionBy(*self.folders)

@@ -2,13 +2,16 @@
 
 import posixpath
 import uuid
+from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.sql import exprs, mapped
+from feedgauge.operators.frames import bounded_shuffles
 from feedgauge.operators.lookup import lookup
+from feedgauge.operators.sieves import with_may_match
 from feedgauge.schemas import INSTRUMENT_TYPES, SHARD
 from feedgauge.session import short_scans
 from feedgauge.sources.stores import FolderStore
@@ -31,46 +34,90 @@ def repair_shards(store: FolderStore, instruments: DataFrame) -> DataFrame:
     if any("=" not in entry.name for entry in FileSystem(store.spark, path).children(path)):
         raise ValueError(f"{path} is not laid out in shards")
     root, name = posixpath.split(path)
-    tables = AppendOnlyTables(store.spark, root, {name: BY_SHARD})
-    tables.recover()
+    AppendOnlyTables(store.spark, root).recover()
     with short_scans(store.spark):
-        return _move_misfiled(store, tables, name, instruments)
+        return _move_misfiled(store, root, name, instruments)
 
 
-def _move_misfiled(
-    store: FolderStore, tables: AppendOnlyTables, name: str, instruments: DataFrame
-) -> DataFrame:
-    quotes = store.table("quotes").withColumn("file", F.input_file_name())
-    placed = _with_destination(quotes, instruments).withColumnRenamed("place", "exchange_code")
+def _move_misfiled(store: FolderStore, root: str, name: str, instruments: DataFrame) -> DataFrame:
+    quotes = _with_year(store.table("quotes"))
+    n_quotes = quotes.count()
+    with bounded_shuffles(quotes, n_quotes):
+        listings = _placed_listings(quotes, instruments)
     moves = checkpoint(
-        placed.groupBy(*_MOVE).agg(
-            *exprs("count(*) AS n_rows", "count(DISTINCT identifiant) AS n_instruments")
+        listings.groupBy(*_MOVE).agg(
+            *exprs("sum(n_rows) AS n_rows", "count(DISTINCT identifiant) AS n_instruments")
         )
     )
-    misfiled = placed.where("to_class != from_class OR to_year != from_year")
-    if files := [unquote(uri) for uri in partition_values(misfiled, "file")]:
-        rows = _with_destination(store.as_stored("quotes", files), instruments)
-        rows = rows.drop("from_class", "from_year").withColumnsRenamed(
-            {"to_class": "asset_class", "to_year": "shard_year"}
-        )
-        superseded = ["/".join(file.split("/")[-len(SHARD) - 2 :]) for file in files]
-        tables.append(uuid.uuid4().hex, {name: rows}, superseded)
+    if moves.where("to_class != from_class OR to_year != from_year").isEmpty():
+        return moves
+
+    # Single quotes meet only the instruments that change class, rather than the whole master.
+    changing = listings.where("to_class IS DISTINCT FROM from_class")
+    classes = changing.selectExpr("identifiant", "to_class AS own_class").distinct()
+    with bounded_shuffles(quotes, n_quotes):
+        unsound = _unsound_files(quotes, classes)
+    files = [unquote(uri) for uri in partition_values(unsound, "file")]
+    (n_rows,) = unsound.selectExpr("sum(n_rows)").first()
+
+    rows = _with_destination(_with_year(store.as_stored("quotes", files)), classes)
+    rows = rows.drop("from_class", "from_year").withColumnsRenamed(
+        {"to_class": "asset_class", "to_year": "shard_year"}
+    )
+    superseded = ["/".join(file.split("/")[-len(SHARD) - 2 :]) for file in files]
+    tables = AppendOnlyTables(store.spark, root, {name: replace(BY_SHARD, n_rows=n_rows)})
+    tables.append(uuid.uuid4().hex, {name: rows}, superseded)
     return moves
 
 
-def _with_destination(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
+def _placed_listings(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The number of quotes of each instrument and move. They are counted before they are joined."""
+    counts = (
+        quotes.withColumnRenamed("place", "exchange_code")
+        .groupBy("identifiant", "exchange_code", "continent", "from_class", "from_year", "to_year")
+        .agg(F.expr("count(*) AS n_rows"))
+    )
+    return checkpoint(_with_destination(checkpoint(counts), _own_classes(instruments)))
+
+
+def _unsound_files(quotes: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each ``file`` that holds a misfiled quote, with ``n_rows``, the number of all its quotes."""
+    located = quotes.withColumn("file", F.input_file_name())
+    # Instruments that cannot be in ``classes`` are counted as one, so few rows reach the join.
+    candidate = F.expr("IF(_may_match, identifiant, NULL) AS identifiant")
+    is_misfiled = "own_class != from_class OR to_year != from_year"
+    return checkpoint(
+        with_may_match(located, classes.select("identifiant"))
+        .groupBy("file", "from_class", "from_year", "to_year", candidate)
+        .agg(F.expr("count(*) AS n_rows"))
+        .join(classes, "identifiant", "left")
+        .groupBy("file")
+        .agg(*exprs("sum(n_rows) AS n_rows", f"bool_or({is_misfiled}) AS is_unsound"))
+        .where("is_unsound")
+    )
+
+
+def _own_classes(instruments: DataFrame) -> DataFrame:
     class_of_type = {code: name for name, code in INSTRUMENT_TYPES.items()}
-    classes = (
+    return (
         instruments.groupBy(F.expr("code_valoren AS identifiant"))
         .agg(*exprs("min(instrument_type) AS least", "max(instrument_type) AS greatest"))
         .where("least = greatest")
         .selectExpr("identifiant", f"{mapped('least', class_of_type)} AS own_class")
         .dropna()
     )
-    return lookup(quotes, classes, ["identifiant"], "left").selectExpr(
-        "* EXCEPT (asset_class, shard_year, own_class)",
+
+
+def _with_year(quotes: DataFrame) -> DataFrame:
+    return quotes.selectExpr(
+        "* EXCEPT (asset_class, shard_year)",
         "asset_class AS from_class",
         "shard_year AS from_year",
-        "coalesce(own_class, asset_class) AS to_class",
         "coalesce(year(nullif(date_cotation, DATE '1970-01-01')), shard_year) AS to_year",
     )
+
+
+def _with_destination(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    return lookup(rows, classes, ["identifiant"], "left").selectExpr(
+        "* EXCEPT (own_class)", "coalesce(own_class, from_class) AS to_class"
+    )

@@ -29,8 +29,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.session.timeZone": "America/New_York",
         # The suite runs thousands of queries, whose histories would fill the default heap.
         "spark.sql.ui.retainedExecutions": "10",
-        "spark.ui.retainedJobs": "50",
-        "spark.ui.retainedStages": "50",
+        "spark.ui.retainedJobs": "100",
+        "spark.ui.retainedStages": "200",
     }
     session = get_session("feedgauge-tests", settings)
     session.sparkContext.setLogLevel("OFF")

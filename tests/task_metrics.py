@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Cost(NamedTuple):
+    rows_read: int
     shuffled_rows: int
     shuffled_bytes: int
     most_rows_received: int
@@ -29,6 +30,7 @@ def cost_of(spark: SparkSession, work: Callable[[], object]) -> Cost:
         tasks = inner.statusStore().taskList(stage, 0, 10_000)
         metrics += [tasks.apply(n).taskMetrics().get() for n in range(tasks.size())]
     return Cost(
+        sum(task.inputMetrics().recordsRead() for task in metrics),
         sum(task.shuffleWriteMetrics().recordsWritten() for task in metrics),
         sum(task.shuffleWriteMetrics().bytesWritten() for task in metrics),
         max(task.shuffleReadMetrics().recordsRead() for task in metrics),

@@ -6,8 +6,11 @@ from feedgauge.audits import queries as audits
 from feedgauge.listings import queries as listings
 from feedgauge.operators import frames
 from feedgauge.schemas import PRICE_FIELDS
+from feedgauge.sources.stores import FolderStore, read_table
 from feedgauge.warehouse import queries as warehouse
 from feedgauge.warehouse.corrections import CurrentQuotes
+from feedgauge.warehouse.repairs import repair_shards
+from feedgauge.warehouse.shards import write_shards
 from tests.task_metrics import cost_of
 
 N_QUOTES = 24_000
@@ -54,6 +57,25 @@ def test_a_repair_sorts_and_joins_in_bounded_tasks(spark, in_small_tasks, set_co
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
 
 
+@pytest.mark.parametrize(("broadcast_limit", "n_scans"), [("10k", 5), ("-1", 6)])
+def test_a_repair_reads_the_store_few_times_with_a_large_master(
+    spark, store, tmp_path, set_conf, broadcast_limit, n_scans
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    sharded = FolderStore(spark, str(tmp_path))
+    write_shards(read_table(spark, store, "quotes"), sharded.root)
+    master = spark.range(N_QUOTES // 6).selectExpr(
+        "id AS code_valoren", "IF(id % 100 = 0, 7, 2) AS instrument_type"
+    )
+
+    repair = cost_of(spark, lambda: repair_shards(sharded, master))
+    repeat = cost_of(spark, lambda: repair_shards(sharded, master))
+
+    # The first scan reads no column: it only counts, to size the tasks.
+    assert (repair.rows_read // N_QUOTES, repeat.rows_read // N_QUOTES) == (n_scans, 2)
+    assert sharded.table("quotes").where("asset_class = 'indices'").count() == N_QUOTES // 100
+
+
 def test_a_merge_shuffles_new_quotes_once_and_leaves_stored_ones(spark, store, tmp_path, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     quotes = spark.read.parquet(f"{store}/quotes.parquet")

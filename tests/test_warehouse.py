@@ -163,6 +163,36 @@ def test_a_stopped_repair_loses_nothing_and_leaves_sound_shards_alone(spark, tmp
     assert data_files(tmp_path / "a store/quotes/asset_class=fonds") == sound
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_repair_keeps_repeated_and_unkeyed_quotes(spark, tmp_path, set_conf, broadcast_limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    instruments = frame(spark, "instruments", [(1, 7), (1, 7), (None, 3), (2, None)])
+    rows = [
+        *[quote("2024-06-03", 1)] * 2,
+        quote(None, 1, None, "fonds"),
+        quote("2024-06-03", 1, 10, "indices"),
+        quote("2023-06-05", None, shard_year=2024),
+        quote("2024-06-03", None),
+        quote("2024-06-03", 2),
+    ]
+    store = FolderStore(spark, str(tmp_path))
+    shards.write_shards(frame(spark, "quotes", rows), store.root)
+    sound = data_files(tmp_path / "quotes/asset_class=indices")
+
+    moves = repair_shards(store, instruments)
+
+    assert set(rows_of(moves.drop("continent"))) == {
+        ("actions", 2024, "actions", 2023, 10, 1, 0),
+        ("actions", 2024, "actions", 2024, 10, 2, 1),
+        ("actions", 2024, "indices", 2024, 10, 2, 1),
+        ("fonds", 2024, "indices", 2024, None, 1, 1),
+        ("indices", 2024, "indices", 2024, 10, 1, 1),
+    }
+    stored = store.table("quotes").groupBy("asset_class", "shard_year").count()
+    assert rows_of(stored) == [("actions", 2023, 1), ("actions", 2024, 2), ("indices", 2024, 4)]
+    assert sound < data_files(tmp_path / "quotes/asset_class=indices")
+
+
 def test_one_shard_is_read_and_rewritten_without_the_others(spark, tmp_path):
     rows = [quote("2024-06-03", 1), quote("2023-06-05", 2), quote("2024-06-03", 3, 10, "fonds")]
     shards.write_shards(frame(spark, "quotes", rows), str(tmp_path))
