@@ -6,20 +6,25 @@ compacted into one now and then, so their number, and how often a row is rewritt
 the logarithm of the table's size. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.sql import is_in, literal
-from feedgauge.operators.frames import tasks_for
+from feedgauge.operators.frames import stack, tasks_for
 from feedgauge.operators.sieves import with_may_match
 from feedgauge.session import short_scans
 from feedgauge.storage.filesystem import REPLACED, FileSystem, escape_glob
-from feedgauge.storage.tables import partition_values
+from feedgauge.storage.tables import Partitioning, partition_values, read_or_empty, replace_table
+from feedgauge.storage.workspace import scratch
 
 _LAYERS_PER_COMPACTION = 8
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Within a layer, hidden from readers of its rows: those of its keys that earlier layers also have.
+_REPLACED_KEYS = "_replaces/keys"
 
 
 class _Layer(NamedTuple):
@@ -173,7 +178,8 @@ class BulkUpsertTable(UpsertTable):
     """A partitioned table for wide rows that ``combine`` hardly reduces, such as single quotes.
 
     A batch is shuffled once, into bounded ranges of keys, and is combined and written there. Stored
-    rows are shuffled, by a merge or a reader, only if a newer row may have their key.
+    rows are shuffled, by a merge or a reader, only if a newer row may have their key. A merge notes
+    the keys that it replaced, so that readers need not compare all keys to find them again.
     """
 
     def __init__(
@@ -188,16 +194,31 @@ class BulkUpsertTable(UpsertTable):
 
     def upsert(self, batch: str, changes: DataFrame) -> None:
         with short_scans(self._spark):
-            super().upsert(batch, changes)
-
-    def _new_state(self, changes: DataFrame) -> DataFrame:
-        n_tasks = tasks_for(changes)
-        if layers := self._layers():
-            keys = self._in_folders_of(layers, changes.select(*self._keys))
-            stored = with_may_match(self.nearby(changes), keys).where("_may_match").alias("own")
-            touched = stored.join(keys.distinct().alias("other"), self._same_key(), "left_semi")
-            changes = touched.drop("_may_match").unionByName(changes)
-        return self._combine(changes.repartitionByRange(n_tasks, *self._keys))
+            if not self._layers():
+                super().upsert(batch, changes)
+            elif not self.has(batch):
+                with scratch(self._spark) as save:
+                    touched = save(self._touched_by(changes))
+                    self._add_layer(batch, self._new_state(changes, touched))
+                    self._note_replaced(touched)
+
+    def _touched_by(self, changes: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``changes``."""
+        keys = self._in_folders_of(self._layers(), changes.select(*self._keys))
+        stored = with_may_match(self.nearby(changes), keys).where("_may_match").alias("own")
+        touched = stored.join(keys.distinct().alias("other"), self._same_key(), "left_semi")
+        return touched.drop("_may_match")
+
+    def _new_state(self, changes: DataFrame, touched: DataFrame | None = None) -> DataFrame:
+        versions = changes if touched is None else touched.unionByName(changes)
+        return self._combine(versions.repartitionByRange(tasks_for(changes), *self._keys))
+
+    def _note_replaced(self, touched: DataFrame) -> None:
+        newest = self._layers()[-1]
+        # A layer that was compacted at once also holds what other batches replaced.
+        if newest.first == newest.last:
+            keys = touched.select(*self._keys)
+            replace_table(keys, self._path_of(newest), _REPLACED_KEYS, Partitioning(self._folders))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionByRange(tasks_for(rows), *self._keys)
@@ -205,20 +226,41 @@ class BulkUpsertTable(UpsertTable):
     def _current(self, layers: Sequence[_Layer], condition: str = "true") -> DataFrame:
         if len(layers) < 2:
             return super()._current(layers, condition)
-        later = self._scan(layers[1:]).where(condition).select(*self._keys, "layer")
+        paths = {layer: self._path_of_hiding_keys(layer) for layer in layers[1:]}
+        later = stack(
+            read_or_empty(self._spark, path, self._schema)
+            .where(condition)
+            .select(*self._keys, F.lit(layer.name.removeprefix("layer=")).alias("layer"))
+            for layer, path in paths.items()
+        )
         later = self._in_folders_of(layers[:-1], later)
         earlier = with_may_match(self._scan(layers[:-1]).where(condition), later.drop("layer"))
+        may_be_hidden = f"_may_match AND {self._has_folder_in(paths.values())}"
         return (
-            self._not_hidden(earlier.where("_may_match"), later)
-            .unionByName(earlier.where("NOT _may_match"))
+            self._not_hidden(earlier.where(may_be_hidden), later)
+            .unionByName(earlier.where(f"NOT ({may_be_hidden})"))
             .drop("_may_match")
             .unionByName(self._scan(layers[-1:]).where(condition))
             .drop("layer")
         )
 
+    def _path_of(self, layer: _Layer) -> str:
+        return f"{self._path}/{layer.name}"
+
+    def _path_of_hiding_keys(self, layer: _Layer) -> str:
+        """The keys that a layer replaced. Without that note, any of its rows may hide another."""
+        noted = f"{self._path_of(layer)}/{_REPLACED_KEYS}"
+        return noted if self._files.exists(noted) else self._path_of(layer)
+
     def _in_folders_of(self, layers: Sequence[_Layer], rows: DataFrame) -> DataFrame:
-        folders = F.broadcast(self._scan(layers).select(*self._folders).distinct())
-        return rows.alias("own").join(folders.alias("other"), self._same_key()[:1], "left_semi")
+        return rows.where(self._has_folder_in(map(self._path_of, layers)))
+
+    def _has_folder_in(self, paths: Iterable[str]) -> str:
+        """SQL for a first key that is null or has a folder under one of the paths."""
+        leading = self._keys[0]
+        names = [entry.name for path in paths for entry in self._files.children(path)]
+        values = {unquote(name.partition("=")[2]) for name in names} - {_NULL_FOLDER}
+        return f"({is_in(leading, sorted(values))} OR {leading} IS NULL)"
 
 
 def within_range_of(rows: DataFrame, column: str) -> str:

@@ -1,5 +1,6 @@
 """Tables survive being stopped at each step of a write."""
 
+from collections import Counter
 from datetime import date
 from unittest.mock import Mock
 
@@ -11,7 +12,7 @@ from feedgauge.sources.stores import FolderStore
 from feedgauge.storage import tables, workspace
 from feedgauge.storage.filesystem import FileSystem
 from feedgauge.storage.tables import AppendOnlyTables, Partitioning
-from feedgauge.storage.upserts import UpsertTable
+from feedgauge.storage.upserts import BulkUpsertTable, UpsertTable
 from feedgauge.storage.versions import VersionedCatalog
 from tests.builders import data_files, frame, rows_of, rows_written, write_file
 from tests.conftest import Interrupted
@@ -81,6 +82,43 @@ def test_an_interrupted_upsert_is_combined_once(spark, tmp_path, interrupt, step
     assert rows_of(table.read()) == [(None, 2, None), (1, 5, 1), (2, 6, 2), (3, 5, 2), (4, 1, 3)]
 
 
+def test_a_bulk_table_keeps_odd_keys_through_stops_and_compaction(
+    spark, tmp_path, interrupt, monkeypatch
+):
+    schema, totals = "day date, key int, n bigint", Counter()
+    table = BulkUpsertTable(
+        spark,
+        str(tmp_path),
+        schema,
+        ["day", "key"],
+        lambda rows: rows.groupBy("day", "key").sum("n").toDF("day", "key", "n"),
+    )
+
+    def merge(batch: str, *keys: tuple) -> None:
+        totals.update(keys)
+        table.upsert(batch, small_table(spark, [(*key, 1) for key in keys], schema))
+
+    def assert_whole() -> None:
+        stored = rows_of(table.read(), "day", "key", "n")
+        assert Counter(stored) == Counter((*key, n) for key, n in totals.items())
+
+    may, june = date(2024, 5, 1), date(2024, 6, 1)
+    merge("first", (may, 1), (may, 2), (may, None), (None, 1), (None, None))
+    merge("odd", (may, None), (None, 1), (None, 1), (june, 1))
+    merge("empty")
+    assert_whole()
+
+    interrupt(FileSystem, "publish", lambda files, source, target: "_replaces" in target)
+    with pytest.raises(Interrupted):
+        merge("stopped", (may, 1), (june, 1))
+    table.upsert("stopped", small_table(spark, [(may, 1, 1)], schema))
+    assert_whole()
+
+    monkeypatch.setattr(table, "_similar_in_size", lambda: table._layers()[1:])
+    merge("compacted", (None, None))
+    assert_whole()
+
+
 def test_small_batches_never_rewrite_a_large_table(spark, tmp_path):
     def numbers(*bounds):
         return spark.range(*bounds).selectExpr("int(id) AS key", "1L AS n", "0 AS part")

@@ -93,6 +93,19 @@ def test_a_merge_shuffles_new_quotes_once_and_leaves_stored_ones(spark, store, t
     ]
 
 
+def test_a_reader_does_not_compare_all_merged_keys_again(spark, store, tmp_path, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    quotes = spark.read.parquet(f"{store}/quotes.parquet")
+    current, rows = CurrentQuotes(spark, str(tmp_path)), []
+    current.merge(quotes.where("identifiant < 1010"))
+    current.merge(quotes.where("identifiant >= 1000"))
+
+    reading = cost_of(spark, lambda: rows.extend(current.read().select("identifiant").collect()))
+
+    assert reading.rows_read < 1.5 * N_QUOTES and reading.shuffled_rows < 0.02 * N_QUOTES
+    assert sorted(row.identifiant for row in rows) == [n // 6 for n in range(N_QUOTES)]
+
+
 def test_frozen_runs_are_found_in_bounded_tasks(in_small_tasks):
     runs = in_small_tasks(listings.frozen_price_runs)
     assert [row.n_dates for row in runs] == [6] * (N_QUOTES // 6)
