@@ -93,6 +93,7 @@ def cached_table_extract(
     quotes, folder = read_table(spark, data_dir, "quotes"), new_folder(spark, "extracts")
     month_end = as_of.replace(day=1) - timedelta(1)
     earlier = quotes.where(f"date_loading <= {literal(month_end)}")
+    totals_by_files: dict[frozenset[str], DataFrame] = {}
 
     def request(call_no: int, available: DataFrame, reuse: bool) -> DataFrame:
         cached = reuse and extracts.has_extract(spark, "quotes", folder)
@@ -105,8 +106,12 @@ def cached_table_extract(
             "count(cours_cloture_trade) AS n_closes",
             "max(date_cotation) AS last_date",
         )
-        # Computed now, because a later request replaces the files.
-        return checkpoint(rows.groupBy(*call).agg(*totals))
+        # Every write names its parts anew, so requests served the same files have the same totals.
+        files = frozenset(rows.inputFiles())
+        if files not in totals_by_files:
+            # Computed now, because a later request replaces the files.
+            totals_by_files[files] = checkpoint(rows.groupBy("asset_class").agg(*totals))
+        return totals_by_files[files].select(*call, *exprs("* EXCEPT (asset_class)"))
 
     return stack([request(1, earlier, True), request(2, quotes, True), request(3, quotes, False)])
 

@@ -106,6 +106,16 @@ def test_a_reader_does_not_compare_all_merged_keys_again(spark, store, tmp_path,
     assert sorted(row.identifiant for row in rows) == [n // 6 for n in range(N_QUOTES)]
 
 
+def test_a_reused_extract_is_not_parsed_again(spark, store):
+    rows = []
+    cost = cost_of(
+        spark, lambda: rows.extend(warehouse.cached_table_extract(spark, store).collect())
+    )
+    # The source and its copy are each read once for the first request and once for the refresh.
+    assert cost.rows_read == 4 * N_QUOTES
+    assert [row.n_rows for row in rows] == [N_QUOTES] * 3
+
+
 def test_frozen_runs_are_found_in_bounded_tasks(in_small_tasks):
     runs = in_small_tasks(listings.frozen_price_runs)
     assert [row.n_dates for row in runs] == [6] * (N_QUOTES // 6)

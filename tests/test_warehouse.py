@@ -14,11 +14,11 @@ from feedgauge.sources.databases import CatalogSource, JdbcSource, Slices, sql_s
 from feedgauge.sources.local import small_table
 from feedgauge.sources.stores import FolderStore
 from feedgauge.storage.filesystem import FileSystem
-from feedgauge.warehouse import cleaning, exports, profiling, shards
+from feedgauge.warehouse import cleaning, exports, profiling, queries, shards
 from feedgauge.warehouse.corrections import CurrentQuotes
 from feedgauge.warehouse.extracts import extract_name, extract_table, has_extract
 from feedgauge.warehouse.repairs import repair_shards
-from tests.builders import data_files, frame, quote, rows_of, rows_written
+from tests.builders import data_files, frame, quote, rows_of, rows_written, write_store
 from tests.comparison import assert_same_table
 from tests.conftest import Interrupted
 
@@ -66,6 +66,22 @@ def test_a_reused_extract_is_finished_and_does_not_touch_the_source(spark, tmp_p
     assert not has_extract(spark, "a/b", folder)
 
 
+def test_extract_totals_keep_repeated_and_unkeyed_quotes(spark, tmp_path):
+    rows = [
+        *[quote("2024-05-30", 1, loaded="2024-05-31")] * 2,
+        quote(None, None, loaded="2024-05-31", prices={}),
+        quote("2024-06-03", 2, loaded="2024-06-03"),
+        quote(None, None, None, "fonds"),
+    ]
+    totals = queries.cached_table_extract(spark, write_store(tmp_path, quotes=rows))
+    assert rows_of(totals) == [
+        (1, "actions", False, 3, 1, 2, date(2024, 5, 30)),
+        (2, "actions", True, 3, 1, 2, date(2024, 5, 30)),
+        (3, "actions", False, 4, 2, 3, date(2024, 6, 3)),
+        (3, "fonds", False, 1, 0, 1, None),
+    ]
+
+
 def test_any_table_of_a_store_is_extracted_with_all_its_columns(spark, tmp_path):
     master = frame(spark, "instruments", [(1, 2)]).selectExpr("*", "'XX01' AS isin")
     master.write.parquet(f"{tmp_path}/instruments")
